@@ -3,26 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chargelake.functions.text import empty_as_null
+
 CPT = "CPT"
 
+# The slots of a tall file, and the one that holds CPT codes unless the control list says otherwise.
+CODE_SLOTS = (1, 2, 3, 4)
+USUAL_CPT_SLOT = 2
+
 # Procedure codes used for spot checks when the caller names none.
 SPOT_CHECK_CODES = ("10060", "11422", "11983", "19000")
 
 
-def code_slots(slots: int) -> Column:
-    """Gather a row's code slots, verbatim, into an array of (slot, code_type, code)."""
-    return F.array(
-        *(
-            F.expr(f"struct({slot} AS slot, code_{slot}_type AS code_type, code_{slot} AS code)")
-            for slot in range(1, slots + 1)
-        )
-    )
+def slot_system(slot: int) -> Column:
+    """Give the code system of a slot without differences of case and padding."""
+    return F.upper(F.trim(f"code_{slot}_type"))
 
 
-def codes_of_systems(slots: int, *systems: str) -> Column:
-    """List, in slot order, the non-blank codes of the given systems, trimmed and with upper-case types."""
-    tidy = F.transform(
-        code_slots(slots),
-        lambda s: s.withField("code_type", F.upper(F.trim(s.code_type))).withField("code", F.trim(s.code)),
-    )
-    return F.filter(tidy, lambda s: s.code_type.isin(*systems) & (s.code != ""))
+def slot_code(slot: int, *systems: str) -> Column:
+    """Give a slot's trimmed code if it is not blank and belongs to one of ``systems``, else null."""
+    return F.when(slot_system(slot).isin(*systems), empty_as_null(F.trim(f"code_{slot}")))

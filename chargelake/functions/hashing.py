@@ -2,15 +2,22 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+DIGEST_TYPE = StructType([StructField("high", LongType()), StructField("low", LongType())])
 
 _SEPARATOR = "||"
 _NULL_MARK = "<null>"
 
 
+def key_text(*columns: str) -> Column:
+    """Join the values of a natural key. Nulls are spelled out, so (a, null) is not (null, a)."""
+    return F.concat_ws(_SEPARATOR, *(F.coalesce(F.col(name).cast("string"), F.lit(_NULL_MARK)) for name in columns))
+
+
 def hash_key(*columns: str) -> Column:
-    """Hash a natural key to hexadecimal SHA-256. Nulls are spelled out, so (a, null) is not (null, a)."""
-    values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_MARK)) for name in columns)
-    return F.sha2(F.concat_ws(_SEPARATOR, *values), 256)
+    """Hash a natural key to hexadecimal SHA-256."""
+    return F.sha2(key_text(*columns), 256)
 
 
 def long_hash_key(*columns: str) -> Column:
@@ -18,11 +25,11 @@ def long_hash_key(*columns: str) -> Column:
     return F.conv(F.substring(hash_key(*columns), 1, 15), 16, 10).cast("long")
 
 
-def row_text(*columns: str) -> Column:
-    """Write values as one text that is equal only for equal values, whatever separators or nulls they hold."""
-    return F.to_json(F.array(*(F.col(name).cast("string") for name in columns)))
-
+def row_digest(*values: Column | str) -> Column:
+    """Condense values to 128 bits that can stand for them in a shuffle or a register of rows seen.
 
-def row_digest(*columns: str) -> Column:
-    """Condense values to 32 bytes that can stand for them in stream state."""
-    return F.unhex(F.sha2(row_text(*columns), 256))
+    The chance that any two of a trillion different rows share a digest is about one in 10^15.
+    """
+    # The hash skips nulls, so flags have to say where they are.
+    marked = [*values, *map(F.isnull, values)]
+    return F.struct(F.xxhash64(F.lit(1), *marked).alias("high"), F.xxhash64(F.lit(2), *marked).alias("low"))

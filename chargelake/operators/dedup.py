@@ -1,4 +1,4 @@
-"""Choosing rows within groups. Every task reduces its own share first, so a hot key shuffles almost nothing."""
+"""Choosing rows within groups. As a rule every task reduces its own share first, so a hot key shuffles little."""
 
 from collections.abc import Callable, Sequence
 
@@ -23,6 +23,16 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Order, pick: Calla
     return rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_picked")).select(*keys, "_picked.*")
 
 
+def last_per_step(rows: DataFrame, keys: Sequence[str], step: str, order: Order) -> DataFrame:
+    """Keep the row with the greatest ``order`` for each key and non-null ``step``.
+
+    The result stays sorted, so windows over the keys by step need no further shuffle. In exchange, all rows of a
+    key meet in one task: use this only on rows that were reduced before.
+    """
+    following = F.lead(step).over(Window.partitionBy(*keys).orderBy(step, *order))
+    return rows.withColumn("_is_last", ~following.eqNullSafe(F.col(step))).where("_is_last").drop("_is_last")
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, count: int, rank: str) -> DataFrame:
     """Keep each key's first ``count`` rows in ``order``, numbered from 1 in the column ``rank``.
 

@@ -23,15 +23,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute a join side once, measure it, and mark it for broadcast only if it fits in ``max_bytes``.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether rows, written as JSON, take at most ``MAX_BROADCAST_BYTES``."""
+    return rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute a join side once, measure it, and mark it for broadcast only if it is small.
 
     Spark takes a summary of a huge table to be huge as well, and would shuffle the other side before finding
     out that it need not. A side that really is large is returned unmarked, for a shuffle join.
     """
     rows = materialize(rows)
-    size = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(rows) if size <= max_bytes else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
 def pruning_filter(rows: DataFrame, id_column: str, max_values: int = MAX_FILTER_VALUES) -> Column:

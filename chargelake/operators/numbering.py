@@ -1,16 +1,12 @@
 """Consecutive ids for any number of rows, without the single task of an unpartitioned window."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
 
-from chargelake.runtime import literal_rows, materialize
-from chargelake.schemas import table_schema
-
-_SHIFTS = table_schema(("_partition", "_shift"), _partition=IntegerType(), _shift=LongType())
+from chargelake.operators.dedup import Order
+from chargelake.runtime import materialize
 
 
 class Numbered(NamedTuple):
@@ -18,7 +14,7 @@ class Numbered(NamedTuple):
     n_rows: int
 
 
-def number_rows(rows: DataFrame, id_column: str, order: Sequence[str] = (), after: int = 0) -> Numbered:
+def number_rows(rows: DataFrame, id_column: str, order: Order = (), after: int = 0) -> Numbered:
     """Give rows the ids ``after + 1``, ``after + 2`` and so on, ascending by ``order`` with nulls first.
 
     Each partition counts its own rows, and is then shifted by the sizes of the partitions before it. The
@@ -28,17 +24,16 @@ def number_rows(rows: DataFrame, id_column: str, order: Sequence[str] = (), afte
     placed = materialize(
         ordered.selectExpr("*", "spark_partition_id() AS _partition", "monotonically_increasing_id() AS _position")
     )
-    partitions = placed.groupBy("_partition").agg(F.min("_position"), F.count("*")).collect()
+    partitions = sorted(placed.groupBy("_partition").agg(F.min("_position"), F.count("*")).collect())
 
-    shifts, next_id = [], after + 1
-    for partition, first_position, size in sorted(partitions):
-        shifts.append((partition, next_id - first_position))
+    shifts, next_id = {}, after + 1
+    for partition, first_position, size in partitions:
+        shifts[partition] = next_id - first_position
         next_id += size
 
-    # One row per partition.
-    shifted = placed.join(F.broadcast(literal_rows(rows.sparkSession, shifts, _SHIFTS)), "_partition")
-    numbered = shifted.select(F.expr("_position + _shift").alias(id_column), *rows.columns)
-    return Numbered(numbered, next_id - after - 1)
+    by_partition = ", ".join(f"{shifts.get(partition, 0)}L" for partition in range(max(shifts, default=0) + 1))
+    row_id = F.expr(f"_position + array({by_partition})[_partition]")
+    return Numbered(placed.select(row_id.alias(id_column), *rows.columns), next_id - after - 1)
 
 
 def greatest_id(rows: DataFrame, id_column: str) -> int:

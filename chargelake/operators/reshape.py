@@ -1,6 +1,6 @@
 """Turning groups of columns into rows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +17,19 @@ def unpivot_groups(
     ``keep_rows``, an input row whose groups are all null stays, with null in the new columns.
     """
 
-    def entry(name: str, columns: Mapping[str, str]) -> Column:
-        stated = F.expr(" OR ".join(f"{quoted(source)} IS NOT NULL" for source in columns.values()))
+    def stated(sources: Iterable[str]) -> Column:
+        return F.expr(" OR ".join(f"{quoted(source)} IS NOT NULL" for source in sources))
+
+    def entry(name: str | None, columns: Mapping[str, str], keep: Column) -> Column:
         values = (F.col(quoted(source)).alias(target) for target, source in columns.items())
-        return F.when(stated, F.struct(F.lit(name).alias(label), *values))
+        return F.struct(keep.alias("_keep"), F.lit(name).alias(label), *values)
 
-    entries = F.array_compact(F.array(*(entry(name, columns) for name, columns in groups.items())))
-    grouped = {source for columns in groups.values() for source in columns.values()}
+    grouped = [source for columns in groups.values() for source in columns.values()]
+    entries = [entry(name, columns, stated(columns.values())) for name, columns in groups.items()]
+    if keep_rows:
+        entries.append(entry(None, next(iter(groups.values())), ~stated(grouped)))
     others = (quoted(name) for name in rows.columns if name not in grouped)
-    return rows.select(*others, F.inline_outer(entries) if keep_rows else F.inline(entries))
+    return rows.select(*others, F.inline(F.array(*entries))).where("_keep").drop("_keep")
 
 
 def profile_columns(

@@ -4,63 +4,72 @@ Each job writes a folder per hospital and a quarantine of what it rejected. A re
 hospitals that it reads and no others.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargelake.operators.placement import spread_by_key
 from chargelake.plans.ingest.delivery import QUARANTINE, Delivery
-from chargelake.plans.ingest.layouts import FIXED, GROUPED, LABELLED, TALL, WIDE, Layout
+from chargelake.plans.ingest.layouts import FIXED, FIXED_COLUMNS, GROUPED, LABELLED, TALL, WIDE, Layout
 from chargelake.plans.silver.conform import labelled_to_silver, silver_folders
 from chargelake.runtime import output_folder, run_together
-from chargelake.sources.control import hospital_keys
 from chargelake.sources.tables import read_input
-from chargelake.storage.tables import HospitalFolders
+from chargelake.storage.hospital_folders import HospitalFolders, of_hospitals
+
+# Neighbouring records repeat most of their cells, so they are kept together for the sake of compression.
+_LINES_KEPT_TOGETHER = 256
 
 
 def bronze_folders(spark: SparkSession, lake: str, layout: Layout) -> HospitalFolders:
     return HospitalFolders(spark, f"{lake}/bronze/{layout.name}", layout.schema)
 
 
-def quarantine_folders(spark: SparkSession, lake: str, layout: Layout) -> HospitalFolders:
-    return HospitalFolders(spark, f"{lake}/quarantine/{layout.name}", QUARANTINE)
-
-
-def parse_layouts(lines: DataFrame, control: DataFrame, layouts: Sequence[Layout]) -> Delivery:
-    """Parse the files of the hospitals that ``control`` lists under one of ``layouts``."""
-    listed = control.where(F.col("file_layout").isin([layout.name for layout in layouts]))
-    return Delivery.parse(lines.join(listed, "hospital_key", "semi"), listed)
+def quarantine_folders(spark: SparkSession, lake: str) -> HospitalFolders:
+    return HospitalFolders(spark, f"{lake}/quarantine/csv", QUARANTINE)
 
 
-def load_layout(
-    delivery: Delivery,
-    layout: Layout,
-    target: HospitalFolders,
+def load_csv_files(
+    lines: DataFrame,
+    control: DataFrame,
+    targets: Mapping[Layout, HospitalFolders],
     quarantine: HospitalFolders,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Write a layout's accepted rows, after ``finish``, to ``target``, and all the rest to ``quarantine``."""
-    own = layout.own_files(delivery)
-    hospitals = hospital_keys(own.files)
-    run_together(
-        target.spark,
-        lambda: target.replace_hospitals(finish(layout.bronze_rows(delivery)), hospitals),
-        lambda: quarantine.replace_hospitals(own.rejected(), hospitals),
-    )
+    """Write each layout's accepted rows, after ``finish``, to its target, and all the rest to ``quarantine``.
 
+    Only the files of hospitals that ``control`` lists under one of the layouts are read.
+    """
+    listed = control.where(F.col("file_layout").isin([layout.name for layout in targets]))
+    counts = lines.groupBy("hospital_key").count().join(listed, "hospital_key")
+    delivered = counts.select("hospital_key", "file_layout", "count").collect()
+    n_lines = {hospital: count for hospital, _, count in delivered}
 
-def _read_delivery(spark: SparkSession, data_dir: str, layout: Layout, hospital: str | None) -> Delivery:
-    lines = read_input(spark, data_dir, "csv_lines", hospital)
-    return parse_layouts(lines, read_input(spark, data_dir, "control_list"), [layout])
+    delivery = Delivery.parse(of_hospitals(lines, n_lines), listed).with_declared_width(FIXED.name, len(FIXED_COLUMNS))
+    stretch = F.expr(f"xxhash64(file_id, line_no div {_LINES_KEPT_TOGETHER})")
+
+    def load_accepted(layout: Layout) -> None:
+        # Records are dealt out as text, so that splitting them is as evenly shared as writing them.
+        sizes = {hospital: count for hospital, file_layout, count in delivered if file_layout == layout.name}
+        records = spread_by_key(of_hospitals(delivery.records, sizes), "hospital_key", sizes, stretch)
+        targets[layout].replace_gathered(finish(layout.bronze_rows(replace(delivery, records=records))), n_lines)
+
+    run_together(
+        lines.sparkSession,
+        lambda: quarantine.replace_hospitals(delivery.rejected(), n_lines),
+        *(partial(load_accepted, layout) for layout in targets),
+    )
 
 
 def _load_bronze(
     spark: SparkSession, data_dir: str, layout: Layout, output_dir: str | None, hospital: str | None
 ) -> DataFrame:
     lake = output_folder(spark, output_dir)
+    lines, control = read_input(spark, data_dir, "csv_lines", hospital), read_input(spark, data_dir, "control_list")
     bronze = bronze_folders(spark, lake, layout)
-    delivery = _read_delivery(spark, data_dir, layout, hospital)
-    load_layout(delivery, layout, bronze, quarantine_folders(spark, lake, layout))
+    load_csv_files(lines, control, {layout: bronze}, quarantine_folders(spark, lake))
     return bronze.read()
 
 
@@ -97,7 +106,7 @@ def ingest_labelled_files(
 ) -> DataFrame:
     """Load files with their own column labels straight into silver, with defaults for what they lack."""
     lake = output_folder(spark, output_dir)
+    lines, control = read_input(spark, data_dir, "csv_lines", hospital), read_input(spark, data_dir, "control_list")
     silver = silver_folders(spark, lake)
-    delivery = _read_delivery(spark, data_dir, LABELLED, hospital)
-    load_layout(delivery, LABELLED, silver, quarantine_folders(spark, lake, LABELLED), labelled_to_silver)
+    load_csv_files(lines, control, {LABELLED: silver}, quarantine_folders(spark, lake), labelled_to_silver)
     return silver.read()

@@ -1,21 +1,21 @@
-"""Delivered CSV files, parsed once and sorted into what can be loaded and what cannot."""
+"""Delivered CSV files, cut into records once and sorted into what can be loaded and what cannot."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import IntegerType
 
 from chargelake.operators.joins import broadcast_if_small
 from chargelake.runtime import materialize
 from chargelake.schemas import HOSPITAL_COLUMNS, table_schema
-from chargelake.sources.csv_records import FILE_KEY, leading_records, read_records
+from chargelake.sources.csv_records import FILE_KEY, leading_records, read_records, split_cells, with_cell_count
 
 PREAMBLE_RECORDS = 2
 
-QUARANTINE = table_schema(
-    (*FILE_KEY, "line_no", "last_line_no", "reason", "cells"), last_line_no=IntegerType(), cells=ArrayType(StringType())
-)
+QUARANTINE = table_schema((*FILE_KEY, "line_no", "last_line_no", "reason", "text"), last_line_no=IntegerType())
 
 
 @dataclass(frozen=True)
@@ -26,39 +26,48 @@ class Delivery:
     records: DataFrame
 
     @classmethod
-    def parse(cls, lines: DataFrame, control: DataFrame) -> "Delivery":
-        records = materialize(read_records(lines))
+    def parse(cls, lines: DataFrame, control: DataFrame) -> Self:
+        records = materialize(with_cell_count(read_records(lines)))
         return cls(broadcast_if_small(_describe_files(lines, records, control)), records)
 
-    def of_layout(self, name: str, declared_width: int | None = None) -> "Delivery":
-        """Narrow to one layout. If it declares its own width, what the header says does not matter."""
-        files = self.files.where(F.col("file_layout") == name)
-        if declared_width:
-            status = F.when(F.col("header").isNotNull(), "ok").otherwise(F.col("status"))
-            files = files.withColumns({"n_columns": F.lit(declared_width), "status": status})
-        return Delivery(files, self.records)
+    def of_layout(self, layout: str) -> Self:
+        """Narrow to the files of one layout."""
+        return replace(self, files=self.files.where(F.col("file_layout") == layout))
+
+    def with_declared_width(self, layout: str, n_columns: int) -> Self:
+        """Judge the records of a layout by a fixed number of cells, whatever their files' headers say."""
+        declared = (F.col("file_layout") == layout) & F.col("header").isNotNull()
+        overrides = {"n_columns": n_columns, "status": "ok"}
+        changed = {name: F.when(declared, value).otherwise(F.col(name)) for name, value in overrides.items()}
+        return replace(self, files=self.files.withColumns(changed))
 
     def data_records(self, **per_file: Column) -> DataFrame:
         """Give the records after each header, with their file's columns and their own ``defect``, if any.
 
         ``per_file`` adds columns that are worked out once per file rather than once per record.
         """
-        defect = F.when(F.col("unclosed"), "unclosed_quote").when(F.expr("size(cells) != n_columns"), "wrong_cell_count")
+        defect = "CASE WHEN unclosed THEN 'unclosed_quote' WHEN n_cells != n_columns THEN 'wrong_cell_count' END"
         joined = self.records.join(self.files.withColumns(per_file), list(FILE_KEY))
-        return joined.where("line_no > header_line").withColumn("defect", defect)
+        return joined.where("line_no > header_line").withColumn("defect", F.expr(defect))
 
     def accepted(self, **per_file: Column) -> DataFrame:
-        """Give the sound data records of the sound files."""
-        return self.data_records(**per_file).where("status = 'ok' AND defect IS NULL")
+        """Give the sound data records of the sound files, split into ``cells``."""
+        sound = self.data_records(**per_file).where("status = 'ok' AND defect IS NULL")
+        return sound.withColumn("cells", split_cells(F.col("text")))
 
     def rejected(self) -> DataFrame:
         """Give a row with a ``reason`` for each data record that is not accepted and for each rejected file.
 
         A file's own row has no line numbers and holds its header.
         """
-        records = self.data_records().withColumn("reason", F.expr("if(status = 'ok', defect, status)"))
-        files = self.files.where("status != 'ok'").selectExpr(*FILE_KEY, "status AS reason", "header AS cells")
-        return records.where("reason IS NOT NULL").select(*QUARANTINE.names).unionByName(files, allowMissingColumns=True)
+        files = self.files.where("status != 'ok'").selectExpr(*FILE_KEY, "status AS reason", "header_text AS text")
+        return (
+            self.data_records()
+            .withColumn("reason", F.expr("if(status = 'ok', defect, status)"))
+            .where("reason IS NOT NULL")
+            .select(*QUARANTINE.names)
+            .unionByName(files, allowMissingColumns=True)
+        )
 
 
 def _describe_files(lines: DataFrame, records: DataFrame, control: DataFrame) -> DataFrame:
@@ -70,7 +79,12 @@ def _describe_files(lines: DataFrame, records: DataFrame, control: DataFrame) ->
         .withColumn("record_no", F.when(labelled, 1).otherwise(PREAMBLE_RECORDS + 1))
     )
     headers = leading_records(records, PREAMBLE_RECORDS + 1).selectExpr(
-        *FILE_KEY, "record_no", "line_no AS header_line", "cells AS header", "bigint(size(cells)) AS n_columns"
+        *FILE_KEY,
+        "record_no",
+        "line_no AS header_line",
+        "text AS header_text",
+        "cells AS header",
+        "bigint(n_cells) AS n_columns",
     )
     required_name = F.when(labelled, "Description").otherwise("description")
     status = (

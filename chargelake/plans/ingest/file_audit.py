@@ -19,7 +19,10 @@ def read_preambles(lines: DataFrame) -> DataFrame:
     preambles = (
         leading_records(read_records(lines), PREAMBLE_RECORDS)
         .groupBy(*FILE_KEY)
-        .agg(F.expr("max(if(record_no = 1, cells, NULL)) AS names"), F.expr("max(if(record_no = 2, cells, NULL)) AS stated"))
+        .agg(
+            F.expr("max(cells) FILTER (WHERE record_no = 1) AS names"),
+            F.expr("max(cells) FILTER (WHERE record_no = 2) AS stated"),
+        )
         .where("stated IS NOT NULL AND array_contains(names, 'hospital_name')")
     )
 

@@ -18,7 +18,7 @@ from chargelake.sources.json_documents import (
     broken_files,
     parse_documents,
 )
-from chargelake.sources.tables import read_input
+from chargelake.sources.tables import read_json_input
 from chargelake.storage.tables import Table, replace_together
 
 _FILE_COLUMNS = ("file_id", "hospital_name", "last_updated_on", "version")
@@ -107,19 +107,19 @@ def load_json_files(files: DataFrame, lake: str) -> DataFrame:
 
 def ingest_json_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load JSON charge files down to payer rates without losing a service, and set broken files aside."""
-    return load_json_files(read_input(spark, data_dir, "json_files"), output_folder(spark, output_dir))
+    return load_json_files(read_json_input(spark, data_dir), output_folder(spark, output_dir))
 
 
 def json_charges_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the coded services of the JSON files with their list, cash, lowest and highest prices."""
-    return flatten_charges(parse_documents(read_input(spark, data_dir, "json_files"), CHARGE_FIELDS))
+    return flatten_charges(parse_documents(read_json_input(spark, data_dir), CHARGE_FIELDS))
 
 
 def json_modifiers_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """List how each billing modifier in the JSON files changes payment under each plan."""
-    return flatten_modifiers(parse_documents(read_input(spark, data_dir, "json_files"), MODIFIER_FIELDS))
+    return flatten_modifiers(parse_documents(read_json_input(spark, data_dir), MODIFIER_FIELDS))
 
 
 def json_hospital_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the locations, addresses, affirmation and licence that each JSON file states."""
-    return flatten_headers(parse_documents(read_input(spark, data_dir, "json_files"), HEADER_FIELDS))
+    return flatten_headers(parse_documents(read_json_input(spark, data_dir), HEADER_FIELDS))

@@ -4,8 +4,9 @@ Every file has its own header, so names are resolved to cell positions once per
 layout are then read by one plan, however their columns differ.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,14 +82,14 @@ GROUPED_SHORT_NAMES = {
     "additional_generic_notes": "generic_notes",
 }
 
-# The terms of a plan in wide and grouped files, and their header names with payer and plan left open.
+# The terms of a plan in wide and grouped files, and what stands before and after "payer|plan" in their headers.
 PAYER_HEADERS = {
-    "negotiated_dollar": "standard_charge|%s|%s|negotiated_dollar",
-    "negotiated_percentage": "standard_charge|%s|%s|negotiated_percentage",
-    "negotiated_algorithm": "standard_charge|%s|%s|negotiated_algorithm",
-    "estimated_amount": "estimated_amount|%s|%s",
-    "methodology": "standard_charge|%s|%s|methodology",
-    "additional_payer_notes": "additional_payer_notes|%s|%s",
+    "negotiated_dollar": ("standard_charge|", "|negotiated_dollar"),
+    "negotiated_percentage": ("standard_charge|", "|negotiated_percentage"),
+    "negotiated_algorithm": ("standard_charge|", "|negotiated_algorithm"),
+    "estimated_amount": ("estimated_amount|", ""),
+    "methodology": ("standard_charge|", "|methodology"),
+    "additional_payer_notes": ("additional_payer_notes|", ""),
 }
 
 WIDE_SERVICE_COLUMNS = (
@@ -103,30 +104,29 @@ WIDE_SERVICE_COLUMNS = (
     MAXIMUM,
 )
 
+_BRONZE_FIXED = table_schema(
+    ("hospital_key", "hospital_name", "last_updated_on", "hospital_location", *FIXED_COLUMNS), **AMOUNT_TYPES
+)
+_BRONZE_WIDE = table_schema(("hospital_key", *WIDE_SERVICE_COLUMNS, *PLAN_COLUMNS, *PAYER_HEADERS))
+_BRONZE_LABELLED = table_schema(("hospital_key", *HOSPITAL_COLUMNS, *LABELS.values()))
+
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Layout:
     """A ``file_layout`` of the control list, with the bronze schema that its files are read into."""
 
     name: str
     schema: StructType
     read_cells: Callable[[Delivery], DataFrame]
-    declared_width: int | None = None
-
-    def own_files(self, delivery: Delivery) -> Delivery:
-        return delivery.of_layout(self.name, self.declared_width)
 
     def bronze_rows(self, delivery: Delivery) -> DataFrame:
-        return self.read_cells(self.own_files(delivery)).selectExpr(*self.schema.names)
+        """Give the accepted records of the delivery's files of this layout in the bronze columns."""
+        return self.read_cells(delivery.of_layout(self.name)).selectExpr(*self.schema.names)
 
 
 def _cells(names: Sequence[str], positions: str = "positions") -> list[str]:
-    """Select the cell at each name's position. Absent columns and empty cells give null."""
-    return [f"nullif(get(cells, {positions}[{index}]), '') AS {name}" for index, name in enumerate(names)]
-
-
-def _position(names: Column, name: Column) -> Column:
-    return F.array_position(names, name).cast("int") - 1
+    """Select the cell at each name's position, counted from 1. Absent columns and empty cells give null."""
+    return [f"nullif(get(cells, int({positions}[{index}]) - 1), '') AS {name}" for index, name in enumerate(names)]
 
 
 def _lookup(mapping: Mapping[str, str], key: Column) -> Column:
@@ -137,21 +137,20 @@ def _plain_name(header_name: Column) -> Column:
     return F.translate(header_name, "|", "_")
 
 
+def _payer_header_pattern(term: str, plan: str = "[^|]*") -> str:
+    """Match the header of a term for any payer, capturing "payer|plan"."""
+    before, after = map(re.escape, PAYER_HEADERS[term])
+    return rf"\A{before}([^|]*\|{plan}){after}\z"
+
+
 def _read_by_name(
     delivery: Delivery, columns: Sequence[str], column_of: Callable[[Column], Column], **per_file: Column
 ) -> DataFrame:
     """Fill each of ``columns`` from the leftmost header name that ``column_of`` maps to it."""
     wanted = [name for name in columns if name not in _STAMPED]
-    offered = F.transform("header", column_of)
-    positions = F.transform(F.lit(wanted), lambda name: _position(offered, name))
-    return delivery.accepted(positions=positions, **per_file).selectExpr("*", *_cells(wanted))
-
-
-def payer_column(header_name: Column) -> Column:
-    """Split a header name into (payer_name, plan_name, term). The term is null unless it is a payer's column."""
-    payer, plan = (F.get(F.split(header_name, r"\|"), index) for index in (1, 2))
-    terms = (F.when(header_name == F.format_string(form, payer, plan), term) for term, form in PAYER_HEADERS.items())
-    return F.struct(payer.alias("payer_name"), plan.alias("plan_name"), F.coalesce(*terms).alias("term"))
+    named = replace(delivery, files=delivery.files.withColumn("offered", F.transform("header", column_of)))
+    positions = F.array(*(F.expr(f"array_position(offered, '{name}')") for name in wanted))
+    return named.accepted(positions=positions, **per_file).selectExpr("*", *_cells(wanted))
 
 
 def _read_tall(delivery: Delivery) -> DataFrame:
@@ -163,18 +162,24 @@ def _read_labelled(delivery: Delivery) -> DataFrame:
 
 
 def _read_fixed(delivery: Delivery) -> DataFrame:
-    records = delivery.accepted(positions=F.sequence(F.lit(0), F.lit(len(FIXED_COLUMNS) - 1)))
+    records = delivery.accepted(positions=F.sequence(F.lit(1), F.lit(len(FIXED_COLUMNS))))
     rows = records.selectExpr("*", *_cells(FIXED_COLUMNS))
     return rows.withColumns({name: parse_amount(F.col(name)) for name in AMOUNTS})
 
 
 def _grouped_column(header_name: Column) -> Column:
-    parsed = payer_column(header_name)
-    group = _lookup({f"[{group.upper()}]": group for group in PLAN_GROUPS}, parsed.plan_name)
-    group_column = F.concat(group, F.lit("_"), F.replace(parsed.term, F.lit("additional_")))
-    same_name = ("description", *code_columns(2), "setting", "modifiers", MINIMUM, MAXIMUM)
+    """Name the bronze column that a header of a grouped file fills, or give null."""
+    group_columns = {
+        _payer_header_pattern(term, rf"\[{group.upper()}\]"): f"{group}_{term.removeprefix('additional_')}"
+        for group in PLAN_GROUPS
+        for term in PAYER_HEADERS
+    }
     plain = _plain_name(header_name)
-    return F.coalesce(group_column, _lookup(GROUPED_SHORT_NAMES, header_name), F.when(plain.isin(*same_name), plain))
+    return F.coalesce(
+        F.when(plain.isin("description", *code_columns(2), "setting", "modifiers", MINIMUM, MAXIMUM), plain),
+        _lookup(GROUPED_SHORT_NAMES, header_name),
+        *(F.when(header_name.rlike(pattern), column) for pattern, column in group_columns.items()),
+    )
 
 
 def _read_grouped(delivery: Delivery) -> DataFrame:
@@ -184,32 +189,32 @@ def _read_grouped(delivery: Delivery) -> DataFrame:
 
 def _plans_in_header() -> Column:
     """List each distinct payer and plan of a header with the positions of its terms."""
-    header = F.col("header")
-    payer_columns = F.filter(F.transform(header, payer_column), lambda column: column.term.isNotNull())
 
-    def with_positions(plan: Column) -> Column:
-        names = (F.format_string(form, plan.payer_name, plan.plan_name) for form in PAYER_HEADERS.values())
-        return plan.withField("positions", F.array(*(_position(header, name) for name in names)))
+    def payer_and_plan(header_name: Column) -> Column:
+        return F.concat(*(F.regexp_extract(header_name, _payer_header_pattern(term), 1) for term in PAYER_HEADERS))
 
-    plans = F.array_distinct(F.transform(payer_columns, lambda column: column.dropFields("term")))
-    return F.transform(plans, with_positions)
+    def with_positions(pair: Column) -> Column:
+        names = (F.concat(F.lit(before), pair, F.lit(after)) for before, after in PAYER_HEADERS.values())
+        return F.struct(
+            F.substring_index(pair, "|", 1).alias("payer_name"),
+            F.substring_index(pair, "|", -1).alias("plan_name"),
+            F.array(*(F.array_position("header", name) for name in names)).alias("positions"),
+        )
+
+    return F.transform(F.array_remove(F.array_distinct(F.transform("header", payer_and_plan)), ""), with_positions)
 
 
 def _read_wide(delivery: Delivery) -> DataFrame:
     services = _read_by_name(delivery, WIDE_SERVICE_COLUMNS, _plain_name, plans=_plans_in_header())
+    terms = _cells(list(PAYER_HEADERS), "plan.positions")
     per_plan = services.withColumn("plan", F.explode_outer("plans"))
-    return per_plan.selectExpr("*", "plan.payer_name", "plan.plan_name", *_cells(list(PAYER_HEADERS), "plan.positions"))
+    return per_plan.selectExpr("*", "plan.payer_name", "plan.plan_name", *terms)
 
 
 TALL = Layout("tall", BRONZE_TALL, _read_tall)
-FIXED = Layout(
-    "fixed",
-    table_schema(("hospital_key", "hospital_name", "last_updated_on", "hospital_location", *FIXED_COLUMNS), **AMOUNT_TYPES),
-    _read_fixed,
-    declared_width=len(FIXED_COLUMNS),
-)
+FIXED = Layout("fixed", _BRONZE_FIXED, _read_fixed)
 GROUPED = Layout("grouped", BRONZE_GROUPED, _read_grouped)
-WIDE = Layout("wide", table_schema(("hospital_key", *WIDE_SERVICE_COLUMNS, *PLAN_COLUMNS, *PAYER_HEADERS)), _read_wide)
-LABELLED = Layout("labelled", table_schema(("hospital_key", *HOSPITAL_COLUMNS, *LABELS.values())), _read_labelled)
+WIDE = Layout("wide", _BRONZE_WIDE, _read_wide)
+LABELLED = Layout("labelled", _BRONZE_LABELLED, _read_labelled)
 
 LAYOUTS = (TALL, FIXED, GROUPED, WIDE, LABELLED)

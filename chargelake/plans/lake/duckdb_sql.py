@@ -1,7 +1,9 @@
-"""DuckDB SQL that states what a run from tall files to the star returns. The tests compare the job with it."""
+"""DuckDB SQL that states what the runs from files to the star return. The tests compare each job with it."""
 
-from chargelake.functions.duckdb_sql import amount, title_case
+from chargelake.functions.duckdb_sql import amount, standard_payer, title_case
 from chargelake.plans.ingest.duckdb_sql import CSV_FILES, cell
+from chargelake.plans.silver.duckdb_sql import JSON_SILVER_SQL
+from chargelake.schemas import ALGORITHM, AMOUNTS, METHODOLOGY
 from chargelake.sources.duckdb_sql import FLAGGED
 
 _CODE = "'code|' || if(cpt_slot BETWEEN 1 AND 4, cpt_slot, 2)"
@@ -17,3 +19,16 @@ SELECT hospital_name, cpt_code, setting, count(DISTINCT description) AS n_descri
        max(dollar) AS max_dollar
 FROM charges GROUP BY ALL
 """
+
+LOADED_JSON_HOSPITALS_SQL = f"""
+WITH facts AS (
+    SELECT DISTINCT {title_case("trim(hospital_name, ' ')")} AS hospital_name,
+           [trim(cpt_code, ' '), trim(description, ' ')] AS service, lower(trim(setting, ' ')),
+           [{title_case(standard_payer("payer_name"))}, trim(plan_name, ' ')] AS plan,
+           trim({ALGORITHM}, ' '), trim({METHODOLOGY}, ' '), {", ".join(AMOUNTS)}
+    FROM ({JSON_SILVER_SQL})
+)
+SELECT hospital_name, count(*) AS n_facts, count(DISTINCT service) AS n_procedures, count(DISTINCT plan) AS n_plans,
+       count(estimated_amount) AS n_estimates
+FROM facts GROUP BY ALL
+"""

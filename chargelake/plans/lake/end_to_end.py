@@ -1,40 +1,44 @@
-"""From delivered CSV files to the star, for all flagged hospitals together.
+"""From delivered files to the star, for all flagged hospitals together.
 
 Every step is safe to repeat: folders are replaced whole, and the star takes only what it has not seen. A step is
 logged for a hospital once its output is in place, so a restart goes on with what is not logged yet.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.functions.codes import CPT
-from chargelake.plans.ingest.csv_files import bronze_folders, load_layout, parse_layouts, quarantine_folders
+from chargelake.plans.ingest.csv_files import bronze_folders, load_csv_files, quarantine_folders
 from chargelake.plans.ingest.layouts import LAYOUTS, TALL, Layout
 from chargelake.plans.marts.summaries import refresh_marts
 from chargelake.plans.silver import conform
-from chargelake.plans.stage.cleaning import clean, stage_folders
+from chargelake.plans.stage.cleaning import clean, stage_folders, standard_style
 from chargelake.plans.warehouse.star import StarWarehouse, named_facts
 from chargelake.runtime import output_folder, run_together
-from chargelake.schemas import DOLLAR
-from chargelake.sources.control import flagged_hospitals, hospital_keys, is_flagged
-from chargelake.sources.tables import read_input
-from chargelake.storage.run_log import RunLog, rows_per_hospital
+from chargelake.schemas import CHARGE_COLUMNS, DOLLAR, ESTIMATE
+from chargelake.sources.control import flagged_hospitals, is_flagged
+from chargelake.sources.json_documents import broken_files
+from chargelake.sources.tables import read_input, read_json_input
+from chargelake.storage.hospital_folders import HospitalFolders, of_hospitals, rows_per_hospital
+from chargelake.storage.run_log import DEFAULT_RUN, RunLog
+from chargelake.storage.tables import publish
 
 STEPS = ("bronze", "quarantined", "silver", "stage", "star")
-DEFAULT_RUN = "initial"
 
 # How the bronze rows of each layout become silver, given the control list.
 _TO_SILVER: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "tall": conform.tall_to_silver,
     "fixed": partial(conform.tall_to_silver, usual_slot=3),
-    "grouped": conform.plan_groups_to_silver,
+    "grouped": lambda bronze, _: conform.plan_groups_to_silver(bronze),
     "wide": conform.wide_to_silver,
     "labelled": lambda bronze, _: conform.labelled_to_silver(bronze.where(F.col("code_1_type") == CPT)),
 }
 
+RowCounts = Mapping[str, int]
+
 
 class LakeRun:
     """One run over the lake at ``path``. The same ``name`` resumes it; a new name loads the files afresh."""
@@ -42,18 +46,19 @@ class LakeRun:
     def __init__(self, control: DataFrame, path: str, layouts: Sequence[Layout] = LAYOUTS, name: str = DEFAULT_RUN):
         self.spark = control.sparkSession
         self.control = control
-        self.layouts = layouts
-        self.bronze = {layout.name: bronze_folders(self.spark, path, layout) for layout in layouts}
-        self.quarantine = {layout.name: quarantine_folders(self.spark, path, layout) for layout in layouts}
+        self.bronze = {layout: bronze_folders(self.spark, path, layout) for layout in layouts}
+        self.quarantine = quarantine_folders(self.spark, path)
         self.silver = conform.silver_folders(self.spark, path)
         self.stage = stage_folders(self.spark, path)
         self.star = StarWarehouse(self.spark, f"{path}/star")
         self.log = RunLog(self.spark, f"{path}/logs/runs/{name}")
+        self._has_known_layout = F.col("file_layout").isin([layout.name for layout in layouts]).eqNullSafe(True)
 
     def load(self, lines: DataFrame) -> None:
-        """Take every flagged hospital that has files through the steps that it has not finished."""
-        flagged = flagged_hospitals(self.control.where(F.col("file_layout").isin(*self.bronze)))
-        delivered = set(hospital_keys(lines.where(F.col("hospital_key").isin(flagged))))
+        """Take every flagged hospital that has files through the steps that it has not finished.
+
+        Each step gets the row counts that the one before it logged, and shares out its work by them.
+        """
         steps = {
             "bronze": partial(self._load_bronze, lines),
             "silver": self._load_silver,
@@ -61,14 +66,18 @@ class LakeRun:
             "star": self._load_star,
         }
         finished = {step: self.log.counts(step) for step in steps}
+        counts = rows_per_hospital(of_hospitals(lines, flagged_hospitals(self.control.where(self._has_known_layout))))
         for step, run_step in steps.items():
-            if pending := sorted(delivered - finished[step].keys()):
-                run_step(pending)
+            if pending := {hospital: count for hospital, count in counts.items() if hospital not in finished[step]}:
+                outcome = run_step(pending)
+                self.log.record(**outcome)
+                finished[step] |= outcome[step]
+            counts = {hospital: finished[step][hospital] for hospital in counts}
 
     def report(self) -> DataFrame:
         """Give each flagged hospital's status and its row count after every step."""
         status = (
-            F.when(~F.col("file_layout").isin(*self.bronze).eqNullSafe(True), "unknown_layout")
+            F.when(~self._has_known_layout, "unknown_layout")
             .when(F.col("bronze").isNull(), "no_files")
             .when(F.col("star").isNull(), "unfinished")
             .when(F.col("star") == 0, "no_charges")
@@ -78,33 +87,29 @@ class LakeRun:
         counts = (F.coalesce(step, F.lit(0)).alias(f"{step}_rows") for step in STEPS if step != "star")
         return logged.select("hospital_key", "file_layout", status.alias("status"), *counts)
 
-    def _load_bronze(self, lines: DataFrame, hospitals: list[str]) -> None:
-        delivery = parse_layouts(lines.where(F.col("hospital_key").isin(hospitals)), self.control, self.layouts)
-        loads = (
-            partial(load_layout, delivery, layout, self.bronze[layout.name], self.quarantine[layout.name])
-            for layout in self.layouts
-        )
-        run_together(self.spark, *loads)
-
-        def written(layers) -> dict[str, int]:
-            keys = (folders.read(hospitals).select("hospital_key") for folders in layers.values())
+    def _load_bronze(self, lines: DataFrame, hospitals: RowCounts) -> dict[str, RowCounts]:
+        def written(*layers: HospitalFolders) -> RowCounts:
+            keys = (layer.read(hospitals).select("hospital_key") for layer in layers)
             return rows_per_hospital(reduce(DataFrame.union, keys), hospitals)
 
-        self.log.record(bronze=written(self.bronze), quarantined=written(self.quarantine))
+        load_csv_files(of_hospitals(lines, hospitals), self.control, self.bronze, self.quarantine)
+        bronze, quarantined = run_together(
+            self.spark, partial(written, *self.bronze.values()), partial(written, self.quarantine)
+        )
+        return {"bronze": bronze, "quarantined": quarantined}
 
-    def _load_silver(self, hospitals: list[str]) -> None:
-        parts = (_TO_SILVER[name](folders.read(hospitals), self.control) for name, folders in self.bronze.items())
-        self.silver.replace_hospitals(reduce(DataFrame.union, parts), hospitals)
-        self.log.record(silver=rows_per_hospital(self.silver.read(hospitals), hospitals))
+    def _load_silver(self, hospitals: RowCounts) -> dict[str, RowCounts]:
+        parts = (_TO_SILVER[layout.name](layer.read(hospitals), self.control) for layout, layer in self.bronze.items())
+        self.silver.replace_gathered(reduce(DataFrame.union, parts), hospitals)
+        return {"silver": rows_per_hospital(self.silver.read(hospitals), hospitals)}
 
-    def _load_stage(self, hospitals: list[str]) -> None:
+    def _load_stage(self, hospitals: RowCounts) -> dict[str, RowCounts]:
         self.stage.replace_hospitals(clean(self.silver.read(hospitals)), hospitals)
-        self.log.record(stage=rows_per_hospital(self.stage.read(hospitals), hospitals))
+        return {"stage": rows_per_hospital(self.stage.read(hospitals), hospitals)}
 
-    def _load_star(self, hospitals: list[str]) -> None:
-        charges = self.stage.read(hospitals)
-        self.star.load(charges)
-        self.log.record(star=rows_per_hospital(charges, hospitals))
+    def _load_star(self, hospitals: RowCounts) -> dict[str, RowCounts]:
+        self.star.load(self.stage.read(hospitals))
+        return {"star": hospitals}
 
 
 def tall_files_to_warehouse(
@@ -141,3 +146,28 @@ def all_layouts_to_warehouse(
     run.load(read_input(spark, data_dir, "csv_lines", hospital))
     refresh_marts(run.star.read(), f"{lake}/marts")
     return run.report()
+
+
+def json_files_to_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take the JSON files through silver and stage into the same star as the CSV files, and sum up each hospital.
+
+    These files name their hospital themselves, so they need no entry in the control list.
+    """
+    lake = output_folder(spark, output_dir)
+    silver, _ = run_together(
+        spark,
+        lambda: conform.silver_from_json(spark, data_dir, lake),
+        lambda: publish(broken_files(read_json_input(spark, data_dir)), f"{lake}/quarantine/json"),
+    )
+    star = StarWarehouse(spark, f"{lake}/star")
+    star.load(publish(standard_style(silver.select(*CHARGE_COLUMNS)), f"{lake}/stage_json"))
+    return (
+        named_facts(star.read())
+        .groupBy("hospital_name")
+        .agg(
+            F.count("*").alias("n_facts"),
+            F.count_distinct("code_id").alias("n_procedures"),
+            F.count_distinct("plan_id").alias("n_plans"),
+            F.count(ESTIMATE).alias("n_estimates"),
+        )
+    )

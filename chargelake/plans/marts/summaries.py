@@ -10,48 +10,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargelake.operators.partial_totals import combined_mean, combined_stddev, partial_totals
 from chargelake.plans.warehouse.star import Star, stored_star
 from chargelake.runtime import output_folder
 from chargelake.schemas import CASH, DOLLAR, ESTIMATE, GROSS, METHODOLOGY, PERCENTAGE, PLAN_COLUMNS
 from chargelake.storage.tables import Table, publish, replace_together
 
 
-def _partial_totals(charges: DataFrame, ids: Sequence[str], amounts: Sequence[str], *more: Column) -> DataFrame:
-    totals = (F.expr(f"{function}({name}) AS {function}_{name}") for name in amounts for function in ("sum", "count"))
-    return charges.groupBy(*ids).agg(F.count("*").alias("n_facts"), *totals, *more)
-
-
-def _mean(name: str) -> Column:
-    """Combine partial totals into the mean of an amount."""
-    return F.expr(f"try_divide(sum(sum_{name}), sum(count_{name}))")
-
-
-def _partial_spread(name: str) -> list[Column]:
-    return [
-        F.expr(f"var_pop({name}) * count({name}) AS squares"),
-        F.expr(f"min({name}) AS lowest"),
-        F.expr(f"max({name}) AS highest"),
-    ]
-
-
-def _stddev(name: str) -> Column:
-    """Combine partial spreads into the sample standard deviation of an amount.
-
-    The squared deviations are those within the parts plus those between their means. The latter are taken from
-    covariances, which keep their precision where a difference of raw sums of squares would lose it.
-    """
-    count, total = F.col(f"count_{name}"), F.col(f"sum_{name}")
-    part_mean = F.try_divide(total, count)
-    between = F.count(part_mean) * (F.covar_pop(total, part_mean) - _mean(name) * F.covar_pop(count, part_mean))
-    squares = F.when(F.min("lowest") == F.max("highest"), 0.0).otherwise(F.sum("squares") + F.greatest(between, F.lit(0.0)))
-    return F.when(F.sum(count) > 1, F.sqrt(squares / (F.sum(count) - 1)))
-
-
 def _fact_count() -> Column:
-    return F.sum("n_facts").alias("n_facts")
+    return F.sum("n_rows").alias("n_facts")
 
 
 def summarize_hospitals(star: Star) -> DataFrame:
+    """Give a row per stored hospital that has facts; two ids with one name stay apart."""
     totals = star.charge.groupBy("hospital_id").agg(
         F.count("*").alias("num_services"),
         F.avg(GROSS).alias("avg_gross_charge"),
@@ -64,37 +35,42 @@ def summarize_hospitals(star: Star) -> DataFrame:
 
 
 def summarize_procedures(star: Star) -> DataFrame:
-    totals = _partial_totals(star.charge, ["code_id", "hospital_id"], [GROSS, DOLLAR], *_partial_spread(DOLLAR))
+    """Give a row per code and description, across the hospitals that each store it under an id of their own."""
+    totals = partial_totals(star.charge, ["code_id", "hospital_id"], [GROSS, DOLLAR], spreads=[DOLLAR])
     return (
         totals.join(star.procedure.select("code_id", "cpt_code", "description"), "code_id")
         .groupBy("cpt_code", "description")
         .agg(
             F.count_distinct("hospital_id").alias("num_hospitals_offering"),
-            _mean(GROSS).alias("avg_gross_charge"),
-            _mean(DOLLAR).alias("avg_negotiated_rate"),
-            _stddev(DOLLAR).alias("stddev_negotiated"),
+            combined_mean(GROSS).alias("avg_gross_charge"),
+            combined_mean(DOLLAR).alias("avg_negotiated_rate"),
+            combined_stddev(DOLLAR).alias("stddev_negotiated"),
             _fact_count(),
         )
     )
 
 
 def summarize_payers(star: Star) -> DataFrame:
-    totals = _partial_totals(star.charge, ["plan_id", "hospital_id"], [DOLLAR, PERCENTAGE])
+    """Give a row per payer and plan, however many ids the pair is stored under."""
+    totals = partial_totals(star.charge, ["plan_id", "hospital_id"], [DOLLAR, PERCENTAGE])
     return (
         totals.join(star.plan, "plan_id")
         .groupBy(*PLAN_COLUMNS)
         .agg(
             F.count_distinct("hospital_id").alias("num_hospitals"),
-            _mean(DOLLAR).alias("avg_negotiated_dollar"),
-            _mean(PERCENTAGE).alias("avg_negotiated_pct"),
+            combined_mean(DOLLAR).alias("avg_negotiated_dollar"),
+            combined_mean(PERCENTAGE).alias("avg_negotiated_pct"),
             _fact_count(),
         )
     )
 
 
 def summarize_hospital_procedures(star: Star) -> DataFrame:
+    """Give a row per hospital and procedure id."""
     totals = star.charge.groupBy("hospital_id", "code_id").agg(
-        F.avg(GROSS).alias("avg_gross_charge"), F.avg(DOLLAR).alias("avg_negotiated_rate"), F.count("*").alias("n_facts")
+        F.avg(GROSS).alias("avg_gross_charge"),
+        F.avg(DOLLAR).alias("avg_negotiated_rate"),
+        F.count("*").alias("n_facts"),
     )
     named = totals.join(star.procedure.select("code_id", "cpt_code"), "code_id").join(star.hospital, "hospital_id")
     return named.select(
@@ -103,21 +79,23 @@ def summarize_hospital_procedures(star: Star) -> DataFrame:
 
 
 def summarize_settings(star: Star) -> DataFrame:
-    totals = _partial_totals(star.charge, ["setting_id", "hospital_id"], [GROSS, CASH, DOLLAR])
+    """Give a row per stored care setting that has facts."""
+    totals = partial_totals(star.charge, ["setting_id", "hospital_id"], [GROSS, CASH, DOLLAR])
     return (
         totals.join(star.setting, "setting_id")
         .groupBy("setting_id", "setting")
         .agg(
             F.count("hospital_id").alias("num_hospitals"),
-            _mean(GROSS).alias("avg_gross_charge"),
-            _mean(CASH).alias("avg_cash_price"),
-            _mean(DOLLAR).alias("avg_negotiated_rate"),
+            combined_mean(GROSS).alias("avg_gross_charge"),
+            combined_mean(CASH).alias("avg_cash_price"),
+            combined_mean(DOLLAR).alias("avg_negotiated_rate"),
             _fact_count(),
         )
     )
 
 
 def summarize_methodologies(star: Star) -> DataFrame:
+    """Give a row per spelling of a pricing methodology, null included."""
     return star.charge.groupBy(F.col(METHODOLOGY).alias("methodology")).agg(
         F.count("*").alias("num_records"),
         F.avg(DOLLAR).alias("avg_negotiated_rate"),

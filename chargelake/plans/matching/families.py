@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.functions.codes import codes_of_systems
+from chargelake.functions.codes import CODE_SLOTS, slot_code, slot_system
 from chargelake.operators.components import connected_components
 from chargelake.operators.edit_distance import near_spelling_links
 from chargelake.operators.joins import join_null_safe
 from chargelake.runtime import materialize
-from chargelake.schemas import code_columns
 from chargelake.sources.tables import read_input
 
 # Code systems that mean the same at every hospital.
@@ -24,13 +23,12 @@ def _with_family(members: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return members.join(components, node, "left").withColumn("family_id", F.coalesce("component", node))
 
 
-def code_families(bronze: DataFrame, slots: int = 4) -> DataFrame:
+def code_families(bronze: DataFrame) -> DataFrame:
     """Group the codes that rows list together, directly or through chains."""
-    labels = F.transform(
-        codes_of_systems(slots, *SHARED_CODE_SYSTEMS), lambda slot: F.concat_ws(":", slot.code_type, F.upper(slot.code))
-    )
-    listed = bronze.select(*code_columns(slots)).distinct().select(labels.alias("labels"))
-    links = materialize(listed.select(F.explode("labels").alias("label"), F.array_min("labels")).distinct())
+    labels = (F.concat(slot_system(n), F.lit(":"), F.upper(slot_code(n, *SHARED_CODE_SYSTEMS))) for n in CODE_SLOTS)
+    listed = bronze.select(F.array(*labels).alias("labels"))
+    to_least = listed.select(F.explode("labels").alias("label"), F.array_min("labels").alias("least_of_row"))
+    links = materialize(to_least.where("label IS NOT NULL").distinct())
     codes = _with_family(links.select("label").distinct(), "label", links)
     sizes = codes.groupBy("family_id").agg(F.count("*").alias("family_size"))
     parts = F.split("label", ":", 2)

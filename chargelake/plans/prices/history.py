@@ -1,20 +1,20 @@
 """How prices move from edition to edition. Editions are ordered by their dates, never by their arrival."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
 from chargelake.functions.amounts import is_price
-from chargelake.operators.dedup import last_per_key
+from chargelake.operators.dedup import last_per_key, last_per_step
 from chargelake.operators.joins import broadcast_if_small
 from chargelake.plans.stage.editions import EDITION_KEY, load_precedence, successive_runs
 from chargelake.runtime import output_folder
 from chargelake.schemas import DOLLAR, GROSS, LINE_KEY, RATE_KEY, table_schema
-from chargelake.sources.control import hospital_keys
 from chargelake.sources.tables import read_input
-from chargelake.storage.tables import AppendTable, HospitalFolders
+from chargelake.storage.hospital_folders import HospitalFolders, hospital_keys, of_hospitals, rows_per_hospital
+from chargelake.storage.tables import AppendTable
 
 QUARTER_ENDS = tuple(f"{year}-{day}" for year in (2024, 2025) for day in ("03-31", "06-30", "09-30", "12-31"))
 
@@ -28,8 +28,10 @@ def edition_timeline(rows: DataFrame) -> DataFrame:
     """List each hospital's dated editions with the ``previous_edition`` and ``next_edition`` of each."""
     editions = rows.where("last_updated_on IS NOT NULL").select(*EDITION_KEY).distinct()
     by_date = Window.partitionBy("hospital_key").orderBy("last_updated_on")
-    return editions.withColumns(
-        {"previous_edition": F.lag("last_updated_on").over(by_date), "next_edition": F.lead("last_updated_on").over(by_date)}
+    return editions.select(
+        *EDITION_KEY,
+        F.lag("last_updated_on").over(by_date).alias("previous_edition"),
+        F.lead("last_updated_on").over(by_date).alias("next_edition"),
     )
 
 
@@ -56,26 +58,32 @@ def latest_changes(stage: DataFrame) -> DataFrame:
         .when(F.col("new").isNull(), "removed")
         .when(F.expr("old.price IS DISTINCT FROM new.price"), "changed")
     )
-    ratio = F.when(is_price("old.price") & is_price("new.price"), F.expr("new.price / old.price"))
-    changes = {"change_type": change_type, "old_price": F.col("old.price"), "new_price": F.col("new.price"), "price_ratio": ratio}
+    changes = {
+        "change_type": change_type,
+        "old_price": F.col("old.price"),
+        "new_price": F.col("new.price"),
+        "price_ratio": F.when(is_price("old.price") & is_price("new.price"), F.expr("new.price / old.price")),
+    }
     return rates.withColumns(changes).where("change_type IS NOT NULL").drop("old", "new")
 
 
-def price_versions(stated: DataFrame) -> DataFrame:
+def _price_versions(stated: DataFrame) -> DataFrame:
     """Give a row per run of consecutive editions in which a rate stands at one price.
 
-    The windows hold one row per edition of a single rate, since all of an edition's lines are reduced first.
+    ``stated`` has only a few rows per rate and edition, so a rate's rows can safely meet in one task.
     """
-    prices = last_per_key(stated, [*RATE_KEY, "last_updated_on"], load_precedence())
+    prices = last_per_step(stated, RATE_KEY, "last_updated_on", load_precedence())
     prices = prices.join(broadcast_if_small(edition_timeline(stated)), list(EDITION_KEY))
 
     by_date = Window.partitionBy(*RATE_KEY).orderBy("last_updated_on")
 
-    def continues(neighbour, edition: str) -> Column:
+    def continues(neighbour: Callable[[str], Column], edition: str) -> Column:
         adjacent = (neighbour("last_updated_on").over(by_date) == F.col(edition)).eqNullSafe(True)
         return adjacent & neighbour("price").over(by_date).eqNullSafe(F.col("price"))
 
-    marked = prices.withColumns({"opens": ~continues(F.lag, "previous_edition"), "closes": ~continues(F.lead, "next_edition")})
+    marked = prices.withColumns(
+        {"opens": ~continues(F.lag, "previous_edition"), "closes": ~continues(F.lead, "next_edition")}
+    )
     opened_on = F.max(F.when(F.col("opens"), F.col("last_updated_on"))).over(by_date)
     return (
         marked.withColumn("valid_from", opened_on)
@@ -98,8 +106,10 @@ class RateHistory:
     def apply(self, loads: DataFrame) -> None:
         """Take in loads of any age. Applying some a second time leaves the versions as they were."""
         dated = loads.where("last_updated_on IS NOT NULL").withColumnRenamed(DOLLAR, "price")
-        hospitals = hospital_keys(self.stated.append(dated.select(*_STATED_PRICES.names)))
-        self.versions.replace_partitions(price_versions(self.stated.read().where(F.col("hospital_key").isin(hospitals))))
+        lines = dated.select(*_STATED_PRICES.names)
+        added = self.stated.append(last_per_key(lines, [*RATE_KEY, "last_updated_on"], load_precedence()))
+        touched = of_hospitals(self.stated.read(), hospital_keys(added))
+        self.versions.replace_hospitals(_price_versions(touched), rows_per_hospital(touched))
 
 
 def list_prices_as_of(stage: DataFrame, dates: Sequence[str]) -> DataFrame:
@@ -128,7 +138,9 @@ def edition_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_changes(read_input(spark, data_dir, "stage_charges"))
 
 
-def rate_history_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:
+def rate_history_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2
+) -> DataFrame:
     """Apply the loads, in several runs, to a history of every rate with the dates between which each price held."""
     history = RateHistory(spark, f"{output_folder(spark, output_dir)}/rate_history")
     for loads in successive_runs(read_input(spark, data_dir, "stage_charges"), runs):

@@ -41,9 +41,9 @@ class ServiceSketches:
         """Replace the sketches by those of ``stage``."""
         self.table.replace(self._sketch(stage))
 
-    def extend(self, loads: DataFrame, batch: str) -> None:
-        """Add later loads without reading earlier ones. A batch of the same name is added only once."""
-        self.table.append(self._sketch(loads), batch)
+    def extend(self, loads: DataFrame, batch: int) -> None:
+        """Add later loads without reading earlier ones. Batches count from 1, and each is added only once."""
+        self.table.append_once(self._sketch(loads), batch)
 
     def estimates(self) -> DataFrame:
         """Merge the stored sketches into a count per payer and quarter, and one per payer under 'all'."""

@@ -30,8 +30,11 @@ def check_foreign_keys(star: Star) -> DataFrame:
             names.append(f"wh_{table}.{id_column}")
             entries.append(getattr(star, dimension).select(F.lit(names[-1]), id_column, F.lit(True)))
 
-    ids = reduce(DataFrame.union, entries).groupBy("foreign_key", "id")
-    ids = ids.agg(F.expr("count_if(NOT is_member) AS n_uses"), F.expr("id IS NOT NULL AND NOT max(is_member) AS is_orphan"))
+    ids = (
+        reduce(DataFrame.union, entries)
+        .groupBy("foreign_key", "id")
+        .agg(F.expr("count_if(NOT is_member) AS n_uses"), F.expr("id IS NOT NULL AND NOT max(is_member) AS is_orphan"))
+    )
     counts = ids.groupBy("foreign_key").agg(
         F.expr("sum(n_uses) AS n_rows"),
         F.expr("sum(if(id IS NULL, n_uses, 0)) AS null_rows"),
@@ -50,7 +53,8 @@ def orphan_rows(star: Star, table: str) -> DataFrame:
     for id_column, dimension in FOREIGN_KEYS[table].items():
         rows = rows.join(getattr(star, dimension).selectExpr(id_column, f"true AS has_{dimension}"), id_column, "left")
         broken.append(F.when(F.expr(f"{id_column} IS NOT NULL AND has_{dimension} IS NULL"), id_column))
-    return rows.where(F.coalesce(*broken).isNotNull()).select(*columns, F.array_compact(F.array(*broken)).alias("broken_keys"))
+    orphans = rows.where(F.coalesce(*broken).isNotNull())
+    return orphans.select(*columns, F.array_compact(F.array(*broken)).alias("broken_keys"))
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql.types import DoubleType
 
 from chargelake.functions.amounts import is_finite, parse_amount
 from chargelake.functions.dates import parse_date
+from chargelake.functions.hashing import row_digest
 from chargelake.functions.payers import keyword_payer, standard_payer
 from chargelake.functions.text import fold
-from chargelake.operators.columns import columns_of_type, map_text_columns, quoted
+from chargelake.operators.columns import columns_of_type, quoted
 from chargelake.operators.reshape import profile_columns
 from chargelake.schemas import AMOUNTS, CHARGE_COLUMNS, METHODOLOGY, PLAN_COLUMNS
 from chargelake.sources.tables import read_input
@@ -52,11 +53,15 @@ def profile_amounts(rows: DataFrame) -> DataFrame:
 
 
 def count_duplicates(rows: DataFrame) -> DataFrame:
-    """Count each hospital's rows, its distinct rows, and those that stay distinct without case and padding."""
-    verbatim = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    """Count each hospital's rows, its distinct rows, and those that stay distinct without case and padding.
+
+    Digests are shuffled in place of the rows.
+    """
+    values = [name for name in rows.columns if name != "hospital_key"]
     folded = (
-        map_text_columns(verbatim, fold, skip=["hospital_key"])
-        .groupBy(*rows.columns)
+        rows.groupBy("hospital_key", row_digest(*map(fold, values)).alias("folded"), row_digest(*values))
+        .agg(F.count("*").alias("copies"))
+        .groupBy("hospital_key", "folded")
         .agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_distinct"), F.max("copies").alias("max_copies"))
     )
     return folded.groupBy("hospital_key").agg(

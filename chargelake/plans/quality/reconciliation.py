@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.functions.codes import CPT, SPOT_CHECK_CODES, code_slots
+from chargelake.functions.codes import CODE_SLOTS, CPT, SPOT_CHECK_CODES
+from chargelake.functions.hashing import row_digest
 from chargelake.plans.warehouse.star import Star, named_facts, stored_star
 from chargelake.runtime import literal_rows
 from chargelake.schemas import MEASURES, PLAN_COLUMNS, table_schema
@@ -25,7 +27,9 @@ def delivery_status(control: DataFrame, lines: DataFrame, silver: DataFrame, sta
     arrivals = (
         lines.groupBy("hospital_key").agg(F.count_distinct("file_id").alias("n_files")),
         silver.groupBy("hospital_key").agg(F.count("*").alias("silver_rows")),
-        stage.groupBy("hospital_key").agg(F.count("*").alias("stage_rows"), F.count_distinct("load_id").alias("n_loads")),
+        stage.groupBy("hospital_key").agg(
+            F.count("*").alias("stage_rows"), F.count_distinct("load_id").alias("n_loads")
+        ),
     )
     hospitals = reduce(lambda known, more: known.join(more, "hospital_key", "full"), arrivals, listed)
     status = (
@@ -39,12 +43,12 @@ def delivery_status(control: DataFrame, lines: DataFrame, silver: DataFrame, sta
 
 
 def reconcile(stage: DataFrame, star: Star) -> DataFrame:
-    """Count each hospital's distinct charges by whether stage, the star or both hold them."""
+    """Count each hospital's distinct charges by whether stage, the star or both hold them, comparing digests."""
     charge = ("hospital_name", "cpt_code", "description", "setting", *PLAN_COLUMNS, *MEASURES)
     sides = stage.selectExpr(*charge, "true AS staged").union(named_facts(star).selectExpr(*charge, "false AS staged"))
     charges = (
         sides.withColumn("setting", F.lower("setting"))
-        .groupBy(*charge)
+        .groupBy("hospital_name", row_digest(*charge))
         .agg(F.expr("max(staged) AS in_stage"), F.expr("NOT min(staged) AS in_star"))
     )
     return charges.groupBy("hospital_name").agg(
@@ -67,8 +71,8 @@ def trace_codes(layers: Mapping[str, DataFrame], codes: Sequence[str]) -> DataFr
         F.count_distinct("hospital_key").alias("n_hospitals"),
         F.count_distinct("description").alias("n_descriptions"),
     )
-    asked = [(layer, code) for layer in layers for code in sorted(set(codes))]
-    return literal_rows(spark, asked, table_schema(["layer", "cpt_code"])).join(counts, ["layer", "cpt_code"], "left").fillna(0)
+    asked = literal_rows(spark, product(layers, sorted(set(codes))), table_schema(["layer", "cpt_code"]))
+    return asked.join(counts, ["layer", "cpt_code"], "left").fillna(0)
 
 
 def control_delivery_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +88,8 @@ def stage_star_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_trace_layers(spark: SparkSession, data_dir: str, codes: Sequence[str] = SPOT_CHECK_CODES) -> DataFrame:
     """Follow some procedure codes through bronze, silver, stage and the star."""
-    cpt_slots = F.filter(code_slots(4), lambda slot: slot.code_type == CPT)
-    row_codes = F.array_distinct(F.transform(cpt_slots, lambda slot: F.trim(slot.code)))
+    slot_codes = (F.when(F.col(f"code_{slot}_type") == CPT, F.trim(f"code_{slot}")) for slot in CODE_SLOTS)
+    row_codes = F.array_distinct(F.array(*slot_codes))
     star = stored_star(spark, data_dir)
     facts = star.charge.selectExpr("code_id", "string(hospital_id) AS hospital_key")
     layers = {

@@ -1,11 +1,9 @@
 """Cutting every layout down to its CPT-coded charges in the 17 silver columns. Values are not cleaned yet."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.functions.codes import CPT
+from chargelake.functions.codes import CODE_SLOTS, CPT, USUAL_CPT_SLOT
 from chargelake.operators.columns import conform
 from chargelake.plans.ingest.json_files import open_charges, open_payers
 from chargelake.plans.silver.recovery import unpivot_plan_groups
@@ -26,13 +24,11 @@ from chargelake.schemas import (
     SILVER,
     table_schema,
 )
-from chargelake.sources.control import hospital_keys
+from chargelake.sources.control import chosen_slot
 from chargelake.sources.json_documents import CHARGE_FIELDS, parse_documents
-from chargelake.sources.tables import read_input
-from chargelake.storage.tables import HospitalFolders, Table
-
-CPT_SLOTS = (1, 2, 3, 4)
-USUAL_CPT_SLOT = 2
+from chargelake.sources.tables import read_input, read_json_input
+from chargelake.storage.hospital_folders import HospitalFolders
+from chargelake.storage.tables import Table
 
 # Grouped files do not keep their payer's name, so their rates go under these stand-ins.
 STAND_IN_PLAN = {"payer_name": "All Payers", "plan_name": "All Plans"}
@@ -50,7 +46,12 @@ _TERM_SOURCES = {
     ESTIMATE: "estimated_amount",
     METHODOLOGY: "methodology",
 }
-_GROUPED_SOURCES = {"last_updated_on": "last_updated", GROSS: "gross_charge", CASH: "discounted_cash_charge"}
+_GROUPED_SOURCES = {
+    "last_updated_on": "last_updated",
+    "cpt_code": "code_1",
+    GROSS: "gross_charge",
+    CASH: "discounted_cash_charge",
+}
 _JSON_SOURCES = {
     GROSS: "gross_charge",
     CASH: "discounted_cash",
@@ -72,8 +73,8 @@ def cpt_coded(bronze: DataFrame, control: DataFrame, usual_slot: int = USUAL_CPT
 
     ``usual_slot`` serves hospitals that are unlisted or name a slot that the layout does not have.
     """
-    slots = [slot for slot in CPT_SLOTS if f"code_{slot}" in bronze.columns]
-    slot = F.when(F.col("cpt_slot").isin(slots), F.col("cpt_slot")).otherwise(usual_slot)
+    slots = [slot for slot in CODE_SLOTS if f"code_{slot}" in bronze.columns]
+    slot = chosen_slot(slots, usual_slot)
     code, system = (F.elt(slot, *(F.col(f"code_{n}{suffix}") for n in slots)) for suffix in ("", "_type"))
     listed = bronze.join(control.select("hospital_key", "cpt_slot"), "hospital_key", "left")
     return listed.where(system == CPT).withColumn("cpt_code", code)
@@ -93,13 +94,12 @@ def wide_to_silver(bronze: DataFrame, control: DataFrame) -> DataFrame:
 def commercial_to_silver(bronze: DataFrame) -> DataFrame:
     """Conform bronze rows of the grouped layout by their commercial rates alone."""
     commercial = {column: f"commercial_{term}" for column, term in _TERM_SOURCES.items()}
-    sources = {"cpt_code": "code_1", **_GROUPED_SOURCES, **commercial}
-    return conform(bronze.where(F.col("code_1_type") == CPT), SILVER, sources, STAND_IN_PLAN)
+    return conform(bronze.where(F.col("code_1_type") == CPT), SILVER, {**_GROUPED_SOURCES, **commercial}, STAND_IN_PLAN)
 
 
-def plan_groups_to_silver(bronze: DataFrame, control: DataFrame) -> DataFrame:
+def plan_groups_to_silver(bronze: DataFrame) -> DataFrame:
     """Conform bronze rows of the grouped layout with every group as a plan, so that no rate is lost."""
-    plans = unpivot_plan_groups(cpt_coded(bronze, control, usual_slot=1), keep_unpriced=True)
+    plans = unpivot_plan_groups(bronze.where(F.col("code_1_type") == CPT), keep_unpriced=True)
     return conform(plans, SILVER, {**_GROUPED_SOURCES, **_TERM_SOURCES}, STAND_IN_PLAN)
 
 
@@ -122,31 +122,36 @@ def json_to_silver(documents: DataFrame) -> DataFrame:
     return conform(open_payers(open_charges(coded)), SILVER_JSON, _JSON_SOURCES)
 
 
-def _write_silver(bronze: DataFrame, to_silver: Callable[[DataFrame], DataFrame], output_dir: str | None) -> DataFrame:
-    spark = bronze.sparkSession
-    silver = silver_folders(spark, output_folder(spark, output_dir))
-    silver.replace_hospitals(to_silver(bronze), hospital_keys(bronze))
-    return silver.read()
-
-
 def silver_from_tall(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, hospital: str | None = None
 ) -> DataFrame:
     """Write the CPT-coded rows of tall bronze to silver, looking in each hospital's own code slot."""
-    control = read_input(spark, data_dir, "control_list")
-    bronze = read_input(spark, data_dir, "bronze_tall", hospital)
-    return _write_silver(bronze, lambda rows: tall_to_silver(rows, control), output_dir)
+    bronze, control = read_input(spark, data_dir, "bronze_tall", hospital), read_input(spark, data_dir, "control_list")
+    silver = silver_folders(spark, output_folder(spark, output_dir))
+    silver.replace_from(bronze, lambda rows: tall_to_silver(rows, control))
+    return silver.read()
 
 
 def silver_from_wide(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, hospital: str | None = None
 ) -> DataFrame:
     """Write the CPT-coded rows of grouped bronze to silver, with their commercial rates under a stand-in payer."""
-    return _write_silver(read_input(spark, data_dir, "bronze_wide", hospital), commercial_to_silver, output_dir)
+    silver = silver_folders(spark, output_folder(spark, output_dir))
+    silver.replace_from(read_input(spark, data_dir, "bronze_wide", hospital), commercial_to_silver)
+    return silver.read()
+
+
+def silver_from_plan_groups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, hospital: str | None = None
+) -> DataFrame:
+    """Write the CPT-coded rows of grouped bronze to silver with their medicare and medicaid rates as well."""
+    silver = silver_folders(spark, output_folder(spark, output_dir))
+    silver.replace_from(read_input(spark, data_dir, "bronze_wide", hospital), plan_groups_to_silver)
+    return silver.read()
 
 
 def silver_from_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the CPT-coded services of the JSON files in the silver columns."""
     silver = Table(spark, f"{output_folder(spark, output_dir)}/silver_json", SILVER_JSON)
-    silver.replace(json_to_silver(parse_documents(read_input(spark, data_dir, "json_files"), CHARGE_FIELDS)))
+    silver.replace(json_to_silver(parse_documents(read_json_input(spark, data_dir), CHARGE_FIELDS)))
     return silver.read()

@@ -12,18 +12,6 @@ FROM bronze_tall b LEFT JOIN control_list USING (hospital_key)
 WHERE [code_1_type, code_2_type, code_3_type, code_4_type][if(cpt_slot BETWEEN 1 AND 4, cpt_slot, 2)] = 'CPT'
 """
 
-COMMERCIAL_SILVER_SQL = """
-SELECT hospital_key, hospital_name, hospital_location, last_updated AS last_updated_on, description, code_1 AS cpt_code,
-       setting, 'All Payers' AS payer_name, 'All Plans' AS plan_name, gross_charge AS standard_charge_gross,
-       discounted_cash_charge AS standard_charge_discounted_cash,
-       commercial_negotiated_dollar AS standard_charge_negotiated_dollar,
-       commercial_negotiated_percentage AS standard_charge_negotiated_percentage,
-       commercial_negotiated_algorithm AS standard_charge_negotiated_algorithm,
-       commercial_estimated_amount AS estimated_amount, commercial_methodology AS standard_charge_methodology,
-       standard_charge_min, standard_charge_max
-FROM bronze_wide WHERE code_1_type = 'CPT'
-"""
-
 JSON_SILVER_SQL = f"""
 WITH {JSON_DOCUMENTS},
 items AS (SELECT file_id, unnest({json_entries("doc", "standard_charge_information")}) AS item FROM documents),
@@ -65,3 +53,42 @@ FROM bronze_wide WHERE coalesce({", ".join(f"{group}_{term}" for term in GROUP_T
 """
     for group in PLAN_GROUPS
 )
+
+CODE_SLOT_COUNTS_SQL = """
+WITH slots AS (
+    SELECT hospital_key, unnest([1, 2, 3, 4]) AS slot,
+           upper(trim(unnest([code_1_type, code_2_type, code_3_type, code_4_type]), ' ')) AS code_system
+    FROM bronze_tall
+)
+SELECT hospital_key, slot, code_system, count(*) AS n_rows,
+       slot = if(cpt_slot BETWEEN 1 AND 4, cpt_slot, 2) AS is_cpt_slot
+FROM slots LEFT JOIN control_list USING (hospital_key) WHERE code_system <> '' GROUP BY ALL
+"""
+
+
+def _any_term(*groups: str) -> str:
+    return f"coalesce({', '.join(f'{group}_{term}' for group in groups for term in GROUP_TERMS)})"
+
+
+def _group_as_plan(group: str, plan_name: str, condition: str) -> str:
+    return f"""
+SELECT hospital_key, hospital_name, hospital_location, last_updated AS last_updated_on, description, code_1 AS cpt_code,
+       setting, 'All Payers' AS payer_name, {plan_name} AS plan_name, gross_charge AS standard_charge_gross,
+       discounted_cash_charge AS standard_charge_discounted_cash,
+       {group}_negotiated_dollar AS standard_charge_negotiated_dollar,
+       {group}_negotiated_percentage AS standard_charge_negotiated_percentage,
+       {group}_negotiated_algorithm AS standard_charge_negotiated_algorithm,
+       {group}_estimated_amount AS estimated_amount, {group}_methodology AS standard_charge_methodology,
+       standard_charge_min, standard_charge_max
+FROM bronze_wide WHERE code_1_type = 'CPT' AND {condition}
+"""
+
+
+COMMERCIAL_SILVER_SQL = _group_as_plan("commercial", "'All Plans'", "true")
+
+PLAN_GROUP_SILVER_SQL = "UNION ALL".join(
+    [
+        *(_group_as_plan(group, f"'{group}'", f"{_any_term(group)} IS NOT NULL") for group in PLAN_GROUPS),
+        _group_as_plan("commercial", "NULL", f"{_any_term(*PLAN_GROUPS)} IS NULL"),
+    ]
+)

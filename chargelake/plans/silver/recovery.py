@@ -3,18 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.functions.codes import CPT, codes_of_systems
+from chargelake.functions.codes import CODE_SLOTS, CPT, slot_code, slot_system
 from chargelake.operators.reshape import unpivot_groups
 from chargelake.schemas import DOLLAR, GROSS, GROUP_TERMS, PLAN_COLUMNS, PLAN_GROUPS
+from chargelake.sources.control import chosen_slot
 from chargelake.sources.tables import read_input
 
 
-def find_cpt_codes(bronze: DataFrame, slots: int = 4) -> DataFrame:
+def find_cpt_codes(bronze: DataFrame) -> DataFrame:
     """Keep rows with a CPT code in any slot, adding the first such ``cpt_slot`` and code, and ``n_cpt_slots``."""
-    found = bronze.withColumn("found", codes_of_systems(slots, CPT)).where("size(found) > 0")
-    return found.selectExpr(
-        "* EXCEPT (found)", "found[0].slot AS cpt_slot", "found[0].code AS cpt_code", "size(found) AS n_cpt_slots"
+    codes = {slot: slot_code(slot, CPT) for slot in CODE_SLOTS}
+    found = {
+        "cpt_slot": F.coalesce(*(F.when(code.isNotNull(), slot) for slot, code in codes.items())),
+        "cpt_code": F.coalesce(*codes.values()),
+        "n_cpt_slots": sum(code.isNotNull().cast("int") for code in codes.values()),
+    }
+    return bronze.withColumns(found).where("cpt_code IS NOT NULL")
+
+
+def profile_code_slots(bronze: DataFrame, control: DataFrame) -> DataFrame:
+    """Count each hospital's codes by slot and code system, marking the slot that silver takes CPT codes from."""
+    slots = (F.struct(F.lit(slot).alias("slot"), slot_system(slot).alias("code_system")) for slot in CODE_SLOTS)
+    counts = (
+        bronze.groupBy("hospital_key", *(f"code_{slot}_type" for slot in CODE_SLOTS))
+        .count()
+        .select("hospital_key", F.inline(F.array(*slots)), "count")
+        .where("code_system != ''")
+        .groupBy("hospital_key", "slot", "code_system")
+        .agg(F.sum("count").alias("n_rows"))
     )
+    listed = counts.join(control.select("hospital_key", "cpt_slot"), "hospital_key", "left")
+    return listed.withColumn("is_cpt_slot", F.col("slot") == chosen_slot()).drop("cpt_slot")
 
 
 def unpivot_plan_groups(bronze: DataFrame, keep_unpriced: bool = False) -> DataFrame:
@@ -33,6 +52,11 @@ def cpt_any_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def code_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which code systems each hospital puts in which slot, for setting ``cpt_slot`` in the control list."""
+    return profile_code_slots(read_input(spark, data_dir, "bronze_tall"), read_input(spark, data_dir, "control_list"))
+
+
 def wide_groups_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the commercial, medicare and medicaid columns of grouped bronze into rows."""
     service = ("description", "code_1", "code_1_type", "setting", "gross_charge", "discounted_cash_charge")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chargelake.functions.addresses import ADDRESS_PARTS, address_parts, normalize_address
 from chargelake.runtime import output_folder
 from chargelake.sources.tables import read_input
-from chargelake.storage.tables import HospitalFolders
+from chargelake.storage.hospital_folders import HospitalFolders
 
 
 def with_address_parts(charges: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def with_address_parts(charges: DataFrame) -> DataFrame:
 def drop_address_parts(spark: SparkSession, path: str) -> None:
     """Rewrite the hospital folders at ``path`` in place without the columns of :func:`with_address_parts`."""
     folders = HospitalFolders(spark, path)
-    folders.replace(folders.read().drop("raw_location", *ADDRESS_PARTS))
+    if folders.folders():
+        folders.replace_from(folders.read().drop("raw_location", *ADDRESS_PARTS))
 
 
 def stage_address_parts(
@@ -31,7 +32,7 @@ def stage_address_parts(
     """
     silver = read_input(spark, data_dir, "silver_charges")
     path = f"{output_folder(spark, output_dir)}/stage_addresses"
-    HospitalFolders(spark, path).replace_partitions(with_address_parts(silver))
+    HospitalFolders(spark, path).replace_from(silver, with_address_parts)
     if not keep_parts:
         drop_address_parts(spark, path)
     addresses = with_address_parts(silver.select("hospital_key", "hospital_location").distinct())

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from chargelake.runtime import output_folder
 from chargelake.sources.control import is_flagged
 from chargelake.sources.tables import read_input
 from chargelake.storage.folders import SPARK_ERRORS, is_unreadable_file
-from chargelake.storage.run_log import RunLog, in_groups, rows_per_hospital
-from chargelake.storage.tables import HospitalFolders
+from chargelake.storage.hospital_folders import HospitalFolders, rows_per_hospital
+from chargelake.storage.run_log import DEFAULT_RUN, RunLog
+from chargelake.storage.tables import publish
 
 logger = logging.getLogger(__name__)
 
@@ -32,7 +34,7 @@ class BatchCleaner:
     def run(self, hospitals_per_commit: int = HOSPITALS_PER_COMMIT) -> None:
         """Clean the folders not yet logged as written, many at once. Unreadable ones are tried again."""
         pending = sorted(self.silver.folders().keys() - self.log.counts("written").keys())
-        for hospitals in in_groups(pending, hospitals_per_commit):
+        for hospitals in batched(pending, hospitals_per_commit):
             self._clean_or_isolate(hospitals)
 
     def report(self, control: DataFrame) -> DataFrame:
@@ -74,19 +76,22 @@ class BatchCleaner:
     def _clean(self, hospitals: Sequence[str]) -> None:
         rows = self.silver.read(hospitals)
         loaded = rows_per_hospital(rows, hospitals)
-        self.stage.replace_hospitals(clean(rows), hospitals)
+        self.stage.replace_hospitals(clean(rows), loaded)
         self.log.record(loaded=loaded, written=rows_per_hospital(self.stage.read(hospitals), hospitals))
 
 
-def stage_clean_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stage_clean_batch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_name: str = DEFAULT_RUN
+) -> DataFrame:
     """Clean all silver folders into stage, resuming where an earlier run stopped, and report on each hospital.
 
-    If the output folder has no silver layer yet, the silver table is first laid out there by hospital.
+    A new ``run_name`` cleans everything afresh. If the output folder has no silver layer yet, the silver table is
+    first laid out there by hospital.
     """
     lake = output_folder(spark, output_dir)
     silver = silver_folders(spark, lake)
     if not silver.exists():
-        silver.replace(read_input(spark, data_dir, "silver_charges"))
-    cleaner = BatchCleaner(silver, stage_folders(spark, lake), RunLog(spark, f"{lake}/logs/clean_batch"))
+        silver.replace_from(read_input(spark, data_dir, "silver_charges"))
+    cleaner = BatchCleaner(silver, stage_folders(spark, lake), RunLog(spark, f"{lake}/logs/clean_batch/{run_name}"))
     cleaner.run()
-    return cleaner.report(read_input(spark, data_dir, "control_list"))
+    return publish(cleaner.report(read_input(spark, data_dir, "control_list")), f"{lake}/audit/clean_batch")

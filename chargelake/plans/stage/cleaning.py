@@ -9,18 +9,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from chargelake.functions.addresses import normalize_address
 from chargelake.functions.amounts import parse_amount
 from chargelake.functions.dates import ISO_FORMAT, iso_date_text, parse_date
 from chargelake.functions.payers import standard_payer
-from chargelake.operators.columns import map_text_columns
+from chargelake.operators.columns import columns_of_type, map_text_columns
 from chargelake.plans.quality.profiles import null_counts
 from chargelake.runtime import output_folder
 from chargelake.schemas import AMOUNTS, METHODOLOGY, STAGE
 from chargelake.sources.tables import read_input
-from chargelake.storage.run_log import RunLog, rows_per_hospital
-from chargelake.storage.tables import HospitalFolders, publish
+from chargelake.storage.hospital_folders import HospitalFolders, rows_per_hospital
+from chargelake.storage.run_log import RunLog
+from chargelake.storage.tables import publish
 
 logger = logging.getLogger(__name__)
 
@@ -39,7 +41,8 @@ def stage_folders(spark: SparkSession, lake: str) -> HospitalFolders:
 
 
 def _trim_and_type(silver: DataFrame) -> DataFrame:
-    typed = silver.withColumns({name: parse_amount(F.col(name)) for name in AMOUNTS})
+    untyped = (name for name in columns_of_type(silver, StringType) if name in AMOUNTS)
+    typed = silver.withColumns({name: parse_amount(F.col(name)) for name in untyped})
     return map_text_columns(typed, F.trim, skip=["hospital_key"])
 
 
@@ -68,6 +71,11 @@ def strict_style(silver: DataFrame) -> DataFrame:
     return _trim_and_type(silver).withColumns({**not_negative, "last_updated_on": date}).fillna(STRICT_LABELS)
 
 
+def stamped(style: Style) -> Style:
+    """Extend a style by ``ingested_on``, the time at which the rows were cleaned."""
+    return lambda silver: style(silver).withColumn("ingested_on", F.current_timestamp())
+
+
 def clean(silver: DataFrame, style: Style = standard_style) -> DataFrame:
     """Drop exact repeats and clean the rest."""
     return style(silver.distinct())

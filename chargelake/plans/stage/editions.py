@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from chargelake.operators.joins import broadcast_if_small, join_null_safe
 from chargelake.runtime import materialize, output_folder
-from chargelake.schemas import STAGE
-from chargelake.sources.control import hospital_keys
+from chargelake.schemas import HOSPITAL_COLUMNS, STAGE
 from chargelake.sources.tables import read_input
-from chargelake.storage.tables import HospitalFolders
+from chargelake.storage.hospital_folders import HospitalFolders, of_hospitals, rows_per_hospital
 
 EDITION_KEY = ("hospital_key", "last_updated_on")
 
@@ -25,6 +24,11 @@ def load_precedence() -> list[Column]:
     return [F.col("load_id"), F.bitwise_not("line_no").alias("earliness")]
 
 
+def hospital_details(stage: DataFrame) -> DataFrame:
+    """Reduce stage to the first line of each load that states a hospital's name, address and date in some way."""
+    return stage.groupBy(*HOSPITAL_COLUMNS, "load_id").agg(F.min("line_no").alias("line_no"))
+
+
 def current_rows(stage: DataFrame) -> DataFrame:
     """Keep the rows of each hospital's newest edition. A hospital that dates nothing keeps all its rows."""
     newest = stage.groupBy("hospital_key").agg(F.max("last_updated_on").alias("last_updated_on"))
@@ -49,15 +53,16 @@ def apply_to_latest(folders: HospitalFolders, loads: DataFrame) -> None:
     A newer edition replaces a hospital's rows and another load of the same edition adds to them. A folder is
     rewritten only if it gains a row, so late old editions and replays leave it untouched.
     """
-    incoming = loads.select(*STAGE.names)
+    incoming, sizes = loads.select(*STAGE.names), rows_per_hospital(loads)
     if not folders.exists():
-        folders.replace(current_rows(incoming).distinct())
+        folders.replace_hospitals(current_rows(incoming).distinct(), sizes)
         return
-    stored = folders.read(hospital_keys(incoming))
-    both = incoming.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
+    both = incoming.withColumn("is_new", F.lit(True)).union(folders.read(sizes).withColumn("is_new", F.lit(False)))
     merged = materialize(current_rows(both).groupBy(*STAGE.names).agg(F.min("is_new").alias("is_new")))
-    changed = hospital_keys(merged.where("is_new"))
-    folders.replace_partitions(merged.where(F.col("hospital_key").isin(changed)).drop("is_new"))
+    hospitals = merged.groupBy("hospital_key").agg(F.count("*"), F.max("is_new").alias("gains"))
+    changed = dict(hospitals.where("gains").drop("gains").collect())
+    if changed:
+        folders.replace_hospitals(of_hospitals(merged, changed).drop("is_new"), changed)
 
 
 def stage_latest_edition(spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: int = 2) -> DataFrame:

@@ -5,17 +5,20 @@ from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from chargelake.operators.columns import cast_to_text
-from chargelake.runtime import output_folder, run_together
+from chargelake.operators.columns import cast_to_text, schema_differences
+from chargelake.runtime import literal_rows, output_folder, run_together
 from chargelake.schemas import LINE_KEY, STAGE, table_schema
 from chargelake.sources.tables import read_input
-from chargelake.storage.folders import SPARK_ERRORS
-from chargelake.storage.tables import AppendTable, HospitalFolders
+from chargelake.storage.folders import SPARK_ERRORS, Folder, is_unreadable_file
+from chargelake.storage.hospital_folders import HospitalFolders
+from chargelake.storage.tables import AppendTable
 
 STAGE_AS_TEXT = table_schema((*LINE_KEY, *STAGE.names))
 
+_FOLDER_CHECKS = table_schema(("hospital_key", "status", "differences"), differences=ArrayType(StringType()))
+
 
 def append_deliveries(spark: SparkSession, path: str, deliveries: Iterable[DataFrame]) -> DataFrame:
     """Append each delivery with the columns that it has, and return the table under their merged schema.
@@ -28,34 +31,54 @@ def append_deliveries(spark: SparkSession, path: str, deliveries: Iterable[DataF
     return table.read()
 
 
-def _read_by_schema(folders: HospitalFolders) -> list[DataFrame]:
+def _schema_of(spark: SparkSession, folder: Folder) -> StructType:
+    return HospitalFolders(spark, folder.path).read().schema
+
+
+def check_folder_schemas(spark: SparkSession, path: str, expected: StructType) -> DataFrame:
+    """Say for each hospital folder whether it conforms, how it differs, or that it is unreadable.
+
+    Only the footers of the files are read.
+    """
+
+    def check(hospital: str, folder: Folder) -> tuple:
+        try:
+            differences = schema_differences(_schema_of(spark, folder), expected)
+        except SPARK_ERRORS as error:
+            if not is_unreadable_file(error):
+                raise
+            return hospital, "unreadable", None
+        return hospital, "differs" if differences else "conforms", differences
+
+    checks = (partial(check, *entry) for entry in HospitalFolders(spark, path).folders().items())
+    return literal_rows(spark, run_together(spark, *checks), _FOLDER_CHECKS)
+
+
+def _read_by_schema(layer: HospitalFolders) -> list[DataFrame]:
     """Read all folders in as few scans as their types allow: one, or else one per distinct schema."""
     try:
-        return [folders.read()]
+        return [layer.read()]
     except SPARK_ERRORS as error:
         if "CANNOT_MERGE" not in str(error):
             raise
 
-    def fields_at(path: str) -> tuple[StructField, ...]:
-        return tuple(HospitalFolders(folders.spark, path).read().schema)
-
-    paths = folders.folders()
-    found = run_together(folders.spark, *(partial(fields_at, path) for path in paths.values()))
+    folders = layer.folders()
+    schemas = run_together(layer.spark, *(partial(_schema_of, layer.spark, folder) for folder in folders.values()))
     alike = defaultdict(list)
-    for hospital, fields in zip(paths, found, strict=True):
-        alike[fields].append(hospital)
+    for hospital, schema in zip(folders, schemas, strict=True):
+        alike[tuple(schema)].append(hospital)
     return [
-        HospitalFolders(folders.spark, folders.path, StructType(list(fields))).read(hospitals)
+        HospitalFolders(layer.spark, layer.path, StructType(list(fields))).read(hospitals)
         for fields, hospitals in alike.items()
     ]
 
 
 def rewrite_as_text(spark: SparkSession, path: str) -> None:
     """Rewrite the hospital folders at ``path`` in place with all charge columns as text, whatever their types."""
-    folders = HospitalFolders(spark, path)
-    if folders.folders():
-        parts = (cast_to_text(rows, skip=LINE_KEY) for rows in _read_by_schema(folders))
-        folders.replace(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts))
+    layer = HospitalFolders(spark, path)
+    if layer.folders():
+        parts = (cast_to_text(rows, skip=LINE_KEY) for rows in _read_by_schema(layer))
+        layer.replace_from(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts))
 
 
 def stage_rewrite_as_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,6 +86,6 @@ def stage_rewrite_as_text(spark: SparkSession, data_dir: str, output_dir: str |
     path = f"{output_folder(spark, output_dir)}/stage_text"
     typed = HospitalFolders(spark, path)
     if not typed.exists():
-        typed.replace(read_input(spark, data_dir, "stage_charges").select(*STAGE_AS_TEXT.names))
+        typed.replace_from(read_input(spark, data_dir, "stage_charges").select(*STAGE_AS_TEXT.names))
     rewrite_as_text(spark, path)
     return HospitalFolders(spark, path, STAGE_AS_TEXT).read()

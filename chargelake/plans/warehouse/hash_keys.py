@@ -2,15 +2,15 @@
 
 from collections.abc import Callable
 from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
-from chargelake.functions.hashing import hash_key, long_hash_key
+from chargelake.functions.hashing import hash_key, key_text, long_hash_key
 from chargelake.operators.dedup import first_per_key
-from chargelake.plans.warehouse.keyed_tables import Appendable, insert_unseen
-from chargelake.plans.warehouse.star import LIST_PRICES
+from chargelake.plans.warehouse.keyed_tables import Appendable, insert_unseen, scope_of
 from chargelake.runtime import materialize, output_folder, run_together
 from chargelake.schemas import (
     ALGORITHM,
@@ -19,6 +19,7 @@ from chargelake.schemas import (
     ESTIMATE,
     HOSPITAL_COLUMNS,
     LINE_KEY,
+    LIST_PRICES,
     PERCENTAGE,
     table_schema,
 )
@@ -50,7 +51,9 @@ _TABLES = {
 class HashKeyWarehouse:
     """Six insert-only tables, in each of which a key keeps the values of its first line."""
 
-    def __init__(self, open_table: Callable[[str, StructType], Appendable], key_of: Callable[..., Column], id_type: DataType):
+    def __init__(
+        self, open_table: Callable[[str, StructType], Appendable], key_of: Callable[..., Column], id_type: DataType
+    ):
         types = {_TERM_NAMES.get(name, name): DoubleType() for name in AMOUNTS} | dict.fromkeys(ID_SOURCES, id_type)
         self._key_of = key_of
         self.tables = {
@@ -58,31 +61,45 @@ class HashKeyWarehouse:
         }
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, path: str) -> "HashKeyWarehouse":
+    def in_folder(cls, spark: SparkSession, path: str) -> Self:
         """Keep the tables in a folder, with full SHA-256 ids as text."""
         return cls(lambda name, schema: AppendTable(spark, f"{path}/{name}", schema), hash_key, StringType())
 
     @classmethod
-    def in_catalog(cls, database: Database) -> "HashKeyWarehouse":
+    def in_catalog(cls, database: Database) -> Self:
         """Keep the tables in the catalog, with 60-bit ids. Those begin to collide at about a billion keys."""
         return cls(partial(ManagedTable, database), long_hash_key, LongType())
 
     def load(self, stage: DataFrame) -> None:
         """Insert the unseen keys of every table."""
-        lines = stage.withColumnsRenamed(_TERM_NAMES).drop("hospital_key", "loaded_at")
-        for id_column, sources in ID_SOURCES.items():
-            lines = lines.withColumn(id_column, self._key_of(*sources))
-        # The first line of any key is also the first of its charge and plan, so one reduction serves all tables.
-        firsts = materialize(first_per_key(lines, ["charge_id", "plan_id"], LINE_KEY))
+        firsts = materialize(self._first_lines(stage))
+        own_hospitals = scope_of(self.tables["hospital"], firsts, "hospital_id")
 
         def insert(name: str) -> None:
             key, others = _TABLES[name]
             rows = firsts.select(*key, *others, *LINE_KEY)
             rows = rows if name == "negotiated_charge" else first_per_key(rows, key, LINE_KEY)
-            insert_unseen(self.tables[name], rows.drop(*LINE_KEY), key)
+            scope = own_hospitals if "hospital_id" in rows.columns else None
+            insert_unseen(self.tables[name], rows.drop(*LINE_KEY), key, scope)
 
         run_together(stage.sparkSession, *(partial(insert, name) for name in _TABLES))
 
+    def _first_lines(self, stage: DataFrame) -> DataFrame:
+        """Give the first line of each charge and plan, with its ids.
+
+        The first line of any table's key is among these, so one reduction serves all six. It goes by the texts
+        that the ids are made from, which leaves far fewer rows to hash.
+        """
+        texts = {
+            f"{id_column}_text": key_text(*(name for name in sources if name not in ID_SOURCES))
+            for id_column, sources in ID_SOURCES.items()
+        }
+        lines = stage.withColumnsRenamed(_TERM_NAMES).drop("hospital_key", "loaded_at").withColumns(texts)
+        firsts = first_per_key(lines, sorted(texts), LINE_KEY).drop(*texts)
+        for id_column, sources in ID_SOURCES.items():
+            firsts = firsts.withColumn(id_column, self._key_of(*sources))
+        return firsts
+
     def require_ids(self) -> None:
         """Raise if any stored id is null."""
 
@@ -95,8 +112,9 @@ class HashKeyWarehouse:
             raise ValueError(f"Null ids are stored in: {', '.join(names)}")
 
     def charges_with_plan_counts(self) -> DataFrame:
+        """Give each charge with the number of its plans and the least of their ids."""
         plans = self.tables["negotiated_charge"].read().groupBy("charge_id")
-        counts = plans.agg(F.count("*").alias("n_plans"), F.min("plan_id").alias("first_plan_id"))
+        counts = plans.agg(F.count_distinct("plan_id").alias("n_plans"), F.min("plan_id").alias("first_plan_id"))
         return self.tables["charge"].read().join(counts, "charge_id")
 
 

@@ -1,4 +1,8 @@
-"""Merging rows into dimensions and facts, in folders or in the catalog. Every model is built from these."""
+"""Merging rows into dimensions and facts, in folders or in the catalog. Every model is built from these.
+
+Where a function takes a ``scope``, it is a filter that keeps all stored rows which the incoming ones could match.
+Files outside it are skipped, so a load costs what its own hospitals hold and not what the table holds.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,10 +14,13 @@ from chargelake.operators.dedup import Order
 from chargelake.operators.joins import join_null_safe, pruning_filter
 from chargelake.operators.merge import unseen_rows, upserted
 from chargelake.operators.numbering import greatest_id, number_rows
+from chargelake.runtime import materialize
+from chargelake.schemas import PLAN_COLUMNS
 from chargelake.storage.catalog import ManagedTable
 from chargelake.storage.tables import AppendTable, PartitionedTable
 
 Appendable = AppendTable | PartitionedTable | ManagedTable
+Scope = Column | None
 
 # Tables that take updates keep this many consecutive hospital ids in a partition, the unit of rewriting.
 HOSPITALS_PER_SHARD = 16
@@ -24,23 +31,30 @@ def with_shard(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shard_id", F.expr(f"hospital_id div {HOSPITALS_PER_SHARD}"))
 
 
-def insert_unseen(table: Appendable, incoming: DataFrame, keys: Sequence[str], scope: Column | None = None) -> None:
-    """Append the rows whose key is not stored yet. ``scope`` narrows the stored rows that could match."""
-    stored = table.read() if scope is None else table.read().where(scope)
-    table.append(unseen_rows(stored, incoming, keys))
+def scope_of(table: Appendable, touched: DataFrame, column: str) -> Scope:
+    """Narrow a table to the values that ``touched`` has in ``column``. A table that is still empty needs no scope."""
+    return pruning_filter(touched, column) if table.exists() else None
+
+
+def _stored(table: Appendable, scope: Scope) -> DataFrame:
+    return table.read() if scope is None else table.read().where(scope)
+
+
+def insert_unseen(table: Appendable, incoming: DataFrame, keys: Sequence[str], scope: Scope = None) -> None:
+    """Append the rows whose key is not stored yet."""
+    table.append(unseen_rows(_stored(table, scope), incoming, keys))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose first column is a surrogate id for the natural key ``keys``. An id, once given, never changes.
 
-    Where a method takes ``touched``, it is a one-column DataFrame that holds every value of that column which
-    the incoming rows can have. Stored files with none of them are not read, so a load costs what its own
-    hospitals hold and not what the table holds.
+    ``may_repeat`` is for tables taken over from elsewhere, in which a key can be stored under several ids.
     """
 
     table: Appendable
     keys: Sequence[str]
+    may_repeat: bool = False
 
     @property
     def id_column(self) -> str:
@@ -50,33 +64,43 @@ class KeyedTable:
         return self.table.read()
 
     def greatest_id(self) -> int:
-        return greatest_id(self.read(), self.id_column) if self.table.exists() else 0
+        """Return the last id given. Ids only grow, so in a table of batches it is in the last one."""
+        if not self.table.exists():
+            return 0
+        newest = self.table.last_batch() if isinstance(self.table, AppendTable) else self.read()
+        return greatest_id(newest, self.id_column)
 
-    def insert(self, incoming: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+    def insert(self, incoming: DataFrame, scope: Scope = None) -> DataFrame:
         """Append the unseen keys with the next ids, in key order, and return the rows that were added."""
-        unseen = unseen_rows(self._stored(touched), incoming, self.keys)
+        unseen = unseen_rows(_stored(self.table, scope), incoming, self.keys)
         added = number_rows(unseen, self.id_column, self.keys, after=self.greatest_id())
         if added.n_rows or not self.table.exists():
             self.table.append(added.rows)
         return added.rows.selectExpr(*self.table.schema.names)
 
-    def upsert(self, incoming: DataFrame, precedence: Order, touched: DataFrame | None = None) -> None:
+    def upsert(self, incoming: DataFrame, precedence: Order, scope: Scope = None) -> None:
         """Insert unseen keys, and let rows that are greater in ``precedence`` overwrite stored ones.
 
-        The table must be partitioned by ``shard_id``; only the touched partitions are rewritten.
+        The table must be partitioned by ``shard_id``, and ``scope`` must take whole partitions. One sort serves
+        both to number the new keys, which come first, and to gather the rows of each partition for writing.
         """
-        stored = self._stored(touched).drop("shard_id")
+        stored = _stored(self.table, scope).drop("shard_id")
         merged = upserted(stored, incoming, self.keys, precedence, self.id_column)
-        numbered = number_rows(merged, "spare_id", after=self.greatest_id()).rows
-        identified = numbered.withColumn(self.id_column, F.coalesce(self.id_column, "spare_id")).drop("spare_id")
+        new_first = [F.isnotnull(self.id_column), *self.keys]
+        numbered = number_rows(merged, "next_id", new_first, after=self.greatest_id()).rows
+        identified = numbered.withColumn(self.id_column, F.coalesce(self.id_column, "next_id")).drop("next_id")
         self.table.replace_partitions(with_shard(identified))
 
-    def with_id(self, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+    def with_id(self, rows: DataFrame, scope: Scope = None) -> DataFrame:
         """Add this table's id to rows that carry its natural key. A key stored twice has its lowest id."""
-        ids = self._stored(touched).groupBy(*self.keys).agg(F.min(self.id_column).alias(self.id_column))
+        ids = _stored(self.table, scope).select(*self.keys, self.id_column)
+        if self.may_repeat:
+            ids = ids.groupBy(*self.keys).agg(F.min(self.id_column).alias(self.id_column))
         return join_null_safe(rows, ids, self.keys)
 
-    def _stored(self, touched: DataFrame | None) -> DataFrame:
-        if touched is None or not self.table.exists():
-            return self.read()
-        return self.read().where(pruning_filter(touched, touched.columns[0]))
+
+def insert_payers_and_plans(payer: KeyedTable, plan: KeyedTable, charges: DataFrame) -> None:
+    """Fill a payer dimension, and then the plan dimension that points at it, from one pass over ``charges``."""
+    plans = materialize(charges.select(*PLAN_COLUMNS).distinct())
+    payer.insert(plans.select("payer_name"))
+    plan.insert(payer.with_id(plans).select(*plan.keys))

@@ -1,12 +1,17 @@
 """Catalog tables that hold the last delivered charge for each hospital, code and plan."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chargelake.plans.stage.editions import load_precedence, successive_runs
-from chargelake.plans.warehouse.keyed_tables import KeyedTable, insert_unseen, with_shard
-from chargelake.runtime import materialize, output_folder, run_together
-from chargelake.schemas import AMOUNT_TYPES, HOSPITAL_COLUMNS, LINE_KEY, MEASURES, PLAN_COLUMNS, table_schema
+from chargelake.plans.stage.editions import hospital_details, load_precedence, successive_runs
+from chargelake.plans.warehouse.keyed_tables import (
+    KeyedTable,
+    insert_payers_and_plans,
+    insert_unseen,
+    scope_of,
+    with_shard,
+)
+from chargelake.runtime import output_folder, run_together
+from chargelake.schemas import AMOUNT_TYPES, HOSPITAL_COLUMNS, LINE_KEY, MEASURES, table_schema
 from chargelake.sources.tables import read_input
 from chargelake.storage.catalog import Database, ManagedTable, database_name
 
@@ -40,21 +45,17 @@ class ManagedWarehouse:
     def merge(self, stage: DataFrame) -> None:
         """Merge loads into all five tables, creating those that do not exist. Lines without a code give no charge."""
         coded = stage.where("cpt_code IS NOT NULL")
-        first_lines = stage.groupBy(*HOSPITAL_COLUMNS, "load_id").agg(F.min("line_no").alias("line_no"))
-
-        def payers_then_plans() -> None:
-            plans = materialize(stage.select(*PLAN_COLUMNS).distinct())
-            self.payer.insert(plans.select("payer_name"))
-            self.plan.insert(self.payer.with_id(plans).select(*self.plan.keys))
-
         run_together(
             self.database.spark,
-            payers_then_plans,
-            lambda: self.hospital.upsert(first_lines, load_precedence()),
+            lambda: insert_payers_and_plans(self.payer, self.plan, stage),
+            lambda: self.hospital.upsert(hospital_details(stage), load_precedence()),
             lambda: insert_unseen(self.procedure_code, coded.select("cpt_code"), ["cpt_code"]),
         )
-        charges = self.plan.with_id(self.payer.with_id(self.hospital.with_id(coded))).select(*_CHARGE_COLUMNS)
-        shards = with_shard(self.hospital.with_id(coded.select("hospital_name").distinct())).select("shard_id")
+        self.hospital.table.record_size()
+
+        by_hospital = self.hospital.with_id(coded)
+        shards = scope_of(self.charge.table, with_shard(by_hospital), "shard_id")
+        charges = self.plan.with_id(self.payer.with_id(by_hospital)).select(*_CHARGE_COLUMNS)
         self.charge.upsert(charges, load_precedence(), shards)
 
     def current_charges(self) -> DataFrame:

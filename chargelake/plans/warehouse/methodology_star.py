@@ -1,13 +1,15 @@
 """A star of six dimensions that holds one fact per hospital edition, procedure, plan and setting."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
 from chargelake.operators.dedup import first_per_key
 from chargelake.plans.stage.editions import load_precedence, successive_runs
-from chargelake.plans.warehouse.keyed_tables import KeyedTable, with_shard
+from chargelake.plans.warehouse.keyed_tables import KeyedTable, Scope, insert_payers_and_plans, scope_of, with_shard
 from chargelake.plans.warehouse.star import Star, named_facts
-from chargelake.runtime import materialize, output_folder, run_together
+from chargelake.runtime import output_folder, run_together
 from chargelake.schemas import (
     ALGORITHM,
     AMOUNTS,
@@ -50,14 +52,14 @@ class MethodologyStar:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.tables: dict[str, Table] = {"fact_charge": PartitionedTable(spark, f"{path}/fact_charge", _FACT, "shard_id")}
+        self.fact = KeyedTable(PartitionedTable(spark, f"{path}/fact_charge", _FACT, "shard_id"), _FACT_KEY)
+        self.tables: dict[str, Table] = {"fact_charge": self.fact.table}
 
         def dimension(subject: str, *keys: str) -> KeyedTable:
             table = AppendTable(spark, f"{path}/dim_{subject}", table_schema((f"{subject}_id", *keys)))
             self.tables[f"dim_{subject}"] = table
             return KeyedTable(table, keys)
 
-        self.fact = KeyedTable(self.tables["fact_charge"], _FACT_KEY)
         self.hospital = dimension("hospital", *HOSPITAL_COLUMNS)
         self.procedure = dimension("procedure", "cpt_code", "description")
         self.payer = dimension("payer", "payer_name")
@@ -88,27 +90,24 @@ class MethodologyStar:
     def named_facts(self) -> DataFrame:
         """Give each fact with the values of its members."""
         names = (*HOSPITAL_COLUMNS, "cpt_code", "description", *PLAN_COLUMNS, "setting", "methodology")
-        return named_facts(self.as_star()).withColumnsRenamed(_OWN_NAMES).select("fact_id", *names, *MEASURE_NAMES.values())
+        facts = named_facts(self.as_star()).withColumnsRenamed(_OWN_NAMES)
+        return facts.select("fact_id", *names, *MEASURE_NAMES.values())
 
     def _keyed_lines(self, stage: DataFrame) -> DataFrame:
         """Add the unseen members of ``stage`` to the dimensions and give its lines in the fact's columns."""
         lines = stage.withColumnsRenamed(_OWN_NAMES)
-
-        def payers_then_plans() -> None:
-            plans = materialize(lines.select(*PLAN_COLUMNS).distinct())
-            self.payer.insert(plans.select("payer_name"))
-            self.plan.insert(self.payer.with_id(plans).select(*self.plan.keys))
-
         independent = (self.hospital, self.setting, self.methodology, self.procedure)
-        run_together(self.spark, payers_then_plans, *(lambda d=d: d.insert(lines.select(*d.keys)) for d in independent))
-
-        keyed = lines
+        run_together(
+            self.spark,
+            partial(insert_payers_and_plans, self.payer, self.plan, lines),
+            *(partial(dimension.insert, lines.select(*dimension.keys)) for dimension in independent),
+        )
         for dimension in (self.payer, self.plan, *independent):
-            keyed = dimension.with_id(keyed)
-        return keyed.select(*_FACT_COLUMNS)
+            lines = dimension.with_id(lines)
+        return lines.select(*_FACT_COLUMNS)
 
-    def _shards(self, stage: DataFrame) -> DataFrame:
-        return with_shard(self.hospital.with_id(stage.select(*HOSPITAL_COLUMNS).distinct())).select("shard_id")
+    def _shards(self, stage: DataFrame) -> Scope:
+        return scope_of(self.fact.table, with_shard(self.hospital.with_id(stage)), "shard_id")
 
 
 def methodology_star_insert(

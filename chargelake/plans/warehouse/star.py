@@ -1,37 +1,24 @@
 """The charge star: hospital, procedure, setting and plan dimensions around one fact of distinct prices."""
 
 from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chargelake import schemas
 from chargelake.operators.dedup import last_per_key
-from chargelake.plans.warehouse.keyed_tables import KeyedTable
+from chargelake.plans.warehouse.keyed_tables import KeyedTable, Scope, scope_of
 from chargelake.runtime import output_folder, run_together
-from chargelake.schemas import (
-    ALGORITHM,
-    CASH,
-    DOLLAR,
-    ESTIMATE,
-    GROSS,
-    HOSPITAL_COLUMNS,
-    MAXIMUM,
-    METHODOLOGY,
-    MINIMUM,
-    PERCENTAGE,
-    PLAN_COLUMNS,
-    STAR_IDS,
-)
+from chargelake.schemas import HOSPITAL_COLUMNS, LIST_PRICES, NEGOTIATED_TERMS, PLAN_COLUMNS, STAR_IDS
 from chargelake.sources.control import flagged_hospitals
 from chargelake.sources.tables import read_input
-from chargelake.storage.run_log import RunLog, in_groups, rows_per_hospital
+from chargelake.storage.hospital_folders import of_hospitals, rows_per_hospital
+from chargelake.storage.run_log import DEFAULT_RUN, RunLog
 from chargelake.storage.tables import AppendTable, replace_together
 
-LIST_PRICES = (GROSS, CASH, METHODOLOGY, MINIMUM, MAXIMUM)
-NEGOTIATED_TERMS = (DOLLAR, PERCENTAGE, ALGORITHM, ESTIMATE)
-
 PROCEDURE_KEY = ("hospital_id", "cpt_code", "description")
 FACT_KEY = (*STAR_IDS, *LIST_PRICES, *NEGOTIATED_TERMS)
 
@@ -55,12 +42,15 @@ class StarWarehouse:
     """A star in a folder. Loads only ever append, so any of them can be repeated or resumed."""
 
     def __init__(self, spark: SparkSession, path: str):
+        def keyed(name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+            return KeyedTable(AppendTable(spark, f"{path}/{name}", schema), keys, may_repeat=True)
+
         self.spark = spark
-        self.charge = KeyedTable(AppendTable(spark, f"{path}/fact_charge", schemas.STAR_CHARGE), FACT_KEY)
-        self.procedure = KeyedTable(AppendTable(spark, f"{path}/dim_procedure", schemas.STAR_PROCEDURE), PROCEDURE_KEY)
-        self.hospital = KeyedTable(AppendTable(spark, f"{path}/dim_hospital", schemas.STAR_HOSPITAL), ["hospital_name"])
-        self.setting = KeyedTable(AppendTable(spark, f"{path}/dim_setting", schemas.STAR_SETTING), ["setting"])
-        self.plan = KeyedTable(AppendTable(spark, f"{path}/dim_plan", schemas.STAR_PLAN), PLAN_COLUMNS)
+        self.charge = keyed("fact_charge", schemas.STAR_CHARGE, FACT_KEY)
+        self.procedure = keyed("dim_procedure", schemas.STAR_PROCEDURE, PROCEDURE_KEY)
+        self.hospital = keyed("dim_hospital", schemas.STAR_HOSPITAL, ["hospital_name"])
+        self.setting = keyed("dim_setting", schemas.STAR_SETTING, ["setting"])
+        self.plan = keyed("dim_plan", schemas.STAR_PLAN, PLAN_COLUMNS)
         self._tables = [getattr(self, name).table for name in Star._fields]
 
     def exists(self) -> bool:
@@ -76,46 +66,47 @@ class StarWarehouse:
 
     def load(self, charges: DataFrame) -> DataFrame:
         """Add the members and facts of ``charges`` that are not stored yet, and return the new facts."""
-        self.load_dimensions(charges)
-        return self.load_facts(charges)
+        scope = self.load_dimensions(charges)
+        rows = self.setting.with_id(charges.withColumn("setting", F.lower("setting")))
+        rows = self.procedure.with_id(self.hospital.with_id(self.plan.with_id(rows)), scope)
+        return self.charge.insert(rows.select(*FACT_KEY), scope)
+
+    def load_dimensions(self, charges: DataFrame) -> Scope:
+        """Add unseen members, and return the scope of the charges' hospitals.
 
-    def load_dimensions(self, charges: DataFrame) -> None:
-        """Add unseen members. A new hospital takes the address of its newest edition."""
+        A new hospital takes the address of its newest edition.
+        """
 
-        def hospitals_then_procedures() -> None:
+        def hospitals_then_procedures() -> Scope:
             editions = charges.select(*HOSPITAL_COLUMNS).distinct()
             self.hospital.insert(last_per_key(editions, ["hospital_name"], ["last_updated_on", "hospital_location"]))
-            services = charges.select("hospital_name", "cpt_code", "description").distinct()
-            self.procedure.insert(self.hospital.with_id(services).select(*PROCEDURE_KEY), self._hospital_ids(charges))
+            services = self.hospital.with_id(charges).select(*PROCEDURE_KEY)
+            scope = scope_of(self.procedure.table, services, "hospital_id")
+            self.procedure.insert(services, scope)
+            return scope
 
-        run_together(
+        settings = charges.select(F.lower("setting").alias("setting"))
+        scope, *_ = run_together(
             self.spark,
             hospitals_then_procedures,
-            lambda: self.setting.insert(charges.select("setting").distinct().withColumn("setting", F.lower("setting"))),
+            lambda: self.setting.insert(settings),
             lambda: self.plan.insert(charges.select(*PLAN_COLUMNS)),
         )
-
-    def load_facts(self, charges: DataFrame) -> DataFrame:
-        """Add the unseen facts of charges whose members are loaded, and return them."""
-        touched = self._hospital_ids(charges)
-        rows = self.setting.with_id(charges.withColumn("setting", F.lower("setting")))
-        rows = self.procedure.with_id(self.hospital.with_id(self.plan.with_id(rows)), touched)
-        return self.charge.insert(rows.select(*FACT_KEY), touched)
-
-    def _hospital_ids(self, charges: DataFrame) -> DataFrame:
-        return self.hospital.with_id(charges.select("hospital_name").distinct()).select("hospital_id")
+        return scope
 
 
 def load_hospitals(
     warehouse: StarWarehouse, stage: DataFrame, hospitals: Sequence[str], log: RunLog, hospitals_per_run: int
 ) -> None:
-    """Load the hospitals that ``log`` does not list yet, a group at a time, logging each once its facts are in."""
-    for group in in_groups(sorted(set(hospitals) - log.counts("star").keys()), hospitals_per_run):
-        charges = stage.where(F.col("hospital_key").isin(group))
-        counts = rows_per_hospital(charges, group)
-        if any(counts.values()):
-            warehouse.load(charges)
-        log.record(star=counts)
+    """Load the hospitals that ``log`` does not list yet, a group at a time, logging each once its facts are in.
+
+    A hospital without any rows is not logged, so that a later run still takes them when they have arrived.
+    """
+    counts = rows_per_hospital(of_hospitals(stage, set(hospitals) - log.counts("star").keys()))
+    for group in batched(hospitals, hospitals_per_run):
+        if pending := {hospital: counts[hospital] for hospital in group if hospital in counts}:
+            warehouse.load(of_hospitals(stage, pending))
+            log.record(star=pending)
 
 
 def named_facts(star: Star) -> DataFrame:
@@ -153,14 +144,18 @@ def star_incremental_load(
 
 
 def star_batch_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, hospital: str | None = None, runs: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    hospital: str | None = None,
+    runs: int = 2,
+    run_name: str = DEFAULT_RUN,
 ) -> DataFrame:
     """Load one hospital, or all flagged ones, into the star in runs that resume after a stop; return the facts."""
     lake = output_folder(spark, output_dir)
     hospitals = flagged_hospitals(read_input(spark, data_dir, "control_list")) if hospital is None else [hospital]
-    warehouse = StarWarehouse(spark, f"{lake}/star")
-    stage = read_input(spark, data_dir, "stage_charges")
-    load_hospitals(warehouse, stage, hospitals, RunLog(spark, f"{lake}/logs/star"), len(hospitals) // runs + 1)
+    warehouse, log = StarWarehouse(spark, f"{lake}/star"), RunLog(spark, f"{lake}/logs/star/{run_name}")
+    load_hospitals(warehouse, read_input(spark, data_dir, "stage_charges"), hospitals, log, len(hospitals) // runs + 1)
     return named_facts(warehouse.read()).select(
         "charge_id", "hospital_name", "cpt_code", "description", "setting", *PLAN_COLUMNS, *schemas.MEASURES
     )

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.operators.dedup import first_per_key
-from chargelake.plans.warehouse.keyed_tables import KeyedTable, insert_unseen
-from chargelake.plans.warehouse.star import LIST_PRICES, NEGOTIATED_TERMS
+from chargelake.plans.stage.editions import hospital_details
+from chargelake.plans.warehouse.keyed_tables import KeyedTable, insert_payers_and_plans, insert_unseen, scope_of
 from chargelake.runtime import materialize, output_folder, run_together
-from chargelake.schemas import AMOUNT_TYPES, LINE_KEY, MEASURES, PLAN_COLUMNS, table_schema
+from chargelake.schemas import AMOUNT_TYPES, LINE_KEY, LIST_PRICES, MEASURES, NEGOTIATED_TERMS, table_schema
 from chargelake.sources.tables import read_input
 from chargelake.storage.tables import AppendTable, publish
 
 _SERVICE_IDS = ("hospital_id", "setting_id", "procedure_id")
 _CHARGE_KEY = (*_SERVICE_IDS, *LIST_PRICES)
-_NEGOTIATED_KEY = ("charge_id", "plan_id", *NEGOTIATED_TERMS)
+
+# Terms repeat their charge's hospital, so that a load can skip the terms of all other hospitals.
+_NEGOTIATED_KEY = ("charge_id", "hospital_id", "plan_id", *NEGOTIATED_TERMS)
 
 
 class TwoFactWarehouse:
@@ -45,31 +47,24 @@ class TwoFactWarehouse:
             rows = dimension.with_id(rows)
         rows = materialize(rows.select(*_CHARGE_KEY, "plan_id", *NEGOTIATED_TERMS))
 
-        touched = rows.select("hospital_id")
-        self.charge.insert(rows.select(*_CHARGE_KEY), touched)
-        insert_unseen(self.negotiated, self.charge.with_id(rows, touched).select(*_NEGOTIATED_KEY), _NEGOTIATED_KEY)
+        scope = scope_of(self.charge.table, rows, "hospital_id")
+        self.charge.insert(rows.select(*_CHARGE_KEY), scope)
+        terms = self.charge.with_id(rows, scope).select(*_NEGOTIATED_KEY)
+        insert_unseen(self.negotiated, terms, _NEGOTIATED_KEY, scope)
 
     def _load_dimensions(self, stage: DataFrame) -> None:
-        def hospitals() -> None:
-            lines = stage.groupBy("hospital_name", "hospital_location", "load_id").agg(F.min("line_no").alias("line_no"))
-            self.hospital.insert(first_per_key(lines, ["hospital_name"], LINE_KEY).drop(*LINE_KEY))
-
-        def payers_then_plans() -> None:
-            plans = materialize(stage.select(*PLAN_COLUMNS).distinct())
-            self.payer.insert(plans.select("payer_name"))
-            self.plan.insert(self.payer.with_id(plans).select(*self.plan.keys))
-
+        hospitals = first_per_key(hospital_details(stage), ["hospital_name"], LINE_KEY)
         run_together(
             self.spark,
-            hospitals,
-            payers_then_plans,
+            lambda: insert_payers_and_plans(self.payer, self.plan, stage),
+            lambda: self.hospital.insert(hospitals.select("hospital_name", "hospital_location")),
             lambda: self.setting.insert(stage.select(*self.setting.keys)),
             lambda: self.procedure.insert(stage.select(*self.procedure.keys)),
         )
 
     def terms(self) -> DataFrame:
         """Give each list price with each plan's terms for it, by ids; one without terms appears once."""
-        facts = self.charge.read().join(self.negotiated.read(), "charge_id", "left")
+        facts = self.charge.read().join(self.negotiated.read().drop("hospital_id"), "charge_id", "left")
         return facts.join(self.plan.read(), "plan_id", "left")
 
     def flattened(self) -> DataFrame:
@@ -92,7 +87,8 @@ def two_fact_load(
 ) -> DataFrame:
     """Load stage into the two-fact model and return the negotiated terms with all their ids."""
     terms = _loaded(spark, data_dir, output_folder(spark, output_dir), hospital).terms()
-    return terms.where("plan_id IS NOT NULL").select("charge_id", "plan_id", *_SERVICE_IDS, "payer_id", *NEGOTIATED_TERMS)
+    ids = ("charge_id", "plan_id", *_SERVICE_IDS, "payer_id")
+    return terms.where("plan_id IS NOT NULL").select(*ids, *NEGOTIATED_TERMS)
 
 
 def two_fact_flatten(

@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partitions of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep stream state on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Let Spark drop a checkpoint once no DataFrame needs it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a wide plan.
@@ -17,8 +22,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On one machine, 200 shuffle partitions or a Spark job just to list folders cost more than the work itself.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 1),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("chargelake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    is_local = master is not None and master.startswith("local")
+    chosen = {**DEFAULT_SETTINGS, **(LOCAL_SETTINGS if is_local else {}), **(settings or {})}
+    builder = SparkSession.builder.appName("chargelake").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()

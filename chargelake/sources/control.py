@@ -1,17 +1,22 @@
 """The control list: which hospitals to load, how their files are laid out, and what to stamp on their rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargelake.functions.codes import CODE_SLOTS, USUAL_CPT_SLOT
+from chargelake.storage.hospital_folders import hospital_keys
+
 
 def is_flagged() -> Column:
     """Tell whether a hospital is switched on: its ``run_flag`` is TRUE in any case and padding."""
     return F.upper(F.trim("run_flag")).eqNullSafe("TRUE")
 
 
-def hospital_keys(rows: DataFrame) -> list[str]:
-    """List the hospitals that occur in ``rows``: one name for each folder that a job will touch."""
-    return sorted(key for (key,) in rows.select("hospital_key").distinct().collect())
+def chosen_slot(slots: Sequence[int] = CODE_SLOTS, usual_slot: int = USUAL_CPT_SLOT) -> Column:
+    """Give a hospital's ``cpt_slot`` if it is one of ``slots``, and otherwise the usual one."""
+    return F.when(F.col("cpt_slot").isin(*slots), F.col("cpt_slot")).otherwise(usual_slot)
 
 
 def flagged_hospitals(control: DataFrame) -> list[str]:

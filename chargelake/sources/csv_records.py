@@ -1,118 +1,153 @@
 """CSV records from numbered lines, with no file ever held by one task.
 
 A quoted cell may span lines, so whether a line starts a record depends on all the lines before it. That is why
-Spark's multi-line CSV reader gives a whole file to one task. Here a file is cut into blocks of lines. A summary
-of each block's quotes is carried along the file, and from it every block finds its own record boundaries.
+Spark's multi-line CSV reader gives a whole file to one task. But only a line with an odd number of quotes can
+open or close such a cell. So the numbers of those few lines are paired up first, block by block, and all other
+lines just look up whether they lie between a pair.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargelake.operators.dedup import top_per_key
+from chargelake.operators.joins import broadcast_if_small
 
 FILE_KEY = ("hospital_key", "file_id")
-LINES_PER_BLOCK = 4096
+
+# A block has 2^16 lines. Line numbers are below 2^31, so a file has at most 2^15 blocks.
+BLOCK_BITS = 16
+
+# A line is compared only with the spans that touch its page.
+LINES_PER_PAGE = 128
+
+LEADING_MARK = "\\A\N{BYTE ORDER MARK}"
 
 _BLOCK_KEY = (*FILE_KEY, "block")
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _CELL = rf'(?:{_QUOTED_TEXT}")?+[^,]*+'
+_QUOTED_CELL_START = r'"(?<![^,]")(?:[^"]++|"")*+"'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
 
-def read_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+def read_records(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Turn (hospital_key, file_id, line_no, line_text) into RFC 4180 records.
 
-    Each record has its ``line_no`` and ``last_line_no``, its unquoted ``cells``, and ``unclosed``, which is true
-    if a quote stays open to the end of the file. Such a record has no cells to speak of, so only its first line
-    is split. Byte-order marks and empty lines between records are dropped.
+    Each record has its ``line_no``, ``last_line_no`` and ``text``. It is ``unclosed`` if a quote stays open to
+    the end of the file; the text is then the line on which that happens. Byte-order marks and empty lines between
+    records are dropped.
     """
-    placed = _place_in_records(_mark_quotes(lines, lines_per_block))
-    alone = placed.where("NOT spans_lines AND line_text != ''").selectExpr(
-        *FILE_KEY, "line_no", "line_no AS last_line_no", "unclosed", "line_text AS text"
+    text = F.col("line_text")
+    unmarked = F.when(F.col("line_no") == 1, F.regexp_replace(text, LEADING_MARK, "")).otherwise(text)
+    # Spark would infer this filter for only one of the two uses below, which could then not share a shuffle.
+    keyed = "hospital_key IS NOT NULL AND file_id IS NOT NULL AND line_no IS NOT NULL"
+    lines = lines.where(keyed).select(*FILE_KEY, "line_no", unmarked.alias("text"))
+
+    pages = F.expr(f"explode(sequence(first_line div {LINES_PER_PAGE}, last_line div {LINES_PER_PAGE}))")
+    spans = broadcast_if_small(_multi_line_spans(lines, block_bits).withColumn("page", pages))
+    in_span = F.expr(
+        f"""line.hospital_key = span.hospital_key AND line.file_id = span.file_id
+        AND line_no div {LINES_PER_PAGE} = page AND line_no BETWEEN first_line AND last_line"""
+    )
+    placed = (
+        lines.alias("line")
+        .join(spans.alias("span"), in_span, "left")
+        .select("line.*", "first_line", "last_line", "unclosed")
+        .where("text != '' OR first_line IS NOT NULL")
+    )
+
+    single = placed.where("first_line IS NULL").selectExpr(
+        *FILE_KEY, "line_no", "line_no AS last_line_no", "false AS unclosed", "text"
     )
-    pieces = F.collect_list(F.when(F.expr("NOT unclosed OR line_no = record_start"), F.struct("line_no", "line_text")))
     joined = (
-        placed.where("spans_lines")
-        .groupBy(*FILE_KEY, "record_start", "unclosed")
-        .agg(F.max("line_no").alias("last_line_no"), F.array_join(F.sort_array(pieces).line_text, "\n").alias("text"))
-        .withColumnRenamed("record_start", "line_no")
+        placed.where("NOT unclosed OR line_no = first_line")
+        .groupBy(*FILE_KEY, "first_line", "last_line", "unclosed")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text"))).text, "\n"))
     )
-    return alone.unionByName(joined).withColumn("cells", split_cells(F.col("text"))).drop("text")
+    return single.union(joined)
 
 
 def leading_records(records: DataFrame, count: int) -> DataFrame:
-    """Keep the complete ones among each file's first ``count`` records, numbered in ``record_no``."""
-    return top_per_key(records, FILE_KEY, ["line_no"], count, "record_no").where("NOT unclosed")
+    """Keep the complete ones among each file's first ``count`` records, with their ``record_no`` and ``cells``."""
+    leading = top_per_key(records, FILE_KEY, ["line_no"], count, "record_no").where("NOT unclosed")
+    return leading.withColumn("cells", split_cells(F.col("text")))
+
+
+def peek_lines(lines: DataFrame, count: int) -> DataFrame:
+    """Give each file's first ``count`` lines, unparsed, for telling by eye which layout a new hospital uses."""
+    return top_per_key(lines, FILE_KEY, ["line_no"], count, "place").drop("place")
 
 
 def split_cells(record: Column) -> Column:
     """Split the text of one record into its cells and undo their quoting."""
 
     def unquote(cell: Column) -> Column:
-        inner = cell.substr(F.lit(2), F.length(cell) - 2)
-        return F.when(cell.startswith('"') & cell.endswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
 
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1), unquote)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    raw_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
+    return F.when(record.contains('"'), F.transform(raw_cells, unquote)).otherwise(F.split(record, ","))
 
 
-def _mark_quotes(lines: DataFrame, lines_per_block: int) -> DataFrame:
-    """Mark the lines that can start or end a cell that spans lines: those with an ``odd`` number of quotes.
+def with_cell_count(records: DataFrame) -> DataFrame:
+    """Add ``n_cells`` by counting the commas outside quotes, which is much cheaper than splitting."""
+    text = F.col("text")
+    bare = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_CELL_START, "")).otherwise(text)
+    return records.withColumn("bare", bare).withColumn("n_cells", _count_of(",", "bare") + 1).drop("bare")
 
-    Inside such a cell, an odd line always ends it. Outside, it starts one only if it ``may_open``, that is, if
-    its loose quote begins a cell. The inch mark in an unquoted ``2" kit`` does not, and stays text.
+
+def _count_of(character: str, column: str) -> Column:
+    return F.octet_length(column) - F.octet_length(F.replace(column, F.lit(character)))
+
+
+def _multi_line_spans(lines: DataFrame, block_bits: int) -> DataFrame:
+    """Give the ``first_line`` and ``last_line`` of every record that spans lines or is ``unclosed``.
+
+    A line with an odd number of quotes always closes an open cell. If none is open, it opens one only if its
+    loose quote begins a cell: the inch mark in an unquoted ``2" kit`` stays text. So such a line either
+    ``flips`` the state or ``resets`` it to closed, and a block of lines as a whole does no more than that.
     """
-    text = F.col("line_text")
-    without_mark = F.when(F.col("line_no") == 1, F.regexp_replace(text, "\\A\ufeff", "")).otherwise(text)
-    odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
-    return lines.select(*FILE_KEY, "line_no", without_mark.alias("line_text")).withColumns(
-        {
-            "block": F.expr(f"line_no div {lines_per_block}"),
-            "odd": odd,
-            "may_open": (odd & text.rlike(_ENDS_INSIDE_QUOTES)).cast("int"),
-        }
+    flips = F.col("text").rlike(_ENDS_INSIDE_QUOTES)
+    odd_lines = (
+        lines.where(_count_of('"', "text") % 2 == 1)
+        .select(*FILE_KEY, "line_no", F.shiftright("line_no", block_bits).alias("block"), flips.alias("flips"))
+        .withColumn("resets", ~F.col("flips"))
+    )
+    within_blocks = _follow_quotes(odd_lines, _BLOCK_KEY, "line_no")
+    next_odd_line = F.lead("line_no").over(Window.partitionBy(*_BLOCK_KEY).orderBy("line_no"))
+    file_ends = lines.groupBy(*FILE_KEY).agg(F.max("line_no").alias("file_end"))
+    return (
+        within_blocks.withColumn("next_in_block", next_odd_line)
+        .join(_between_blocks(within_blocks).join(file_ends, list(FILE_KEY)), list(_BLOCK_KEY))
+        .where("is_open != (starts_open AND n_resets = 0)")
+        .selectExpr(
+            *FILE_KEY,
+            "line_no AS first_line",
+            "coalesce(next_in_block, next_after_block, file_end) AS last_line",
+            "coalesce(next_in_block, next_after_block) IS NULL AS unclosed",
+        )
     )
 
 
-def _carry_over_blocks(marked: DataFrame) -> DataFrame:
-    """Summarise for each block what the blocks before it leave behind."""
-    blocks = marked.groupBy(*_BLOCK_KEY).agg(
-        F.expr("collect_list(if(may_open = 1, line_no, NULL)) AS openers"),
-        F.expr("max(if(odd AND may_open = 0, line_no, NULL)) AS last_closer"),
-        F.expr("max(if(odd, line_no, NULL)) AS last_odd"),
+def _between_blocks(within_blocks: DataFrame) -> DataFrame:
+    """Tell each block whether it ``starts_open``, and which is the first line with odd quotes after it."""
+    blocks = within_blocks.groupBy(*_BLOCK_KEY).agg(
+        F.max("resets").alias("resets"),
+        F.max_by("is_open", "line_no").alias("flips"),
+        F.min("line_no").alias("first_odd_line"),
     )
-    file = Window.partitionBy(*FILE_KEY)
-    earlier = file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    counted = blocks.withColumn("carried_openers", F.coalesce(F.sum(F.size("openers")).over(earlier), F.lit(0)))
-    closed = F.expr("if(last_closer IS NULL, NULL, carried_openers + size(filter(openers, n -> n < last_closer)))")
-    return counted.select(
+    in_order = Window.partitionBy(*FILE_KEY).orderBy("block")
+    return _follow_quotes(blocks, FILE_KEY, "block").select(
         *_BLOCK_KEY,
-        "carried_openers",
-        F.max(closed).over(earlier).alias("carried_closed"),
-        F.max("last_odd").over(earlier).alias("carried_odd"),
-        F.max("last_odd").over(file).alias("final_odd"),
+        F.lag("is_open", default=False).over(in_order).alias("starts_open"),
+        F.lead("first_odd_line").over(in_order).alias("next_after_block"),
     )
 
 
-def _place_in_records(marked: DataFrame) -> DataFrame:
-    """Give each line the line on which its record starts.
-
-    After an odd line that may not open a cell, no cell is open. From there on the lines that may open one take
-    turns at opening and closing, so a line continues a record if it has an odd number of them before it.
-    """
-    earlier = Window.partitionBy(*_BLOCK_KEY).orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    counted = marked.join(_carry_over_blocks(marked), list(_BLOCK_KEY)).withColumn(
-        "openers", F.col("carried_openers") + F.coalesce(F.sum("may_open").over(earlier), F.lit(0))
-    )
-    closed = F.max(F.expr("if(odd AND may_open = 0, openers, NULL)")).over(earlier)
-    previous_odd = F.max(F.expr("if(odd, line_no, NULL)")).over(earlier)
-    continues = (F.col("openers") - F.coalesce(closed, "carried_closed", F.lit(0))) % 2 == 1
-    placed = counted.select(
-        *FILE_KEY,
-        "line_no",
-        "line_text",
-        "final_odd",
-        (continues | (F.col("may_open") == 1)).alias("spans_lines"),
-        F.when(continues, F.coalesce(previous_odd, "carried_odd")).otherwise(F.col("line_no")).alias("record_start"),
-    )
-    return placed.withColumn("unclosed", F.expr("spans_lines AND record_start = final_odd"))
+def _follow_quotes(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add ``is_open``: whether a cell is open after each step, supposing that none was before the key's first."""
+    so_far = Window.partitionBy(*keys).orderBy(order)
+    since_reset = Window.partitionBy(*keys, "n_resets").orderBy(order)
+    counted = steps.withColumn("n_resets", F.count_if("resets").over(so_far))
+    return counted.withColumn("is_open", F.count_if("flips").over(since_reset) % 2 == 1)

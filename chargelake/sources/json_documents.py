@@ -44,11 +44,12 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def is_json_object(text: Column) -> Column:
     """Tell whether a text is exactly one complete JSON object.
 
-    ``from_json`` forgives text after the first value. So the text is nested in an envelope whose last field can
-    be reached only by reading over one whole value.
+    ``from_json`` forgives text after the first value. So the text is put in a list before an end mark, which
+    comes out second only if exactly one whole value stands before it.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"reached_end":true}'))
-    return text.rlike(r"\A\s*\{") & F.from_json(envelope, "reached_end BOOLEAN", _STRICT).reached_end.isNotNull()
+    envelope = F.concat(F.lit("["), text, F.lit(',{"end_of_envelope":true}]'))
+    entries = F.from_json(envelope, "ARRAY<STRUCT<end_of_envelope BOOLEAN>>", _STRICT)
+    return text.rlike(r"\A\s*\{") & F.get(entries, 1).end_of_envelope.isNotNull()
 
 
 def parse_documents(files: DataFrame, *sections: str) -> DataFrame:

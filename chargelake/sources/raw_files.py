@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from chargelake.operators.columns import conform
 from chargelake.operators.joins import broadcast_if_small
+from chargelake.runtime import materialize
 from chargelake.schemas import CONTROL_LIST, CSV_LINES, JSON_FILES
+from chargelake.sources.csv_records import LEADING_MARK
 from chargelake.storage.tables import Table, replace_together
 
 # Control list columns and the headings that a spreadsheet may use for them instead.
@@ -27,16 +29,18 @@ def _file_id() -> Column:
 def read_csv_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Number the lines of all CSV files. A large file is read by many tasks, each taking a stretch of its bytes.
 
-    A stretch yields the same lines in the same order whenever it is read, so their positions survive a retry.
+    The lines are checkpointed before the stretches are counted, because a second scan might cut the files
+    differently if executors have come or gone.
     """
     folder = F.regexp_extract("_metadata.file_path", "([^/]*)/[^/]*$", 1)
-    lines = _read_text(spark, raw_dir, "csv").select(
+    scanned = _read_text(spark, raw_dir, "csv").select(
         _file_id(),
         F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("hospital_key"),
         F.col("_metadata.file_block_start").alias("stretch"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
+    lines = materialize(scanned)
     stretches = lines.groupBy("file_id", "stretch").agg(F.max("position").alias("last"), F.count("*").alias("size"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_id").orderBy("stretch"))
     shifts = stretches.select("file_id", "stretch", (last_line_no - F.col("last")).alias("shift"))
@@ -45,10 +49,11 @@ def read_csv_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def read_json_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Give a row with the whole text of each JSON file."""
+    """Give a row with the whole text of each JSON file, without a byte-order mark."""
     files = _read_text(spark, raw_dir, "json", whole=True)
-    described = files.select(_file_id(), "_metadata.file_modification_time", "value")
-    return conform(described, JSON_FILES, {"received_at": "file_modification_time", "json_text": "value"})
+    text = F.regexp_replace("value", LEADING_MARK, "").alias("json_text")
+    received_at = F.col("_metadata.file_modification_time").alias("received_at")
+    return conform(files.select(_file_id(), received_at, text), JSON_FILES)
 
 
 def read_control_list(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake import schemas
+from chargelake.storage.folders import Folder
 
 INPUT_SCHEMAS = {
     "control_list": schemas.CONTROL_LIST,
@@ -20,6 +21,8 @@ INPUT_SCHEMAS = {
     "wh_charge": schemas.STAR_CHARGE,
 }
 
+_BYTES_PER_SPLIT = 128 * 1024 * 1024
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str, hospital: str | None = None) -> DataFrame:
     """Read an input table under its declared schema: all of it, or the rows of one ``hospital_key``."""
@@ -27,6 +30,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str, hospital: str | No
     return rows if hospital is None else rows.where(F.col("hospital_key") == hospital)
 
 
+def read_json_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``json_files``, dealing them out first if their table is too small to give every core a share.
+
+    Parsing a file costs many times as much as moving it.
+    """
+    files, cores = read_input(spark, data_dir, "json_files"), spark.sparkContext.defaultParallelism
+    table = Folder.at(spark, f"{data_dir}/json_files.parquet")
+    if len(files.inputFiles()) < cores and table.n_bytes() < cores * _BYTES_PER_SPLIT:
+        return files.repartition(cores, "file_id")
+    return files
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of its files, oldest first."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])

@@ -41,7 +41,10 @@ class Database:
 
 
 class ManagedTable:
-    """A table whose files the catalog owns. It reads as empty until the first write creates it."""
+    """A table whose files the catalog owns. It reads as empty until the first write creates it.
+
+    If it is partitioned by ``column``, rows should come sorted or gathered by that column.
+    """
 
     def __init__(self, database: Database, name: str, schema: StructType, column: str | None = None):
         self.spark = database.spark
@@ -56,7 +59,7 @@ class ManagedTable:
         return self.spark.table(self.name) if self.exists() else literal_rows(self.spark, [], self.schema)
 
     def append(self, rows: DataFrame) -> None:
-        writer = self._laid_out(rows).write.format("parquet").mode("append")
+        writer = require_schema(rows, self.schema).write.format("parquet").mode("append")
         if self.column:
             # The table keeps this option, which confines later overwrites to the partitions they bring.
             writer = writer.partitionBy(self.column).option("partitionOverwriteMode", "dynamic")
@@ -65,10 +68,10 @@ class ManagedTable:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in and leave the others alone."""
         if self.exists():
-            self._laid_out(rows).select(*self.read().columns).write.insertInto(self.name, overwrite=True)
+            require_schema(rows, self.read().schema).write.insertInto(self.name, overwrite=True)
         else:
             self.append(rows)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows = require_schema(rows, self.schema)
-        return rows.hint("rebalance", self.column) if self.column else rows
+    def record_size(self) -> None:
+        """Tell the catalog how large the table is. Spark never broadcasts a partitioned table of unknown size."""
+        self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")

@@ -1,5 +1,10 @@
 """The few file-system calls that tables need, made through Hadoop so that any of its stores will do."""
 
+import posixpath
+from dataclasses import dataclass, replace
+from typing import Self
+
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
@@ -7,29 +12,55 @@ from pyspark.sql import SparkSession
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
+@dataclass(frozen=True)
 class Folder:
     """A folder on the cluster's storage. Errors of the store are raised, never taken for absence."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._store = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    path: str
+    _store: JavaObject
+    _hadoop_path: JavaClass
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> Self:
+        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        store = hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        return cls(path.rstrip("/"), store, hadoop_path)
+
+    def __truediv__(self, name: str) -> Self:
+        return replace(self, path=posixpath.join(self.path, name))
+
+    @property
+    def parent(self) -> Self:
+        return replace(self, path=posixpath.dirname(self.path))
+
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self.path)
 
     def exists(self) -> bool:
-        return self._store.exists(self._location)
+        return self._store.exists(self._location())
 
     def names(self) -> list[str]:
         """List the entries directly inside; a missing folder has none."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._location))
+        return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._location()))
+
+    def n_bytes(self) -> int:
+        """Add up the sizes of all files inside."""
+        return self._store.getContentSummary(self._location()).getLength()
 
-    def move_to(self, target: "Folder") -> None:
+    def move_to(self, target: Self) -> None:
         """Rename the folder in one step. The target must not exist."""
-        self._store.mkdirs(target._location.getParent())
-        if target.exists() or not self._store.rename(self._location, target._location):
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._store.mkdirs(target._location().getParent())
+        if not self._store.rename(self._location(), target._location()):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def _location(self) -> JavaObject:
+        return self._hadoop_path(self.path)
+
 
 def is_unreadable_file(error: Exception) -> bool:
     """Tell an error caused by a corrupt or wrongly typed file from all other failures of a job."""

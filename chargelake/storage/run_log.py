@@ -1,7 +1,7 @@
 """A durable record of what a run has finished for each hospital."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,17 +14,9 @@ from chargelake.storage.tables import AppendTable
 
 logger = logging.getLogger(__name__)
 
-RUN_LOG = table_schema(("hospital_key", "step", "n_rows", "logged_at"), n_rows=LongType(), logged_at=TimestampType())
-
-
-def rows_per_hospital(rows: DataFrame, expected: Iterable[str] = ()) -> dict[str, int]:
-    """Count each hospital's rows; an expected hospital without any counts 0."""
-    return dict.fromkeys(expected, 0) | dict(rows.groupBy("hospital_key").count().collect())
+DEFAULT_RUN = "initial"
 
-
-def in_groups(hospitals: Sequence[str], size: int) -> list[Sequence[str]]:
-    """Cut a list of hospitals into the groups that are written and logged together."""
-    return [hospitals[start : start + size] for start in range(0, len(hospitals), size)]
+RUN_LOG = table_schema(("hospital_key", "step", "n_rows", "logged_at"), n_rows=LongType(), logged_at=TimestampType())
 
 
 class RunLog:
@@ -51,5 +43,5 @@ class RunLog:
 
     def by_hospital(self, *steps: str) -> DataFrame:
         """Lay the latest counts out with one column per step, null where a hospital has not reached it."""
-        latest = self.table.read().groupBy("hospital_key").pivot("step", list(steps))
-        return latest.agg(F.max_by("n_rows", "logged_at"))
+        latest = (F.max_by("n_rows", F.when(F.col("step") == step, F.col("logged_at"))).alias(step) for step in steps)
+        return self.table.read().groupBy("hospital_key").agg(*latest)

@@ -1,19 +1,24 @@
 """Parquet tables that a failed job cannot leave half written.
 
-Spark's plain overwrite deletes a table before it computes the new rows, and its append shows files one by one.
-Here new rows go to a hidden folder first and become visible by a rename. Replaced tables are set aside in a
-``_replaced`` folder beside the table; expiring them is left to the store's retention rules.
+Spark's plain overwrite deletes a table before it computes the new rows. Here new rows are written to a hidden
+folder beside the table and become visible by a rename:
+
+``_staging``
+    Rows that are being written. A failure here leaves the table as it was.
+``_incoming``
+    Complete rows that are being swapped in. If a run stops now, the next one to open the table finishes the swap.
+``_replaced``
+    What the table held before, kept so that a bad load can be undone. Nothing is ever deleted.
+
+A table takes one writing job at a time.
 """
 
-import posixpath
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargelake.operators.columns import require_schema
@@ -21,10 +26,6 @@ from chargelake.runtime import literal_rows, run_together
 from chargelake.storage.folders import Folder
 
 
-def _unique_name() -> str:
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-
-
 class Table:
     """A Parquet folder that is replaced as a whole.
 
@@ -34,72 +35,72 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
-        self.path = path.rstrip("/")
         self.schema = schema
+        self.folder = Folder.at(spark, path)
+        self._incoming = self.folder.parent / "_incoming" / self.folder.name
+
+    @property
+    def path(self) -> str:
+        return self.folder.path
 
     def exists(self) -> bool:
-        """Tell whether the table was ever written, first finishing a replacement that stopped half way."""
-        folder = Folder(self.spark, self.path)
-        if folder.exists():
-            return True
-        incoming = Folder(self.spark, self._beside("_incoming"))
-        if incoming.exists():
-            incoming.move_to(folder)
-        return folder.exists()
+        """Tell whether the table was ever written, first finishing a swap that stopped half way."""
+        self._finish_swap()
+        return self.folder.exists()
 
     def read(self) -> DataFrame:
         """Read the files that the table has now; later appends do not show in the returned rows."""
         if not self.exists() and self.schema is not None:
             return literal_rows(self.spark, [], self.schema)
-        return self._scan(self.path)
+        return self._scan(self.folder)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content. They may be computed from the table itself."""
-        replace_together({self: rows})
-
-    def _scan(self, path: str) -> DataFrame:
+        self.swap_in(self.prepare(rows))
+
+    def prepare(self, rows: DataFrame) -> Folder:
+        """Write ``rows`` to a hidden folder, for :meth:`swap_in`. The table does not change yet."""
+        prepared = self._new_folder("_staging")
+        self._write(self._checked(rows), prepared)
+        return prepared
+
+    def swap_in(self, prepared: Folder) -> None:
+        """Put a folder from :meth:`prepare` in the table's place."""
+        prepared.move_to(self._incoming if self.exists() else self.folder)
+        self._finish_swap()
+
+    def _finish_swap(self) -> None:
+        if self._incoming.exists():
+            self._swap(self._incoming, self.folder, self._new_folder("_replaced"))
+
+    @staticmethod
+    def _swap(new: Folder, current: Folder, keep_as: Folder) -> None:
+        if current.exists():
+            current.move_to(keep_as)
+        new.move_to(current)
+
+    def _scan(self, folder: Folder) -> DataFrame:
         reader = self.spark.read.option("recursiveFileLookup", True)
         reader = reader.option("mergeSchema", True) if self.schema is None else reader.schema(self.schema)
-        return reader.parquet(path)
+        return reader.parquet(folder.path)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
         return rows if self.schema is None else require_schema(rows, self.schema)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        self._checked(rows).write.parquet(path)
-
-    def _beside(self, hidden_folder: str) -> str:
-        parent, name = posixpath.split(self.path)
-        return posixpath.join(parent, hidden_folder, name)
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        rows.write.parquet(folder.path)
 
     def _new_folder(self, hidden_folder: str) -> Folder:
-        return Folder(self.spark, f"{self._beside(hidden_folder)}-{_unique_name()}")
-
-    def _stage(self, rows: DataFrame) -> Folder:
-        staged = self._new_folder("_staging")
-        self._write(rows, staged.path)
-        return staged
-
-    def _publish(self, staged: Folder) -> None:
-        folder = Folder(self.spark, self.path)
-        if not self.exists():
-            staged.move_to(folder)
-            return
-        # The new rows wait under a fixed name, where the next run finds them if this one stops between renames.
-        incoming = Folder(self.spark, self._beside("_incoming"))
-        if incoming.exists():
-            incoming.move_to(self._new_folder("_replaced"))
-        staged.move_to(incoming)
-        folder.move_to(self._new_folder("_replaced"))
-        incoming.move_to(folder)
+        name = f"{self.folder.name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        return self.folder.parent / hidden_folder / name
 
 
 def replace_together(contents: Mapping[Table, DataFrame]) -> None:
     """Replace several tables, in the order given, but only once the rows of all of them are written."""
     spark = next(iter(contents)).spark
-    staged = run_together(spark, *(partial(table._stage, rows) for table, rows in contents.items()))
-    for table, folder in zip(contents, staged, strict=True):
-        table._publish(folder)
+    prepared = run_together(spark, *(partial(table.prepare, rows) for table, rows in contents.items()))
+    for table, folder in zip(contents, prepared, strict=True):
+        table.swap_in(folder)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -110,78 +111,79 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 
 class AppendTable(Table):
-    """A table that grows by whole batches, one ``batch=<name>`` folder each."""
+    """A table that grows by whole batches, one ``batch=<number>`` folder each."""
 
-    def append(self, rows: DataFrame, batch: str | int | None = None) -> DataFrame:
-        """Add all of ``rows`` or none, and return them as stored. A named batch is only ever added once."""
-        self.exists()
-        target = Folder(self.spark, f"{self.path}/batch={_unique_name() if batch is None else batch}")
-        if not target.exists():
-            staged = self._new_folder("_staging")
-            super()._write(rows, staged.path)
-            staged.move_to(target)
-        return self._scan(target.path)
+    _PREFIX = "batch="
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        super()._write(rows, f"{path}/batch={_unique_name()}")
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add all of ``rows`` or none as the next batch, and return them as stored."""
+        return self._add_batch(rows, max(self._batch_numbers(), default=-1) + 1)
 
+    def append_once(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Add ``rows`` as the batch of this number unless it is there already, and return what it holds."""
+        if self.exists() and self._batch_folder(batch).exists():
+            return self._scan(self._batch_folder(batch))
+        return self._add_batch(rows, batch)
 
-class PartitionedTable(Table):
-    """A table with one folder for each value of a column, so that a run rewrites only what it touches."""
+    def last_batch(self) -> DataFrame:
+        """Read only the rows that were added last."""
+        numbers = self._batch_numbers()
+        return self._scan(self._batch_folder(max(numbers))) if numbers else self.read()
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None, column: str):
-        super().__init__(spark, path, schema)
-        self.column = column
-
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+    def _add_batch(self, rows: DataFrame, batch: int) -> DataFrame:
+        written = self._new_folder("_staging")
+        self._checked(rows).write.parquet(written.path)
+        written.move_to(self._batch_folder(batch))
+        return self._scan(self._batch_folder(batch))
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the folders that ``rows`` fall in. Spark swaps them in only after every task has succeeded."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _batch_numbers(self) -> list[int]:
+        names = self.folder.names() if self.exists() else []
+        return [int(name.removeprefix(self._PREFIX)) for name in names if name.startswith(self._PREFIX)]
 
-    def _writer(self, rows: DataFrame):
-        self.exists()
-        # Rebalancing gathers a small folder into one file and spreads a huge one over many tasks.
-        return self._checked(rows).hint("rebalance", self.column).write.partitionBy(self.column)
+    def _batch_folder(self, batch: int) -> Folder:
+        return self.folder / f"{self._PREFIX}{batch}"
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        self._writer(rows).parquet(path)
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        super()._write(rows, folder / f"{self._PREFIX}0")
 
-    def _scan(self, path: str) -> DataFrame:
-        schema = self.schema or super()._scan(path).schema.add(self.column, "string")
-        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
+class PartitionedTable(Table):
+    """A table with one folder for each value of a column, so that a run rewrites only what it touches.
 
-class HospitalFolders(PartitionedTable):
-    """A layer of the lake: one ``hospital_key=<key>`` folder per hospital."""
+    Every task writes a file for each value that it holds, so rows should come sorted or gathered by the column.
+    """
 
-    # Spark's folder name for empty text. Hospital keys are never null, so it can mean nothing else.
-    _EMPTY_KEY = "__HIVE_DEFAULT_PARTITION__"
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None, column: str):
+        super().__init__(spark, path, schema)
+        self.column = column
+        self._incoming_partitions = self._incoming.parent / f"{self.folder.name}.partitions"
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        super().__init__(spark, path, schema, "hospital_key")
-
-    def folders(self) -> dict[str, str]:
-        """Map each hospital that has a folder to its path, without opening any file."""
-        prefix = f"{self.column}="
-        names = Folder(self.spark, self.path).names() if self.exists() else []
-        return {
-            unquote(name.removeprefix(prefix).removeprefix(self._EMPTY_KEY)): f"{self.path}/{name}"
-            for name in names
-            if name.startswith(prefix)
-        }
-
-    def read(self, hospitals: Collection[str] | None = None) -> DataFrame:
-        """Read the folders of the given hospitals, or all of them."""
-        rows = super().read().withColumn(self.column, F.coalesce(self.column, F.lit("")))
-        return rows if hospitals is None else rows.where(F.col(self.column).isin(*hospitals))
-
-    def replace_hospitals(self, rows: DataFrame, hospitals: Collection[str]) -> None:
-        """Make ``rows`` the content of these hospitals. One that has no rows any more loses its old folder."""
-        rerun = [Folder(self.spark, path) for key, path in self.folders().items() if key in hospitals]
-        files_before = [folder.names() for folder in rerun]
-        self.replace_partitions(rows)
-        for folder, files in zip(rerun, files_before, strict=True):
-            if folder.names() == files:
-                folder.move_to(self._new_folder("_replaced"))
+    def append(self, rows: DataFrame) -> None:
+        """Add files to the folders. A stop may leave only some of them, so append rows that a rerun can recognise."""
+        self._finish_swap()
+        self._checked(rows).write.partitionBy(self.column).mode("append").parquet(self.path)
+
+    def replace_partitions(self, rows: DataFrame) -> list[str]:
+        """Replace the folders that ``rows`` fall in, all of them or none, and return their names."""
+        prepared = self.prepare(rows)
+        names = prepared.names()
+        prepared.move_to(self._incoming_partitions if self.exists() else self.folder)
+        self._finish_swap()
+        return names
+
+    def _finish_swap(self) -> None:
+        super()._finish_swap()
+        incoming = self._incoming_partitions
+        if incoming.exists():
+            replaced = self._new_folder("_replaced")
+            for name in incoming.names():
+                self._swap(incoming / name, self.folder / name, replaced / name)
+            incoming.move_to(replaced / "_swapped")
+
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        rows.write.partitionBy(self.column).parquet(folder.path)
+
+    def _scan(self, folder: Folder) -> DataFrame:
+        # Left to itself, Spark would infer the column's type from the folder names and turn "007" into 7.
+        schema = self.schema or super()._scan(folder).schema.add(self.column, "string")
+        return self.spark.read.schema(schema).parquet(folder.path).select(*schema.names)

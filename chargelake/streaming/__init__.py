@@ -1,6 +1,10 @@
 """Structured Streaming jobs.
 
-Each has a ``start`` that takes any streaming DataFrame and returns the running query, and a job function that
-catches up with the files of an input table. Restarted on the same output folder, each resumes from its checkpoint.
+Each is a class whose ``start`` takes any streaming DataFrame and returns the running query, with a job function
+that catches up with the files of an input table. Restarted on the same output folder, each resumes from its
+checkpoint, and a batch that is replayed changes nothing.
+
 None uses a watermark, because a hospital may send a load again months later and no row may be dropped as late.
+What has to be remembered about single rows therefore lies in tables rather than in stream state, which could
+never shrink. A batch reads only the part of them that belongs to its own hospitals or loads.
 """

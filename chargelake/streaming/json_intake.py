@@ -38,18 +38,19 @@ class JsonIntake:
         They are entered in ``contents`` last. A batch that is replayed after a stop therefore finds the same
         texts unseen, and each table skips the batch if it already has it.
         """
-        receipts = self.receipts.append(files.select(F.sha2("json_text", 256).alias("text_sha256"), "file_id"), batch_id)
+        hashed = files.select(F.sha2("json_text", 256).alias("text_sha256"), "file_id")
+        receipts = self.receipts.append_once(hashed, batch_id)
         firsts = receipts.groupBy("text_sha256").agg(F.min("file_id").alias("file_id"))
         unseen = broadcast_if_small(firsts.join(self.contents.read(), "text_sha256", "anti"))
         new_files = files.join(unseen, "file_id", "semi")
         documents = materialize(parse_documents(new_files, CHARGE_FIELDS))
         run_together(
             files.sparkSession,
-            lambda: self.rates.append(flatten_rates(documents), batch_id),
-            lambda: self.quarantine.append(broken_files(new_files), batch_id),
+            lambda: self.rates.append_once(flatten_rates(documents), batch_id),
+            lambda: self.quarantine.append_once(broken_files(new_files), batch_id),
         )
         described = _describe(documents).join(unseen, "file_id", "right").fillna({"status": "broken"})
-        self.contents.append(described.drop("file_id"), batch_id)
+        self.contents.append_once(described.drop("file_id"), batch_id)
 
     def register(self) -> DataFrame:
         """List each distinct text with its first file, its number of copies and what it held."""

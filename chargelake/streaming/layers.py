@@ -4,41 +4,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chargelake.functions.hashing import row_digest
+from chargelake.functions.hashing import DIGEST_TYPE, row_digest
+from chargelake.operators.placement import spread_by_key
 from chargelake.plans.stage.cleaning import standard_style
 from chargelake.plans.warehouse.star import Star, StarWarehouse
 from chargelake.runtime import materialize, output_folder
-from chargelake.schemas import CHARGE_COLUMNS, SILVER, STAGE
+from chargelake.schemas import AMOUNT_TYPES, CHARGE_COLUMNS, SILVER, STAGE, table_schema
 from chargelake.sources.tables import stream_input
-from chargelake.storage.tables import HospitalFolders
-from chargelake.streaming.runner import start_stream, start_with_large_state
+from chargelake.storage.hospital_folders import HospitalFolders, rows_per_hospital
+from chargelake.streaming.runner import start_stream
 
+_STREAMED_STAGE = table_schema((*STAGE.names, "silver_digest"), silver_digest=DIGEST_TYPE, **AMOUNT_TYPES)
 
-def streamed_stage(spark: SparkSession, lake: str) -> HospitalFolders:
-    """Give the folders that the cleaning stream appends to. Spark's log of committed files lies among them."""
-    return HospitalFolders(spark, f"{lake}/stage_streamed", STAGE)
 
+class StageStream:
+    """A folder per hospital to which each distinct silver row is appended once, cleaned.
 
-def start_cleaning(silver: DataFrame, lake: str, interval: str | None = None) -> StreamingQuery:
-    """Append each distinct silver row, cleaned, to its hospital's folder. State holds a digest per row."""
-    spark = silver.sparkSession
-    unseen = silver.withColumn("digest", row_digest(*SILVER.names)).dropDuplicates(["digest"]).drop("digest")
-    # Dropping repeats scatters every hospital over all tasks, each of which would write a file for it.
-    gathered = standard_style(unseen).repartition("hospital_key", F.pmod(F.xxhash64("description"), F.lit(2)))
-    writer = gathered.writeStream.partitionBy("hospital_key").format("parquet").option("path", streamed_stage(spark, lake).path)
-    return start_with_large_state(spark, writer, lake, "stage_streamed", interval)
+    Every stored row carries the digest of the silver row that it came from. So the folders are their own record
+    of what has been seen, and cannot fall out of step with it when a batch stops half way.
+    """
 
+    def __init__(self, spark: SparkSession, lake: str):
+        self.lake = lake
+        self.folders = HospitalFolders(spark, f"{lake}/stage_streamed", _STREAMED_STAGE)
 
-def start_star_load(stage: DataFrame, lake: str, interval: str | None = None) -> StreamingQuery:
-    """Load every batch into the star. A batch that is replayed after a stop adds only what is still missing."""
-    warehouse = StarWarehouse(stage.sparkSession, f"{lake}/star")
-    writer = stage.select(*CHARGE_COLUMNS).writeStream.foreachBatch(lambda batch, _: warehouse.load(materialize(batch)))
-    return start_stream(writer, lake, "star", interval)
+    def start(self, silver: DataFrame, interval: str | None = None) -> StreamingQuery:
+        writer = silver.writeStream.foreachBatch(lambda batch, _: self.take_in(batch))
+        return start_stream(writer, self.lake, "stage_streamed", interval)
+
+    def take_in(self, silver: DataFrame) -> None:
+        sizes = rows_per_hospital(silver)
+        arrived = silver.distinct().withColumn("silver_digest", row_digest(*SILVER.names))
+        unseen = arrived.join(self.folders.read(sizes), "silver_digest", "anti")
+        self.folders.append(spread_by_key(standard_style(unseen), "hospital_key", sizes))
+
+    def read(self) -> DataFrame:
+        return self.folders.read().drop("silver_digest")
+
+
+class StarStream:
+    """A star that every batch is loaded into. A batch that is replayed adds only what is still missing."""
+
+    def __init__(self, spark: SparkSession, lake: str):
+        self.lake = lake
+        self.warehouse = StarWarehouse(spark, f"{lake}/star")
+
+    def start(self, stage: DataFrame, interval: str | None = None) -> StreamingQuery:
+        writer = stage.select(*CHARGE_COLUMNS).writeStream.foreachBatch(lambda batch, _: self.take_in(batch))
+        return start_stream(writer, self.lake, "star", interval)
+
+    def take_in(self, charges: DataFrame) -> None:
+        self.warehouse.load(materialize(charges))
 
 
 def procedure_usage(star: Star) -> DataFrame:
     """List the procedure dimension with the number of facts and plans that each member has."""
-    usage = star.charge.groupBy("code_id").agg(F.count("*").alias("n_facts"), F.count_distinct("plan_id").alias("n_plans"))
+    usage = star.charge.groupBy("code_id").agg(
+        F.count("*").alias("n_facts"), F.count_distinct("plan_id").alias("n_plans")
+    )
     members = star.procedure.join(usage, "code_id").join(star.hospital, "hospital_id")
     return members.select("hospital_name", "cpt_code", "description", "hospital_id", "code_id", "n_facts", "n_plans")
 
@@ -47,15 +70,15 @@ def stream_stage_clean(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Clean silver rows into stage as they arrive, dropping repeats across batches."""
-    lake = output_folder(spark, output_dir)
-    start_cleaning(stream_input(spark, data_dir, "silver_charges", files_per_batch), lake).awaitTermination()
-    return streamed_stage(spark, lake).read()
+    stage = StageStream(spark, output_folder(spark, output_dir))
+    stage.start(stream_input(spark, data_dir, "silver_charges", files_per_batch)).awaitTermination()
+    return stage.read()
 
 
 def stream_star_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Load stage rows into the star as they arrive, and list its procedures with their facts and plans."""
-    lake = output_folder(spark, output_dir)
-    start_star_load(stream_input(spark, data_dir, "stage_charges", files_per_batch), lake).awaitTermination()
-    return procedure_usage(StarWarehouse(spark, f"{lake}/star").read())
+    star = StarStream(spark, output_folder(spark, output_dir))
+    star.start(stream_input(spark, data_dir, "stage_charges", files_per_batch)).awaitTermination()
+    return procedure_usage(star.warehouse.read())

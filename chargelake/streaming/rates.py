@@ -1,8 +1,4 @@
-"""Following single rates through a stream of loads.
-
-What is known about the rates lies in tables and not in stream state. A batch reads only the hospitals that it
-touches, and the tables can be queried while the stream runs.
-"""
+"""Following single rates through a stream of loads."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,23 +6,28 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
 from chargelake.functions.amounts import is_price
-from chargelake.operators.merge import upserted
+from chargelake.operators.dedup import last_per_step
+from chargelake.operators.merge import unseen_rows, upserted
 from chargelake.plans.stage.editions import load_precedence
 from chargelake.runtime import output_folder
 from chargelake.schemas import AMOUNT_TYPES, DOLLAR, ESTIMATE, GROSS, LINE_KEY, PERCENTAGE, RATE_KEY, table_schema
-from chargelake.sources.control import hospital_keys
 from chargelake.sources.tables import stream_input
-from chargelake.storage.tables import AppendTable, HospitalFolders
+from chargelake.storage.hospital_folders import HospitalFolders, hospital_keys, of_hospitals, rows_per_hospital
+from chargelake.storage.tables import AppendTable
 from chargelake.streaming.runner import start_stream
 
 # A new price raises an alert if it is above or below these multiples of the previous one.
 JUMP_RATIO = 1.25
 FALL_RATIO = 0.8
 
-_CURRENT_RATES = table_schema((*RATE_KEY, "last_updated_on", *LINE_KEY, GROSS, DOLLAR, PERCENTAGE, ESTIMATE), **AMOUNT_TYPES)
-_LOAD_PRICES = table_schema((*RATE_KEY, "load_id", "price", "batch_id"), price=DoubleType())
-_ALERT_PRICES = ("old_price", "new_price", "price_ratio")
-_ALERTS = table_schema((*RATE_KEY, "load_id", "previous_load_id", *_ALERT_PRICES), **dict.fromkeys(_ALERT_PRICES, DoubleType()))
+_CURRENT_RATES = table_schema(
+    (*RATE_KEY, "last_updated_on", *LINE_KEY, GROSS, DOLLAR, PERCENTAGE, ESTIMATE), **AMOUNT_TYPES
+)
+
+_ALERT_KEY = (*RATE_KEY, "load_id")
+_ALERT_PRICES = dict.fromkeys(("old_price", "new_price", "price_ratio"), DoubleType())
+_ALERTS = table_schema((*_ALERT_KEY, "previous_load_id", *_ALERT_PRICES), **_ALERT_PRICES)
+_LOAD_PRICES = table_schema((*_ALERT_KEY, "price", "batch_id"), price=DoubleType())
 
 
 class CurrentRates:
@@ -34,38 +35,39 @@ class CurrentRates:
 
     def __init__(self, spark: SparkSession, lake: str):
         self.lake = lake
-        self.table = HospitalFolders(spark, f"{lake}/current_rates", _CURRENT_RATES)
-        self._journal = AppendTable(spark, f"{lake}/checkpoints/current_rates_journal", _CURRENT_RATES)
+        self.folders = HospitalFolders(spark, f"{lake}/current_rates", _CURRENT_RATES)
 
     def start(self, stage: DataFrame, interval: str | None = None) -> StreamingQuery:
-        writer = stage.select(*_CURRENT_RATES.names).writeStream.foreachBatch(self.merge)
+        writer = stage.select(*_CURRENT_RATES.names).writeStream.foreachBatch(lambda batch, _: self.take_in(batch))
         return start_stream(writer, self.lake, "current_rates", interval)
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Let the newest edition of each rate win, so that a late old one overwrites nothing.
-
-        Rows merged with stored ones are journalled before the folders are swapped. If the stream stops during
-        the swap, the replayed batch writes them again from there and needs no folder that may be gone.
-        """
-        precedence = ["last_updated_on", *load_precedence()]
-        if not self.table.exists():
-            self.table.replace(upserted(self.table.read(), batch, RATE_KEY, precedence))
-            return
-        merged = upserted(self.table.read(hospital_keys(batch)), batch, RATE_KEY, precedence)
-        self.table.replace_partitions(self._journal.append(merged, batch_id))
+    def take_in(self, batch: DataFrame) -> None:
+        """Let the newest edition of each rate win, so that a late old one overwrites nothing."""
+        sizes = rows_per_hospital(batch)
+        stored = self.folders.read(sizes)
+        for hospital, n_stored in rows_per_hospital(stored).items():
+            sizes[hospital] += n_stored
+        merged = upserted(stored, batch, RATE_KEY, ["last_updated_on", *load_precedence()])
+        self.folders.replace_hospitals(merged, sizes)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("line_no")
+        return self.folders.read().drop("line_no")
 
 
-def sharp_changes(prices: DataFrame) -> DataFrame:
-    """Compare each rate's lowest price in a load with that in the load before. A window holds one row per load."""
-    lowest = prices.groupBy(*RATE_KEY, "load_id").agg(F.min("price").alias("new_price"))
+def _sharp_changes(prices: DataFrame) -> DataFrame:
+    """Compare each rate's lowest price in a load with that in the load before.
+
+    ``prices`` has a row per rate, load and batch, so a rate's rows can safely meet in one task.
+    """
     by_load = Window.partitionBy(*RATE_KEY).orderBy("load_id")
-    compared = lowest.withColumns(
-        {"previous_load_id": F.lag("load_id").over(by_load), "old_price": F.lag("new_price").over(by_load)}
-    ).withColumn("price_ratio", F.col("new_price") / F.col("old_price"))
-    return compared.where(~F.col("price_ratio").between(FALL_RATIO, JUMP_RATIO)).select(*_ALERTS.names)
+    compared = last_per_step(prices, RATE_KEY, "load_id", [F.desc("price")]).select(
+        *_ALERT_KEY,
+        F.lag("load_id").over(by_load).alias("previous_load_id"),
+        F.lag("price").over(by_load).alias("old_price"),
+        F.col("price").alias("new_price"),
+    )
+    ratio = F.col("new_price") / F.col("old_price")
+    return compared.withColumn("price_ratio", ratio).where(~ratio.between(FALL_RATIO, JUMP_RATIO))
 
 
 class PriceAlerts:
@@ -73,6 +75,7 @@ class PriceAlerts:
 
     A batch may end in the middle of a load, whose lowest prices are then not known yet. So a load's alerts are
     appended only when a later load shows that it is complete. Until then :meth:`read` works them out afresh.
+    A load that comes out of order still raises its alerts, but takes back none that were raised before.
     """
 
     def __init__(self, spark: SparkSession, lake: str):
@@ -81,30 +84,27 @@ class PriceAlerts:
         self.alerts = AppendTable(spark, f"{lake}/price_alerts/alerts", _ALERTS)
 
     def start(self, stage: DataFrame, interval: str | None = None) -> StreamingQuery:
-        priced = stage.where(is_price(DOLLAR)).select(*RATE_KEY, "load_id", F.col(DOLLAR).alias("price"))
+        priced = stage.where(is_price(DOLLAR)).select(*_ALERT_KEY, F.col(DOLLAR).alias("price"))
         return start_stream(priced.writeStream.foreachBatch(self.take_in), self.lake, "price_alerts", interval)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Store a batch's prices and append the alerts of the loads that it completes, each at most once."""
-        self.prices.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        prices = self.prices.read()
-        was_open, now_open = prices.selectExpr(
-            f"coalesce(max(if(batch_id < {batch_id}, load_id, NULL)), min(load_id))", "max(load_id)"
-        ).first()
-        if was_open != now_open:
-            self.alerts.append(self._alerts_of(prices, was_open, now_open - 1), batch_id)
+        lowest = batch.groupBy(*_ALERT_KEY).agg(F.min("price").alias("price"))
+        self.prices.append_once(lowest.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
+        prices, load = self.prices.read(), F.col("load_id")
+        was_open, now_open = prices.agg(F.max(F.when(F.col("batch_id") < batch_id, load)), F.max(load)).first()
+        complete = prices.where(load < F.lit(now_open))
+        if hospitals := hospital_keys(complete.where((F.col("batch_id") == batch_id) | (load == F.lit(was_open)))):
+            changes = _sharp_changes(of_hospitals(complete, hospitals))
+            raised = of_hospitals(self.alerts.read(), hospitals)
+            self.alerts.append_once(unseen_rows(raised, changes, _ALERT_KEY), batch_id)
 
     def read(self) -> DataFrame:
         """Give the appended alerts and those of the newest load as far as it has arrived."""
         appended, prices = self.alerts.read(), self.prices.read()
-        still_open = prices.agg(F.max("load_id")).first()[0]
-        return appended if still_open is None else appended.union(self._alerts_of(prices, still_open, still_open))
-
-    @staticmethod
-    def _alerts_of(prices: DataFrame, first_load: int, last_load: int) -> DataFrame:
-        in_loads = F.col("load_id").between(first_load, last_load)
-        touched = prices.where(F.col("hospital_key").isin(hospital_keys(prices.where(in_loads))))
-        return sharp_changes(touched).where(in_loads)
+        still_open = F.col("load_id") == F.lit(prices.agg(F.max("load_id")).first()[0])
+        history = of_hospitals(prices, hospital_keys(prices.where(still_open)))
+        return appended.union(_sharp_changes(history).where(still_open))
 
 
 def stream_current_rates(

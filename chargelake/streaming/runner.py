@@ -1,29 +1,9 @@
 """Starting streams in one way."""
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def start_stream(writer: DataStreamWriter, lake: str, name: str, interval: str | None = None) -> StreamingQuery:
     """Start a stream that looks for input every ``interval``, or without one stops when it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", f"{lake}/checkpoints/{name}").trigger(**trigger).start()
-
-
-def start_with_large_state(
-    spark: SparkSession, writer: DataStreamWriter, lake: str, name: str, interval: str | None = None
-) -> StreamingQuery:
-    """Start a stream whose state grows with its input, keeping that state on disk unless the session chose a store.
-
-    A stream copies the session's settings when it starts, so the session itself is left as it was.
-    """
-    if spark.conf.get(_STATE_STORE, None):
-        return start_stream(writer, lake, name, interval)
-    spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
-        return start_stream(writer, lake, name, interval)
-    finally:
-        spark.conf.unset(_STATE_STORE)

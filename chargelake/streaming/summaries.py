@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType
 
 from chargelake.functions.dates import ISO_FORMAT, parse_date
+from chargelake.operators.joins import pruning_filter
+from chargelake.operators.partial_totals import combined_mean, partial_totals
 from chargelake.runtime import output_folder
 from chargelake.schemas import DOLLAR, LINE_KEY, PERCENTAGE, PLAN_COLUMNS, table_schema
 from chargelake.sources.tables import stream_input
 from chargelake.storage.tables import AppendTable, Table
-from chargelake.streaming.runner import start_with_large_state
+from chargelake.streaming.runner import start_stream
 
 LATE_AFTER_DAYS = 90
 
@@ -28,24 +30,34 @@ _STRETCHES = table_schema((*_STRETCH_KEY, *_VOLUMES), week_start=DateType(), **d
 
 
 class PayerSummary:
-    """Each plan's number of lines and hospitals and its mean terms, counting every line once."""
+    """Each plan's number of lines and hospitals and its mean terms, counting every line once.
+
+    A batch adds its totals per plan and hospital, and the summary is put together from those totals alone.
+    """
 
     def __init__(self, spark: SparkSession, lake: str):
         self.lake = lake
-        self.table = Table(spark, f"{lake}/live_payer_summary", _PAYER_SUMMARY)
+        self.counted_lines = AppendTable(spark, f"{lake}/live_payers/counted_lines", table_schema(LINE_KEY))
+        self.totals = AppendTable(spark, f"{lake}/live_payers/totals")
+        self.summary = Table(spark, f"{lake}/live_payers/summary", _PAYER_SUMMARY)
 
     def start(self, stage: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Keep totals per plan and hospital in state, from which the distinct hospitals are a plain count."""
-        lines = stage.select(*LINE_KEY, "hospital_key", *PLAN_COLUMNS, DOLLAR, PERCENTAGE).dropDuplicates(list(LINE_KEY))
-        sums = (F.expr(f"{total}({name}) AS {total}_{name}") for name in _AVERAGES.values() for total in ("sum", "count"))
-        totals = lines.groupBy(*PLAN_COLUMNS, "hospital_key").agg(F.count("*").alias("n_lines"), *sums)
-        writer = totals.writeStream.outputMode("complete").foreachBatch(lambda batch, _: self._publish(batch))
-        return start_with_large_state(stage.sparkSession, writer, self.lake, "live_payer_summary", interval)
+        lines = stage.select(*LINE_KEY, "hospital_key", *PLAN_COLUMNS, *_AVERAGES.values())
+        return start_stream(lines.writeStream.foreachBatch(self.take_in), self.lake, "live_payers", interval)
+
+    def take_in(self, lines: DataFrame, batch_id: int) -> None:
+        """Count a batch's unseen lines. They are marked as counted only afterwards, so a stop loses none."""
+        unseen = lines.distinct()
+        if self.counted_lines.exists():
+            counted = self.counted_lines.read().where(pruning_filter(lines, "load_id"))
+            unseen = unseen.join(counted, list(LINE_KEY), "anti")
+        self.totals.append_once(partial_totals(unseen, [*PLAN_COLUMNS, "hospital_key"], _AVERAGES.values()), batch_id)
+        self.counted_lines.append_once(lines.select(*LINE_KEY), batch_id)
 
-    def _publish(self, totals: DataFrame) -> None:
-        means = (F.expr(f"try_divide(sum(sum_{name}), sum(count_{name})) AS {title}") for title, name in _AVERAGES.items())
-        plans = totals.groupBy(*PLAN_COLUMNS)
-        self.table.replace(plans.agg(F.sum("n_lines").alias("n_lines"), F.count("*").alias("num_hospitals"), *means))
+        plans = self.totals.read().groupBy(*PLAN_COLUMNS)
+        counts = F.sum("n_rows").alias("n_lines"), F.count_distinct("hospital_key").alias("num_hospitals")
+        means = (combined_mean(amount).alias(title) for title, amount in _AVERAGES.items())
+        self.summary.replace(plans.agg(*counts, *means))
 
 
 class LoadVolume:
@@ -61,7 +73,8 @@ class LoadVolume:
         is_late = F.datediff(loaded_on, parse_date(F.col("last_updated_on"), [ISO_FORMAT])) > LATE_AFTER_DAYS
         bit = F.bitmap_bit_position("line_no")
         stretches = (
-            stage.withColumns({"week_start": F.trunc(loaded_on, "week"), "stretch_id": F.bitmap_bucket_number("line_no")})
+            stage.withColumn("week_start", F.trunc(loaded_on, "week"))
+            .withColumn("stretch_id", F.bitmap_bucket_number("line_no"))
             .groupBy(*_STRETCH_KEY)
             .agg(
                 F.count("*").alias("n_rows"),
@@ -70,7 +83,7 @@ class LoadVolume:
             )
         )
         writer = stretches.writeStream.outputMode("update").foreachBatch(lambda batch, _: self.stretches.append(batch))
-        return start_with_large_state(stage.sparkSession, writer, self.lake, "load_volume", interval)
+        return start_stream(writer, self.lake, "load_volume", interval)
 
     def by_week(self) -> DataFrame:
         """Total the stretches. Their counts only grow, so the greatest is the latest and replays change nothing."""
@@ -87,9 +100,9 @@ def stream_payer_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the payer summary current as loads arrive."""
-    summary = PayerSummary(spark, output_folder(spark, output_dir))
-    summary.start(stream_input(spark, data_dir, "stage_charges", files_per_batch)).awaitTermination()
-    return summary.table.read()
+    payers = PayerSummary(spark, output_folder(spark, output_dir))
+    payers.start(stream_input(spark, data_dir, "stage_charges", files_per_batch)).awaitTermination()
+    return payers.summary.read()
 
 
 def stream_load_volume(
