@@ -1,4 +1,4 @@
-"""Reading and judging amounts of money."""
+"""Reading and checking amounts of money."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -29,13 +29,14 @@ def _links_by_pattern(texts: DataFrame) -> DataFrame:
     Texts share such a pattern exactly if they are within two edits. So a pattern's texts need no comparing and
     are all linked to the least of them; there are at most (alphabet + 1)^2.
     """
+    with_wildcard = f"overlay(pattern PLACING '{_WILDCARD}' FROM place FOR replaced)"
     patterns = texts.selectExpr("text", "text AS pattern", "0 AS last_place")
     for _ in range(MAX_EDITS):
         patterns = (
             patterns.withColumn("place", F.expr("explode(sequence(last_place + 1, length(pattern) + 1))"))
             .withColumn("replaced", F.expr("explode(array(0, 1))"))
             .where("place + replaced <= length(pattern) + 1")
-            .selectExpr("text", f"overlay(pattern PLACING '{_WILDCARD}' FROM place FOR replaced) AS pattern", "place AS last_place")
+            .selectExpr("text", f"{with_wildcard} AS pattern", "place AS last_place")
         )
     linked = patterns.select("text", F.min("text").over(Window.partitionBy("pattern")).alias("other"))
     return linked.where("text != other")

@@ -1,4 +1,10 @@
-"""Counting the items that owners have in common, as a sum of matrix products."""
+"""Each owner's nearest others by the exact Jaccard index of their items, as a sum of matrix products.
+
+A self-join would emit a row for every two owners of every item. Here the items are dealt into shards, and each
+task multiplies its shard's owner-by-item matrix with its transpose, so an item that everyone holds costs no more
+than a rare one. Counts travel as one vector per owner and shard, and only the nearest few ever become rows. This
+suits up to tens of thousands of owners, with any number of items.
+"""
 
 import math
 from collections.abc import Iterator
@@ -8,34 +14,53 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargelake.operators.numbering import number_rows
+from chargelake.runtime import materialize
+
 ITEMS_PER_SHARD = 2048
 OWNERS_PER_PRODUCT = 512
 
 
-def shared_item_counts(holdings: DataFrame, items_per_shard: int = ITEMS_PER_SHARD) -> DataFrame:
-    """Give ``owner``, ``other`` and ``n_shared`` for two-column (bigint owner, item) rows, in both directions.
+def nearest_by_overlap(holdings: DataFrame, count: int, items_per_shard: int = ITEMS_PER_SHARD) -> DataFrame:
+    """Give ``owner``, ``rank``, ``other``, ``n_shared`` and ``similarity`` for two-column (owner, item) rows.
 
-    A self-join would emit a row for every two owners of every item. Here the items are dealt into shards, and
-    each task multiplies its shard's owner-by-item matrix with its transpose, so an item that everyone holds
-    costs no more than a rare one. This suits thousands of owners with any number of items.
+    An owner gets the ``count`` most similar of those it shares an item with; ties go to the lesser owner.
     """
-    holdings = holdings.toDF("owner", "item")
-    shards = math.ceil(holdings.agg(F.approx_count_distinct("item")).first()[0] / items_per_shard) or 1
+    holdings = materialize(holdings.toDF("owner", "item").distinct())
+    owners, n_owners = number_rows(holdings.select("owner").distinct(), "number", ["owner"], after=-1)
+    n_shards = math.ceil(holdings.agg(F.approx_count_distinct("item")).first()[0] / items_per_shard) or 1
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_in_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard = pd.concat(batches)
-        rows, owners = pd.factorize(shard["owner"].to_numpy())
         columns, items = pd.factorize(shard["item"])
-        holds = np.zeros((len(owners), len(items)), dtype=np.float32)
-        holds[rows, columns] = 1
-        for start in range(0, len(owners), OWNERS_PER_PRODUCT):
-            shared = holds[start : start + OWNERS_PER_PRODUCT] @ holds.T
-            left, right = np.nonzero(shared)
-            yield pd.DataFrame({"owner": owners[start + left], "other": owners[right], "n": shared[left, right].astype(np.int64)})
-
-    partial_counts = (
-        holdings.withColumn("shard", F.pmod(F.xxhash64("item"), F.lit(shards)))
+        holds = np.zeros((n_owners, len(items)), dtype=np.float32)
+        holds[shard["number"], columns] = 1
+        sizes = holds.sum(axis=1, dtype=np.int32)
+        for numbers in np.array_split(np.arange(n_owners), math.ceil(n_owners / OWNERS_PER_PRODUCT)):
+            both = (holds[numbers] @ holds.T).astype(np.int32)
+            either = sizes[numbers, None] + sizes - both
+            yield pd.DataFrame({"number": numbers, "n_both": list(both), "n_either": list(either)})
+
+    def pick_nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        both, either = np.zeros((2, n_owners), dtype=np.int64)
+        for shards in batches:
+            number = shards["number"].iloc[0]
+            both += shards["n_both"].sum()
+            either += shards["n_either"].sum()
+        both[number] = 0
+        similarity = both / either
+        nearest = np.argsort(-similarity, kind="stable")[: min(count, np.count_nonzero(both))]
+        ranked = {"rank": np.arange(1, len(nearest) + 1), "n_shared": both[nearest], "similarity": similarity[nearest]}
+        yield pd.DataFrame({"number": number, "other_number": nearest, **ranked})
+
+    return (
+        holdings.join(owners, "owner")
+        .select("number", "item", F.pmod(F.xxhash64("item"), F.lit(n_shards)).alias("shard"))
         .groupBy("shard")
-        .applyInPandas(multiply, "owner BIGINT, other BIGINT, n BIGINT")
+        .applyInPandas(count_in_shard, "number BIGINT, n_both ARRAY<INT>, n_either ARRAY<INT>")
+        .groupBy("number")
+        .applyInPandas(pick_nearest, "number BIGINT, other_number BIGINT, rank INT, n_shared BIGINT, similarity DOUBLE")
+        .join(owners, "number")
+        .join(owners.toDF("other_number", "other"), "other_number")
+        .select("owner", "rank", "other", "n_shared", "similarity")
     )
-    return partial_counts.where("owner != other").groupBy("owner", "other").agg(F.sum("n").alias("n_shared"))

@@ -4,6 +4,8 @@ The search has two steps. MinHash buckets give every probe a first match at a co
 near copies there are. An exact prefix-filter join (Xiao et al., "Efficient Similarity Joins for Near Duplicate
 Detection", 2008) then finds every text that would beat this match. The better the first match, the fewer and
 rarer the trigrams which that join has to look up.
+
+Texts may be long, so a digest stands for each as its ``id`` until a pair is scored.
 """
 
 from pyspark.sql import DataFrame
@@ -27,74 +29,80 @@ def best_matches(probes: DataFrame, corpus: DataFrame, min_similarity: float, to
 
     Every probe that has a text of at least ``min_similarity`` gets one that is within ``tolerance`` of its best.
     """
-    corpus = materialize(corpus.toDF("match").where(F.length("match") >= GRAM_SIZE))
-    probes = probes.toDF("probe").where(F.length("probe") >= GRAM_SIZE)
-    probes = materialize(probes.join(corpus, F.col("probe") == F.col("match"), "left"))
-    identical = probes.where("match IS NOT NULL").withColumn("similarity", F.lit(1.0))
-    others = probes.where("match IS NULL").select("probe")
-
-    first = materialize(_best_of(_bucket_leaders(others, corpus)))
-    to_beat = F.greatest(F.col("similarity") + tolerance, F.lit(min_similarity))
-    unsettled = others.join(first, "probe", "left").select("probe", to_beat.alias("threshold")).where("threshold <= 1")
-    challengers = _prefix_candidates(unsettled, corpus.withColumn("threshold", F.lit(min_similarity)))
-
-    best = _best_of(challengers.union(first.select("probe", "match")))
-    return identical.union(best.where(F.col("similarity") >= min_similarity))
+    probes, corpus = (texts.toDF("text").where(F.length("text") >= GRAM_SIZE) for texts in (probes, corpus))
+    identical = probes.join(corpus, "text", "semi").selectExpr("text AS probe", "text AS match", "1D AS similarity")
 
+    others = probes.join(corpus, "text", "anti").selectExpr("text", "true AS is_probe")
+    texts = _analysed(others.union(corpus.selectExpr("text", "false")))
+    probes, corpus = texts.where("is_probe"), texts.where("NOT is_probe")
 
-def _best_of(pairs: DataFrame) -> DataFrame:
-    grams = pairs.distinct().withColumns({side + "_grams": character_grams(side, GRAM_SIZE) for side in ("probe", "match")})
+    first = materialize(_best_of(_bucket_leaders(probes, corpus), texts))
+    to_beat = F.greatest(F.col("similarity") + tolerance, F.lit(min_similarity))
+    unsettled = probes.join(first.selectExpr("probe_id AS id", "similarity"), "id", "left")
+    challengers = _prefix_candidates(
+        unsettled.withColumn("threshold", to_beat).where("threshold <= 1"),
+        corpus.withColumn("threshold", F.lit(min_similarity)),
+    )
+    best = _best_of(challengers.union(first.select("probe_id", "match_id")), texts)
+    return identical.union(best.where(F.col("similarity") >= min_similarity).select(*identical.columns))
+
+
+def _analysed(texts: DataFrame) -> DataFrame:
+    """Add each text's ``id``, its MinHash ``buckets`` and its ``grams``, ordered from rare to common."""
+    texts = materialize(texts.withColumn("id", F.unhex(F.md5("text"))))
+    grams = texts.select("id", F.explode(character_grams("text", GRAM_SIZE)).alias("gram"))
+    rarity = broadcast_if_small(grams.groupBy("gram").count())
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram"))).gram
+    ordered = grams.join(rarity, "gram").groupBy("id").agg(by_rarity.alias("grams"))
+
+    def bucket(band: int) -> str:
+        minima = (f"min(xxhash64({band * HASHES_PER_BAND + row}, gram))" for row in range(HASHES_PER_BAND))
+        return f"xxhash64({', '.join(minima)})"
+
+    signatures = grams.groupBy("id").agg(F.expr(f"array({', '.join(map(bucket, range(BANDS)))}) AS buckets"))
+    return materialize(texts.join(ordered, "id").join(signatures, "id"))
+
+
+def _best_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Score pairs of ``probe_id`` and ``match_id``, and keep each probe's best."""
+    pairs = pairs.distinct()
+    for side in ("probe", "match"):
+        details = texts.selectExpr(f"id AS {side}_id", f"text AS {side}", f"grams AS {side}_grams")
+        pairs = pairs.join(details, f"{side}_id")
     shared = F.size(F.array_intersect("probe_grams", "match_grams"))
-    scored = grams.select("probe", "match", (shared / (F.size("probe_grams") + F.size("match_grams") - shared)).alias("similarity"))
-    return first_per_key(scored, ["probe"], [-F.col("similarity"), "match"])
-
-
-def _grams(texts: DataFrame, side: str) -> DataFrame:
-    """Give a row per text and distinct trigram. A digest stands for the text, which may be long."""
-    return texts.select(_digest(side), F.explode(character_grams(side, GRAM_SIZE)).alias("gram"))
-
-
-def _digest(side: str):
-    return F.unhex(F.md5(side)).alias("digest")
-
-
-def _with_texts(summaries: DataFrame, texts: DataFrame, side: str) -> DataFrame:
-    return summaries.join(texts.select("*", _digest(side)), "digest").drop("digest")
+    similarity = shared / (F.size("probe_grams") + F.size("match_grams") - shared)
+    scored = pairs.withColumn("similarity", similarity).drop("probe_grams", "match_grams")
+    return first_per_key(scored, ["probe_id"], [-F.col("similarity"), "match"])
 
 
 def _bucket_leaders(probes: DataFrame, corpus: DataFrame) -> DataFrame:
     """Pair each probe with one text from each MinHash bucket that it falls in."""
-
-    def buckets(texts: DataFrame, side: str) -> DataFrame:
-        def band(number: int) -> str:
-            minima = (f"min(xxhash64({number * HASHES_PER_BAND + row}, gram))" for row in range(HASHES_PER_BAND))
-            return f"xxhash64({', '.join(minima)})"
-
-        bands = F.expr(f"array({', '.join(map(band, range(BANDS)))}) AS bands")
-        signatures = _with_texts(_grams(texts, side).groupBy("digest").agg(bands), texts, side)
-        return signatures.select(side, F.explode("bands").alias("bucket"))
-
-    leaders = first_per_key(buckets(corpus, "match"), ["bucket"], [F.xxhash64("bucket", "match"), "match"])
-    return join_null_safe(buckets(probes, "probe"), leaders, ["bucket"]).select("probe", "match")
+    bucket = F.explode("buckets").alias("bucket")
+    members = corpus.select(F.col("id").alias("match_id"), bucket)
+    leaders = first_per_key(members, ["bucket"], [F.xxhash64("bucket", "match_id"), "match_id"])
+    return join_null_safe(probes.select(F.col("id").alias("probe_id"), bucket), leaders, ["bucket"]).drop("bucket")
 
 
 def _prefix_candidates(probes: DataFrame, corpus: DataFrame) -> DataFrame:
     """Give all pairs that can reach the probe's ``threshold``.
 
-    With trigrams ordered from rare to common, such a pair shares one among the first few of either text, and
-    enough trigrams must remain after it on both sides.
+    Such a pair shares one of the rarest few trigrams of either text, and enough trigrams must be left after it
+    on both sides. That depends on lengths alone, so it is settled once for all texts of the same lengths. A crowd
+    of near copies that cannot win thus costs a probe one comparison rather than one each.
     """
-    rarity = broadcast_if_small(_grams(corpus, "match").groupBy("gram").count())
 
     def rarest(texts: DataFrame, side: str) -> DataFrame:
-        counted = _grams(texts, side).join(rarity, "gram", "left")
-        ordered = counted.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).gram.alias("grams"))
         needed = f"slice(grams, 1, int(size(grams) - ceil(threshold * size(grams) - {_SLACK})) + 1)"
-        entries = _with_texts(ordered, texts, side).selectExpr(
-            side, "threshold", f"size(grams) AS {side}_size", f"posexplode({needed}) AS (place, gram)"
+        entries = texts.selectExpr("id", "threshold", "size(grams) AS size", f"posexplode({needed}) AS (place, gram)")
+        return entries.selectExpr(
+            f"id AS {side}_id", "threshold", "gram", f"size AS {side}_size", f"size - place AS {side}_left"
         )
-        return entries.withColumn(f"{side}_left", F.expr(f"{side}_size - place")).drop("place")
 
-    pairs = rarest(probes, "probe").join(rarest(corpus, "match").drop("threshold"), "gram")
+    postings, kind = rarest(corpus, "match"), ["gram", "match_size", "match_left"]
     overlap_needed = f"threshold / (1 + threshold) * (probe_size + match_size) - {_SLACK}"
-    return pairs.where(f"least(probe_left, match_left) >= {overlap_needed}").select("probe", "match")
+    promising = (
+        rarest(probes, "probe")
+        .join(postings.select(*kind).distinct(), "gram")
+        .where(f"least(probe_left, match_left) >= {overlap_needed}")
+    )
+    return promising.join(postings, kind).select("probe_id", "match_id")

@@ -1,6 +1,5 @@
 """Delivered CSV files, cut into records once and sorted into what can be loaded and what cannot."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -35,7 +34,7 @@ class Delivery:
         return replace(self, files=self.files.where(F.col("file_layout") == layout))
 
     def with_declared_width(self, layout: str, n_columns: int) -> Self:
-        """Judge the records of a layout by a fixed number of cells, whatever their files' headers say."""
+        """Hold the records of a layout to a fixed number of cells, whatever their files' headers say."""
         declared = (F.col("file_layout") == layout) & F.col("header").isNotNull()
         overrides = {"n_columns": n_columns, "status": "ok"}
         changed = {name: F.when(declared, value).otherwise(F.col(name)) for name, value in overrides.items()}

@@ -43,7 +43,8 @@ def _plain(columns: Iterable[str]) -> str:
 def _group_cells(group: str) -> str:
     def term(start: str, end: str, alias: str) -> str:
         pattern = rf"{start}\|[^|]*\|\[{group.upper()}\]{end}"
-        return cell(f"list_filter(header, lambda name: regexp_full_match(name, '{pattern}'))[1]") + f" AS {group}_{alias}"
+        leftmost = f"list_filter(header, lambda name: regexp_full_match(name, '{pattern}'))[1]"
+        return f"{cell(leftmost)} AS {group}_{alias}"
 
     def charge(name: str) -> str:
         return term("standard_charge", rf"\|{name}", name)
@@ -89,7 +90,8 @@ FROM accepted WHERE file_layout = 'grouped'
 
 WIDE_BRONZE_SQL = f"""
 WITH {CSV_FILES}, plans AS (
-    SELECT DISTINCT hospital_key, file_id, part[2] AS payer_name, part[3] AS plan_name, part[2] || '|' || part[3] AS plan
+    SELECT DISTINCT hospital_key, file_id, part[2] AS payer_name, part[3] AS plan_name,
+           part[2] || '|' || part[3] AS plan
     FROM (SELECT hospital_key, file_id, string_split(unnest(header), '|') AS part FROM files)
     WHERE len(part) = 3 AND part[1] IN ('estimated_amount', 'additional_payer_notes')
        OR len(part) = 4 AND part[1] = 'standard_charge'
@@ -124,7 +126,8 @@ WITH {CSV_RECORDS}, preambles AS (
 ), unmarked AS (
     SELECT * REPLACE (list_prepend(ltrim(header[1], chr(65279)), header[2:]) AS header) FROM preambles
 )
-SELECT hospital_key, file_id, {_named("hospital_name", "hospital_name")}, {_named("last_updated_on", "last_updated_on")},
+SELECT hospital_key, file_id, {_named("hospital_name", "hospital_name")},
+       {_named("last_updated_on", "last_updated_on")},
        {_named("version", "version")}, {_named("hospital_address", "hospital_address")},
        {cell("license")} AS license_number, nullif(license[16:], '') AS license_state
 FROM unmarked WHERE list_contains(header, 'hospital_name')

@@ -28,7 +28,8 @@ FROM wh_charge f JOIN wh_hospital USING (hospital_id) JOIN wh_procedure USING (c
 """
 
 SETTING_SUMMARY_SQL = """
-SELECT setting_id, setting, count(DISTINCT hospital_id) AS num_hospitals, avg(standard_charge_gross) AS avg_gross_charge,
+SELECT setting_id, setting, count(DISTINCT hospital_id) AS num_hospitals,
+       avg(standard_charge_gross) AS avg_gross_charge,
        avg(standard_charge_discounted_cash) AS avg_cash_price,
        avg(standard_charge_negotiated_dollar) AS avg_negotiated_rate
 FROM wh_charge JOIN wh_setting USING (setting_id) GROUP BY ALL

@@ -12,18 +12,14 @@ from chargelake.sources.tables import read_input
 from chargelake.storage.catalog import Database, database_name
 from chargelake.storage.tables import Table
 
+_ROW_COUNT = "SELECT ? AS database_name, ? AS table_name, count(*) AS row_count FROM IDENTIFIER(?)"
+
 
 def register_and_count(database: Database, label: str, tables: Mapping[str, Table]) -> DataFrame:
     """Register the folders that have no name yet, and count the rows of all of them through their names."""
     for name, table in tables.items():
         database.register(name, table)
-    counts = (
-        database.spark.sql(
-            f"SELECT :label AS database_name, :name AS table_name, count(*) AS row_count FROM {database.qualified(name)}",
-            {"label": label, "name": name},
-        )
-        for name in tables
-    )
+    counts = (database.spark.sql(_ROW_COUNT, [label, name, database.qualified(name)]) for name in tables)
     return reduce(DataFrame.union, counts)
 
 

@@ -39,8 +39,9 @@ def match_uncoded(stage: DataFrame) -> DataFrame:
         .agg(F.min("cpt_code").alias("cpt_code"), F.bool_or(F.isnull("cpt_code")).alias("uncoded"))
     )
     coded = texts.where("cpt_code IS NOT NULL").selectExpr("text AS match", "cpt_code")
-    matches = best_matches(texts.where("uncoded").select("text"), coded.select("match"), MIN_SIMILARITY, SIMILARITY_TOLERANCE)
-    return matches.join(coded, "match").selectExpr("probe AS description", "match AS matched_description", "cpt_code", "similarity")
+    uncoded = texts.where("uncoded").select("text")
+    matches = best_matches(uncoded, coded.select("match"), MIN_SIMILARITY, SIMILARITY_TOLERANCE).join(coded, "match")
+    return matches.selectExpr("probe AS description", "match AS matched_description", "cpt_code", "similarity")
 
 
 def code_common_description(spark: SparkSession, data_dir: str) -> DataFrame:

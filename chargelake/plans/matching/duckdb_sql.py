@@ -32,7 +32,8 @@ FROM spellings a JOIN reach ON reach.core = a.core JOIN spellings b ON b.core =
 
 COMMON_DESCRIPTIONS_SQL = r"""
 WITH uses AS (
-    SELECT DISTINCT cpt_code, hospital_key, trim(regexp_replace(lower(description), '[ \t\r\n]+', ' ', 'g'), ' ') AS folded
+    SELECT DISTINCT cpt_code, hospital_key,
+           trim(regexp_replace(lower(description), '[ \t\r\n]+', ' ', 'g'), ' ') AS folded
     FROM stage_charges WHERE cpt_code IS NOT NULL AND folded <> ''
 ), votes AS (SELECT *, count(*) OVER (PARTITION BY cpt_code, folded) AS n FROM uses)
 SELECT cpt_code, first(folded ORDER BY n DESC, length(folded), folded) AS description, max(n) AS n_votes,
@@ -49,7 +50,8 @@ WITH {CURRENT_ROWS}, offered AS (
            count(*) / (min(a.n) + min(b.n) - count(*)) AS similarity
     FROM offered a JOIN offered b ON a.cpt_code = b.cpt_code AND a.hospital_key <> b.hospital_key GROUP BY ALL
 )
-SELECT hospital_key, (row_number() OVER (PARTITION BY hospital_key ORDER BY similarity DESC, peer_key))::INT AS peer_rank,
+SELECT hospital_key,
+       (row_number() OVER (PARTITION BY hospital_key ORDER BY similarity DESC, peer_key))::INT AS peer_rank,
        peer_key, n_shared, similarity
 FROM compared QUALIFY peer_rank <= 5
 """

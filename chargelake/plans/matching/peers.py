@@ -1,13 +1,9 @@
 """Hospitals that offer much the same procedures."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chargelake.operators.dedup import top_per_key
-from chargelake.operators.numbering import number_rows
-from chargelake.operators.overlap import shared_item_counts
+from chargelake.operators.overlap import nearest_by_overlap
 from chargelake.plans.stage.editions import current_rows
-from chargelake.runtime import materialize
 from chargelake.sources.tables import read_input
 
 PEERS = 5
@@ -15,16 +11,8 @@ PEERS = 5
 
 def nearest_peers(stage: DataFrame, count: int = PEERS) -> DataFrame:
     """Rank for each hospital the ``count`` others with the highest exact Jaccard index of current codes."""
-    offered = materialize(current_rows(stage).where("cpt_code IS NOT NULL").select("hospital_key", "cpt_code").distinct())
-    hospitals = number_rows(offered.groupBy("hospital_key").agg(F.count("*").alias("n_codes")), "owner").rows
-    overlaps = shared_item_counts(offered.join(hospitals, "hospital_key").select("owner", "cpt_code"))
-    compared = (
-        overlaps.join(hospitals, "owner")
-        .join(hospitals.toDF("other", "peer_key", "peer_codes"), "other")
-        .withColumn("similarity", F.expr("n_shared / (n_codes + peer_codes - n_shared)"))
-    )
-    ranked = top_per_key(compared, ["hospital_key"], [F.desc("similarity"), "peer_key"], count, "peer_rank")
-    return ranked.select("hospital_key", "peer_rank", "peer_key", "n_shared", "similarity")
+    offered = current_rows(stage).where("cpt_code IS NOT NULL").select("hospital_key", "cpt_code")
+    return nearest_by_overlap(offered, count).toDF("hospital_key", "peer_rank", "peer_key", "n_shared", "similarity")
 
 
 def hospital_peers(spark: SparkSession, data_dir: str) -> DataFrame:

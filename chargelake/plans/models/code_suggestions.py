@@ -5,7 +5,7 @@ weighs more the more exclusively it belongs to that code. One row per cue keeps
 words that occur with thousands of codes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -24,17 +24,15 @@ PAIR_REACH = 2
 _DEFAULT_CUE = ""
 
 
+def _word_pair(word: Column, later: Column) -> Column:
+    return F.when(later.isNotNull(), F.concat_ws(" ", F.least(word, later), F.greatest(word, later)))
+
+
 def _with_cues(services: DataFrame) -> DataFrame:
     """Give a row for each distinct cue of each row's ``description``."""
     words = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}]+"), 0)
-    pairs = (
-        F.zip_with(
-            "words",
-            F.slice("words", distance + 1, F.size("words")),
-            lambda word, later: F.when(later.isNotNull(), F.concat_ws(" ", F.least(word, later), F.greatest(word, later))),
-        )
-        for distance in range(1, PAIR_REACH + 1)
-    )
+    later_words = (F.slice("words", distance + 1, F.size("words")) for distance in range(1, PAIR_REACH + 1))
+    pairs = (F.zip_with("words", later, _word_pair) for later in later_words)
     cues = F.array_distinct(F.array_compact(F.concat(F.lit([_DEFAULT_CUE]), "words", *pairs)))
     return services.withColumn("words", words).withColumn("cue", F.explode(cues)).drop("words")
 
@@ -54,7 +52,8 @@ def suggest_codes(services: DataFrame, model: DataFrame) -> DataFrame:
     services = services.withColumn("wording", F.md5(F.lower("description")))
     cues = _with_cues(services.select("wording", F.lower("description").alias("description")).distinct())
     # Decimal sums do not depend on the order of their terms, so ties fall the same way in every run.
-    votes = cues.join(model, "cue").groupBy("wording", "suggested_code").agg(F.expr("sum(weight :: DECIMAL(8, 7)) AS votes"))
+    total_weight = F.sum(F.col("weight").cast("decimal(8, 7)"))
+    votes = cues.join(model, "cue").groupBy("wording", "suggested_code").agg(total_weight.alias("votes"))
     winners = first_per_key(votes, ["wording"], [-F.col("votes"), "suggested_code"])
     return services.join(winners, "wording", "left").drop("wording", "votes")
 

@@ -7,7 +7,7 @@ earlier ones leave over, and are shrunk towards zero where few lines support the
 
 import sys
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,28 +45,33 @@ def _clamp(value: Column, low: float, high: float) -> Column:
 
 @dataclass(frozen=True)
 class RateModel:
+    """The ``base`` level of the log share, and a table of ``effects`` for each of the factors."""
+
     base: float
     effects: dict[str, DataFrame]
 
     @classmethod
-    def fit(cls, lines: DataFrame) -> "RateModel":
+    def fit(cls, lines: DataFrame) -> Self:
         """Learn from lines with a positive list price and a positive negotiated dollar."""
         log_share = F.ln(DOLLAR) - F.ln(GROSS)
         model = cls(lines.agg(F.avg(log_share)).first()[0] or 0.0, {})
         residual = _clamp(log_share - F.col("log_share"), -MAX_RESIDUAL, MAX_RESIDUAL)
         for name, (keys, shrinkage) in FACTORS.items():
-            effect = model._with_log_share(lines).groupBy(*keys).agg((F.sum(residual) / (F.count("*") + shrinkage)).alias(name))
+            shrunk_mean = F.sum(residual) / (F.count("*") + shrinkage)
+            effect = model._with_log_share(lines).groupBy(*keys).agg(shrunk_mean.alias(name))
             model = cls(model.base, {**model.effects, name: broadcast_if_small(effect)})
         return model
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "RateModel":
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that :meth:`save` wrote."""
         base, *effects = cls._tables(spark, path)
         if not base.exists():
             raise FileNotFoundError(f"No rate model is saved at {path}")
         return cls(base.read().first()[0], {name: table.read() for name, table in zip(FACTORS, effects, strict=True)})
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the model at ``path``."""
         base, *effects = self._tables(spark, path)
         contents = dict(zip(effects, self.effects.values(), strict=True))
         replace_together({**contents, base: literal_rows(spark, [[self.base]], base.schema)})
@@ -85,7 +90,8 @@ class RateModel:
     @staticmethod
     def _tables(spark: SparkSession, path: str) -> list[Table]:
         keys = {"base": (), **{name: factor.keys for name, factor in FACTORS.items()}}
-        return [Table(spark, f"{path}/{name}", table_schema((*keys[name], name), **{name: DoubleType()})) for name in keys]
+        types = dict.fromkeys(keys, DoubleType())
+        return [Table(spark, f"{path}/{name}", table_schema((*keys[name], name), **types)) for name in keys]
 
 
 def negotiated_rate_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

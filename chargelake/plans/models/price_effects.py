@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargelake.operators.joins import broadcast_if_small
+from chargelake.operators.joins import fits_broadcast
 from chargelake.plans.prices.market import current_prices
+from chargelake.runtime import materialize
 from chargelake.schemas import DOLLAR
 from chargelake.sources.tables import read_input
 
@@ -29,13 +30,12 @@ def fit_price_effects(stage: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     )
     code_effect = F.avg(F.expr("log_price - effect")).over(Window.partitionBy("cpt_code"))
     try:
-        fitted = cells.withColumn("effect", F.lit(0.0))
+        effects = materialize(cells.select("hospital_key", F.lit(0.0).alias("effect")).distinct())
+        is_small = fits_broadcast(effects)
         for _ in range(sweeps):
-            residuals = fitted.select("hospital_key", (F.col("log_price") - code_effect).alias("residual"))
-            effects = broadcast_if_small(
-                residuals.groupBy("hospital_key").agg(F.count("*").alias("n_codes"), F.avg("residual").alias("effect"))
-            )
-            fitted = cells.join(effects, "hospital_key")
+            fitted = cells.join(F.broadcast(effects) if is_small else effects, "hospital_key")
+            hospitals = fitted.withColumn("residual", F.col("log_price") - code_effect).groupBy("hospital_key")
+            effects = materialize(hospitals.agg(F.count("*").alias("n_codes"), F.avg("residual").alias("effect")))
     finally:
         cells.unpersist()
     centre = effects.agg(F.avg("effect")).first()[0]

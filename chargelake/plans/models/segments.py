@@ -43,7 +43,7 @@ def segment_hospitals(features: DataFrame, segments: int = SEGMENTS) -> DataFram
     segment = sum(((F.col("place") > end).cast("int") for end in run_ends), F.lit(0))
 
     points = materialize(points)
-    spreads = points.selectExpr(*(f"if(min({name}) < max({name}), stddev_pop({name}), NULL)" for name in FEATURES)).first()
+    spreads = points.agg(*(F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES)).first()
     centres: Centres = {}
     for _ in range(MAX_STEPS):
         means = points.groupBy(segment).agg(*(F.avg(name) for name in FEATURES)).collect()
@@ -59,8 +59,9 @@ def _nearest_centre(centres: Centres, spreads: tuple[float | None, ...]) -> Colu
     """Measure distance in standard deviations. A feature that is the same everywhere has none and does not count."""
 
     def distance(centre: tuple[float, ...]) -> str:
-        terms = zip(FEATURES, centre, spreads, strict=True)
-        return " + ".join(["0D", *(f"pow(({name} - {mean!r}D) / {spread!r}D, 2)" for name, mean, spread in terms if spread)])
+        axes = zip(FEATURES, centre, spreads, strict=True)
+        squares = (f"pow(({name} - {mean!r}D) / {spread!r}D, 2)" for name, mean, spread in axes if spread)
+        return " + ".join(squares) or "0D"
 
     choices = (f"struct({distance(centre)} AS distance, {number} AS segment)" for number, centre in centres.items())
     return F.expr(f"array_min(array({', '.join(choices)})).segment")

@@ -44,7 +44,8 @@ FROM offers WHERE payer_name IS NOT NULL WINDOW market AS (PARTITION BY cpt_code
 
 REGIONAL_PRICES_SQL = rf"""
 WITH {CURRENT_ROWS}, prices AS (
-    SELECT nullif(regexp_extract(hospital_location, '(\d{{3}})\d\d(-\d{{4}})?$', 1), '') AS zip3, cpt_code, hospital_key,
+    SELECT nullif(regexp_extract(hospital_location, '(\d{{3}})\d\d(-\d{{4}})?$', 1), '') AS zip3,
+           cpt_code, hospital_key,
            avg(DISTINCT {GROSS}) AS price
     FROM current_rows WHERE cpt_code IS NOT NULL AND {price(GROSS)} GROUP BY ALL
 )
@@ -54,16 +55,19 @@ FROM (SELECT *, avg(price) OVER (PARTITION BY cpt_code) AS overall FROM prices)
 
 PAYER_DISCOUNTS_SQL = f"""
 WITH {CURRENT_ROWS}, rates AS (
-    SELECT DISTINCT {RATE}, {GROSS} AS gross, {DOLLAR} AS dollar FROM current_rows WHERE {price(GROSS)} AND {price(DOLLAR)}
+    SELECT DISTINCT {RATE}, {GROSS} AS gross, {DOLLAR} AS dollar FROM current_rows
+    WHERE {price(GROSS)} AND {price(DOLLAR)}
 )
-SELECT payer_name, count(*) AS n_rates, count(DISTINCT hospital_key) AS n_hospitals, median(dollar / gross) AS median_ratio,
+SELECT payer_name, count(*) AS n_rates, count(DISTINCT hospital_key) AS n_hospitals,
+       median(dollar / gross) AS median_ratio,
        sum(dollar) / sum(gross) AS weighted_ratio, count(*) FILTER (dollar > gross) AS n_above_gross
 FROM rates GROUP BY ALL
 """
 
 CASH_ADVANTAGE_SQL = f"""
 WITH {CURRENT_ROWS}, services AS (
-    SELECT hospital_key, cpt_code, description, setting, min({CASH}) AS cash, min({DOLLAR}) AS low, max({DOLLAR}) AS high
+    SELECT hospital_key, cpt_code, description, setting,
+           min({CASH}) AS cash, min({DOLLAR}) AS low, max({DOLLAR}) AS high
     FROM current_rows WHERE {price(CASH)} AND {price(DOLLAR)} GROUP BY ALL
 )
 SELECT hospital_key, count(*) AS n_services, count(*) FILTER (cash < low) AS cash_beats_all,
@@ -73,7 +77,8 @@ FROM services GROUP BY ALL
 
 SETTING_GAPS_SQL = f"""
 WITH {PRICED_ROWS}, pairs AS (
-    SELECT hospital_key, cpt_code, payer_name, plan_name, min(dollar) FILTER (lower(setting) = 'inpatient') AS inpatient,
+    SELECT hospital_key, cpt_code, payer_name, plan_name,
+           min(dollar) FILTER (lower(setting) = 'inpatient') AS inpatient,
            min(dollar) FILTER (lower(setting) = 'outpatient') AS outpatient
     FROM priced GROUP BY ALL
 )
@@ -86,7 +91,8 @@ RATE_MATRIX_SQL = f"""
 WITH {PRICED_ROWS}
 SELECT hospital_key, cpt_code, min(dollar) FILTER (payer_name = 'Aetna') AS aetna,
        min(dollar) FILTER (payer_name = 'Blue Cross') AS blue_cross, min(dollar) FILTER (payer_name = 'Cigna') AS cigna,
-       min(dollar) FILTER (payer_name = 'Kaiser') AS kaiser, min(dollar) FILTER (payer_name = 'Unitedhealth') AS unitedhealth,
+       min(dollar) FILTER (payer_name = 'Kaiser') AS kaiser,
+       min(dollar) FILTER (payer_name = 'Unitedhealth') AS unitedhealth,
        min(dollar) FILTER (coalesce(payer_name, '') NOT IN ('Aetna', 'Blue Cross', 'Cigna', 'Kaiser', 'Unitedhealth'))
            AS other_payers,
        count(DISTINCT payer_name) AS n_payers
@@ -134,13 +140,15 @@ editions AS (
 LATEST_CHANGES_SQL = f"""
 WITH {_EDITION_PRICES}, compared AS (
     SELECT {RATE}, bool_or(edition_no < n_editions) AS in_old, bool_or(edition_no = n_editions) AS in_new,
-           max(price) FILTER (edition_no < n_editions) AS old_price, max(price) FILTER (edition_no = n_editions) AS new_price
+           max(price) FILTER (edition_no < n_editions) AS old_price,
+           max(price) FILTER (edition_no = n_editions) AS new_price
     FROM prices WHERE edition_no >= n_editions - 1 GROUP BY ALL
 )
 SELECT {RATE}, last_updated_on AS old_edition, next_edition AS new_edition,
        CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed'
             WHEN old_price IS DISTINCT FROM new_price THEN 'changed' END AS change_type,
-       old_price, new_price, if({price("old_price")} AND {price("new_price")}, new_price / old_price, NULL) AS price_ratio
+       old_price, new_price,
+       if({price("old_price")} AND {price("new_price")}, new_price / old_price, NULL) AS price_ratio
 FROM compared JOIN editions USING (hospital_key) WHERE edition_no = n_editions - 1 AND change_type IS NOT NULL
 """
 

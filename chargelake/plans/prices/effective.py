@@ -9,11 +9,11 @@ from chargelake.sources.tables import read_input
 
 
 def with_effective_rate(charges: DataFrame) -> DataFrame:
-    """Add ``effective_rate`` and its ``rate_source``: dollars, else a percentage of the list price, else an estimate."""
-    percentage = F.col(PERCENTAGE)
+    """Add ``effective_rate`` and its ``rate_source``: dollars, else a share of the list price, else an estimate."""
+    percentage = F.when((F.col(PERCENTAGE) > 0) & (F.col(PERCENTAGE) <= 100), F.col(PERCENTAGE))
     candidates = {
         "dollar": F.when(is_usable(DOLLAR), F.col(DOLLAR)),
-        "percentage": F.when(is_usable(GROSS) & (percentage > 0) & (percentage <= 100), F.col(GROSS) * percentage / 100),
+        "percentage": F.when(is_usable(GROSS), F.col(GROSS) * percentage / 100),
         "estimate": F.when(is_usable(ESTIMATE), F.col(ESTIMATE)),
     }
     source = F.coalesce(*(F.when(rate.isNotNull(), name) for name, rate in candidates.items()), F.lit("none"))
@@ -23,4 +23,5 @@ def with_effective_rate(charges: DataFrame) -> DataFrame:
 def effective_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every stage line one dollar price, whether its contract states dollars, a percentage or an estimate."""
     lines = with_effective_rate(read_input(spark, data_dir, "stage_charges"))
-    return lines.select(*LINE_KEY, "hospital_key", "cpt_code", *PLAN_COLUMNS, "effective_rate", "rate_source").distinct()
+    columns = (*LINE_KEY, "hospital_key", "cpt_code", *PLAN_COLUMNS, "effective_rate", "rate_source")
+    return lines.select(*columns).distinct()

@@ -60,13 +60,16 @@ def basket_costs(prices: DataFrame, size: int = BASKET_CODES) -> DataFrame:
     markets = prices.groupBy("cpt_code").agg(F.count("*").alias("n_hospitals"), F.median("price").alias("market"))
     basket = dict(markets.orderBy(F.desc("n_hospitals"), "cpt_code").limit(size).select("cpt_code", "market").collect())
 
-    items = (F.coalesce(F.max(F.when(F.col("cpt_code") == code, F.col("price"))), F.lit(market)) for code, market in basket.items())
+    items = (
+        F.coalesce(F.max(F.when(F.col("cpt_code") == code, F.col("price"))), F.lit(market))
+        for code, market in basket.items()
+    )
     costs = (
         prices.where(F.col("cpt_code").isin(*basket))
         .groupBy("hospital_key")
         .agg(F.count("*").alias("n_priced"), sum(items, F.lit(0.0)).alias("basket_cost"))
     )
-    return costs.withColumn("vs_market", F.col("basket_cost") / sum(basket.values()))
+    return costs.withColumn("vs_market", F.try_divide("basket_cost", F.lit(sum(basket.values(), 0.0))))
 
 
 def rank_cheapest(stage: DataFrame, count: int = CHEAPEST_HOSPITALS) -> DataFrame:
@@ -93,9 +96,10 @@ def rank_cheapest(stage: DataFrame, count: int = CHEAPEST_HOSPITALS) -> DataFram
 def regional_prices(stage: DataFrame) -> DataFrame:
     """Average hospitals' current list prices by three-digit zip code, and relate each area to all areas."""
     stated = current_prices(stage, GROSS).select("hospital_key", "hospital_location", "cpt_code", GROSS).distinct()
-    hospitals = stated.groupBy(F.substring(zip_code(F.col("hospital_location")), 1, 3).alias("zip3"), "cpt_code", "hospital_key")
+    area = F.substring(zip_code(F.col("hospital_location")), 1, 3)
     areas = (
-        hospitals.agg(F.expr(f"avg(DISTINCT {GROSS}) AS price"))
+        stated.groupBy(area.alias("zip3"), "cpt_code", "hospital_key")
+        .agg(F.expr(f"avg(DISTINCT {GROSS}) AS price"))
         .groupBy("zip3", "cpt_code")
         .agg(F.count("*").alias("n_hospitals"), F.avg("price").alias("mean_gross"))
     )

@@ -55,7 +55,8 @@ FROM counts GROUP BY ALL HAVING bool_or(bad)
 PAYER_NAMES_SQL = f"""
 SELECT payer_name AS raw_name, {title_case(standard_payer("payer_name"))} AS standard_name,
        ({keyword_payer("payer_name")}) IS NOT NULL AS matched, n_rows, n_hospitals
-FROM (SELECT payer_name, count(*) AS n_rows, count(DISTINCT hospital_key) AS n_hospitals FROM silver_charges GROUP BY ALL)
+FROM (SELECT payer_name, count(*) AS n_rows, count(DISTINCT hospital_key) AS n_hospitals
+      FROM silver_charges GROUP BY ALL)
 """
 
 BROKEN_RULES_SQL = f"""
@@ -86,7 +87,8 @@ WITH lines AS (
     SELECT cpt_code, list({DOLLAR} ORDER BY {DOLLAR})[(count(*) + 1) // 2] AS typical_price, count(*) AS n_lines
     FROM lines GROUP BY ALL
 )
-SELECT *, CASE WHEN {DOLLAR} > 10 * typical_price THEN 'high' WHEN {DOLLAR} * 10 < typical_price THEN 'low' END AS direction
+SELECT *, CASE WHEN {DOLLAR} > 10 * typical_price THEN 'high'
+               WHEN {DOLLAR} * 10 < typical_price THEN 'low' END AS direction
 FROM lines JOIN codes USING (cpt_code) WHERE n_lines >= 10 AND direction IS NOT NULL
 """
 
@@ -101,13 +103,15 @@ FROM (
 ) GROUP BY ALL HAVING n_prices > 1
 """
 
+_HAS_PRICE = " OR ".join(f"{name} > 0 AND {name} < 999999999" for name in (DOLLAR, PERCENTAGE, ESTIMATE))
+
 COMPLETENESS_SQL = f"""
 WITH {CURRENT_ROWS}
 SELECT hospital_key, last_updated_on, count(*) AS n_lines, count(DISTINCT cpt_code) AS n_codes,
        count(DISTINCT payer_name) AS n_payers, count(cpt_code) / count(*) AS coded_share,
        count(*) FILTER ({price(CASH)}) / count(*) AS cash_share,
        count(*) FILTER ({price(DOLLAR)}) / count(*) AS dollar_share,
-       1 - count(*) FILTER ({" OR ".join(f"{name} > 0 AND {name} < 999999999" for name in (DOLLAR, PERCENTAGE, ESTIMATE))})
+       1 - count(*) FILTER ({_HAS_PRICE})
            / count(*) AS unpriced_share
 FROM (SELECT DISTINCT * FROM current_rows) GROUP BY ALL
 """
@@ -175,7 +179,8 @@ FROM asked LEFT JOIN found USING (layer, cpt_code) GROUP BY ALL
 FOREIGN_KEY_COUNTS_SQL = "UNION ALL".join(
     f"""
 SELECT '{table}.{key}' AS foreign_key, count(*) AS n_rows, count(*) - count(t.{key}) AS null_rows,
-       count(t.{key}) FILTER (d.{key} IS NULL) AS orphan_rows, count(DISTINCT t.{key}) FILTER (d.{key} IS NULL) AS orphan_ids,
+       count(t.{key}) FILTER (d.{key} IS NULL) AS orphan_rows,
+       count(DISTINCT t.{key}) FILTER (d.{key} IS NULL) AS orphan_ids,
        (SELECT count(*) FROM {dimension} ANTI JOIN {table} USING ({key})) AS unused_ids
 FROM {table} t LEFT JOIN {dimension} d ON d.{key} = t.{key}
 """

@@ -16,7 +16,8 @@ JSON_SILVER_SQL = f"""
 WITH {JSON_DOCUMENTS},
 items AS (SELECT file_id, unnest({json_entries("doc", "standard_charge_information")}) AS item FROM documents),
 coded AS (
-    SELECT *, list_filter({json_entries("item", "code_information")}, lambda c: (c->>'type') = 'CPT')[1] AS cpt FROM items
+    SELECT *, list_filter({json_entries("item", "code_information")}, lambda c: (c->>'type') = 'CPT')[1] AS cpt
+    FROM items
 ), charges AS (SELECT *, unnest({json_entries("item", "standard_charges")}) AS charge FROM coded WHERE cpt IS NOT NULL),
 rates AS (SELECT *, unnest({json_entries_or_null("charge", "payers_information")}) AS payer FROM charges)
 SELECT file_id, doc->>'hospital_name' AS hospital_name, doc->>'address' AS hospital_location,
@@ -28,7 +29,8 @@ SELECT file_id, doc->>'hospital_name' AS hospital_name, doc->>'address' AS hospi
        {json_amount("payer", "standard_charge_percentage", "standard_charge_negotiated_percentage")},
        payer->>'standard_charge_algorithm' AS standard_charge_negotiated_algorithm,
        {json_amount("payer", "estimated_amount")}, payer->>'methodology' AS standard_charge_methodology,
-       {json_amount("charge", "minimum", "standard_charge_min")}, {json_amount("charge", "maximum", "standard_charge_max")}
+       {json_amount("charge", "minimum", "standard_charge_min")},
+       {json_amount("charge", "maximum", "standard_charge_max")}
 FROM rates JOIN (SELECT file_id, {DOCUMENT_IDENTITY} FROM documents) USING (file_id)
 """
 
@@ -37,7 +39,8 @@ WITH slots AS (
     SELECT *, [code_1, code_2, code_3, code_4] AS codes, [code_1_type, code_2_type, code_3_type, code_4_type] AS systems
     FROM bronze_tall
 ), found AS (
-    SELECT *, list_filter([1, 2, 3, 4], lambda n: upper(trim(systems[n], ' ')) = 'CPT' AND trim(codes[n], ' ') <> '') AS hits
+    SELECT *, list_filter(
+        [1, 2, 3, 4], lambda n: upper(trim(systems[n], ' ')) = 'CPT' AND trim(codes[n], ' ') <> '') AS hits
     FROM slots
 )
 SELECT hospital_key, hits[1] AS cpt_slot, trim(codes[hits[1]], ' ') AS cpt_code, len(hits)::INT AS n_cpt_slots,

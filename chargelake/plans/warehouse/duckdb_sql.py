@@ -63,7 +63,8 @@ SELECT DISTINCT hospital_name, cpt_code, description, lower(setting) AS setting,
 FROM stage_charges WHERE hospital_key IN (SELECT hospital_key FROM control_list WHERE {FLAGGED})
 """
 
-_MEMBER_VALUES = "hospital_name, hospital_location, last_updated_on, description, cpt_code, setting, payer_name, plan_name"
+_MEMBER_VALUES = """hospital_name, hospital_location, last_updated_on, description, cpt_code, setting,
+    payer_name, plan_name"""
 
 REBUILT_CHARGES_SQL = f"""
 SELECT charge_id, {_MEMBER_VALUES}, {MEASURE_LIST}
@@ -181,6 +182,7 @@ SELECT * FROM (
                AS hospital_location,
            description, setting, standard_charge_gross, standard_charge_negotiated_dollar
     FROM stage_charges
-    QUALIFY row_number() OVER (PARTITION BY hospital_name, cpt_code, payer_name, plan_name ORDER BY load_id DESC, line_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY hospital_name, cpt_code, payer_name, plan_name ORDER BY load_id DESC, line_no) = 1
 ) WHERE cpt_code IS NOT NULL
 """

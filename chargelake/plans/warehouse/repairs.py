@@ -12,7 +12,7 @@ from chargelake.operators.merge import unseen_rows
 from chargelake.operators.numbering import greatest_id, number_rows
 from chargelake.plans.warehouse.star import PROCEDURE_KEY, Star, StarWarehouse, working_copy
 from chargelake.runtime import materialize, output_folder
-from chargelake.schemas import HOSPITAL_COLUMNS, LINE_KEY, MEASURES, PLAN_COLUMNS, STAR_HOSPITAL, STAR_IDS
+from chargelake.schemas import HOSPITAL_COLUMNS, LINE_KEY, MEASURES, PLAN_COLUMNS, STAR_IDS
 from chargelake.sources.tables import read_input
 from chargelake.storage.tables import Table
 

@@ -1,7 +1,6 @@
 """A snowflake that stores each list price once and the terms of every plan in a second fact."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chargelake.operators.dedup import first_per_key
 from chargelake.plans.stage.editions import hospital_details
@@ -63,9 +62,9 @@ class TwoFactWarehouse:
         )
 
     def terms(self) -> DataFrame:
-        """Give each list price with each plan's terms for it, by ids; one without terms appears once."""
-        facts = self.charge.read().join(self.negotiated.read().drop("hospital_id"), "charge_id", "left")
-        return facts.join(self.plan.read(), "plan_id", "left")
+        """Give each list price with each plan's terms for it, by ids. Every one has terms, if only null ones."""
+        facts = self.negotiated.read().join(self.charge.read(), ["charge_id", "hospital_id"])
+        return facts.join(self.plan.read(), "plan_id")
 
     def flattened(self) -> DataFrame:
         """Give :meth:`terms` with the values that the ids stand for."""
@@ -87,8 +86,7 @@ def two_fact_load(
 ) -> DataFrame:
     """Load stage into the two-fact model and return the negotiated terms with all their ids."""
     terms = _loaded(spark, data_dir, output_folder(spark, output_dir), hospital).terms()
-    ids = ("charge_id", "plan_id", *_SERVICE_IDS, "payer_id")
-    return terms.where("plan_id IS NOT NULL").select(*ids, *NEGOTIATED_TERMS)
+    return terms.select("charge_id", "plan_id", *_SERVICE_IDS, "payer_id", *NEGOTIATED_TERMS)
 
 
 def two_fact_flatten(

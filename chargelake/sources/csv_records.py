@@ -1,9 +1,10 @@
 """CSV records from numbered lines, with no file ever held by one task.
 
 A quoted cell may span lines, so whether a line starts a record depends on all the lines before it. That is why
-Spark's multi-line CSV reader gives a whole file to one task. But only a line with an odd number of quotes can
-open or close such a cell. So the numbers of those few lines are paired up first, block by block, and all other
-lines just look up whether they lie between a pair.
+Spark's multi-line CSV reader gives a whole file to one task. But a line that is a well-formed record by itself
+has an even number of quotes, and so leaves such a cell as open or closed as it found it. Only the few other
+lines are followed through the file, block by block, to find the spans of lines that make one record. All lines
+then just look up whether they lie in a span.
 """
 
 from collections.abc import Sequence
@@ -28,6 +29,7 @@ _BLOCK_KEY = (*FILE_KEY, "block")
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _CELL = rf'(?:{_QUOTED_TEXT}")?+[^,]*+'
 _QUOTED_CELL_START = r'"(?<![^,]")(?:[^"]++|"")*+"'
+_WELL_FORMED = rf'\A[^"]*+(?:(?<![^,]){_QUOTED_TEXT}"(?![^,])[^"]*+)*+\z'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
 
@@ -104,44 +106,53 @@ def _count_of(character: str, column: str) -> Column:
 def _multi_line_spans(lines: DataFrame, block_bits: int) -> DataFrame:
     """Give the ``first_line`` and ``last_line`` of every record that spans lines or is ``unclosed``.
 
-    A line with an odd number of quotes always closes an open cell. If none is open, it opens one only if its
-    loose quote begins a cell: the inch mark in an unquoted ``2" kit`` stays text. So such a line either
-    ``flips`` the state or ``resets`` it to closed, and a block of lines as a whole does no more than that.
+    A line may leave a cell open when none was (it ``flips`` the state), and may end the same way whatever came
+    before it (it ``resets`` the state first). A quote opens a cell only at the cell's start, so the inch mark in
+    an unquoted ``2" kit`` stays text. A block of lines as a whole can be described by the same two flags.
     """
-    flips = F.col("text").rlike(_ENDS_INSIDE_QUOTES)
-    odd_lines = (
-        lines.where(_count_of('"', "text") % 2 == 1)
-        .select(*FILE_KEY, "line_no", F.shiftright("line_no", block_bits).alias("block"), flips.alias("flips"))
-        .withColumn("resets", ~F.col("flips"))
+    open_if_closed = F.col("text").rlike(_ENDS_INSIDE_QUOTES)
+    open_if_open = F.concat(F.lit('"'), "text").rlike(_ENDS_INSIDE_QUOTES)
+    irregular = lines.where(F.col("text").contains('"') & ~F.col("text").rlike(_WELL_FORMED)).select(
+        *FILE_KEY,
+        "line_no",
+        F.shiftright("line_no", block_bits).alias("block"),
+        open_if_closed.alias("flips"),
+        (open_if_closed == open_if_open).alias("resets"),
     )
-    within_blocks = _follow_quotes(odd_lines, _BLOCK_KEY, "line_no")
-    next_odd_line = F.lead("line_no").over(Window.partitionBy(*_BLOCK_KEY).orderBy("line_no"))
+    within_blocks = _follow_quotes(irregular, _BLOCK_KEY, "line_no")
     file_ends = lines.groupBy(*FILE_KEY).agg(F.max("line_no").alias("file_end"))
+    blocks = _between_blocks(within_blocks).join(file_ends, list(FILE_KEY))
+
+    in_order = Window.partitionBy(*_BLOCK_KEY).orderBy("line_no")
     return (
-        within_blocks.withColumn("next_in_block", next_odd_line)
-        .join(_between_blocks(within_blocks).join(file_ends, list(FILE_KEY)), list(_BLOCK_KEY))
-        .where("is_open != (starts_open AND n_resets = 0)")
+        within_blocks.join(blocks, list(_BLOCK_KEY), "left")
+        .withColumn("is_open", F.expr("is_open != (starts_open AND n_resets = 0)"))
+        .withColumn("was_open", F.coalesce(F.lag("is_open").over(in_order), "starts_open"))
+        .where("is_open != was_open")
+        .withColumn("closing_line", F.coalesce(F.lead("line_no").over(in_order), "later_closing_line"))
+        .where("is_open")
         .selectExpr(
             *FILE_KEY,
             "line_no AS first_line",
-            "coalesce(next_in_block, next_after_block, file_end) AS last_line",
-            "coalesce(next_in_block, next_after_block) IS NULL AS unclosed",
+            "coalesce(closing_line, file_end) AS last_line",
+            "closing_line IS NULL AS unclosed",
         )
     )
 
 
 def _between_blocks(within_blocks: DataFrame) -> DataFrame:
-    """Tell each block whether it ``starts_open``, and which is the first line with odd quotes after it."""
+    """Tell each block whether it ``starts_open``, and which later line closes a cell that it leaves open."""
     blocks = within_blocks.groupBy(*_BLOCK_KEY).agg(
         F.max("resets").alias("resets"),
         F.max_by("is_open", "line_no").alias("flips"),
-        F.min("line_no").alias("first_odd_line"),
+        F.expr("min(line_no) FILTER (WHERE is_open = (n_resets = 0)) AS closing_line_if_open"),
     )
-    in_order = Window.partitionBy(*FILE_KEY).orderBy("block")
+    file = Window.partitionBy(*FILE_KEY)
+    later = file.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     return _follow_quotes(blocks, FILE_KEY, "block").select(
         *_BLOCK_KEY,
-        F.lag("is_open", default=False).over(in_order).alias("starts_open"),
-        F.lead("first_odd_line").over(in_order).alias("next_after_block"),
+        F.lag("is_open", default=False).over(file.orderBy("block")).alias("starts_open"),
+        F.min("closing_line_if_open").over(later).alias("later_closing_line"),
     )
 
 

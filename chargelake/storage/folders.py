@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+_SIGNS_OF_UNREADABLE_FILES = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "ChecksumException")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -64,4 +66,4 @@ class Folder:
 
 def is_unreadable_file(error: Exception) -> bool:
     """Tell an error caused by a corrupt or wrongly typed file from all other failures of a job."""
-    return any(condition in str(error) for condition in ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER"))
+    return any(sign in str(error) for sign in _SIGNS_OF_UNREADABLE_FILES)

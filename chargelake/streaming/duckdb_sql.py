@@ -8,7 +8,8 @@ from chargelake.sources.duckdb_sql import JSON_DOCUMENTS
 
 JSON_REGISTER_SQL = f"""
 WITH {JSON_DOCUMENTS},
-texts AS (SELECT sha256(json_text) AS text_sha256, min(file_id) AS first_file_id, count(*) AS n_copies FROM json_files GROUP BY ALL)
+texts AS (SELECT sha256(json_text) AS text_sha256, min(file_id) AS first_file_id, count(*) AS n_copies
+          FROM json_files GROUP BY ALL)
 SELECT texts.*, if(doc IS NULL, 'broken', 'ok') AS status, doc->>'hospital_name' AS hospital_name,
        len(doc->'$.standard_charge_information[*]') AS n_items,
        len(doc->'$.standard_charge_information[*].standard_charges[*]') AS n_charges,
@@ -18,7 +19,8 @@ FROM texts LEFT JOIN documents ON file_id = first_file_id
 
 PROCEDURE_USAGE_SQL = f"""
 SELECT hospital_name, cpt_code, description, count(*) AS n_facts, count(DISTINCT [payer_name, plan_name]) AS n_plans
-FROM (SELECT DISTINCT hospital_name, cpt_code, description, lower(setting), payer_name, plan_name, {MEASURE_LIST} FROM stage_charges)
+FROM (SELECT DISTINCT hospital_name, cpt_code, description, lower(setting), payer_name, plan_name, {MEASURE_LIST}
+      FROM stage_charges)
 GROUP BY ALL
 """
 
@@ -36,12 +38,14 @@ FROM (SELECT DISTINCT * FROM stage_charges) GROUP BY ALL
 WEEKLY_LOAD_VOLUME_SQL = f"""
 SELECT date_trunc('week', loaded_at)::DATE AS week_start, hospital_key, count(*) AS n_rows,
        count(DISTINCT (load_id, line_no)) AS n_lines, count(DISTINCT load_id) AS n_loads,
-       count(DISTINCT (load_id, line_no)) FILTER (loaded_at::DATE - ({iso_date("last_updated_on")}) > 90) AS n_late_lines
+       count(DISTINCT (load_id, line_no))
+           FILTER (loaded_at::DATE - ({iso_date("last_updated_on")}) > 90) AS n_late_lines
 FROM stage_charges GROUP BY ALL
 """
 
 PRICE_ALERTS_SQL = f"""
-WITH prices AS (SELECT {RATE}, load_id, min({DOLLAR}) AS new_price FROM stage_charges WHERE {price(DOLLAR)} GROUP BY ALL)
+WITH prices AS (SELECT {RATE}, load_id, min({DOLLAR}) AS new_price FROM stage_charges
+                WHERE {price(DOLLAR)} GROUP BY ALL)
 SELECT {RATE}, load_id, lag(load_id) OVER by_load AS previous_load_id, lag(new_price) OVER by_load AS old_price,
        new_price, new_price / old_price AS price_ratio
 FROM prices WINDOW by_load AS (PARTITION BY {RATE} ORDER BY load_id) QUALIFY price_ratio > 1.25 OR price_ratio < 0.8

@@ -50,7 +50,7 @@ class PayerSummary:
         unseen = lines.distinct()
         if self.counted_lines.exists():
             counted = self.counted_lines.read().where(pruning_filter(lines, "load_id"))
-            unseen = unseen.join(counted, list(LINE_KEY), "anti")
+            unseen = unseen.join(counted.distinct(), list(LINE_KEY), "anti")
         self.totals.append_once(partial_totals(unseen, [*PLAN_COLUMNS, "hospital_key"], _AVERAGES.values()), batch_id)
         self.counted_lines.append_once(lines.select(*LINE_KEY), batch_id)
 

@@ -1,14 +1,18 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -98,6 +102,73 @@ def values(rows: DataFrame, column: str) -> list:
     return [value for (value,) in rows.select(column).orderBy(column).collect()]
 
 
-def data_files(folder: Path) -> set[Path]:
+def for_each_statement(statements: Mapping[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test of ``(job, statement)`` once for each job."""
+    return pytest.mark.parametrize(("job", "statement"), statements.items(), ids=[job.__name__ for job in statements])
+
+
+def data_files(folder: Path | str) -> set[Path]:
     """List the Parquet files under a folder. Every write names its files anew."""
-    return set(folder.rglob("part-*.parquet"))
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def corrupt(folder: Path | str) -> None:
+    """Overwrite a folder's data files with made-up bytes that are not Parquet."""
+    for path in data_files(folder):
+        path.write_bytes(b"not a parquet file")
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """Give rows of the same schema whose computation fails inside a task."""
+    return rows.repartition(2).where(F.when(F.spark_partition_id() >= 0, F.raise_error("task failed")).isNull())
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and give the physical plan that it ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, earlier)
+
+
+@contextmanager
+def stopped_at(owner: object, method: str, when: Callable[..., bool] = lambda *_, **__: True) -> Iterator[None]:
+    """Expect the body to be stopped by a call of ``method`` whose arguments satisfy ``when``."""
+    original = getattr(owner, method)
+
+    def stopping(*arguments, **options):
+        if when(*arguments, **options):
+            raise InterruptedError("stopped by the test")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, method, stopping)
+        yield
+
+
+def connected_groups(nodes: Iterable, links: Iterable[Sequence]) -> dict:
+    """Map each node to the least node that it is connected with, by brute force."""
+    groups = {node: {node} for node in nodes}
+    for left, right in links:
+        merged = groups[left] | groups[right]
+        groups.update(dict.fromkeys(merged, merged))
+    return {node: min(group) for node, group in groups.items()}
+
+
+def trigram_similarity(left: str, right: str) -> float:
+    """Give the Jaccard index of two texts' sets of three consecutive characters."""
+    first, second = _trigrams(left), _trigrams(right)
+    return len(first & second) / len(first | second)
+
+
+@cache
+def _trigrams(text: str) -> set[str]:
+    return {text[start : start + 3] for start in range(len(text) - 2)}
