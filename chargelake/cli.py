@@ -20,6 +20,15 @@ _OPTION_STYLES = {
     Sequence[str]: {"nargs": "+"},
 }
 
+_ARGUMENT_HELP = {
+    "data_dir": "the folder of input tables, or a lake",
+    "output_dir": "the lake to write to or resume in (default: a new scratch folder)",
+    "hospital": "the hospital_key of the only hospital to take (default: all)",
+    "run_name": "the same name resumes a run, a new one starts over (default: %(default)s)",
+    "runs": "how many parts to apply one after another (default: %(default)s)",
+    "files_per_batch": "the most input files in one batch (default: all)",
+}
+
 
 def _arguments_of(function: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())[1:]
@@ -30,14 +39,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, function in {"land_files": land_files, **all_jobs()}.items():
-        description = inspect.getdoc(function)
+        description = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(name, help=description.split("\n")[0].replace("%", "%%"), description=description)
         command.set_defaults(function=function)
         for argument in _arguments_of(function):
+            style = {"help": _ARGUMENT_HELP.get(argument.name), **_OPTION_STYLES.get(argument.annotation, {})}
             if argument.default is argument.empty:
-                command.add_argument(argument.name)
+                command.add_argument(argument.name, **style)
             else:
-                style = _OPTION_STYLES.get(argument.annotation, {})
                 command.add_argument("--" + argument.name.replace("_", "-"), default=argument.default, **style)
         if function is not land_files:
             command.add_argument("--save-result", metavar="PATH", help="write the whole result instead of a preview")

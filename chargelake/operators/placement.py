@@ -54,7 +54,7 @@ def spread_by_key(rows: DataFrame, column: str, sizes: Mapping[str, int], salt:
         n_slices += own_slices
 
     schema = table_schema((column, "_first", "_count"), _first=IntegerType(), _count=IntegerType())
-    salt = F.xxhash64("*", F.spark_partition_id()) if salt is None else salt
+    salt = F.hash("*").cast("long") + F.spark_partition_id() if salt is None else salt
     return (
         rows.withColumn("_salt", salt)
         # One row per folder.

@@ -6,6 +6,7 @@ logged for a hospital once its output is in place, so a restart goes on with wha
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from chargelake.sources.control import flagged_hospitals, is_flagged
 from chargelake.sources.json_documents import broken_files
 from chargelake.sources.tables import read_input, read_json_input
 from chargelake.storage.hospital_folders import HospitalFolders, of_hospitals, rows_per_hospital
-from chargelake.storage.run_log import DEFAULT_RUN, RunLog
+from chargelake.storage.run_log import DEFAULT_RUN, HOSPITALS_PER_COMMIT, RunLog
 from chargelake.storage.tables import publish
 
 STEPS = ("bronze", "quarantined", "silver", "stage", "star")
@@ -54,7 +55,7 @@ class LakeRun:
         self.log = RunLog(self.spark, f"{path}/logs/runs/{name}")
         self._has_known_layout = F.col("file_layout").isin([layout.name for layout in layouts]).eqNullSafe(True)
 
-    def load(self, lines: DataFrame) -> None:
+    def load(self, lines: DataFrame, hospitals_per_commit: int = HOSPITALS_PER_COMMIT) -> None:
         """Take every flagged hospital that has files through the steps that it has not finished.
 
         Each step gets the row counts that the one before it logged, and shares out its work by them.
@@ -68,8 +69,8 @@ class LakeRun:
         finished = {step: self.log.counts(step) for step in steps}
         counts = rows_per_hospital(of_hospitals(lines, flagged_hospitals(self.control.where(self._has_known_layout))))
         for step, run_step in steps.items():
-            if pending := {hospital: count for hospital, count in counts.items() if hospital not in finished[step]}:
-                outcome = run_step(pending)
+            for pending in batched(sorted(counts.keys() - finished[step].keys()), hospitals_per_commit):
+                outcome = run_step({hospital: counts[hospital] for hospital in pending})
                 self.log.record(**outcome)
                 finished[step] |= outcome[step]
             counts = {hospital: finished[step][hospital] for hospital in counts}

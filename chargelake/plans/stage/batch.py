@@ -15,13 +15,11 @@ from chargelake.sources.control import is_flagged
 from chargelake.sources.tables import read_input
 from chargelake.storage.folders import SPARK_ERRORS, is_unreadable_file
 from chargelake.storage.hospital_folders import HospitalFolders, rows_per_hospital
-from chargelake.storage.run_log import DEFAULT_RUN, RunLog
+from chargelake.storage.run_log import DEFAULT_RUN, HOSPITALS_PER_COMMIT, RunLog
 from chargelake.storage.tables import publish
 
 logger = logging.getLogger(__name__)
 
-HOSPITALS_PER_COMMIT = 250
-
 
 @dataclass(frozen=True)
 class BatchCleaner:

@@ -61,3 +61,9 @@ FROM addresses
 """
 
 LATEST_EDITION_SQL = f"WITH {CURRENT_ROWS} SELECT DISTINCT hospital_key, {', '.join(CHARGE_COLUMNS)} FROM current_rows"
+
+FIRST_LOADS_SQL = f"""
+SELECT row_number() OVER (ORDER BY hospital_key) AS load_id, hospital_key, max(last_updated_on) AS last_updated_on,
+       count(*) AS n_lines
+FROM ({CLEANED_CHARGES_SQL}) GROUP BY hospital_key
+"""

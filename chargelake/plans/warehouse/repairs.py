@@ -1,48 +1,56 @@
 """In-place corrections to a stored star. Each can be repeated, and one that fails leaves the old tables."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.functions.dates import iso_date_text
-from chargelake.operators.dedup import first_per_key, last_per_key
-from chargelake.operators.joins import join_null_safe
+from chargelake.operators.dedup import last_per_key
+from chargelake.operators.joins import broadcast_if_small, join_null_safe
 from chargelake.operators.merge import unseen_rows
 from chargelake.operators.numbering import greatest_id, number_rows
 from chargelake.plans.warehouse.star import PROCEDURE_KEY, Star, StarWarehouse, working_copy
-from chargelake.runtime import materialize, output_folder
+from chargelake.runtime import materialize, output_folder, run_together
 from chargelake.schemas import HOSPITAL_COLUMNS, LINE_KEY, MEASURES, PLAN_COLUMNS, STAR_IDS
 from chargelake.sources.tables import read_input
 from chargelake.storage.tables import Table
 
 
-def _merge_members(
-    dimension: DataFrame, id_column: str, keys: Sequence[str], *referring: DataFrame
-) -> list[DataFrame]:
-    """Merge a dimension's repeated members into their lowest id. Returns it, then ``referring`` repointed."""
-    survivors = first_per_key(dimension, keys, [id_column])
-    lowest = dimension.groupBy(*keys).agg(F.min(id_column).alias("merged_id"))
-    moves = join_null_safe(dimension, lowest, keys).where(f"{id_column} != merged_id").select(id_column, "merged_id")
-    repointed = (
-        rows.join(moves, id_column, "left").withColumn(id_column, F.coalesce("merged_id", id_column)).drop("merged_id")
-        for rows in referring
-    )
-    return [survivors, *repointed]
+def _moves(dimension: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Map the id of each repeated member to ``merged_id``, the lowest id that its key is stored under."""
+    id_column = dimension.columns[0]
+    lowest = dimension.groupBy(*keys).agg(F.min(id_column).alias("merged_id"), F.count("*").alias("n_ids"))
+    repeats = join_null_safe(dimension, lowest.where("n_ids > 1"), keys).where(f"{id_column} != merged_id")
+    return broadcast_if_small(repeats.select(id_column, "merged_id"))
+
+
+def _repointed(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    id_column = moves.columns[0]
+    moved = rows.join(moves, id_column, "left").withColumn(id_column, F.coalesce("merged_id", id_column))
+    return moved.select(*rows.columns)
 
 
 def without_duplicates(star: Star) -> Star:
     """Merge repeated members and then repeated facts. Each fact counts in ``n_copies`` those it stands for."""
-    hospital, procedure, charge = _merge_members(
-        star.hospital, "hospital_id", ["hospital_name"], star.procedure, star.charge
+    hospital_moves, setting_moves, plan_moves = run_together(
+        star.charge.sparkSession,
+        lambda: _moves(star.hospital, ["hospital_name"]),
+        lambda: _moves(star.setting, ["setting"]),
+        lambda: _moves(star.plan, PLAN_COLUMNS),
     )
-    setting, charge = _merge_members(star.setting, "setting_id", ["setting"], charge)
-    plan, charge = _merge_members(star.plan, "plan_id", PLAN_COLUMNS, charge)
-    procedure, charge = _merge_members(procedure, "code_id", PROCEDURE_KEY, charge)
-    facts = charge.groupBy(*STAR_IDS, *MEASURES).agg(
-        F.min("charge_id").alias("charge_id"), F.count("*").alias("n_copies")
+    procedure = _repointed(star.procedure, hospital_moves)
+    dimensions = (procedure, star.hospital, star.setting, star.plan)
+    moves = (_moves(procedure, PROCEDURE_KEY), hospital_moves, setting_moves, plan_moves)
+
+    facts = (
+        reduce(_repointed, moves, star.charge)
+        .groupBy(*STAR_IDS, *MEASURES)
+        .agg(F.min("charge_id").alias("charge_id"), F.count("*").alias("n_copies"))
     )
-    return Star(facts.select("charge_id", *STAR_IDS, *MEASURES, "n_copies"), procedure, hospital, setting, plan)
+    survivors = (rows.join(moved, rows.columns[0], "anti") for rows, moved in zip(dimensions, moves, strict=True))
+    return Star(facts.select("charge_id", *STAR_IDS, *MEASURES, "n_copies"), *survivors)
 
 
 def repair_duplicates(warehouse: StarWarehouse) -> DataFrame:

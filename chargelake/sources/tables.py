@@ -1,4 +1,8 @@
-"""The input tables, each kept as ``<name>.parquet`` (a file or a folder) in one data folder."""
+"""The input tables of the jobs.
+
+A data folder holds each as ``<name>.parquet``, a file or a folder. A lake that jobs have written is a data folder
+too: where there is no such entry, the table is read from its place in the lake.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +25,34 @@ INPUT_SCHEMAS = {
     "wh_charge": schemas.STAR_CHARGE,
 }
 
+LAKE_LOCATIONS = {
+    "bronze_tall": "bronze/tall",
+    "bronze_wide": "bronze/grouped",
+    "silver_charges": "silver",
+    "stage_charges": "stage_loads",
+    "wh_hospital": "star/dim_hospital",
+    "wh_procedure": "star/dim_procedure",
+    "wh_setting": "star/dim_setting",
+    "wh_plan": "star/dim_plan",
+    "wh_charge": "star/fact_charge",
+}
+
 _BYTES_PER_SPLIT = 128 * 1024 * 1024
 
 
+def _locate(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    data = Folder.at(spark, data_dir)
+    places = [f"{name}.parquet", *([LAKE_LOCATIONS[name]] if name in LAKE_LOCATIONS else [])]
+    for place in places:
+        if (data / place).exists():
+            return data / place
+    raise FileNotFoundError(f"{data_dir} holds no {' or '.join(places)}")
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str, hospital: str | None = None) -> DataFrame:
     """Read an input table under its declared schema: all of it, or the rows of one ``hospital_key``."""
-    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema = INPUT_SCHEMAS[name]
+    rows = spark.read.schema(schema).parquet(_locate(spark, data_dir, name).path).to(schema)
     return rows if hospital is None else rows.where(F.col("hospital_key") == hospital)
 
 
@@ -36,16 +62,17 @@ def read_json_input(spark: SparkSession, data_dir: str) -> DataFrame:
     Parsing a file costs many times as much as moving it.
     """
     files, cores = read_input(spark, data_dir, "json_files"), spark.sparkContext.defaultParallelism
-    table = Folder.at(spark, f"{data_dir}/json_files.parquet")
-    if len(files.inputFiles()) < cores and table.n_bytes() < cores * _BYTES_PER_SPLIT:
+    if len(files.inputFiles()) < cores and _locate(spark, data_dir, "json_files").n_bytes() < cores * _BYTES_PER_SPLIT:
         return files.repartition(cores, "file_id")
     return files
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    schema, table = INPUT_SCHEMAS[name], _locate(spark, data_dir, name)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream refuses the path of a single file, but accepts a glob that matches a file or a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    # A file stream refuses the path of a single file, but accepts a glob that matches it.
+    path = (table.parent / f"{{{table.name}}}").path if table.is_file() else table.path
+    return reader.parquet(path).to(schema)

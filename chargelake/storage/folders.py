@@ -42,6 +42,9 @@ class Folder:
     def exists(self) -> bool:
         return self._store.exists(self._location())
 
+    def is_file(self) -> bool:
+        return self._store.getFileStatus(self._location()).isFile()
+
     def names(self) -> list[str]:
         """List the entries directly inside; a missing folder has none."""
         if not self.exists():

@@ -16,6 +16,9 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_RUN = "initial"
 
+# This many hospitals are written and logged together: enough to fill a cluster, and the most that a stop can cost.
+HOSPITALS_PER_COMMIT = 500
+
 RUN_LOG = table_schema(("hospital_key", "step", "n_rows", "logged_at"), n_rows=LongType(), logged_at=TimestampType())
 
 

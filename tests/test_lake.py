@@ -1,10 +1,17 @@
 """All files in these tests are made up."""
 
+import pytest
+
+from chargelake.plans.ingest.csv_files import ingest_tall_files
 from chargelake.plans.ingest.layouts import FIXED_COLUMNS
 from chargelake.plans.lake import duckdb_sql, end_to_end
+from chargelake.plans.marts.summaries import hospital_summary
+from chargelake.plans.silver.conform import silver_from_tall
+from chargelake.plans.stage.loads import stage_archive_loads
 from chargelake.plans.warehouse.star import StarWarehouse, named_facts
 from chargelake.schemas import DOLLAR
 from chargelake.storage.run_log import RunLog
+from chargelake.streaming.layers import stream_stage_clean, stream_star_load
 from tests.support import (
     add_input,
     assert_matches_sql,
@@ -81,3 +88,15 @@ def test_all_layouts_reach_the_marts_even_after_a_stop(spark, data, lake):
         ],
     )
     assert values(spark.read.parquet(f"{lake}/marts/hospital_summary"), "avg_negotiated_rate") == [10, 20, 30, 40, 50]
+
+
+def test_single_jobs_can_be_chained_in_one_folder(spark, data):
+    add_input(data, "control_list", [{"hospital_key": "007", "hospital_name": "north", "file_layout": "tall"}])
+    lake = add_input(data, "csv_lines", csv_file("007", 1, FILES["tall"]))
+    with pytest.raises(FileNotFoundError, match="holds no bronze_tall.parquet or bronze/tall"):
+        silver_from_tall(spark, lake)
+
+    for job in (ingest_tall_files, silver_from_tall, stage_archive_loads, stream_star_load):
+        job(spark, lake, output_dir=lake)
+    assert_rows(hospital_summary(spark, lake).select("hospital_name", "avg_negotiated_rate"), [("North", 10.0)])
+    assert values(stream_stage_clean(spark, lake), "hospital_key") == ["007"]

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from chargelake.functions.addresses import ADDRESS_PARTS
 from chargelake.plans.silver.conform import silver_folders
-from chargelake.plans.stage import addresses, batch, cleaning, duckdb_sql, editions, schema_drift
+from chargelake.plans.stage import addresses, batch, cleaning, duckdb_sql, editions, loads, schema_drift
 from chargelake.schemas import AMOUNTS, CONTROL_LIST, DOLLAR, GROSS, SILVER, STAGE, STAGE_LOADS, table_schema
 from chargelake.sources.tables import read_input
 from chargelake.storage.hospital_folders import HospitalFolders
@@ -31,6 +31,7 @@ from tests.support import (
         batch.stage_clean_batch: duckdb_sql.CLEANING_REPORT_SQL,
         addresses.stage_address_parts: duckdb_sql.ADDRESS_PARTS_SQL,
         editions.stage_latest_edition: duckdb_sql.LATEST_EDITION_SQL,
+        loads.stage_archive_loads: duckdb_sql.FIRST_LOADS_SQL,
     }
 )
 def test_job_matches_its_sql(spark, odd_dir, job, statement):
@@ -110,6 +111,20 @@ def test_only_a_newer_edition_or_a_correction_rewrites_a_folder(spark, lake):
     assert data_files(layer.folders()["late"].path) == untouched
 
 
+def test_only_a_changed_delivery_becomes_a_new_load(spark, lake):
+    def archive(**dollars: list[float | None]) -> None:
+        rows = [{"hospital_key": key, DOLLAR: dollar} for key in dollars for dollar in dollars[key]]
+        loads.LoadArchive(spark, lake).add(frame(spark, STAGE, rows))
+
+    archive(a=[2.0, None], b=[3.0])
+    archive(a=[None, 2.0], b=[3.0, 3.0], c=[4.0])
+    archive(b=[3.0, 3.0])
+    assert_rows(
+        read_input(spark, lake, "stage_charges").select("load_id", "line_no", "hospital_key", DOLLAR),
+        [(1, 1, "a", None), (1, 2, "a", 2.0), (2, 1, "b", 3.0), (3, 1, "b", 3.0), (3, 2, "b", 3.0), (4, 1, "c", 4.0)],
+    )
+
+
 class TestSchemaDrift:
     @pytest.fixture
     def mixed_layer(self, spark, lake):
