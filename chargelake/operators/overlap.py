@@ -18,6 +18,7 @@ from chargelake.operators.numbering import number_rows
 from chargelake.runtime import materialize
 
 ITEMS_PER_SHARD = 2048
+MIN_SHARDS = 16
 OWNERS_PER_PRODUCT = 512
 
 
@@ -28,7 +29,8 @@ def nearest_by_overlap(holdings: DataFrame, count: int, items_per_shard: int = I
     """
     holdings = materialize(holdings.toDF("owner", "item").distinct())
     owners, n_owners = number_rows(holdings.select("owner").distinct(), "number", ["owner"], after=-1)
-    n_shards = math.ceil(holdings.agg(F.approx_count_distinct("item")).first()[0] / items_per_shard) or 1
+    n_items = holdings.agg(F.approx_count_distinct("item")).first()[0]
+    n_shards = max(math.ceil(n_items / items_per_shard), MIN_SHARDS)
 
     def count_in_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shard = pd.concat(batches)

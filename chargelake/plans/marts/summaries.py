@@ -1,42 +1,53 @@
 """The six summary marts.
 
-Each reduces the fact to partial totals by ids before it meets a dimension, so the joins see few rows and no
-hot key. Averages are plain means over all facts, without the nulls.
+Each is made from partial totals of the fact, so the dimension joins see few rows and no hot key. Averages are
+plain means over all facts, without the nulls. Every stored mart ends in ``n_facts``, the number of facts behind
+the row, from which control totals are taken.
 """
 
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.operators.partial_totals import combined_mean, combined_stddev, partial_totals
 from chargelake.plans.warehouse.star import Star, stored_star
-from chargelake.runtime import output_folder
+from chargelake.runtime import materialize, output_folder, run_together
 from chargelake.schemas import CASH, DOLLAR, ESTIMATE, GROSS, METHODOLOGY, PERCENTAGE, PLAN_COLUMNS
 from chargelake.storage.tables import Table, publish, replace_together
 
+# Totals at these two grains are enough for all six marts.
+_BY_SERVICE = ("hospital_id", "code_id")
+_BY_CONTRACT = ("hospital_id", "setting_id", "plan_id", METHODOLOGY)
 
-def _fact_count() -> Column:
-    return F.sum("n_rows").alias("n_facts")
 
+def _fact_totals(star: Star, grain: Sequence[str]) -> DataFrame:
+    if grain == _BY_SERVICE:
+        return partial_totals(star.charge, grain, [GROSS, DOLLAR], spreads=[DOLLAR])
+    return partial_totals(star.charge, grain, [GROSS, CASH, DOLLAR, PERCENTAGE, ESTIMATE])
 
-def summarize_hospitals(star: Star) -> DataFrame:
+
+def _fact_count(name: str = "n_facts") -> Column:
+    return F.sum("n_rows").alias(name)
+
+
+def _hospitals(totals: DataFrame, star: Star) -> DataFrame:
     """Give a row per stored hospital that has facts; two ids with one name stay apart."""
-    totals = star.charge.groupBy("hospital_id").agg(
-        F.count("*").alias("num_services"),
-        F.avg(GROSS).alias("avg_gross_charge"),
-        F.avg(CASH).alias("avg_cash_price"),
-        F.avg(DOLLAR).alias("avg_negotiated_rate"),
-        F.avg(ESTIMATE).alias("avg_estimated_paid"),
-        F.count("*").alias("n_facts"),
+    summary = totals.groupBy("hospital_id").agg(
+        _fact_count("num_services"),
+        combined_mean(GROSS).alias("avg_gross_charge"),
+        combined_mean(CASH).alias("avg_cash_price"),
+        combined_mean(DOLLAR).alias("avg_negotiated_rate"),
+        combined_mean(ESTIMATE).alias("avg_estimated_paid"),
+        _fact_count(),
     )
-    return star.hospital.select("hospital_id", "hospital_name").join(totals, "hospital_id")
+    return star.hospital.select("hospital_id", "hospital_name").join(summary, "hospital_id")
 
 
-def summarize_procedures(star: Star) -> DataFrame:
+def _procedures(totals: DataFrame, star: Star) -> DataFrame:
     """Give a row per code and description, across the hospitals that each store it under an id of their own."""
-    totals = partial_totals(star.charge, ["code_id", "hospital_id"], [GROSS, DOLLAR], spreads=[DOLLAR])
     return (
         totals.join(star.procedure.select("code_id", "cpt_code", "description"), "code_id")
         .groupBy("cpt_code", "description")
@@ -50,9 +61,8 @@ def summarize_procedures(star: Star) -> DataFrame:
     )
 
 
-def summarize_payers(star: Star) -> DataFrame:
+def _payers(totals: DataFrame, star: Star) -> DataFrame:
     """Give a row per payer and plan, however many ids the pair is stored under."""
-    totals = partial_totals(star.charge, ["plan_id", "hospital_id"], [DOLLAR, PERCENTAGE])
     return (
         totals.join(star.plan, "plan_id")
         .groupBy(*PLAN_COLUMNS)
@@ -65,27 +75,26 @@ def summarize_payers(star: Star) -> DataFrame:
     )
 
 
-def summarize_hospital_procedures(star: Star) -> DataFrame:
+def _hospital_procedures(totals: DataFrame, star: Star) -> DataFrame:
     """Give a row per hospital and procedure id."""
-    totals = star.charge.groupBy("hospital_id", "code_id").agg(
-        F.avg(GROSS).alias("avg_gross_charge"),
-        F.avg(DOLLAR).alias("avg_negotiated_rate"),
-        F.count("*").alias("n_facts"),
+    summary = totals.groupBy(*_BY_SERVICE).agg(
+        combined_mean(GROSS).alias("avg_gross_charge"),
+        combined_mean(DOLLAR).alias("avg_negotiated_rate"),
+        _fact_count(),
     )
-    named = totals.join(star.procedure.select("code_id", "cpt_code"), "code_id").join(star.hospital, "hospital_id")
+    named = summary.join(star.procedure.select("code_id", "cpt_code"), "code_id").join(star.hospital, "hospital_id")
     return named.select(
         "hospital_id", "hospital_name", "code_id", "cpt_code", "avg_gross_charge", "avg_negotiated_rate", "n_facts"
     )
 
 
-def summarize_settings(star: Star) -> DataFrame:
+def _settings(totals: DataFrame, star: Star) -> DataFrame:
     """Give a row per stored care setting that has facts."""
-    totals = partial_totals(star.charge, ["setting_id", "hospital_id"], [GROSS, CASH, DOLLAR])
     return (
         totals.join(star.setting, "setting_id")
         .groupBy("setting_id", "setting")
         .agg(
-            F.count("hospital_id").alias("num_hospitals"),
+            F.count_distinct("hospital_id").alias("num_hospitals"),
             combined_mean(GROSS).alias("avg_gross_charge"),
             combined_mean(CASH).alias("avg_cash_price"),
             combined_mean(DOLLAR).alias("avg_negotiated_rate"),
@@ -94,31 +103,48 @@ def summarize_settings(star: Star) -> DataFrame:
     )
 
 
-def summarize_methodologies(star: Star) -> DataFrame:
+def _methodologies(totals: DataFrame, _: Star) -> DataFrame:
     """Give a row per spelling of a pricing methodology, null included."""
-    return star.charge.groupBy(F.col(METHODOLOGY).alias("methodology")).agg(
-        F.count("*").alias("num_records"),
-        F.avg(DOLLAR).alias("avg_negotiated_rate"),
-        F.avg(ESTIMATE).alias("avg_estimated_paid"),
-        F.count("*").alias("n_facts"),
+    return totals.groupBy(F.col(METHODOLOGY).alias("methodology")).agg(
+        _fact_count("num_records"),
+        combined_mean(DOLLAR).alias("avg_negotiated_rate"),
+        combined_mean(ESTIMATE).alias("avg_estimated_paid"),
+        _fact_count(),
     )
 
 
-# Every stored mart ends in ``n_facts``, the number of facts behind the row, from which control totals are taken.
-MARTS: dict[str, Callable[[Star], DataFrame]] = {
-    "hospital_summary": summarize_hospitals,
-    "procedure_summary": summarize_procedures,
-    "payer_summary": summarize_payers,
-    "hospital_procedure": summarize_hospital_procedures,
-    "setting_summary": summarize_settings,
-    "methodology_summary": summarize_methodologies,
+class Mart(NamedTuple):
+    """The coarsest ``grain`` of totals that a mart can be made from, and how it is made from them."""
+
+    grain: tuple[str, ...]
+    from_totals: Callable[[DataFrame, Star], DataFrame]
+
+    def rows(self, star: Star) -> DataFrame:
+        """Compute this mart alone, reading only the fact columns that it needs."""
+        return self.from_totals(_fact_totals(star, self.grain), star)
+
+
+MARTS = {
+    "hospital_summary": Mart(("hospital_id",), _hospitals),
+    "procedure_summary": Mart(_BY_SERVICE, _procedures),
+    "payer_summary": Mart(("hospital_id", "plan_id"), _payers),
+    "hospital_procedure": Mart(_BY_SERVICE, _hospital_procedures),
+    "setting_summary": Mart(("hospital_id", "setting_id"), _settings),
+    "methodology_summary": Mart((METHODOLOGY,), _methodologies),
 }
 
 
 def refresh_marts(star: Star, path: str) -> dict[str, Table]:
-    """Replace all six marts under ``path`` from one state of a star. If one fails, all the old ones stay."""
-    rows = {name: summarize(star) for name, summarize in MARTS.items()}
-    tables = {name: Table(star.charge.sparkSession, f"{path}/{name}", rows[name].schema) for name in MARTS}
+    """Replace all six marts under ``path`` from two passes over the fact. If one fails, all the old ones stay."""
+    spark = star.charge.sparkSession
+    by_service, by_contract = run_together(
+        spark, *(partial(materialize, _fact_totals(star, grain)) for grain in (_BY_SERVICE, _BY_CONTRACT))
+    )
+    rows = {
+        name: mart.from_totals(by_service if mart.grain == _BY_SERVICE else by_contract, star)
+        for name, mart in MARTS.items()
+    }
+    tables = {name: Table(spark, f"{path}/{name}", rows[name].schema) for name in MARTS}
     replace_together({tables[name]: rows[name] for name in MARTS})
     return tables
 
@@ -139,7 +165,7 @@ def control_totals(marts: dict[str, Table]) -> DataFrame:
 
 
 def _refresh_one(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    mart = MARTS[name](stored_star(spark, data_dir))
+    mart = MARTS[name].rows(stored_star(spark, data_dir))
     return publish(mart, f"{output_folder(spark, output_dir)}/marts/{name}").drop("n_facts")
 
 

@@ -24,7 +24,7 @@ def fit_price_effects(stage: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
         .distinct()
         .groupBy("hospital_key", "cpt_code")
         .agg(F.avg(F.ln(DOLLAR)).alias("log_price"))
-        .repartition("cpt_code")
+        .repartition(stage.sparkSession.sparkContext.defaultParallelism, "cpt_code")
         .sortWithinPartitions("cpt_code")
         .persist()
     )

@@ -43,10 +43,12 @@ _BYTES_PER_SPLIT = 128 * 1024 * 1024
 def _locate(spark: SparkSession, data_dir: str, name: str) -> Folder:
     data = Folder.at(spark, data_dir)
     places = [f"{name}.parquet", *([LAKE_LOCATIONS[name]] if name in LAKE_LOCATIONS else [])]
-    for place in places:
-        if (data / place).exists():
-            return data / place
-    raise FileNotFoundError(f"{data_dir} holds no {' or '.join(places)}")
+    table = next((data / place for place in places if (data / place).exists()), None)
+    if table is None:
+        raise FileNotFoundError(f"{data_dir} holds no {' or '.join(places)}")
+    if not table.is_file() and (table / "_delta_log").exists():
+        raise ValueError(f"{table.path} is a Delta table, whose files may hold deleted rows. Export it as Parquet.")
+    return table
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, hospital: str | None = None) -> DataFrame:

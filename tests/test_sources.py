@@ -14,7 +14,7 @@ from chargelake.sources.csv_records import BLOCK_BITS, peek_lines, read_records,
 from chargelake.sources.json_documents import is_json_object
 from chargelake.sources.raw_files import land_files, read_control_list
 from chargelake.sources.tables import read_input
-from tests.support import assert_rows, csv_file, executed_plan, frame, session_setting, values
+from tests.support import add_input, assert_rows, csv_file, executed_plan, frame, session_setting, values
 
 
 def random_csv(chance: random.Random, n_records: int) -> str:
@@ -82,6 +82,13 @@ def test_only_one_whole_object_counts_as_json(spark):
     assert dict(found.collect()) == {text: is_object(text) for text in texts}
 
 
+def test_a_delta_table_is_not_mistaken_for_plain_parquet(spark, data):
+    add_input(data, "wh_setting", [{"setting_id": 1}])
+    (data / "wh_setting.parquet" / "_delta_log").mkdir()
+    with pytest.raises(ValueError, match="is a Delta table"):
+        read_input(spark, str(data), "wh_setting")
+
+
 class TestRawFiles:
     def test_files_land_line_by_line_however_they_are_split(self, spark, tmp_path, data):
         folder = tmp_path / "raw" / "St. Él + Co"
