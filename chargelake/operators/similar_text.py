@@ -3,7 +3,8 @@
 The search has two steps. MinHash buckets give every probe a first match at a cost that is linear however many
 near copies there are. An exact prefix-filter join (Xiao et al., "Efficient Similarity Joins for Near Duplicate
 Detection", 2008) then finds every text that would beat this match. The better the first match, the fewer and
-rarer the trigrams which that join has to look up.
+rarer the trigrams which that join has to look up. A bitmap filter (Sandes et al., "Bitmap Filter: Speeding up
+Exact Set Similarity Joins with Bitwise Operations", 2017) discards hopeless pairs before they become rows.
 
 Texts may be long, so a digest stands for each as its ``id`` until a pair is scored.
 """
@@ -19,6 +20,7 @@ from chargelake.runtime import materialize
 GRAM_SIZE = 3
 BANDS = 12
 HASHES_PER_BAND = 3
+BITMAP_WORDS = 4
 
 # Keeps a bound that is a whole number from being rounded past itself.
 _SLACK = 1e-9
@@ -48,19 +50,29 @@ def best_matches(probes: DataFrame, corpus: DataFrame, min_similarity: float, to
 
 
 def _analysed(texts: DataFrame) -> DataFrame:
-    """Add each text's ``id``, its MinHash ``buckets`` and its ``grams``, ordered from rare to common."""
-    texts = materialize(texts.withColumn("id", F.unhex(F.md5("text"))))
-    grams = texts.select("id", F.explode(character_grams("text", GRAM_SIZE)).alias("gram"))
-    rarity = broadcast_if_small(grams.groupBy("gram").count())
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram"))).gram
-    ordered = grams.join(rarity, "gram").groupBy("id").agg(by_rarity.alias("grams"))
+    """Add each text's ``id``, its hashed ``grams`` from rare to common, its MinHash ``buckets`` and its ``bitmap``.
+
+    Every trigram flips one bit of the bitmap, so two texts differ in at least as many trigrams as bits.
+    """
+    hashed = F.transform(character_grams("text", GRAM_SIZE), lambda gram: F.xxhash64(gram))
+    dealt = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
+    texts = materialize(dealt.withColumns({"id": F.unhex(F.md5("text")), "grams": hashed}))
 
     def bucket(band: int) -> str:
         minima = (f"min(xxhash64({band * HASHES_PER_BAND + row}, gram))" for row in range(HASHES_PER_BAND))
         return f"xxhash64({', '.join(minima)})"
 
-    signatures = grams.groupBy("id").agg(F.expr(f"array({', '.join(map(bucket, range(BANDS)))}) AS buckets"))
-    return materialize(texts.join(ordered, "id").join(signatures, "id"))
+    def bitmap_word(word: int) -> str:
+        return f"bit_xor(if(pmod(shiftright(gram, 6), {BITMAP_WORDS}) = {word}, shiftleft(1L, int(gram & 63)), 0L))"
+
+    grams = texts.select("id", F.explode("grams").alias("gram"))
+    signatures = grams.groupBy("id").agg(
+        F.expr(f"array({', '.join(map(bucket, range(BANDS)))}) AS buckets"),
+        F.expr(f"array({', '.join(map(bitmap_word, range(BITMAP_WORDS)))}) AS bitmap"),
+    )
+    counted = grams.join(broadcast_if_small(grams.groupBy("gram").count()), "gram")
+    ordered = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).gram.alias("grams"))
+    return materialize(texts.drop("grams").join(ordered, "id").join(signatures, "id"))
 
 
 def _best_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -93,16 +105,18 @@ def _prefix_candidates(probes: DataFrame, corpus: DataFrame) -> DataFrame:
 
     def rarest(texts: DataFrame, side: str) -> DataFrame:
         needed = f"slice(grams, 1, int(size(grams) - ceil(threshold * size(grams) - {_SLACK})) + 1)"
-        entries = texts.selectExpr("id", "threshold", "size(grams) AS size", f"posexplode({needed}) AS (place, gram)")
-        return entries.selectExpr(
-            f"id AS {side}_id", "threshold", "gram", f"size AS {side}_size", f"size - place AS {side}_left"
-        )
+        entries = texts.selectExpr("*", "size(grams) AS size", f"posexplode({needed}) AS (place, gram)")
+        own = (f"{name} AS {side}_{name}" for name in ("id", "size", "bitmap"))
+        return entries.selectExpr(*own, f"size - place AS {side}_left", "gram", "threshold")
 
-    postings, kind = rarest(corpus, "match"), ["gram", "match_size", "match_left"]
+    postings, kind = rarest(corpus, "match").drop("threshold"), ["gram", "match_size", "match_left"]
     overlap_needed = f"threshold / (1 + threshold) * (probe_size + match_size) - {_SLACK}"
-    promising = (
+    bits_apart = " + ".join(f"bit_count(probe_bitmap[{word}] ^ match_bitmap[{word}])" for word in range(BITMAP_WORDS))
+    return (
         rarest(probes, "probe")
         .join(postings.select(*kind).distinct(), "gram")
         .where(f"least(probe_left, match_left) >= {overlap_needed}")
+        .join(postings, kind)
+        .where(f"(probe_size + match_size - ({bits_apart})) / 2 >= {overlap_needed}")
+        .select("probe_id", "match_id")
     )
-    return promising.join(postings, kind).select("probe_id", "match_id")

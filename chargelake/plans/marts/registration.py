@@ -36,7 +36,7 @@ def catalog_register(spark: SparkSession, data_dir: str, output_dir: str | None
     marts = refresh_marts(star.as_star(), folders["gold"])
 
     def registered(label: str, tables: Mapping[str, Table]) -> DataFrame:
-        name = database_name(label if output_dir else None, label)
+        name = label if output_dir else database_name(label, lake)
         return register_and_count(Database(spark, name, folders[label]), label, tables)
 
     return registered("warehouse", star.tables).union(registered("gold", marts))

@@ -135,8 +135,9 @@ def hash_long_key_warehouse_load(
     database: str | None = None,
 ) -> DataFrame:
     """Load stage into catalog tables keyed by 60-bit hashes, check the ids, and return the charges."""
-    name = database_name(database, "hashed_charges")
-    warehouse = HashKeyWarehouse.in_catalog(Database(spark, name, f"{output_folder(spark, output_dir)}/{name}"))
+    lake = output_folder(spark, output_dir)
+    name = database or database_name("hashed_charges", lake)
+    warehouse = HashKeyWarehouse.in_catalog(Database(spark, name, f"{lake}/hashed_charges"))
     warehouse.load(read_input(spark, data_dir, "stage_charges", hospital))
     warehouse.require_ids()
     return warehouse.charges_with_plan_counts()

@@ -72,8 +72,9 @@ def managed_tables_upsert(
     runs: int = 2,
 ) -> DataFrame:
     """Merge the loads, oldest first, into five catalog tables, and list the current charges through SQL."""
-    name = database_name(database, "current_charges")
-    warehouse = ManagedWarehouse(Database(spark, name, f"{output_folder(spark, output_dir)}/{name}"))
+    lake = output_folder(spark, output_dir)
+    name = database or database_name("current_charges", lake)
+    warehouse = ManagedWarehouse(Database(spark, name, f"{lake}/current_charges"))
     for loads in successive_runs(read_input(spark, data_dir, "stage_charges", hospital), runs):
         warehouse.merge(loads)
     return warehouse.current_charges()

@@ -1,18 +1,20 @@
 """Tables that SQL users reach by name."""
 
-import uuid
+import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chargelake.operators.columns import quoted, require_schema
 from chargelake.runtime import literal_rows
+from chargelake.storage.folders import Folder
 from chargelake.storage.tables import Table
 
 
-def database_name(chosen: str | None, stem: str) -> str:
-    """Return the name that the caller chose, or else a new one that cannot clash with a database in use."""
-    return chosen or f"{stem}_{uuid.uuid4().hex[:12]}"
+def database_name(stem: str, lake: str) -> str:
+    """Make a name that is the same in every run on one lake, and different for every other lake."""
+    return f"{stem}_{hashlib.sha256(lake.encode()).hexdigest()[:12]}"
 
 
 class Database:
@@ -21,19 +23,21 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = name
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION :location", {"location": location})
+        create = f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION :location"
+        spark.sql(create, {"location": Folder.at(spark, location).uri()})
+        self.folder = Folder.at(spark, unquote(spark.catalog.getDatabase(name).locationUri))
 
     def qualified(self, table: str) -> str:
         """Give a table's full name, quoted for use in SQL."""
         return f"{quoted(self.name)}.{quoted(table)}"
 
     def register(self, name: str, table: Table) -> None:
-        """Give a folder a name in the catalog. If it has one already, only its file listing is refreshed."""
-        catalog, full_name = self.spark.catalog, self.qualified(name)
+        """Give a folder a name in the catalog. A name that is there already is pointed at the folder afresh."""
+        catalog, full_name, location = self.spark.catalog, self.qualified(name), table.folder.uri()
         if catalog.tableExists(full_name):
-            catalog.refreshTable(full_name)
+            self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION :location", {"location": location})
         else:
-            catalog.createTable(full_name, table.path, "parquet", table.schema, recursiveFileLookup="true")
+            catalog.createTable(full_name, location, "parquet", table.schema, recursiveFileLookup="true")
 
     def describe(self, name: str) -> DataFrame:
         """List a table's columns, type, format and location."""
@@ -41,7 +45,7 @@ class Database:
 
 
 class ManagedTable:
-    """A table whose files the catalog owns. It reads as empty until the first write creates it.
+    """A table in its database's folder. It reads as empty until the first write creates it.
 
     If it is partitioned by ``column``, rows should come sorted or gathered by that column.
     """
@@ -51,6 +55,9 @@ class ManagedTable:
         self.name = database.qualified(name)
         self.schema = schema
         self.column = column
+        folder = database.folder / name
+        if not self.exists() and folder.exists():
+            self._adopt(folder)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -75,3 +82,14 @@ class ManagedTable:
     def record_size(self) -> None:
         """Tell the catalog how large the table is. Spark never broadcasts a partitioned table of unknown size."""
         self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")
+
+    def _adopt(self, folder: Folder) -> None:
+        """Register the files of an earlier session, which a catalog without a metastore has forgotten."""
+        partitioning = f"PARTITIONED BY ({self.column})" if self.column else ""
+        self.spark.sql(
+            f"""CREATE TABLE {self.name} ({self.schema.toDDL()}) USING parquet {partitioning}
+            OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :location""",
+            {"location": folder.path},
+        )
+        if self.column:
+            self.spark.catalog.recoverPartitions(self.name)

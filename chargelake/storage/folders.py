@@ -39,6 +39,10 @@ class Folder:
     def name(self) -> str:
         return posixpath.basename(self.path)
 
+    def uri(self) -> str:
+        """Give the full location. The catalog would look for a relative path in its own folder."""
+        return self._store.makeQualified(self._location()).toString()
+
     def exists(self) -> bool:
         return self._store.exists(self._location())
 

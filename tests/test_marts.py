@@ -34,7 +34,7 @@ def test_a_failed_refresh_leaves_all_the_old_marts(spark, odd_dir, lake):
 
 
 def test_registering_again_shows_the_rows_added_since(spark, lake):
-    database = Database(spark, database_name(None, "registered"), lake)
+    database = Database(spark, database_name("registered", lake), lake)
     table = AppendTable(spark, f"{lake}/numbers", spark.range(0).schema)
     for n_rows in (3, 6):
         table.append(spark.range(3))

@@ -112,8 +112,8 @@ def test_the_run_log_gives_the_latest_count_of_each_step(spark, lake):
     assert_rows(log.by_hospital("bronze", "silver"), [("a", 3, 4), ("b", 0, None)])
 
 
-def test_catalog_tables_replace_only_the_partitions_given(spark, lake, rows):
-    database = Database(spark, database_name(None, "storage"), f"{lake}/database")
+def test_catalog_tables_replace_only_the_partitions_given_even_when_found_again(spark, lake, rows):
+    database, forgetful = (Database(spark, database_name(stem, lake), f"{lake}/St. Ann's") for stem in "ab")
     table = ManagedTable(database, "numbers", SCHEMA, "hospital_key")
     assert table.read().isEmpty()
     table.replace_partitions(rows(a=1, b=1))
@@ -121,6 +121,10 @@ def test_catalog_tables_replace_only_the_partitions_given(spark, lake, rows):
     assert_rows(table.read().select(*SCHEMA.names), [("a", 1), ("b", 2)])
     assert dict(database.describe("numbers").drop("comment").collect())["Type"] == "MANAGED"
 
+    found_again = ManagedTable(forgetful, "numbers", SCHEMA, "hospital_key")
+    found_again.replace_partitions(rows(a=3))
+    assert_rows(found_again.read().select(*SCHEMA.names), [("a", 3), ("b", 2)])
+
 
 class TestRuntime:
     def test_scratch_space_lies_in_the_folder_that_the_session_names(self, spark):

@@ -174,15 +174,17 @@ class TestHashKeys:
             assert_rows(in_turn.tables[name].read(), table.read().collect())
 
     def test_null_ids_are_reported(self, spark, lake):
-        warehouse = hash_keys.HashKeyWarehouse.in_catalog(Database(spark, database_name(None, "hashed"), lake))
+        warehouse = hash_keys.HashKeyWarehouse.in_catalog(Database(spark, database_name("hashed", lake), lake))
         warehouse.tables["plan"].append(frame(spark, warehouse.tables["plan"].schema, [{"plan_id": 1}]))
         with pytest.raises(ValueError, match="stored in: plan"):
             warehouse.require_ids()
 
 
-def test_catalog_tables_update_hospitals_and_continue_payer_ids(spark, lake, loads):
-    warehouse = managed.ManagedWarehouse(Database(spark, database_name(None, "managed"), lake))
-    warehouse.merge(loads(stage_line(1, 1, 5.0, hospital_location="old"), stage_line(1, 2, 8.0, plan_name="HMO")))
+def test_a_later_session_updates_hospitals_and_continues_payer_ids(spark, lake, loads):
+    earlier = managed.ManagedWarehouse(Database(spark, database_name("earlier", lake), lake))
+    earlier.merge(loads(stage_line(1, 1, 5.0, hospital_location="old"), stage_line(1, 2, 8.0, plan_name="HMO")))
+
+    warehouse = managed.ManagedWarehouse(Database(spark, database_name("later", lake), lake))
     warehouse.merge(
         loads(
             stage_line(2, 1, 9.0, hospital_location="new", payer_name="Able", cpt_code=None),
