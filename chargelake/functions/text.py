@@ -19,6 +19,11 @@ def empty_as_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def without_byte_order_mark(text: Column | str) -> Column:
+    """Remove the mark that some editors put at the start of a file."""
+    return F.regexp_replace(text, "\\A\N{BYTE ORDER MARK}", "")
+
+
 def character_grams(text: Column | str, size: int) -> Column:
     """List the distinct runs of ``size`` consecutive characters, in one pass over the text."""
     return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{size}}}))."), 1))

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from chargelake.functions.csv_text import count_cells, split_cells
 from chargelake.operators.joins import broadcast_if_small
 from chargelake.runtime import materialize
 from chargelake.schemas import HOSPITAL_COLUMNS, table_schema
-from chargelake.sources.csv_records import FILE_KEY, leading_records, read_records, split_cells, with_cell_count
+from chargelake.sources.csv_records import FILE_KEY, leading_records, read_records
 
 PREAMBLE_RECORDS = 2
 
@@ -26,7 +27,7 @@ class Delivery:
 
     @classmethod
     def parse(cls, lines: DataFrame, control: DataFrame) -> Self:
-        records = materialize(with_cell_count(read_records(lines)))
+        records = materialize(read_records(lines).withColumn("n_cells", count_cells(F.col("text"))))
         return cls(broadcast_if_small(_describe_files(lines, records, control)), records)
 
     def of_layout(self, layout: str) -> Self:

@@ -9,9 +9,11 @@ then just look up whether they lie in a span.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargelake.functions.csv_text import ends_inside_quotes, has_loose_quotes, split_cells
+from chargelake.functions.text import without_byte_order_mark
 from chargelake.operators.dedup import top_per_key
 from chargelake.operators.joins import broadcast_if_small
 
@@ -23,14 +25,7 @@ BLOCK_BITS = 16
 # A line is compared only with the spans that touch its page.
 LINES_PER_PAGE = 128
 
-LEADING_MARK = "\\A\N{BYTE ORDER MARK}"
-
 _BLOCK_KEY = (*FILE_KEY, "block")
-_QUOTED_TEXT = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_QUOTED_TEXT}")?+[^,]*+'
-_QUOTED_CELL_START = r'"(?<![^,]")(?:[^"]++|"")*+"'
-_WELL_FORMED = rf'\A[^"]*+(?:(?<![^,]){_QUOTED_TEXT}"(?![^,])[^"]*+)*+\z'
-_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
 
 def read_records(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
@@ -41,7 +36,7 @@ def read_records(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     records are dropped.
     """
     text = F.col("line_text")
-    unmarked = F.when(F.col("line_no") == 1, F.regexp_replace(text, LEADING_MARK, "")).otherwise(text)
+    unmarked = F.when(F.col("line_no") == 1, without_byte_order_mark(text)).otherwise(text)
     # Spark would infer this filter for only one of the two uses below, which could then not share a shuffle.
     keyed = "hospital_key IS NOT NULL AND file_id IS NOT NULL AND line_no IS NOT NULL"
     lines = lines.where(keyed).select(*FILE_KEY, "line_no", unmarked.alias("text"))
@@ -81,38 +76,15 @@ def peek_lines(lines: DataFrame, count: int) -> DataFrame:
     return top_per_key(lines, FILE_KEY, ["line_no"], count, "place").drop("place")
 
 
-def split_cells(record: Column) -> Column:
-    """Split the text of one record into its cells and undo their quoting."""
-
-    def unquote(cell: Column) -> Column:
-        inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
-
-    raw_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.when(record.contains('"'), F.transform(raw_cells, unquote)).otherwise(F.split(record, ","))
-
-
-def with_cell_count(records: DataFrame) -> DataFrame:
-    """Add ``n_cells`` by counting the commas outside quotes, which is much cheaper than splitting."""
-    text = F.col("text")
-    bare = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_CELL_START, "")).otherwise(text)
-    return records.withColumn("bare", bare).withColumn("n_cells", _count_of(",", "bare") + 1).drop("bare")
-
-
-def _count_of(character: str, column: str) -> Column:
-    return F.octet_length(column) - F.octet_length(F.replace(column, F.lit(character)))
-
-
 def _multi_line_spans(lines: DataFrame, block_bits: int) -> DataFrame:
     """Give the ``first_line`` and ``last_line`` of every record that spans lines or is ``unclosed``.
 
     A line may leave a cell open when none was (it ``flips`` the state), and may end the same way whatever came
-    before it (it ``resets`` the state first). A quote opens a cell only at the cell's start, so the inch mark in
-    an unquoted ``2" kit`` stays text. A block of lines as a whole can be described by the same two flags.
+    before it (it ``resets`` the state first). A block of lines as a whole can be described by the same two flags.
     """
-    open_if_closed = F.col("text").rlike(_ENDS_INSIDE_QUOTES)
-    open_if_open = F.concat(F.lit('"'), "text").rlike(_ENDS_INSIDE_QUOTES)
-    irregular = lines.where(F.col("text").contains('"') & ~F.col("text").rlike(_WELL_FORMED)).select(
+    open_if_closed = ends_inside_quotes(F.col("text"), starts_inside=False)
+    open_if_open = ends_inside_quotes(F.col("text"), starts_inside=True)
+    irregular = lines.where(has_loose_quotes(F.col("text"))).select(
         *FILE_KEY,
         "line_no",
         F.shiftright("line_no", block_bits).alias("block"),

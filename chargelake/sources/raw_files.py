@@ -6,11 +6,11 @@ The raw folder has a subfolder per hospital, named by its ``hospital_key``, with
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from chargelake.functions.text import without_byte_order_mark
 from chargelake.operators.columns import conform
 from chargelake.operators.joins import broadcast_if_small
 from chargelake.runtime import materialize
 from chargelake.schemas import CONTROL_LIST, CSV_LINES, JSON_FILES
-from chargelake.sources.csv_records import LEADING_MARK
 from chargelake.storage.tables import Table, replace_together
 
 # Control list columns and the headings that a spreadsheet may use for them instead.
@@ -51,7 +51,7 @@ def read_csv_lines(spark: SparkSession, raw_dir: str) -> DataFrame:
 def read_json_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Give a row with the whole text of each JSON file, without a byte-order mark."""
     files = _read_text(spark, raw_dir, "json", whole=True)
-    text = F.regexp_replace("value", LEADING_MARK, "").alias("json_text")
+    text = without_byte_order_mark("value").alias("json_text")
     received_at = F.col("_metadata.file_modification_time").alias("received_at")
     return conform(files.select(_file_id(), received_at, text), JSON_FILES)
 

@@ -9,8 +9,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from chargelake.functions.csv_text import count_cells, split_cells
 from chargelake.schemas import CSV_LINES
-from chargelake.sources.csv_records import BLOCK_BITS, peek_lines, read_records, split_cells, with_cell_count
+from chargelake.sources.csv_records import BLOCK_BITS, peek_lines, read_records
 from chargelake.sources.json_documents import is_json_object
 from chargelake.sources.raw_files import land_files, read_control_list
 from chargelake.sources.tables import read_input
@@ -26,8 +27,8 @@ def random_csv(chance: random.Random, n_records: int) -> str:
 def parsed(spark, texts: list[str], block_bits: int = BLOCK_BITS):
     lines = [line for file_id, text in enumerate(texts) for line in csv_file("North", file_id, text)]
     random.Random(0).shuffle(lines)
-    records = with_cell_count(read_records(frame(spark, CSV_LINES, lines), block_bits))
-    return records.withColumn("cells", split_cells(F.col("text")))
+    records = read_records(frame(spark, CSV_LINES, lines), block_bits)
+    return records.withColumns({"cells": split_cells(F.col("text")), "n_cells": count_cells(F.col("text"))})
 
 
 def assert_read_as_by_python(spark, block_bits: int) -> None:
@@ -61,6 +62,11 @@ class TestCsvRecords:
         plan = executed_plan(read_records(read_input(spark, odd_dir, "csv_lines")))
         assert plan.count("FileScan parquet") == 1
 
+    def test_very_long_records_are_read_whole(self, spark):
+        many_cells, many_quotes = ",".join(['"a,""b"""'] * 50_000), '"' + 'x""' * 100_000 + '\n"'
+        records = parsed(spark, [many_cells, many_quotes]).select("n_cells", "cells")
+        assert_rows(records, [(50_000, ['a,"b"'] * 50_000), (1, ['x"' * 100_000 + "\n"])])
+
     def test_peeking_shows_the_start_of_every_file(self, spark):
         lines = frame(spark, CSV_LINES, csv_file("North", 1, "a\nb\nc") + csv_file("North", 2, "d"))
         assert values(peek_lines(lines, 2), "line_text") == ["a", "b", "d"]
