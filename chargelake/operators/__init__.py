@@ -1 +1 @@
-"""General DataFrame operators. None of them knows about hospitals, and none needs a group to fit in one task."""
+"""General DataFrame operators. They know nothing about hospitals, and are built for keys of any size."""

@@ -83,13 +83,15 @@ def find_conflicts(stage: DataFrame) -> DataFrame:
     # A first pass over hashes spares shuffling the texts of the many rates that have one price.
     # A collision only lets a few more rows into the exact pass.
     suspects = priced.groupBy("rate_hash").agg((F.min(DOLLAR) < F.max(DOLLAR)).alias("varies")).where("varies")
-    offers = priced.join(broadcast_if_small(suspects), "rate_hash", "semi").select(*keys, "load_id", DOLLAR).distinct()
-    rates = offers.groupBy(*keys).agg(
-        F.count_distinct(DOLLAR).alias("n_prices"),
-        F.count_distinct("load_id").alias("n_loads"),
-        F.min(DOLLAR).alias("min_dollar"),
-        F.max(DOLLAR).alias("max_dollar"),
-        (F.count("*") > F.count_distinct("load_id")).alias("within_load"),
+    offers = priced.join(broadcast_if_small(suspects), "rate_hash", "semi").withColumn("price", F.col(DOLLAR))
+    loads_and_prices = offers.groupingSets([[*keys, "load_id"], [*keys, "price"]], *keys, "load_id", "price")
+    ranges = loads_and_prices.agg(F.min(DOLLAR).alias("lowest"), F.max(DOLLAR).alias("highest"))
+    rates = ranges.groupBy(*keys).agg(
+        F.count("price").alias("n_prices"),
+        F.count("load_id").alias("n_loads"),
+        F.min("lowest").alias("min_dollar"),
+        F.max("highest").alias("max_dollar"),
+        F.bool_or(F.col("lowest") < F.col("highest")).alias("within_load"),
     )
     return rates.where("n_prices > 1")
 

@@ -56,7 +56,9 @@ def add_input(data_dir: Path, name: str, rows: Iterable[Mapping]) -> str:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_SCHEMAS[name]))
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir())):04}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(table, folder / "_writing")
+    (folder / "_writing").rename(folder / f"part-{len(list(folder.iterdir())):04}.parquet")
     return str(data_dir)
 
 

@@ -131,3 +131,17 @@ def test_json_files_lose_no_service_and_keep_their_lists_apart(spark, data, lake
     assert values(spark.read.parquet(f"{lake}/bronze/json_modifiers"), "modifier_code") == ["50"]
     quarantine = spark.read.parquet(f"{lake}/quarantine/json").select("file_id", "reason")
     assert_rows(quarantine, [(1, "not_one_json_object"), (2, "empty_file")])
+
+
+def test_a_json_field_of_the_wrong_shape_costs_only_that_field(spark, data):
+    charges = [{"gross_charge": 1, "payers_information": "none"}, None, {"gross_charge": {"usd": 3}}]
+    items = [
+        {"description": "Swab", "drug_information": 7, "code_information": [{"code": 42}], "standard_charges": charges},
+        {"description": "Scan", "code_information": {}, "standard_charges": [{"gross_charge": 2}]},
+    ]
+    text = json.dumps({"hospital_address": "1 Elm St", "standard_charge_information": items, "version": 2.0})
+    rates = json_files.ingest_json_files(spark, add_input(data, "json_files", [{"file_id": 1, "json_text": text}]))
+    assert_rows(
+        rates.where("version = '2.0'").select("description", "code", "gross_charge"),
+        [("Swab", "42", 1.0), ("Swab", "42", None), ("Swab", "42", None), ("Scan", None, 2.0)],
+    )

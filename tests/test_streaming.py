@@ -8,6 +8,7 @@ import pytest
 
 from chargelake.plans.stage.duckdb_sql import CLEANED_CHARGES_SQL
 from chargelake.schemas import DOLLAR
+from chargelake.sources.tables import stream_input
 from chargelake.storage.tables import AppendTable
 from chargelake.streaming import duckdb_sql, json_intake, layers, rates, summaries
 from tests.support import add_input, assert_matches_sql, assert_rows, for_each_statement, stage_line, stopped_at, values
@@ -97,3 +98,15 @@ def test_an_alert_is_appended_once_its_load_is_complete(spark, data, lake, arriv
 
     rates.stream_price_alerts(spark, str(data), lake, files_per_batch=1)
     assert_rows(rates.PriceAlerts(spark, lake).alerts.read().select("load_id", "price_ratio"), [(2, 2.0)])
+
+
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, data, lake):
+    volume = summaries.LoadVolume(spark, lake)
+    query = volume.start(stream_input(spark, deliver_batch(data, 0), "stage_charges"), interval="1 second")
+    try:
+        query.processAllAvailable()
+        deliver_batch(data, 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_matches_sql(volume.by_week(), str(data), duckdb_sql.WEEKLY_LOAD_VOLUME_SQL)
