@@ -1,68 +1,70 @@
-"""Each owner's nearest others by the exact Jaccard index of their items, as a sum of matrix products.
+"""Each owner's nearest others by the exact Jaccard index of their items.
 
-A self-join would emit a row for every two owners of every item. Here the items are dealt into shards, and each
-task multiplies its shard's owner-by-item matrix with its transpose, so an item that everyone holds costs no more
-than a rare one. Counts travel as one vector per owner and shard, and only the nearest few ever become rows. This
-suits up to tens of thousands of owners, with any number of items.
+A self-join would emit a row for every two owners of every item. Here each owner's items are packed into bitmaps,
+and the owners are dealt into blocks. A task compares two blocks by one matrix product, so an item that everyone
+holds costs no more than a rare one, and only each owner's nearest few ever become rows. This suits up to tens of
+thousands of owners and millions of shared items.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargelake.operators.dedup import top_per_key
 from chargelake.operators.numbering import number_rows
 from chargelake.runtime import materialize
 
-ITEMS_PER_SHARD = 2048
-MIN_SHARDS = 16
-OWNERS_PER_PRODUCT = 512
+OWNERS_PER_BLOCK = 256
+MIN_BLOCKS = 8
 
 
-def nearest_by_overlap(holdings: DataFrame, count: int, items_per_shard: int = ITEMS_PER_SHARD) -> DataFrame:
-    """Give ``owner``, ``rank``, ``other``, ``n_shared`` and ``similarity`` for two-column (owner, item) rows.
+def nearest_by_overlap(holdings: DataFrame, count: int) -> DataFrame:
+    """Give ``owner``, ``rank``, ``other``, ``n_shared`` and ``similarity`` for two-column (text owner, item) rows.
 
     An owner gets the ``count`` most similar of those it shares an item with; ties go to the lesser owner.
     """
     holdings = materialize(holdings.toDF("owner", "item").distinct())
-    owners, n_owners = number_rows(holdings.select("owner").distinct(), "number", ["owner"], after=-1)
-    n_items = holdings.agg(F.approx_count_distinct("item")).first()[0]
-    n_shards = max(math.ceil(n_items / items_per_shard), MIN_SHARDS)
+    sizes = holdings.groupBy("owner").agg(F.count("*").alias("n_items"))
+    n_blocks = max(math.ceil(sizes.count() / OWNERS_PER_BLOCK), MIN_BLOCKS)
 
-    def count_in_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard = pd.concat(batches)
-        columns, items = pd.factorize(shard["item"])
-        holds = np.zeros((n_owners, len(items)), dtype=np.float32)
-        holds[shard["number"], columns] = 1
-        sizes = holds.sum(axis=1, dtype=np.int32)
-        for numbers in np.array_split(np.arange(n_owners), math.ceil(n_owners / OWNERS_PER_PRODUCT)):
-            both = (holds[numbers] @ holds.T).astype(np.int32)
-            either = sizes[numbers, None] + sizes - both
-            yield pd.DataFrame({"number": numbers, "n_both": list(both), "n_either": list(either)})
+    def compare_blocks(bitmaps: pd.DataFrame) -> pd.DataFrame:
+        owners = bitmaps.drop_duplicates("owner").set_index("owner").sort_index()
+        shared = np.zeros((len(owners), len(owners)), dtype=np.int64)
+        for _, bucket in bitmaps.groupby("bucket"):
+            packed = np.frombuffer(b"".join(bucket["bits"]), dtype=np.uint8).reshape(len(bucket), -1)
+            holds = np.unpackbits(packed[:, packed.any(axis=0)], axis=1).astype(np.float32)
+            places = owners.index.get_indexer(bucket["owner"])
+            shared[np.ix_(places, places)] += (holds @ holds.T).astype(np.int64)
 
-    def pick_nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        both, either = np.zeros((2, n_owners), dtype=np.int64)
-        for shards in batches:
-            number = shards["number"].iloc[0]
-            both += shards["n_both"].sum()
-            either += shards["n_either"].sum()
-        both[number] = 0
-        similarity = both / either
-        nearest = np.argsort(-similarity, kind="stable")[: min(count, np.count_nonzero(both))]
-        ranked = {"rank": np.arange(1, len(nearest) + 1), "n_shared": both[nearest], "similarity": similarity[nearest]}
-        yield pd.DataFrame({"number": number, "other_number": nearest, **ranked})
+        n_items, block, partner = (owners[name].to_numpy() for name in ("n_items", "block", "partner"))
+        shared[partner[:, None] != block] = 0
+        np.fill_diagonal(shared, 0)
+        similarity = shared / (n_items[:, None] + n_items - shared)
+        nearest = np.argsort(-similarity, axis=1, kind="stable")[:, :count]
+        own, other = np.arange(len(owners)).repeat(nearest.shape[1]), nearest.ravel()
+        scores = {"n_shared": shared[own, other], "similarity": similarity[own, other]}
+        return pd.DataFrame({"owner": owners.index[own], "other": owners.index[other], **scores})
 
+    candidates = (
+        _shared_item_bitmaps(holdings)
+        .join(sizes, "owner")
+        .withColumn("block", F.pmod(F.xxhash64("owner"), F.lit(n_blocks)))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .groupBy(F.least("block", "partner"), F.greatest("block", "partner"))
+        .applyInPandas(compare_blocks, "owner STRING, other STRING, n_shared BIGINT, similarity DOUBLE")
+    )
+    ranked = top_per_key(candidates.where("n_shared > 0"), ["owner"], [F.desc("similarity"), "other"], count, "rank")
+    return ranked.select("owner", "rank", "other", "n_shared", "similarity")
+
+
+def _shared_item_bitmaps(holdings: DataFrame) -> DataFrame:
+    """Number the items that have several owners, and give each owner's ``bits`` for every ``bucket`` of them."""
+    items = number_rows(holdings.groupBy("item").count().where("count > 1").select("item"), "number").rows
     return (
-        holdings.join(owners, "owner")
-        .select("number", "item", F.pmod(F.xxhash64("item"), F.lit(n_shards)).alias("shard"))
-        .groupBy("shard")
-        .applyInPandas(count_in_shard, "number BIGINT, n_both ARRAY<INT>, n_either ARRAY<INT>")
-        .groupBy("number")
-        .applyInPandas(pick_nearest, "number BIGINT, other_number BIGINT, rank INT, n_shared BIGINT, similarity DOUBLE")
-        .join(owners, "number")
-        .join(owners.toDF("other_number", "other"), "other_number")
-        .select("owner", "rank", "other", "n_shared", "similarity")
+        holdings.join(items, "item")
+        .groupBy("owner", F.bitmap_bucket_number("number").alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
     )

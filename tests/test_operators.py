@@ -206,16 +206,18 @@ def test_spellings_connect_exactly_as_edit_distance_says(spark):
     assert connected_groups(texts, links) == connected_groups(texts, close)
 
 
-def test_overlaps_add_up_over_shards(spark):
+@pytest.mark.parametrize("count", [2, 50], ids=["nearest", "all"])
+def test_overlaps_add_up_over_blocks_and_bitmaps(spark, count):
     chance = random.Random(6)
-    items = {name: {0, *chance.sample(range(60), 15)} for name in "abcdefghijkl"} | {"alone": {99}}
+    items = {f"owner {number}": {0, *chance.sample(range(60), 15)} for number in range(40)}
+    items |= {"alone": {-1}, "large": set(range(40_000)), "Éven larger": set(range(5, 45_000))}
     expected = []
     for owner, own in items.items():
         others = [(other, len(own & theirs), len(own & theirs) / len(own | theirs)) for other, theirs in items.items()]
         nearest = sorted((row for row in others if row[0] != owner and row[1]), key=lambda row: (-row[2], row[0]))
-        expected += [(owner, rank, *row) for rank, row in enumerate(nearest, 1)]
+        expected += [(owner, rank, *row) for rank, row in enumerate(nearest[:count], 1)]
     holdings = frame(spark, "owner STRING, item INT", [(owner, item) for owner in items for item in items[owner]] * 2)
-    assert_rows(nearest_by_overlap(holdings, len(items), items_per_shard=8), expected)
+    assert_rows(nearest_by_overlap(holdings, count), expected)
 
 
 def test_without_tolerance_the_best_match_is_exact(spark):
