@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.operators.joins import join_null_safe
-from chargelake.runtime import materialize
+from chargelake.runtime import materialize, scratch_table
 
 EDGES_PER_CONTRACTION = 2_000_000
 
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, edges_per_contraction: int = EDGES_PE
     """
     links = _downward(edges.toDF("node", "parent"))
     while True:
-        links = materialize(_contract_locally(links.distinct(), edges_per_contraction))
+        links = scratch_table(_contract_locally(links.distinct(), edges_per_contraction))
         if _are_stars(links):
             return links.withColumnRenamed("parent", "component").distinct()
         links = _small_star(materialize(_large_star(links)))

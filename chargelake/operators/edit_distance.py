@@ -1,59 +1,63 @@
-"""Linking texts that are at most two edits apart, exactly and without comparing all pairs."""
+"""Linking texts that are at most two edits apart, exactly and without comparing any pairs.
+
+Cut a text in two places, dropping at most one character at each. Two texts can be cut into the same three pieces
+exactly if they are within two edits. Moreover, the cuts can always be made where the two part ways, as read from
+the front and from the back. So a text need only be cut at the few places where it parts from any other text.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_EDITS = 2
-
-# Up to this length texts are linked through patterns, whose number grows with the square of the length.
-MAX_PATTERN_LENGTH = 48
-
-_WILDCARD = "?"
+from chargelake.operators.joins import broadcast_if_small
+from chargelake.operators.placement import deal_out
 
 
 def near_spelling_links(texts: DataFrame) -> DataFrame:
-    """Link the distinct texts of a one-column DataFrame, none of which may contain a question mark.
+    """Link the distinct texts of a one-column DataFrame.
 
     Two texts end up connected exactly if a chain of texts leads from one to the other with at most two
-    insertions, deletions or substitutions per step. Not every close pair gets a link of its own.
-    """
-    texts = texts.toDF("text")
-    short = texts.where(F.length("text") <= MAX_PATTERN_LENGTH)
-    long = texts.where(F.length("text") > MAX_PATTERN_LENGTH - MAX_EDITS)
-    return _links_by_pattern(short).union(_links_by_segment(long))
-
-
-def _links_by_pattern(texts: DataFrame) -> DataFrame:
-    """Write each text with two wildcards, each replacing a character or standing between two.
-
-    Texts share such a pattern exactly if they are within two edits. So a pattern's texts need no comparing and
-    are all linked to the least of them; there are at most (alphabet + 1)^2.
+    insertions, deletions or substitutions per step. Not every close pair gets a link of its own: the texts with
+    the same pieces, of which there are at most (alphabet + 1)^2, are all linked to the least of them.
     """
-    with_wildcard = f"overlay(pattern PLACING '{_WILDCARD}' FROM place FOR replaced)"
-    patterns = texts.selectExpr("text", "text AS pattern", "0 AS last_place")
-    for _ in range(MAX_EDITS):
-        patterns = (
-            patterns.withColumn("place", F.expr("explode(sequence(last_place + 1, length(pattern) + 1))"))
-            .withColumn("replaced", F.expr("explode(array(0, 1))"))
-            .where("place + replaced <= length(pattern) + 1")
-            .selectExpr("text", f"{with_wildcard} AS pattern", "place AS last_place")
+    pieces = (
+        deal_out(_parting_places(texts.toDF("text")), "text")
+        .withColumn("head", F.explode("heads"))
+        .withColumn("first_gap", F.explode(F.lit([0, 1])))
+        .withColumn("second_gap", F.explode(F.lit([0, 1])))
+        .withColumn("rest", F.expr("length(text) - head - first_gap - second_gap"))
+        .withColumn("tail", F.expr("explode(array_append(tails, rest))"))
+        .where("tail BETWEEN 0 AND rest")
+        .selectExpr(
+            "text",
+            "left(text, head) AS front",
+            "substring(text, head + first_gap + 1, rest - tail) AS middle",
+            "right(text, tail) AS back",
         )
-    linked = patterns.select("text", F.min("text").over(Window.partitionBy("pattern")).alias("other"))
-    return linked.where("text != other")
-
-
-def _links_by_segment(texts: DataFrame) -> DataFrame:
-    """Cut each text in three. Two edits leave one segment intact and move it by at most two places."""
-    segments = MAX_EDITS + 1
-    start, end = f"length * segment div {segments}", f"length * (segment + 1) div {segments}"
-    nearby = F.explode(F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS)))
-
-    def cut(rows: DataFrame, name: str) -> DataFrame:
-        piece = f"substring(text, int({start}) + 1 + shift, int({end} - {start}))"
-        rows = rows.withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))))
-        return rows.selectExpr(f"text AS {name}", f"xxhash64(length, segment, {piece}) AS piece")
-
-    own = cut(texts.selectExpr("text", "length(text) AS length", "0 AS shift"), "text")
-    shorter = texts.selectExpr("text", f"explode(sequence(length(text) - {MAX_EDITS}, length(text))) AS length")
-    candidates = own.join(cut(shorter.withColumn("shift", nearby), "other"), "piece").where("text != other")
-    return candidates.select("text", "other").where(F.levenshtein("text", "other", MAX_EDITS) >= 0)
+    )
+    least = F.min("text").over(Window.partitionBy("middle", "back", "front"))
+    return pieces.select("text", least.alias("other")).where("text != other")
+
+
+def _parting_places(texts: DataFrame) -> DataFrame:
+    """List the lengths of the ``heads`` and ``tails`` that each text shares with one that then goes on differently."""
+    steps = (
+        deal_out(texts, "text")
+        .selectExpr("text", "stack(2, false, text, true, reverse(text)) AS (backwards, letters)")
+        .withColumn("place", F.expr("explode(sequence(0, length(text)))"))
+        .selectExpr(
+            "text",
+            "backwards",
+            "place",
+            "xxhash64(backwards, left(letters, place)) AS stem",
+            "xxhash64(substring(letters, place + 1, 1)) AS next_letter",
+        )
+    )
+    stems = steps.groupBy("stem").agg((F.min("next_letter") < F.max("next_letter")).alias("forks"))
+    return (
+        steps.join(broadcast_if_small(stems.where("forks")), "stem", "semi")
+        .groupBy("text")
+        .agg(
+            F.expr("collect_list(place) FILTER (WHERE NOT backwards) AS heads"),
+            F.expr("collect_list(place) FILTER (WHERE backwards) AS tails"),
+        )
+    )

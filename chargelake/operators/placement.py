@@ -1,4 +1,4 @@
-"""Dealing rows to the tasks that write a folder per key.
+"""Dealing rows to tasks, above all to those that write a folder per key.
 
 Shuffling by the key alone would leave the largest key to one task, and not shuffling may leave a tiny file per
 key and task. So keys are counted first: a small key gets one task and one file, a large one as many as it needs.
@@ -28,6 +28,12 @@ class KeyCounts(NamedTuple):
     gathered: bool
 
 
+def deal_out(rows: DataFrame, column: str) -> DataFrame:
+    """Give every core a share of rows that are few but costly, which Spark would pack into few tasks by their size."""
+    # Spark would skip a shuffle on the bare column if the rows were last grouped by it.
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(column))
+
+
 def count_keys(rows: DataFrame, column: str, rows_per_file: int = GATHERED_ROWS_PER_FILE) -> KeyCounts:
     """Count the rows of each folder key, and find out whether they are gathered well enough to need no shuffle."""
     pieces = rows.groupBy(column, F.spark_partition_id()).count()

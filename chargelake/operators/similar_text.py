@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chargelake.functions.text import character_grams
 from chargelake.operators.dedup import first_per_key
 from chargelake.operators.joins import broadcast_if_small, join_null_safe
+from chargelake.operators.placement import deal_out
 from chargelake.runtime import materialize
 
 GRAM_SIZE = 3
@@ -55,8 +56,7 @@ def _analysed(texts: DataFrame) -> DataFrame:
     Every trigram flips one bit of the bitmap, so two texts differ in at least as many trigrams as bits.
     """
     hashed = F.transform(character_grams("text", GRAM_SIZE), lambda gram: F.xxhash64(gram))
-    dealt = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
-    texts = materialize(dealt.withColumns({"id": F.unhex(F.md5("text")), "grams": hashed}))
+    texts = materialize(deal_out(texts, "text").withColumns({"id": F.unhex(F.md5("text")), "grams": hashed}))
 
     def bucket(band: int) -> str:
         minima = (f"min(xxhash64({band * HASHES_PER_BAND + row}, gram))" for row in range(HASHES_PER_BAND))

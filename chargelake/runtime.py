@@ -53,6 +53,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into Parquet in shared scratch space, from which Spark learns their true size.
+
+    A checkpoint keeps the estimate of its plan. A loop of self-joins squares that estimate on every pass, until
+    multiplying it takes longer than the work itself.
+    """
+    spark = rows.sparkSession
+    path = output_folder(spark, None)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """Make a DataFrame of a few values. Passing them through Arrow lets the optimiser see their exact size."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

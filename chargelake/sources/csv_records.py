@@ -25,6 +25,9 @@ BLOCK_BITS = 16
 # A line is compared only with the spans that touch its page.
 LINES_PER_PAGE = 128
 
+# A quote that stays open for longer was never meant to be closed by the one that happens to come next.
+MAX_LINES_PER_RECORD = 250_000
+
 _BLOCK_KEY = (*FILE_KEY, "block")
 
 
@@ -32,8 +35,8 @@ def read_records(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Turn (hospital_key, file_id, line_no, line_text) into RFC 4180 records.
 
     Each record has its ``line_no``, ``last_line_no`` and ``text``. It is ``unclosed`` if a quote stays open to
-    the end of the file; the text is then the line on which that happens. Byte-order marks and empty lines between
-    records are dropped.
+    the end of the file or for ``MAX_LINES_PER_RECORD``; the text is then only its first line, so that a stray quote
+    cannot pull a whole file into one row. Byte-order marks and empty lines between records are dropped.
     """
     text = F.col("line_text")
     unmarked = F.when(F.col("line_no") == 1, without_byte_order_mark(text)).otherwise(text)
@@ -107,7 +110,7 @@ def _multi_line_spans(lines: DataFrame, block_bits: int) -> DataFrame:
             *FILE_KEY,
             "line_no AS first_line",
             "coalesce(closing_line, file_end) AS last_line",
-            "closing_line IS NULL AS unclosed",
+            f"closing_line IS NULL OR closing_line - line_no >= {MAX_LINES_PER_RECORD} AS unclosed",
         )
     )
 

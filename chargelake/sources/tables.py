@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake import schemas
+from chargelake.operators.placement import deal_out
 from chargelake.storage.folders import Folder
 
 INPUT_SCHEMAS = {
@@ -65,7 +66,7 @@ def read_json_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     files, cores = read_input(spark, data_dir, "json_files"), spark.sparkContext.defaultParallelism
     if len(files.inputFiles()) < cores and _locate(spark, data_dir, "json_files").n_bytes() < cores * _BYTES_PER_SPLIT:
-        return files.repartition(cores, "file_id")
+        return deal_out(files, "file_id")
     return files
 
 

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from chargelake.operators.joins import broadcast_if_small
+from chargelake.operators.placement import deal_out
 from chargelake.plans.ingest.json_files import flatten_rates
 from chargelake.runtime import materialize, output_folder, run_together
 from chargelake.schemas import table_schema
@@ -38,17 +39,14 @@ class JsonIntake:
         They are entered in ``contents`` last. A batch that is replayed after a stop therefore finds the same
         texts unseen, and each table skips the batch if it already has it.
         """
-        spark = files.sparkSession
         hashed = files.select(F.sha2("json_text", 256).alias("text_sha256"), "file_id")
         receipts = self.receipts.append_once(hashed, batch_id)
         firsts = receipts.groupBy("text_sha256").agg(F.min("file_id").alias("file_id"))
         unseen = broadcast_if_small(firsts.join(self.contents.read(), "text_sha256", "anti"))
         new_files = files.join(unseen, "file_id", "semi")
-        # A batch is often too small to give every core a share of the parsing by itself.
-        dealt = new_files.repartition(spark.sparkContext.defaultParallelism, "file_id")
-        documents = materialize(parse_documents(dealt, CHARGE_FIELDS))
+        documents = materialize(parse_documents(deal_out(new_files, "file_id"), CHARGE_FIELDS))
         run_together(
-            spark,
+            files.sparkSession,
             lambda: self.rates.append_once(flatten_rates(documents), batch_id),
             lambda: self.quarantine.append_once(broken_files(new_files), batch_id),
         )

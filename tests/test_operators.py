@@ -2,7 +2,7 @@ import math
 import random
 import statistics
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, count, pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from chargelake.operators.columns import SchemaMismatch, conform, require_schema
 from chargelake.operators.components import connected_components
 from chargelake.operators.dedup import first_per_key, last_per_key, last_per_step, top_per_key
-from chargelake.operators.edit_distance import MAX_PATTERN_LENGTH, near_spelling_links
+from chargelake.operators.edit_distance import near_spelling_links
 from chargelake.operators.joins import broadcast_if_small, join_null_safe, pruning_filter
 from chargelake.operators.medians import group_medians
 from chargelake.operators.merge import unseen_rows, upserted
@@ -194,11 +194,22 @@ def test_components_follow_chains_and_hubs(spark, edges_per_contraction):
     edges = [*pairwise(chain), *((spokes[0], node) for node in spokes), *zip(pairs[::2], pairs[1::2], strict=True)]
     found = connected_components(frame(spark, "a BIGINT, b BIGINT", edges * 2), edges_per_contraction)
     assert_rows(found, [pair for pair in connected_groups(nodes, edges).items() if pair[0] != pair[1]])
+    # A size estimate that grew from pass to pass would stall the planner on longer chains.
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
+
+
+def test_a_lone_close_pair_is_always_linked(spark):
+    words = ["".join(letters) for length in range(5) for letters in product("ab", repeat=length)]
+    # A mark of its own keeps each pair far from all others, so that no chain can hide a missed link.
+    marks = (chr(0x4E00 + number) * 3 for number in count())
+    pairs = [(mark + left, mark + right) for mark, (left, right) in zip(marks, combinations(words, 2), strict=False)]
+    links = near_spelling_links(frame(spark, "text STRING", [(text,) for pair in pairs for text in pair]))
+    assert set(map(frozenset, links.collect())) == {frozenset(pair) for pair in pairs if edit_distance(*pair) <= 2}
 
 
 def test_spellings_connect_exactly_as_edit_distance_says(spark):
     chance = random.Random(5)
-    lengths = (8, 12, MAX_PATTERN_LENGTH - 1, MAX_PATTERN_LENGTH + 1, 70)
+    lengths = (8, 12, 47, 49, 70)
     stems = ["".join(chance.choices("abc", k=length)) for length in lengths]
     texts = sorted({mistyped(stem, chance.randrange(5), "abc", chance) for stem in stems for _ in range(14)})
     close = [pair for pair in combinations(texts, 2) if edit_distance(*pair) <= 2]
@@ -206,8 +217,8 @@ def test_spellings_connect_exactly_as_edit_distance_says(spark):
     assert connected_groups(texts, links) == connected_groups(texts, close)
 
 
-@pytest.mark.parametrize("count", [2, 50], ids=["nearest", "all"])
-def test_overlaps_add_up_over_blocks_and_bitmaps(spark, count):
+@pytest.mark.parametrize("n_nearest", [2, 50], ids=["nearest", "all"])
+def test_overlaps_add_up_over_blocks_and_bitmaps(spark, n_nearest):
     chance = random.Random(6)
     items = {f"owner {number}": {0, *chance.sample(range(60), 15)} for number in range(40)}
     items |= {"alone": {-1}, "large": set(range(40_000)), "Éven larger": set(range(5, 45_000))}
@@ -215,9 +226,9 @@ def test_overlaps_add_up_over_blocks_and_bitmaps(spark, count):
     for owner, own in items.items():
         others = [(other, len(own & theirs), len(own & theirs) / len(own | theirs)) for other, theirs in items.items()]
         nearest = sorted((row for row in others if row[0] != owner and row[1]), key=lambda row: (-row[2], row[0]))
-        expected += [(owner, rank, *row) for rank, row in enumerate(nearest[:count], 1)]
+        expected += [(owner, rank, *row) for rank, row in enumerate(nearest[:n_nearest], 1)]
     holdings = frame(spark, "owner STRING, item INT", [(owner, item) for owner in items for item in items[owner]] * 2)
-    assert_rows(nearest_by_overlap(holdings, count), expected)
+    assert_rows(nearest_by_overlap(holdings, n_nearest), expected)
 
 
 def test_without_tolerance_the_best_match_is_exact(spark):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chargelake.functions.csv_text import count_cells, split_cells
 from chargelake.schemas import CSV_LINES
+from chargelake.sources import csv_records
 from chargelake.sources.csv_records import BLOCK_BITS, peek_lines, read_records
 from chargelake.sources.json_documents import is_json_object
 from chargelake.sources.raw_files import land_files, read_control_list
@@ -57,6 +58,11 @@ class TestCsvRecords:
         expected = [(0, 1, 1, False, "a"), (0, 2, 302, True, '"b,c'), (1, 1, 1, False, "e"), (1, 3, 3, False, "f")]
         assert_rows(records, expected)
 
+    def test_stray_quotes_far_apart_do_not_make_one_giant_record(self, spark, monkeypatch):
+        monkeypatch.setattr(csv_records, "MAX_LINES_PER_RECORD", 100)
+        records = parsed(spark, ['"a' + "\nb" * 200 + '\nc"\nd']).select("line_no", "last_line_no", "unclosed", "text")
+        assert_rows(records, [(1, 202, True, '"a'), (203, 203, False, "d")])
+
     @pytest.mark.usefixtures("nothing_fits_broadcast")
     def test_lines_are_shuffled_at_most_once(self, spark, odd_dir):
         plan = executed_plan(read_records(read_input(spark, odd_dir, "csv_lines")))
