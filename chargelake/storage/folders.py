@@ -59,6 +59,11 @@ class Folder:
         """Add up the sizes of all files inside."""
         return self._store.getContentSummary(self._location()).getLength()
 
+    def create(self) -> None:
+        """Make the folder and its parents, unless they are there."""
+        if not self._store.mkdirs(self._location()):
+            raise OSError(f"Could not create {self.path}")
+
     def move_to(self, target: Self) -> None:
         """Rename the folder in one step. The target must not exist."""
         if target.exists():
