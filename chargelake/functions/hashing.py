@@ -33,3 +33,9 @@ def row_digest(*values: Column | str) -> Column:
     # The hash skips nulls, so flags have to say where they are.
     marked = [*values, *map(F.isnull, values)]
     return F.struct(F.xxhash64(F.lit(1), *marked).alias("high"), F.xxhash64(F.lit(2), *marked).alias("low"))
+
+
+def set_digest(*values: Column | str) -> Column:
+    """Aggregate the rows of a group to a value that changes with any of them, but not with their order."""
+    digest = row_digest(*values)
+    return F.struct(*(F.sum(digest[half].cast("decimal(20, 0)")).alias(half) for half in DIGEST_TYPE.names))

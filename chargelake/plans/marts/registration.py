@@ -9,7 +9,7 @@ from chargelake.plans.marts.summaries import refresh_marts
 from chargelake.plans.warehouse.methodology_star import MethodologyStar
 from chargelake.runtime import output_folder
 from chargelake.sources.tables import read_input
-from chargelake.storage.catalog import Database, database_name
+from chargelake.storage.catalog import Database, lake_database
 from chargelake.storage.tables import Table
 
 _ROW_COUNT = "SELECT ? AS database_name, ? AS table_name, count(*) AS row_count FROM IDENTIFIER(?)"
@@ -36,7 +36,6 @@ def catalog_register(spark: SparkSession, data_dir: str, output_dir: str | None
     marts = refresh_marts(star.as_star(), folders["gold"])
 
     def registered(label: str, tables: Mapping[str, Table]) -> DataFrame:
-        name = label if output_dir else database_name(label, lake)
-        return register_and_count(Database(spark, name, folders[label]), label, tables)
+        return register_and_count(lake_database(spark, label, folders[label], is_scratch=not output_dir), label, tables)
 
     return registered("warehouse", star.tables).union(registered("gold", marts))

@@ -53,7 +53,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into Parquet in shared scratch space, from which Spark learns their true size.
 
     A checkpoint keeps the estimate of its plan. A loop of self-joins squares that estimate on every pass, until
@@ -61,7 +61,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = output_folder(spark, None)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

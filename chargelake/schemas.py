@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DoubleType,
     IntegerType,
@@ -68,6 +69,7 @@ CONTROL_LIST = table_schema(
 )
 CSV_LINES = table_schema(("file_id", "hospital_key", "line_no", "line_text"))
 JSON_FILES = table_schema(("file_id", "received_at", "json_text"), received_at=TimestampNTZType())
+FOLDER_FILES = table_schema(("file_id", "hospital_key", "file_name", "content"), content=BinaryType())
 
 BRONZE_TALL = table_schema(
     (

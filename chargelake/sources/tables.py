@@ -1,7 +1,7 @@
 """The input tables of the jobs.
 
-A data folder holds each as ``<name>.parquet``, a file or a folder. A lake that jobs have written is a data folder
-too: where there is no such entry, the table is read from its place in the lake.
+A data folder holds each as ``<name>.parquet``, a file or a folder, or under the name of another format. A lake that
+jobs have written is a data folder too: where there is no such entry, the table is read from its place in the lake.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from chargelake import schemas
 from chargelake.operators.placement import deal_out
 from chargelake.storage.folders import Folder
+from chargelake.storage.formats import PARQUET, format_options, has_format
+from chargelake.storage.swaps import finish_swaps
 
 INPUT_SCHEMAS = {
     "control_list": schemas.CONTROL_LIST,
     "csv_lines": schemas.CSV_LINES,
     "json_files": schemas.JSON_FILES,
+    "folder_files": schemas.FOLDER_FILES,
     "bronze_tall": schemas.BRONZE_TALL,
     "bronze_wide": schemas.BRONZE_GROUPED,
     "silver_charges": schemas.SILVER,
@@ -41,21 +44,50 @@ LAKE_LOCATIONS = {
 _BYTES_PER_SPLIT = 128 * 1024 * 1024
 
 
-def _locate(spark: SparkSession, data_dir: str, name: str) -> Folder:
-    data = Folder.at(spark, data_dir)
-    places = [f"{name}.parquet", *([LAKE_LOCATIONS[name]] if name in LAKE_LOCATIONS else [])]
-    table = next((data / place for place in places if (data / place).exists()), None)
-    if table is None:
-        raise FileNotFoundError(f"{data_dir} holds no {' or '.join(places)}")
-    if not table.is_file() and (table / "_delta_log").exists():
-        raise ValueError(f"{table.path} is a Delta table, whose files may hold deleted rows. Export it as Parquet.")
+def _places(name: str, table_format: str) -> list[str]:
+    in_lake = [LAKE_LOCATIONS[name]] if name in LAKE_LOCATIONS and table_format == PARQUET else []
+    return [f"{name}.{table_format}", *in_lake]
+
+
+def find_input(spark: SparkSession, data_dir: str, name: str, table_format: str = PARQUET) -> Folder | None:
+    """Give the place of an input table, if there is one, first finishing a swap that a stopped job has left."""
+    for place in _places(name, table_format):
+        finish_swaps(table := Folder.at(spark, data_dir) / place)
+        if table.exists():
+            return table
+    return None
+
+
+def is_outside_input(spark: SparkSession, data_dir: str, name: str, own: Folder) -> bool:
+    """Tell whether the data folder holds a table anywhere else than in the folder ``own``."""
+    found = find_input(spark, data_dir, name)
+    return found is not None and found.uri() != own.uri()
+
+
+def _locate(spark: SparkSession, data_dir: str, name: str, table_format: str = PARQUET) -> Folder:
+    if (table := find_input(spark, data_dir, name, table_format)) is None:
+        raise FileNotFoundError(f"{data_dir} holds no {' or '.join(_places(name, table_format))}")
     return table
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, hospital: str | None = None) -> DataFrame:
+def _is_delta(spark: SparkSession, table: Folder) -> bool:
+    """Tell a Delta table from plain files. Its files may hold deleted rows, so only its own source may read it."""
+    is_delta = not table.is_file() and (table / "_delta_log").exists()
+    if is_delta and not has_format(spark, "delta"):
+        raise ValueError(f"{table.path} is a Delta table. Add Delta Lake to the session, or export it as Parquet.")
+    return is_delta
+
+
+def read_input(
+    spark: SparkSession, data_dir: str, name: str, hospital: str | None = None, table_format: str = PARQUET
+) -> DataFrame:
     """Read an input table under its declared schema: all of it, or the rows of one ``hospital_key``."""
-    schema = INPUT_SCHEMAS[name]
-    rows = spark.read.schema(schema).parquet(_locate(spark, data_dir, name).path).to(schema)
+    schema, table = INPUT_SCHEMAS[name], _locate(spark, data_dir, name, table_format)
+    if _is_delta(spark, table):
+        reader = spark.read.format("delta")
+    else:
+        reader = spark.read.format(table_format).options(**format_options(table_format)).schema(schema)
+    rows = reader.load(table.path).to(schema)
     return rows if hospital is None else rows.where(F.col("hospital_key") == hospital)
 
 
@@ -73,9 +105,10 @@ def read_json_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of its files, oldest first."""
     schema, table = INPUT_SCHEMAS[name], _locate(spark, data_dir, name)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream
+    reader = reader.format("delta") if _is_delta(spark, table) else reader.format(PARQUET).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but accepts a glob that matches it.
     path = (table.parent / f"{{{table.name}}}").path if table.is_file() else table.path
-    return reader.parquet(path).to(schema)
+    return reader.load(path).to(schema)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from chargelake.operators.columns import quoted, require_schema
 from chargelake.runtime import literal_rows
 from chargelake.storage.folders import Folder
+from chargelake.storage.formats import format_options
 from chargelake.storage.tables import Table
 
 
@@ -18,13 +19,14 @@ def database_name(stem: str, lake: str) -> str:
 
 
 class Database:
-    """A database of the session catalog, created at ``location`` if it is missing."""
+    """A database of the session catalog, created at ``location``, if one is given, when it is missing."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = name
-        create = f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION :location"
-        spark.sql(create, {"location": Folder.at(spark, location).uri()})
+        if location:
+            create = f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION :location"
+            spark.sql(create, {"location": Folder.at(spark, location).uri()})
         self.folder = Folder.at(spark, unquote(spark.catalog.getDatabase(name).locationUri))
 
     def qualified(self, table: str) -> str:
@@ -37,13 +39,19 @@ class Database:
         if catalog.tableExists(full_name):
             self.spark.sql(f"ALTER TABLE {full_name} SET LOCATION :location", {"location": location})
         else:
-            catalog.createTable(full_name, location, "parquet", table.schema, recursiveFileLookup="true")
+            options = {**format_options(table.format), "recursiveFileLookup": "true"}
+            catalog.createTable(full_name, location, table.format, table.schema, **options)
 
     def describe(self, name: str) -> DataFrame:
         """List a table's columns, type, format and location."""
         return self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)}")
 
 
+def lake_database(spark: SparkSession, name: str, location: str, is_scratch: bool) -> Database:
+    """Open a job's database. That of a scratch run gets a suffix, so that it never takes the place of a real one."""
+    return Database(spark, database_name(name, location) if is_scratch else name, location)
+
+
 class ManagedTable:
     """A table in its database's folder. It reads as empty until the first write creates it.
 
@@ -55,9 +63,9 @@ class ManagedTable:
         self.name = database.qualified(name)
         self.schema = schema
         self.column = column
-        folder = database.folder / name
-        if not self.exists() and folder.exists():
-            self._adopt(folder)
+        self.folder = database.folder / name
+        if not self.exists() and self.folder.exists():
+            self._adopt()
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -83,13 +91,13 @@ class ManagedTable:
         """Tell the catalog how large the table is. Spark never broadcasts a partitioned table of unknown size."""
         self.spark.sql(f"ANALYZE TABLE {self.name} COMPUTE STATISTICS NOSCAN")
 
-    def _adopt(self, folder: Folder) -> None:
+    def _adopt(self) -> None:
         """Register the files of an earlier session, which a catalog without a metastore has forgotten."""
         partitioning = f"PARTITIONED BY ({self.column})" if self.column else ""
         self.spark.sql(
             f"""CREATE TABLE {self.name} ({self.schema.toDDL()}) USING parquet {partitioning}
             OPTIONS (partitionOverwriteMode 'dynamic') LOCATION :location""",
-            {"location": folder.path},
+            {"location": self.folder.path},
         )
         if self.column:
             self.spark.catalog.recoverPartitions(self.name)

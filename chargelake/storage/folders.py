@@ -72,6 +72,10 @@ class Folder:
         if not self._store.rename(self._location(), target._location()):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete the folder and all in it. Only for folders that the same run has made."""
+        self._store.delete(self._location(), True)
+
     def _location(self) -> JavaObject:
         return self._hadoop_path(self.path)
 

@@ -72,9 +72,4 @@ class HospitalFolders(PartitionedTable):
 
         A hospital that has no rows any more is left without a folder.
         """
-        earlier = [folder for key, folder in self.folders().items() if key in hospitals]
-        written = set(self.replace_partitions(rows))
-        replaced = self._new_folder("_replaced")
-        for folder in earlier:
-            if folder.name not in written:
-                folder.move_to(replaced / folder.name)
+        self.replace_partitions(rows, [folder.name for key, folder in self.folders().items() if key in hospitals])

@@ -1,43 +1,41 @@
-"""Parquet tables that a failed job cannot leave half written.
+"""Tables of files that a failed job cannot leave half written.
 
-Spark's plain overwrite deletes a table before it computes the new rows. Here new rows are written to a hidden
-folder beside the table and become visible by a rename:
+Spark's plain overwrite deletes a table before it computes the new rows. Here new rows are written beside the table
+and become visible by a :class:`~chargelake.storage.swaps.Swap`. A table takes one writing job at a time.
 
-``_staging``
-    Rows that are being written. A failure here leaves the table as it was.
-``_incoming``
-    Complete rows that are being swapped in. If a run stops now, the next one to open the table finishes the swap.
-``_replaced``
-    What the table held before, kept so that a bad load can be undone. Nothing is ever deleted.
-
-A table takes one writing job at a time.
+What a job found in a table is always kept under ``_replaced``. A job that replaces its own output again and again,
+as a stream does, keeps only the newest ``spark.chargelake.ownVersionsKept`` of those versions (default 1).
 """
 
-import uuid
-from collections.abc import Mapping
-from datetime import UTC, datetime
+from collections import deque
+from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from chargelake.operators.columns import require_schema
 from chargelake.runtime import literal_rows, run_together
 from chargelake.storage.folders import Folder
+from chargelake.storage.formats import PARQUET, format_options
+from chargelake.storage.swaps import Swap, finish_swaps, new_staging_folder
+
+VERSIONS_KEPT_SETTING = "spark.chargelake.ownVersionsKept"
 
 
 class Table:
-    """A Parquet folder that is replaced as a whole.
+    """A folder that is replaced as a whole.
 
     With a schema, written rows are checked against it and a missing table reads as empty. Without one, the
     table has the merged columns of its files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None, table_format: str = PARQUET):
         self.spark = spark
         self.schema = schema
+        self.format = table_format
         self.folder = Folder.at(spark, path)
-        self._incoming = self.folder.parent / "_incoming" / self.folder.name
+        self._own_versions: dict[str, deque[Swap]] = {}
 
     @property
     def path(self) -> str:
@@ -45,7 +43,7 @@ class Table:
 
     def exists(self) -> bool:
         """Tell whether the table was ever written, first finishing a swap that stopped half way."""
-        self._finish_swap()
+        finish_swaps(self.folder)
         return self.folder.exists()
 
     def read(self) -> DataFrame:
@@ -56,58 +54,36 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content. They may be computed from the table itself."""
-        self.swap_in(self.prepare(rows))
+        replace_together({self: rows})
 
-    def prepare(self, rows: DataFrame) -> Folder:
-        """Write ``rows`` to a hidden folder, for :meth:`swap_in`. The table does not change yet."""
-        prepared = self._new_folder("_staging")
-        self._write(self._checked(rows), prepared)
-        return prepared
+    def _prepare(self, rows: DataFrame, swap: Swap) -> None:
+        finish_swaps(self.folder)
+        self._write(rows, swap.whole(self.folder))
 
-    def swap_in(self, prepared: Folder) -> None:
-        """Put a folder from :meth:`prepare` in the table's place."""
-        prepared.move_to(self._incoming if self.exists() else self.folder)
-        self._finish_swap()
+    def _limit_own_versions(self, swap: Swap, entries: Collection[str]) -> None:
+        """Note that a swap wrote these entries, and remove the surplus of what earlier swaps of this object wrote."""
+        n_kept = int(self.spark.conf.get(VERSIONS_KEPT_SETTING, "1"))
+        for entry in entries:
+            if entry in self._own_versions:
+                self._own_versions[entry].append(swap)
+            holders = self._own_versions.setdefault(entry, deque())
+            while len(holders) > n_kept:
+                holders.popleft().forget(entry)
 
-    def _finish_swap(self) -> None:
-        if self._incoming.exists():
-            self._swap(self._incoming, self.folder, self._new_folder("_replaced"))
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.format).options(**format_options(self.format))
 
-    @staticmethod
-    def _swap(new: Folder, current: Folder, keep_as: Folder) -> None:
-        if current.exists():
-            current.move_to(keep_as)
-        new.move_to(current)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        checked = rows if self.schema is None else require_schema(rows, self.schema)
+        return checked.write.format(self.format).options(**format_options(self.format))
 
     def _scan(self, folder: Folder) -> DataFrame:
-        reader = self.spark.read.option("recursiveFileLookup", True)
+        reader = self._reader().option("recursiveFileLookup", True)
         reader = reader.option("mergeSchema", True) if self.schema is None else reader.schema(self.schema)
-        return reader.parquet(folder.path)
-
-    def _checked(self, rows: DataFrame) -> DataFrame:
-        return rows if self.schema is None else require_schema(rows, self.schema)
+        return reader.load(folder.path)
 
     def _write(self, rows: DataFrame, folder: Folder) -> None:
-        rows.write.parquet(folder.path)
-
-    def _new_folder(self, hidden_folder: str) -> Folder:
-        name = f"{self.folder.name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        return self.folder.parent / hidden_folder / name
-
-
-def replace_together(contents: Mapping[Table, DataFrame]) -> None:
-    """Replace several tables, in the order given, but only once the rows of all of them are written."""
-    spark = next(iter(contents)).spark
-    prepared = run_together(spark, *(partial(table.prepare, rows) for table, rows in contents.items()))
-    for table, folder in zip(contents, prepared, strict=True):
-        table.swap_in(folder)
-
-
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` by ``rows`` and return what it then holds."""
-    table = Table(rows.sparkSession, path, rows.schema)
-    table.replace(rows)
-    return table.read()
+        self._writer(rows).save(folder.path)
 
 
 class AppendTable(Table):
@@ -117,7 +93,7 @@ class AppendTable(Table):
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all of ``rows`` or none as the next batch, and return them as stored."""
-        return self._add_batch(rows, max(self._batch_numbers(), default=-1) + 1)
+        return self._add_batch(rows, self._next_batch())
 
     def append_once(self, rows: DataFrame, batch: int) -> DataFrame:
         """Add ``rows`` as the batch of this number unless it is there already, and return what it holds."""
@@ -127,18 +103,21 @@ class AppendTable(Table):
 
     def last_batch(self) -> DataFrame:
         """Read only the rows that were added last."""
-        numbers = self._batch_numbers()
-        return self._scan(self._batch_folder(max(numbers))) if numbers else self.read()
+        following = self._next_batch()
+        return self._scan(self._batch_folder(following - 1)) if following else self.read()
 
     def _add_batch(self, rows: DataFrame, batch: int) -> DataFrame:
-        written = self._new_folder("_staging")
-        self._checked(rows).write.parquet(written.path)
+        written = new_staging_folder(self.folder.parent)
+        self._writer(rows).save(written.path)
         written.move_to(self._batch_folder(batch))
         return self._scan(self._batch_folder(batch))
 
-    def _batch_numbers(self) -> list[int]:
-        names = self.folder.names() if self.exists() else []
-        return [int(name.removeprefix(self._PREFIX)) for name in names if name.startswith(self._PREFIX)]
+    def _prepare_batch(self, rows: DataFrame, swap: Swap) -> None:
+        self._writer(rows).save((swap.parts(self.folder) / self._batch_folder(self._next_batch()).name).path)
+
+    def _next_batch(self) -> int:
+        names = [name for name in self.folder.names() if name.startswith(self._PREFIX)] if self.exists() else []
+        return max((int(name.removeprefix(self._PREFIX)) + 1 for name in names), default=0)
 
     def _batch_folder(self, batch: int) -> Folder:
         return self.folder / f"{self._PREFIX}{batch}"
@@ -156,34 +135,62 @@ class PartitionedTable(Table):
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None, column: str):
         super().__init__(spark, path, schema)
         self.column = column
-        self._incoming_partitions = self._incoming.parent / f"{self.folder.name}.partitions"
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the folders. A stop may leave only some of them, so append rows that a rerun can recognise."""
-        self._finish_swap()
-        self._checked(rows).write.partitionBy(self.column).mode("append").parquet(self.path)
-
-    def replace_partitions(self, rows: DataFrame) -> list[str]:
-        """Replace the folders that ``rows`` fall in, all of them or none, and return their names."""
-        prepared = self.prepare(rows)
-        names = prepared.names()
-        prepared.move_to(self._incoming_partitions if self.exists() else self.folder)
-        self._finish_swap()
-        return names
-
-    def _finish_swap(self) -> None:
-        super()._finish_swap()
-        incoming = self._incoming_partitions
-        if incoming.exists():
-            replaced = self._new_folder("_replaced")
-            for name in incoming.names():
-                self._swap(incoming / name, self.folder / name, replaced / name)
-            incoming.move_to(replaced / "_swapped")
-
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
-        rows.write.partitionBy(self.column).parquet(folder.path)
+        finish_swaps(self.folder)
+        self._writer(rows).mode("append").save(self.path)
+
+    def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        """Replace the folders that ``rows`` fall in, all of them or none.
+
+        The folders named in ``emptied`` go in the same step, unless ``rows`` fill them again.
+        """
+        swap, is_new = Swap(self.folder.parent), not self.exists()
+        written = new_staging_folder(self.folder.parent) if is_new else swap.parts(self.folder)
+        self._write(rows, written)
+        if is_new:
+            written.move_to(self.folder)
+            return
+        names = written.names()
+        for name in set(emptied).difference(names):
+            swap.drop(self.folder, name)
+        swap.commit()
+        self._limit_own_versions(swap, [f"{self.folder.name}/{name}" for name in names])
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows).partitionBy(self.column)
 
     def _scan(self, folder: Folder) -> DataFrame:
         # Left to itself, Spark would infer the column's type from the folder names and turn "007" into 7.
         schema = self.schema or super()._scan(folder).schema.add(self.column, "string")
-        return self.spark.read.schema(schema).parquet(folder.path).select(*schema.names)
+        return self._reader().schema(schema).load(folder.path).select(*schema.names)
+
+
+def replace_together(
+    contents: Mapping[Table, DataFrame], appending: Mapping[AppendTable, DataFrame] | None = None
+) -> None:
+    """Replace some tables and append to others, but only once the rows for all of them are written.
+
+    Tables in the same folder change as one, even if the run stops while they are being moved.
+    """
+    appending = appending or {}
+    tables = [*contents, *appending]
+    swaps = {table.folder.parent.path: Swap(table.folder.parent) for table in tables}
+    swap_of = {table: swaps[table.folder.parent.path] for table in tables}
+    run_together(
+        tables[0].spark,
+        *(partial(table._prepare, rows, swap_of[table]) for table, rows in contents.items()),
+        *(partial(table._prepare_batch, rows, swap_of[table]) for table, rows in appending.items()),
+    )
+    for swap in swaps.values():
+        swap.commit()
+    for table in contents:
+        table._limit_own_versions(swap_of[table], [table.folder.name])
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` by ``rows`` and return what it then holds."""
+    table = Table(rows.sparkSession, path, rows.schema)
+    table.replace(rows)
+    return table.read()

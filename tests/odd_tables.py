@@ -14,7 +14,7 @@ SHARE_OF_ODD_VALUES = 0.02
 SHARE_OF_REPEATS = 0.05
 
 # Tables that stay as they are, tables whose rows may repeat, and the columns that are never touched.
-_VERBATIM = ("csv_lines", "json_files")
+_VERBATIM = ("csv_lines", "json_files", "folder_files")
 _REPEATING = ("bronze_tall", "bronze_wide", "silver_charges", "stage_charges")
 _NEVER_NULL = ("hospital_key", "load_id", "line_no", "loaded_at", "hospital_id", "code_id")
 

@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime
 from functools import cache
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from chargelake.runtime import literal_rows
 from chargelake.sources.tables import INPUT_SCHEMAS
+from chargelake.storage.folders import Folder
 
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
@@ -45,10 +47,29 @@ def stage_line(load_id: int, line_no: int, dollar: float | None = None, **values
     return {"load_id": load_id, "line_no": line_no, **usual, **values}
 
 
+def line(hospital_key: str, dollar: float | None = None, **values) -> dict:
+    """Describe a stage row for :func:`add_lines`."""
+    return {"hospital_key": hospital_key, "dollar": dollar, **values}
+
+
+def add_lines(data_dir: Path, lines: Iterable[Mapping]) -> str:
+    """Add stage rows, which are the numbered lines of load 1 unless they say otherwise."""
+    rows = (stage_line(**{"load_id": 1, "line_no": number, **own}) for number, own in enumerate(lines, 1))
+    return add_input(data_dir, "stage_charges", rows)
+
+
+def add_star(data_dir: Path, **tables: Iterable[Sequence]) -> str:
+    """Add the tables of a stored star from tuples, which may leave out nulls at their ends."""
+    for name, rows in tables.items():
+        columns = INPUT_SCHEMAS[f"wh_{name}"].names
+        add_input(data_dir, f"wh_{name}", (dict(zip(columns, row, strict=False)) for row in rows))
+    return str(data_dir)
+
+
 def csv_file(hospital_key: str, file_id: int, text: str) -> list[dict]:
     """Cut the text of a file into rows of the lines table."""
     lines = enumerate(text.split("\n"), 1)
-    return [{"file_id": file_id, "hospital_key": hospital_key, "line_no": n, "line_text": line} for n, line in lines]
+    return [{"file_id": file_id, "hospital_key": hospital_key, "line_no": n, "line_text": own} for n, own in lines]
 
 
 def add_input(data_dir: Path, name: str, rows: Iterable[Mapping]) -> str:
@@ -156,6 +177,22 @@ def stopped_at(owner: object, method: str, when: Callable[..., bool] = lambda *_
         yield
 
 
+def stops_at_move(number: int, action: Callable[[], object]) -> bool:
+    """Run ``action`` so that it stops before its rename of this number, counted from 0; false if it has fewer."""
+    original, moves = Folder.move_to, count()
+
+    def stopping(folder: Folder, target: Folder) -> None:
+        if next(moves) == number:
+            raise InterruptedError
+        original(folder, target)
+
+    with pytest.MonkeyPatch.context() as patch, suppress(InterruptedError):
+        patch.setattr(Folder, "move_to", stopping)
+        action()
+        return False
+    return True
+
+
 def connected_groups(nodes: Iterable, links: Iterable[Sequence]) -> dict:
     """Map each node to the least node that it is connected with, by brute force."""
     groups = {node: {node} for node in nodes}

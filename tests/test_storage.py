@@ -1,4 +1,5 @@
 import threading
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
@@ -7,13 +8,14 @@ from pyspark.sql.types import LongType
 
 from chargelake.operators.columns import SchemaMismatch
 from chargelake.runtime import output_folder, run_together, shared_folder
-from chargelake.schemas import table_schema
+from chargelake.schemas import SILVER, STAR_PLAN, STAR_SETTING, table_schema
+from chargelake.sources.tables import read_input
 from chargelake.storage.catalog import Database, ManagedTable, database_name
 from chargelake.storage.folders import SPARK_ERRORS, Folder
 from chargelake.storage.hospital_folders import HospitalFolders
 from chargelake.storage.run_log import RunLog
-from chargelake.storage.tables import AppendTable, Table, replace_together
-from tests.support import assert_rows, corrupt, data_files, failing, frame, stopped_at, values
+from chargelake.storage.tables import VERSIONS_KEPT_SETTING, AppendTable, Table, replace_together
+from tests.support import assert_rows, corrupt, data_files, failing, frame, stopped_at, stops_at_move, values
 
 SCHEMA = table_schema(("hospital_key", "n"), n=LongType())
 
@@ -41,6 +43,17 @@ class TestTable:
         assert_rows(table.read(), [("a", 2)])
         assert_rows(spark.read.parquet(*map(str, data_files(f"{lake}/_replaced"))), [("a", 1)])
 
+    @pytest.mark.parametrize(("n_kept", "kept"), [(0, [1]), (2, [1, 4, 5])])
+    def test_a_job_prunes_its_own_versions_but_never_what_it_found(self, spark, lake, table, rows, n_kept, kept):
+        later_job = Table(spark, table.path, SCHEMA)
+        spark.conf.set(VERSIONS_KEPT_SETTING, n_kept)
+        try:
+            for version in range(2, 7):
+                later_job.replace(rows(a=version))
+        finally:
+            spark.conf.unset(VERSIONS_KEPT_SETTING)
+        assert values(spark.read.parquet(*map(str, data_files(f"{lake}/_replaced"))), "n") == kept
+
     def test_rows_of_another_schema_are_refused(self, table, rows):
         with pytest.raises(SchemaMismatch):
             table.replace(rows(a=2).drop("n"))
@@ -103,6 +116,35 @@ class TestHospitalFolders:
         assert values(layer.read(["", "007"]), "hospital_key") == ["", "007"]
 
 
+class TestAStopAtAnyRename:
+    def test_shows_readers_all_old_or_all_new_tables(self, spark, tmp_path):
+        def write(lake: str, version: int) -> None:
+            schemas = {"setting": STAR_SETTING, "plan": STAR_PLAN}
+            tables = [AppendTable(spark, f"{lake}/star/dim_{name}", schema) for name, schema in schemas.items()]
+            replace_together({own: frame(spark, own.schema, [{own.schema.names[0]: version}]) for own in tables})
+
+        seen = []
+        for move in count():
+            write(lake := str(tmp_path / str(move)), 1)
+            if not stops_at_move(move, lambda: write(lake, 2)):
+                break
+            seen.append([read_input(spark, lake, name).first()[0] for name in ("wh_plan", "wh_setting")])
+        assert seen == [[1, 1]] + [[2, 2]] * 5
+
+    def test_shows_readers_all_old_or_all_new_hospitals(self, spark, tmp_path):
+        def write(lake: str, keys: str, version: str) -> None:
+            rows = frame(spark, SILVER, [{"hospital_key": key, "setting": version} for key in keys])
+            HospitalFolders(spark, f"{lake}/silver", SILVER).replace_gathered(rows, "abcd")
+
+        for move in count():
+            write(lake := str(tmp_path / str(move)), "abc", "old")
+            if not stops_at_move(move, lambda: write(lake, "bcd", "new")):
+                break
+            expected = [(key, "new") for key in "bcd"] if move else [(key, "old") for key in "abc"]
+            assert_rows(read_input(spark, lake, "silver_charges").select("hospital_key", "setting"), expected)
+        assert move > 7
+
+
 def test_the_run_log_gives_the_latest_count_of_each_step(spark, lake):
     log = RunLog(spark, f"{lake}/log")
     assert log.counts("bronze") == {}
