@@ -15,7 +15,8 @@ from chargelake.operators.placement import spread_by_key
 from chargelake.plans.ingest.delivery import QUARANTINE, Delivery
 from chargelake.plans.ingest.layouts import FIXED, FIXED_COLUMNS, GROUPED, LABELLED, TALL, WIDE, Layout
 from chargelake.plans.silver.conform import labelled_to_silver, silver_folders
-from chargelake.runtime import output_folder, run_together
+from chargelake.runtime import output_folder, run_together, scratch_table
+from chargelake.sources.csv_records import file_extents
 from chargelake.sources.tables import read_input
 from chargelake.storage.hospital_folders import HospitalFolders, of_hospitals
 
@@ -43,17 +44,18 @@ def load_csv_files(
     Only the files of hospitals that ``control`` lists under one of the layouts are read.
     """
     listed = control.where(F.col("file_layout").isin([layout.name for layout in targets]))
-    counts = lines.groupBy("hospital_key").count().join(listed, "hospital_key")
-    delivered = counts.select("hospital_key", "file_layout", "count").collect()
+    extents = scratch_table(file_extents(lines).join(listed, "hospital_key", "semi"))
+    delivered = extents.join(listed, "hospital_key").groupBy("hospital_key", "file_layout").sum("n_lines").collect()
     n_lines = {hospital: count for hospital, _, count in delivered}
 
-    delivery = Delivery.parse(of_hospitals(lines, n_lines), listed).with_declared_width(FIXED.name, len(FIXED_COLUMNS))
+    delivery = Delivery.parse(of_hospitals(lines, n_lines), listed, extents)
+    delivery = delivery.with_declared_width(FIXED.name, len(FIXED_COLUMNS))
     stretch = F.expr(f"xxhash64(file_id, line_no div {_LINES_KEPT_TOGETHER})")
 
     def load_accepted(layout: Layout) -> None:
         # Records are dealt out as text, so that splitting them is as evenly shared as writing them.
         sizes = {hospital: count for hospital, file_layout, count in delivered if file_layout == layout.name}
-        records = spread_by_key(of_hospitals(delivery.records, sizes), "hospital_key", sizes, stretch)
+        records = spread_by_key(delivery.of_layout(layout.name).records, "hospital_key", sizes, stretch)
         targets[layout].replace_gathered(finish(layout.bronze_rows(replace(delivery, records=records))), n_lines)
 
     run_together(

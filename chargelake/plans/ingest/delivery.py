@@ -9,9 +9,9 @@ from pyspark.sql.types import IntegerType
 
 from chargelake.functions.csv_text import count_cells, split_cells
 from chargelake.operators.joins import broadcast_if_small
-from chargelake.runtime import materialize
+from chargelake.runtime import scratch_table
 from chargelake.schemas import HOSPITAL_COLUMNS, table_schema
-from chargelake.sources.csv_records import FILE_KEY, leading_records, read_records
+from chargelake.sources.csv_records import FILE_KEY, file_extents, leading_records, read_records
 
 PREAMBLE_RECORDS = 2
 
@@ -26,13 +26,18 @@ class Delivery:
     records: DataFrame
 
     @classmethod
-    def parse(cls, lines: DataFrame, control: DataFrame) -> Self:
-        records = materialize(read_records(lines).withColumn("n_cells", count_cells(F.col("text"))))
-        return cls(broadcast_if_small(_describe_files(lines, records, control)), records)
+    def parse(cls, lines: DataFrame, control: DataFrame, extents: DataFrame | None = None) -> Self:
+        """Cut the files into records, stored by layout so that reading one layout skips the others."""
+        extents = scratch_table(file_extents(lines)) if extents is None else extents
+        layouts = control.select("hospital_key", _layout_folder(F.col("file_layout")).alias("layout_folder"))
+        records = read_records(lines, extents=extents).withColumn("n_cells", count_cells(F.col("text")))
+        records = scratch_table(records.join(layouts, "hospital_key", "left"), "layout_folder")
+        return cls(broadcast_if_small(_describe_files(extents, records, control)), records)
 
     def of_layout(self, layout: str) -> Self:
         """Narrow to the files of one layout."""
-        return replace(self, files=self.files.where(F.col("file_layout") == layout))
+        records = self.records.where(F.col("layout_folder") == _layout_folder(F.lit(layout)))
+        return replace(self, files=self.files.where(F.col("file_layout") == layout), records=records)
 
     def with_declared_width(self, layout: str, n_columns: int) -> Self:
         """Hold the records of a layout to a fixed number of cells, whatever their files' headers say."""
@@ -42,13 +47,13 @@ class Delivery:
         return replace(self, files=self.files.withColumns(changed))
 
     def data_records(self, **per_file: Column) -> DataFrame:
-        """Give the records after each header, with their file's columns and their own ``defect``, if any.
+        """Give the records after each header or in an open quote, with their file's columns and their ``defect``.
 
         ``per_file`` adds columns that are worked out once per file rather than once per record.
         """
         defect = "CASE WHEN unclosed THEN 'unclosed_quote' WHEN n_cells != n_columns THEN 'wrong_cell_count' END"
         joined = self.records.join(self.files.withColumns(per_file), list(FILE_KEY))
-        return joined.where("line_no > header_line").withColumn("defect", F.expr(defect))
+        return joined.where("line_no > header_line OR unclosed").withColumn("defect", F.expr(defect))
 
     def accepted(self, **per_file: Column) -> DataFrame:
         """Give the sound data records of the sound files, split into ``cells``."""
@@ -58,7 +63,7 @@ class Delivery:
     def rejected(self) -> DataFrame:
         """Give a row with a ``reason`` for each data record that is not accepted and for each rejected file.
 
-        A file's own row has no line numbers and holds its header.
+        A file's own row has no line numbers and holds its header. An unclosed record has a row for each line.
         """
         files = self.files.where("status != 'ok'").selectExpr(*FILE_KEY, "status AS reason", "header_text AS text")
         return (
@@ -70,14 +75,15 @@ class Delivery:
         )
 
 
-def _describe_files(lines: DataFrame, records: DataFrame, control: DataFrame) -> DataFrame:
+def _layout_folder(layout: Column) -> Column:
+    """Name a folder for a layout, which in the control list may be any text."""
+    return F.hash(layout)
+
+
+def _describe_files(extents: DataFrame, records: DataFrame, control: DataFrame) -> DataFrame:
     labelled = F.col("file_layout").eqNullSafe("labelled")
-    files = (
-        lines.groupBy(*FILE_KEY)
-        .agg(F.count("*").alias("n_lines"))
-        .join(control.select("hospital_key", "file_layout", *HOSPITAL_COLUMNS), "hospital_key", "left")
-        .withColumn("record_no", F.when(labelled, 1).otherwise(PREAMBLE_RECORDS + 1))
-    )
+    files = extents.join(control.select("hospital_key", "file_layout", *HOSPITAL_COLUMNS), "hospital_key", "left")
+    files = files.withColumn("record_no", F.when(labelled, 1).otherwise(PREAMBLE_RECORDS + 1))
     headers = leading_records(records, PREAMBLE_RECORDS + 1).selectExpr(
         *FILE_KEY,
         "record_no",

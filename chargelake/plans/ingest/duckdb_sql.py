@@ -142,6 +142,31 @@ FROM files f LEFT JOIN records r ON r.hospital_key = f.hospital_key AND r.file_i
 GROUP BY f.hospital_key, f.file_id, file_layout, status, n_lines, header
 """
 
+DETECTED_LAYOUTS_SQL = f"""
+WITH {CSV_RECORDS},
+starts AS (
+    SELECT hospital_key, file_id, array_to_string(list(line_text ORDER BY line_no)[:5], chr(10)) AS first_lines
+    FROM csv_lines GROUP BY ALL
+), headers AS (
+    SELECT hospital_key, file_id, any_value(cells) FILTER (record_no = 1) AS labels,
+           any_value(cells) FILTER (record_no = 3) AS header
+    FROM records WHERE NOT unclosed GROUP BY ALL
+), with_plans AS (
+    SELECT *, [part[3] FOR part IN [string_split(cell, '|') FOR cell IN header]
+               IF len(part) = 4 AND part[1] = 'standard_charge'] AS plans
+    FROM starts LEFT JOIN headers USING (hospital_key, file_id)
+)
+SELECT hospital_key, file_id, first_lines,
+       CASE WHEN list_contains(labels, 'Description') THEN 'labelled'
+            WHEN list_contains(header, 'description') IS NOT TRUE THEN 'unknown'
+            WHEN len(plans) > 0 AND list_has_all(['[COMMERCIAL]', '[MEDICARE]', '[MEDICAID]'], plans) THEN 'grouped'
+            WHEN len(plans) > 0 THEN 'wide'
+            WHEN [replace(cell, '|', '_') FOR cell IN header] = {list(FIXED_COLUMNS)} THEN 'fixed'
+            ELSE 'tall' END AS detected_layout,
+       file_layout AS listed_layout, detected_layout IS NOT DISTINCT FROM file_layout AS agrees
+FROM with_plans LEFT JOIN control_list USING (hospital_key)
+"""
+
 
 def json_amount(parent: str, name: str, alias: str | None = None) -> str:
     return amount(f"({parent}->>'{name}')") + f" AS {alias or name}"

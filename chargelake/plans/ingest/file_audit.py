@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from chargelake.functions.text import empty_as_null
 from chargelake.plans.ingest.delivery import PREAMBLE_RECORDS, Delivery
+from chargelake.plans.ingest.layouts import layout_of
 from chargelake.runtime import output_folder
-from chargelake.sources.csv_records import FILE_KEY, leading_records, read_records
+from chargelake.sources.csv_records import FILE_KEY, leading_records, peek_lines, read_records
 from chargelake.sources.tables import read_input
 from chargelake.storage.tables import publish
 
+PEEKED_LINES = 5
+
 _PREAMBLE_NAMES = ("hospital_name", "last_updated_on", "version", "hospital_address")
 _LICENSE_PREFIX = "license_number|"
 
@@ -42,6 +45,7 @@ def audit_files(delivery: Delivery) -> DataFrame:
     """Give each file's status and count its sound and defective records; without a header the counts are null."""
     counts = (
         delivery.data_records()
+        .where("NOT swallowed")
         .groupBy(*FILE_KEY)
         .agg(F.expr("count_if(defect IS NULL) AS good_records"), F.expr("count(defect) AS bad_records"))
     )
@@ -55,6 +59,29 @@ def audit_files(delivery: Delivery) -> DataFrame:
     )
 
 
+def detect_layouts(lines: DataFrame) -> DataFrame:
+    """Give each file's ``first_lines`` as they are, and the ``detected_layout`` that its header shows."""
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    peeks = peek_lines(lines, PEEKED_LINES).groupBy(*FILE_KEY).agg(F.array_join(in_order, "\n").alias("first_lines"))
+    headers = (
+        leading_records(read_records(lines), PREAMBLE_RECORDS + 1)
+        .groupBy(*FILE_KEY)
+        .agg(
+            F.expr("max(cells) FILTER (WHERE record_no = 1) AS labels"),
+            F.expr(f"max(cells) FILTER (WHERE record_no = {PREAMBLE_RECORDS + 1}) AS header"),
+        )
+    )
+    detected = layout_of(F.col("labels"), F.col("header")).alias("detected_layout")
+    return peeks.join(headers, list(FILE_KEY), "left").select(*FILE_KEY, "first_lines", detected)
+
+
+def file_layout_detect(spark: SparkSession, data_dir: str, hospital: str | None = None) -> DataFrame:
+    """Show the start of every CSV file and tell its layout from its header, to fill in or check the control list."""
+    listed = read_input(spark, data_dir, "control_list").selectExpr("hospital_key", "file_layout AS listed_layout")
+    files = detect_layouts(read_input(spark, data_dir, "csv_lines", hospital)).join(listed, "hospital_key", "left")
+    return files.withColumn("agrees", F.expr("detected_layout <=> listed_layout"))
+
+
 def file_preamble_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the hospital name, date, version, address and licence that each CSV file states in its preamble."""
     return read_preambles(read_input(spark, data_dir, "csv_lines"))

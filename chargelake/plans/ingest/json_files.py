@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.functions.amounts import parse_amount
-from chargelake.runtime import materialize, output_folder
+from chargelake.runtime import output_folder
 from chargelake.sources.json_documents import (
     CHARGE_FIELDS,
     HEADER_FIELDS,
     MODIFIER_FIELDS,
-    broken_files,
     parse_documents,
+    sort_files,
+    spread_items,
 )
 from chargelake.sources.tables import read_json_input
 from chargelake.storage.tables import Table, replace_together
@@ -91,15 +92,15 @@ def flatten_headers(documents: DataFrame) -> DataFrame:
 def load_json_files(files: DataFrame, lake: str) -> DataFrame:
     """Parse ``files`` once, replace the rate, header, modifier and quarantine tables, and return the rates."""
     spark = files.sparkSession
-    documents = materialize(parse_documents(files, HEADER_FIELDS, MODIFIER_FIELDS, CHARGE_FIELDS))
-    flat = flatten_rates(documents)
+    documents, broken = sort_files(files, HEADER_FIELDS, MODIFIER_FIELDS, CHARGE_FIELDS)
+    flat = flatten_rates(spread_items(documents))
     rates = Table(spark, f"{lake}/bronze/json_rates", flat.schema)
     replace_together(
         {
             rates: flat,
             Table(spark, f"{lake}/bronze/json_headers"): flatten_headers(documents),
             Table(spark, f"{lake}/bronze/json_modifiers"): flatten_modifiers(documents),
-            Table(spark, f"{lake}/quarantine/json"): broken_files(files),
+            Table(spark, f"{lake}/quarantine/json"): broken,
         }
     )
     return rates.read()

@@ -218,3 +218,17 @@ WIDE = Layout("wide", _BRONZE_WIDE, _read_wide)
 LABELLED = Layout("labelled", _BRONZE_LABELLED, _read_labelled)
 
 LAYOUTS = (TALL, FIXED, GROUPED, WIDE, LABELLED)
+
+
+def layout_of(first_record: Column, header: Column) -> Column:
+    """Name the layout of a file from the cells of its first record and of the one after a preamble, or "unknown"."""
+    payer_cells = F.filter(header, lambda name: name.rlike(r"\Astandard_charge(\|[^|]*){3}\z"))
+    groups = [f"[{group.upper()}]" for group in PLAN_GROUPS]
+    only_groups = F.forall(payer_cells, lambda name: F.split_part(name, F.lit("|"), F.lit(3)).isin(groups))
+    return (
+        F.when(F.array_contains(first_record, "Description"), LABELLED.name)
+        .when(~F.array_contains(header, "description").eqNullSafe(True), "unknown")
+        .when(F.size(payer_cells) > 0, F.when(only_groups, GROUPED.name).otherwise(WIDE.name))
+        .when(F.transform(header, _plain_name) == F.lit(list(FIXED_COLUMNS)), FIXED.name)
+        .otherwise(TALL.name)
+    )

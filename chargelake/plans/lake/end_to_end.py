@@ -21,7 +21,7 @@ from chargelake.plans.warehouse.star import StarWarehouse, named_facts
 from chargelake.runtime import output_folder, run_together
 from chargelake.schemas import CHARGE_COLUMNS, DOLLAR, ESTIMATE
 from chargelake.sources.control import flagged_hospitals, is_flagged
-from chargelake.sources.json_documents import broken_files
+from chargelake.sources.json_documents import CHARGE_FIELDS, sort_files
 from chargelake.sources.tables import read_input, read_json_input
 from chargelake.storage.hospital_folders import HospitalFolders, of_hospitals, rows_per_hospital
 from chargelake.storage.run_log import DEFAULT_RUN, HOSPITALS_PER_COMMIT, RunLog
@@ -33,7 +33,7 @@ STEPS = ("bronze", "quarantined", "silver", "stage", "star")
 _TO_SILVER: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "tall": conform.tall_to_silver,
     "fixed": partial(conform.tall_to_silver, usual_slot=3),
-    "grouped": lambda bronze, _: conform.plan_groups_to_silver(bronze),
+    "grouped": conform.plan_groups_to_silver,
     "wide": conform.wide_to_silver,
     "labelled": lambda bronze, _: conform.labelled_to_silver(bronze.where(F.col("code_1_type") == CPT)),
 }
@@ -155,10 +155,9 @@ def json_files_to_warehouse(spark: SparkSession, data_dir: str, output_dir: str
     These files name their hospital themselves, so they need no entry in the control list.
     """
     lake = output_folder(spark, output_dir)
+    documents, broken = sort_files(read_json_input(spark, data_dir), CHARGE_FIELDS)
     silver, _ = run_together(
-        spark,
-        lambda: conform.silver_from_json(spark, data_dir, lake),
-        lambda: publish(broken_files(read_json_input(spark, data_dir)), f"{lake}/quarantine/json"),
+        spark, lambda: conform.load_json_silver(documents, lake), lambda: publish(broken, f"{lake}/quarantine/json")
     )
     star = StarWarehouse(spark, f"{lake}/star")
     star.load(publish(standard_style(silver.select(*CHARGE_COLUMNS)), f"{lake}/stage_json"))

@@ -1,13 +1,15 @@
 """Cutting every layout down to its CPT-coded charges in the 17 silver columns. Values are not cleaned yet."""
 
+from itertools import count, takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.functions.codes import CODE_SLOTS, CPT, USUAL_CPT_SLOT
+from chargelake.functions.codes import CPT, USUAL_CPT_SLOT
 from chargelake.operators.columns import conform
 from chargelake.plans.ingest.json_files import open_charges, open_payers
 from chargelake.plans.silver.recovery import unpivot_plan_groups
-from chargelake.runtime import output_folder
+from chargelake.runtime import materialize, output_folder
 from chargelake.schemas import (
     ALGORITHM,
     AMOUNT_TYPES,
@@ -25,10 +27,10 @@ from chargelake.schemas import (
     table_schema,
 )
 from chargelake.sources.control import chosen_slot
-from chargelake.sources.json_documents import CHARGE_FIELDS, parse_documents
+from chargelake.sources.json_documents import CHARGE_FIELDS, parse_documents, spread_items
 from chargelake.sources.tables import read_input, read_json_input
 from chargelake.storage.hospital_folders import HospitalFolders
-from chargelake.storage.tables import Table
+from chargelake.storage.tables import publish
 
 # Grouped files do not keep their payer's name, so their rates go under these stand-ins.
 STAND_IN_PLAN = {"payer_name": "All Payers", "plan_name": "All Plans"}
@@ -48,7 +50,6 @@ _TERM_SOURCES = {
 }
 _GROUPED_SOURCES = {
     "last_updated_on": "last_updated",
-    "cpt_code": "code_1",
     GROSS: "gross_charge",
     CASH: "discounted_cash_charge",
 }
@@ -73,7 +74,7 @@ def cpt_coded(bronze: DataFrame, control: DataFrame, usual_slot: int = USUAL_CPT
 
     ``usual_slot`` serves hospitals that are unlisted or name a slot that the layout does not have.
     """
-    slots = [slot for slot in CODE_SLOTS if f"code_{slot}" in bronze.columns]
+    slots = list(takewhile(lambda slot: f"code_{slot}" in bronze.columns, count(1)))
     slot = chosen_slot(slots, usual_slot)
     code, system = (F.elt(slot, *(F.col(f"code_{n}{suffix}") for n in slots)) for suffix in ("", "_type"))
     listed = bronze.join(control.select("hospital_key", "cpt_slot"), "hospital_key", "left")
@@ -88,18 +89,18 @@ def tall_to_silver(bronze: DataFrame, control: DataFrame, usual_slot: int = USUA
 def wide_to_silver(bronze: DataFrame, control: DataFrame) -> DataFrame:
     """Conform bronze rows of the wide layout, which get their hospital's details only now."""
     stamped = bronze.join(control.select("hospital_key", *HOSPITAL_COLUMNS), "hospital_key", "left")
-    return conform(cpt_coded(stamped, control), SILVER, _TERM_SOURCES)
+    return conform(cpt_coded(stamped, control, usual_slot=1), SILVER, _TERM_SOURCES)
 
 
 def commercial_to_silver(bronze: DataFrame) -> DataFrame:
     """Conform bronze rows of the grouped layout by their commercial rates alone."""
-    commercial = {column: f"commercial_{term}" for column, term in _TERM_SOURCES.items()}
+    commercial = {column: f"commercial_{term}" for column, term in _TERM_SOURCES.items()} | {"cpt_code": "code_1"}
     return conform(bronze.where(F.col("code_1_type") == CPT), SILVER, {**_GROUPED_SOURCES, **commercial}, STAND_IN_PLAN)
 
 
-def plan_groups_to_silver(bronze: DataFrame) -> DataFrame:
+def plan_groups_to_silver(bronze: DataFrame, control: DataFrame) -> DataFrame:
     """Conform bronze rows of the grouped layout with every group as a plan, so that no rate is lost."""
-    plans = unpivot_plan_groups(bronze.where(F.col("code_1_type") == CPT), keep_unpriced=True)
+    plans = unpivot_plan_groups(cpt_coded(bronze, control, usual_slot=1), keep_unpriced=True)
     return conform(plans, SILVER, {**_GROUPED_SOURCES, **_TERM_SOURCES}, STAND_IN_PLAN)
 
 
@@ -122,6 +123,11 @@ def json_to_silver(documents: DataFrame) -> DataFrame:
     return conform(open_payers(open_charges(coded)), SILVER_JSON, _JSON_SOURCES)
 
 
+def load_json_silver(documents: DataFrame, lake: str) -> DataFrame:
+    """Replace the lake's silver table of JSON files by that of checkpointed ``documents``, and return it."""
+    return publish(json_to_silver(spread_items(documents)), f"{lake}/silver_json")
+
+
 def silver_from_tall(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, hospital: str | None = None
 ) -> DataFrame:
@@ -145,13 +151,13 @@ def silver_from_plan_groups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, hospital: str | None = None
 ) -> DataFrame:
     """Write the CPT-coded rows of grouped bronze to silver with their medicare and medicaid rates as well."""
+    bronze, control = read_input(spark, data_dir, "bronze_wide", hospital), read_input(spark, data_dir, "control_list")
     silver = silver_folders(spark, output_folder(spark, output_dir))
-    silver.replace_from(read_input(spark, data_dir, "bronze_wide", hospital), plan_groups_to_silver)
+    silver.replace_from(bronze, lambda rows: plan_groups_to_silver(rows, control))
     return silver.read()
 
 
 def silver_from_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the CPT-coded services of the JSON files in the silver columns."""
-    silver = Table(spark, f"{output_folder(spark, output_dir)}/silver_json", SILVER_JSON)
-    silver.replace(json_to_silver(parse_documents(read_json_input(spark, data_dir), CHARGE_FIELDS)))
-    return silver.read()
+    documents = materialize(parse_documents(read_json_input(spark, data_dir), CHARGE_FIELDS))
+    return load_json_silver(documents, output_folder(spark, output_dir))

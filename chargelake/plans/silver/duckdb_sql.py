@@ -73,9 +73,10 @@ def _any_term(*groups: str) -> str:
     return f"coalesce({', '.join(f'{group}_{term}' for group in groups for term in GROUP_TERMS)})"
 
 
-def _group_as_plan(group: str, plan_name: str, condition: str) -> str:
+def _group_as_plan(group: str, plan_name: str, condition: str, slot: str = "if(cpt_slot = 2, 2, 1)") -> str:
     return f"""
-SELECT hospital_key, hospital_name, hospital_location, last_updated AS last_updated_on, description, code_1 AS cpt_code,
+SELECT hospital_key, b.hospital_name, b.hospital_location, last_updated AS last_updated_on, description,
+       [code_1, code_2][{slot}] AS cpt_code,
        setting, 'All Payers' AS payer_name, {plan_name} AS plan_name, gross_charge AS standard_charge_gross,
        discounted_cash_charge AS standard_charge_discounted_cash,
        {group}_negotiated_dollar AS standard_charge_negotiated_dollar,
@@ -83,11 +84,12 @@ SELECT hospital_key, hospital_name, hospital_location, last_updated AS last_upda
        {group}_negotiated_algorithm AS standard_charge_negotiated_algorithm,
        {group}_estimated_amount AS estimated_amount, {group}_methodology AS standard_charge_methodology,
        standard_charge_min, standard_charge_max
-FROM bronze_wide WHERE code_1_type = 'CPT' AND {condition}
+FROM bronze_wide b LEFT JOIN control_list USING (hospital_key)
+WHERE [code_1_type, code_2_type][{slot}] = 'CPT' AND {condition}
 """
 
 
-COMMERCIAL_SILVER_SQL = _group_as_plan("commercial", "'All Plans'", "true")
+COMMERCIAL_SILVER_SQL = _group_as_plan("commercial", "'All Plans'", "true", slot="1")
 
 PLAN_GROUP_SILVER_SQL = "UNION ALL".join(
     [

@@ -25,18 +25,21 @@ BLOCK_BITS = 16
 # A line is compared only with the spans that touch its page.
 LINES_PER_PAGE = 128
 
-# A quote that stays open for longer was never meant to be closed by the one that happens to come next.
-MAX_LINES_PER_RECORD = 250_000
-
 _BLOCK_KEY = (*FILE_KEY, "block")
 
 
-def read_records(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
-    """Turn (hospital_key, file_id, line_no, line_text) into RFC 4180 records.
+def file_extents(lines: DataFrame) -> DataFrame:
+    """Give each file's ``n_lines`` and the number of its last line, ``file_end``."""
+    return lines.groupBy(*FILE_KEY).agg(F.count("*").alias("n_lines"), F.max("line_no").alias("file_end"))
+
+
+def read_records(lines: DataFrame, block_bits: int = BLOCK_BITS, extents: DataFrame | None = None) -> DataFrame:
+    """Turn (hospital_key, file_id, line_no, line_text) into RFC 4180 records of any length.
 
-    Each record has its ``line_no``, ``last_line_no`` and ``text``. It is ``unclosed`` if a quote stays open to
-    the end of the file or for ``MAX_LINES_PER_RECORD``; the text is then only its first line, so that a stray quote
-    cannot pull a whole file into one row. Byte-order marks and empty lines between records are dropped.
+    Each record has its ``line_no``, ``last_line_no`` and ``text``. It is ``unclosed`` if a quote stays open to the
+    end of the file. So that a stray quote cannot pull a whole file into one row, its text is then only its first
+    line, and each later line follows as a row of its own that is ``swallowed``. Byte-order marks and empty lines
+    between records are dropped. Pass the files' ``extents`` if they are known already.
     """
     text = F.col("line_text")
     unmarked = F.when(F.col("line_no") == 1, without_byte_order_mark(text)).otherwise(text)
@@ -45,7 +48,8 @@ def read_records(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     lines = lines.where(keyed).select(*FILE_KEY, "line_no", unmarked.alias("text"))
 
     pages = F.expr(f"explode(sequence(first_line div {LINES_PER_PAGE}, last_line div {LINES_PER_PAGE}))")
-    spans = broadcast_if_small(_multi_line_spans(lines, block_bits).withColumn("page", pages))
+    spans = _multi_line_spans(lines, file_extents(lines) if extents is None else extents, block_bits)
+    spans = broadcast_if_small(spans.withColumn("page", pages))
     in_span = F.expr(
         f"""line.hospital_key = span.hospital_key AND line.file_id = span.file_id
         AND line_no div {LINES_PER_PAGE} = page AND line_no BETWEEN first_line AND last_line"""
@@ -57,13 +61,18 @@ def read_records(lines: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
         .where("text != '' OR first_line IS NOT NULL")
     )
 
-    single = placed.where("first_line IS NULL").selectExpr(
-        *FILE_KEY, "line_no", "line_no AS last_line_no", "false AS unclosed", "text"
+    single = placed.where("first_line IS NULL OR unclosed").selectExpr(
+        *FILE_KEY,
+        "line_no",
+        "coalesce(last_line, line_no) AS last_line_no",
+        "first_line IS NOT NULL AS unclosed",
+        "coalesce(line_no > first_line, false) AS swallowed",
+        "text",
     )
     joined = (
-        placed.where("NOT unclosed OR line_no = first_line")
+        placed.where("NOT unclosed")
         .groupBy(*FILE_KEY, "first_line", "last_line", "unclosed")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text"))).text, "\n"))
+        .agg(F.lit(False), F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text"))).text, "\n"))
     )
     return single.union(joined)
 
@@ -79,7 +88,7 @@ def peek_lines(lines: DataFrame, count: int) -> DataFrame:
     return top_per_key(lines, FILE_KEY, ["line_no"], count, "place").drop("place")
 
 
-def _multi_line_spans(lines: DataFrame, block_bits: int) -> DataFrame:
+def _multi_line_spans(lines: DataFrame, extents: DataFrame, block_bits: int) -> DataFrame:
     """Give the ``first_line`` and ``last_line`` of every record that spans lines or is ``unclosed``.
 
     A line may leave a cell open when none was (it ``flips`` the state), and may end the same way whatever came
@@ -95,8 +104,7 @@ def _multi_line_spans(lines: DataFrame, block_bits: int) -> DataFrame:
         (open_if_closed == open_if_open).alias("resets"),
     )
     within_blocks = _follow_quotes(irregular, _BLOCK_KEY, "line_no")
-    file_ends = lines.groupBy(*FILE_KEY).agg(F.max("line_no").alias("file_end"))
-    blocks = _between_blocks(within_blocks).join(file_ends, list(FILE_KEY))
+    blocks = _between_blocks(within_blocks).join(extents, list(FILE_KEY))
 
     in_order = Window.partitionBy(*_BLOCK_KEY).orderBy("line_no")
     return (
@@ -110,7 +118,7 @@ def _multi_line_spans(lines: DataFrame, block_bits: int) -> DataFrame:
             *FILE_KEY,
             "line_no AS first_line",
             "coalesce(closing_line, file_end) AS last_line",
-            f"closing_line IS NULL OR closing_line - line_no >= {MAX_LINES_PER_RECORD} AS unclosed",
+            "closing_line IS NULL AS unclosed",
         )
     )
 

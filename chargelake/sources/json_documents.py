@@ -1,8 +1,15 @@
 """Nested JSON charge files: their schema, and telling whole documents from broken ones."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chargelake.operators.placement import deal_out
+from chargelake.runtime import materialize
+
+ITEMS_PER_PIECE = 2_000
+
 # Amounts are declared as text because hospitals write them both as numbers and in quotes.
 IDENTITY_FIELDS = "hospital_name STRING, last_updated_on STRING, version STRING, hospital_address ARRAY<STRING>"
 HEADER_FIELDS = """
@@ -45,21 +52,46 @@ def is_json_object(text: Column) -> Column:
     """Tell whether a text is exactly one complete JSON object.
 
     ``from_json`` forgives text after the first value. So the text is put in a list before an end mark, which
-    comes out second only if exactly one whole value stands before it.
+    comes out second only if exactly one whole value stands before it. The mark is a hash of the text, which the
+    text cannot imitate.
     """
-    envelope = F.concat(F.lit("["), text, F.lit(',{"end_of_envelope":true}]'))
-    entries = F.from_json(envelope, "ARRAY<STRUCT<end_of_envelope BOOLEAN>>", _STRICT)
-    return text.rlike(r"\A\s*\{") & F.get(entries, 1).end_of_envelope.isNotNull()
+    mark = F.xxhash64(text)
+    envelope = F.concat(F.lit("["), text, F.lit(',{"end_of_envelope":'), mark, F.lit("}]"))
+    entries = F.from_json(envelope, "ARRAY<STRUCT<end_of_envelope BIGINT>>", _STRICT)
+    return text.rlike(r"\A\s*\{") & F.get(entries, 1).end_of_envelope.eqNullSafe(mark)
+
+
+def _document(sections: Sequence[str]) -> Column:
+    return F.from_json("json_text", ", ".join((IDENTITY_FIELDS, *sections)), _STRICT)
 
 
 def parse_documents(files: DataFrame, *sections: str) -> DataFrame:
     """Give ``file_id``, the identity fields and the fields of ``sections`` for each file that is a whole object."""
-    document = F.from_json("json_text", ", ".join((IDENTITY_FIELDS, *sections)), _STRICT)
     # Unlike a projection, a generator is not copied into later filters, so each text is parsed only once.
-    return files.where(is_json_object(F.col("json_text"))).select("file_id", F.inline(F.array(document)))
+    return files.where(is_json_object(F.col("json_text"))).select("file_id", F.inline(F.array(_document(sections))))
 
 
-def broken_files(files: DataFrame) -> DataFrame:
-    """Keep the files that :func:`parse_documents` leaves out, with the ``reason``."""
-    reason = F.when(F.col("json_text").rlike(r"\S"), "not_one_json_object").otherwise("empty_file")
-    return files.where(~is_json_object(F.col("json_text"))).withColumn("reason", reason)
+def sort_files(files: DataFrame, *sections: str) -> tuple[DataFrame, DataFrame]:
+    """Give the rows of :func:`parse_documents`, and the other files with a ``reason``, from one checkpointed pass."""
+    checked = files.withColumn("is_whole", F.explode(F.array(is_json_object(F.col("json_text")))))
+    whole, text = F.col("is_whole"), F.col("json_text")
+    parsed = materialize(
+        checked.withColumns({"document": F.when(whole, _document(sections)), "json_text": F.when(~whole, text)})
+    )
+    reason = F.when(text.rlike(r"\S"), "not_one_json_object").otherwise("empty_file").alias("reason")
+    return parsed.where(whole).select("file_id", "document.*"), parsed.where(~whole).select(*files.columns, reason)
+
+
+def spread_items(documents: DataFrame) -> DataFrame:
+    """Cut large documents into pieces with some of the items each, and deal those out to all tasks.
+
+    Opening the items' lists multiplies the rows, which would otherwise be left to the task that parsed the file.
+    Small documents stay where they are. ``documents`` is read twice, so it should be checkpointed.
+    """
+    items = "standard_charge_information"
+    is_large = (F.array_size(items) > ITEMS_PER_PIECE).eqNullSafe(True)
+    starts = F.sequence(F.lit(1), F.array_size(items), F.lit(ITEMS_PER_PIECE))
+    pieces = F.posexplode(F.transform(starts, lambda start: F.slice(items, start, ITEMS_PER_PIECE)))
+    large = documents.where(is_large).select(*documents.drop(items).columns, pieces.alias("piece", items))
+    dealt = deal_out(large.withColumn("piece", F.xxhash64("file_id", "piece")), "piece")
+    return documents.where(~is_large).unionByName(dealt.drop("piece"))

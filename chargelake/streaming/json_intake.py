@@ -8,9 +8,9 @@ from pyspark.sql.types import LongType
 from chargelake.operators.joins import broadcast_if_small
 from chargelake.operators.placement import deal_out
 from chargelake.plans.ingest.json_files import flatten_rates
-from chargelake.runtime import materialize, output_folder, run_together
+from chargelake.runtime import output_folder, run_together
 from chargelake.schemas import table_schema
-from chargelake.sources.json_documents import CHARGE_FIELDS, broken_files, parse_documents
+from chargelake.sources.json_documents import CHARGE_FIELDS, sort_files, spread_items
 from chargelake.sources.tables import stream_input
 from chargelake.storage.tables import AppendTable
 from chargelake.streaming.runner import start_stream
@@ -43,12 +43,11 @@ class JsonIntake:
         receipts = self.receipts.append_once(hashed, batch_id)
         firsts = receipts.groupBy("text_sha256").agg(F.min("file_id").alias("file_id"))
         unseen = broadcast_if_small(firsts.join(self.contents.read(), "text_sha256", "anti"))
-        new_files = files.join(unseen, "file_id", "semi")
-        documents = materialize(parse_documents(deal_out(new_files, "file_id"), CHARGE_FIELDS))
+        documents, broken = sort_files(deal_out(files.join(unseen, "file_id", "semi"), "file_id"), CHARGE_FIELDS)
         run_together(
             files.sparkSession,
-            lambda: self.rates.append_once(flatten_rates(documents), batch_id),
-            lambda: self.quarantine.append_once(broken_files(new_files), batch_id),
+            lambda: self.rates.append_once(flatten_rates(spread_items(documents)), batch_id),
+            lambda: self.quarantine.append_once(broken, batch_id),
         )
         described = _describe(documents).join(unseen, "file_id", "right").fillna({"status": "broken"})
         self.contents.append_once(described.drop("file_id"), batch_id)

@@ -5,9 +5,16 @@ import json
 from chargelake.plans.ingest import csv_files, duckdb_sql, file_audit, json_files
 from chargelake.plans.ingest.layouts import FIXED_COLUMNS
 from chargelake.schemas import CASH, GROSS
+from chargelake.sources.json_documents import ITEMS_PER_PIECE
 from tests.support import add_input, assert_matches_sql, assert_rows, csv_file, data_files, for_each_statement, values
 
 PREAMBLE = 'hospital_name,hospital_address,license_number|CA\nNorth,"1 Elm St,\nOak",77\n'
+FIXED_HEADER = (
+    "description,code|1,code|1|type,code|2,code|2|type,code|3,code|3|type,modifiers,setting,drug_unit_of_measurement,"
+    "drug_type_of_measurement,standard_charge|gross,standard_charge|discounted_cash,payer_name,plan_name,"
+    "standard_charge|negotiated_dollar,standard_charge|negotiated_percentage,standard_charge|negotiated_algorithm,"
+    "estimated_amount,standard_charge|methodology,standard_charge|min,standard_charge|max"
+)
 
 
 def deliver(data, layout: str, *files: tuple[str, str]) -> str:
@@ -27,6 +34,7 @@ def deliver(data, layout: str, *files: tuple[str, str]) -> str:
         csv_files.ingest_labelled_files: duckdb_sql.LABELLED_SILVER_SQL,
         file_audit.file_preamble_metadata: duckdb_sql.FILE_PREAMBLES_SQL,
         file_audit.file_schema_audit: duckdb_sql.FILE_AUDIT_SQL,
+        file_audit.file_layout_detect: duckdb_sql.DETECTED_LAYOUTS_SQL,
         json_files.ingest_json_files: duckdb_sql.JSON_RATES_SQL,
         json_files.json_charges_flatten: duckdb_sql.JSON_CHARGES_SQL,
         json_files.json_modifiers_flatten: duckdb_sql.JSON_MODIFIERS_SQL,
@@ -40,7 +48,7 @@ def test_job_matches_its_sql(spark, odd_dir, job, statement):
 def test_every_record_is_loaded_or_quarantined_with_a_reason(spark, data, lake):
     sound = 'unknown,code|1,description\nx,1,"Cut, ""deep""\nwound"\n\nx,"", Swab \nx,"", Swab \nx,2\nx,3,"Cut off\nx'
     texts = [PREAMBLE + sound, PREAMBLE + "description,a,a\n1,2,3", "<html>\n<body>\n</html>", "just one line"]
-    data_dir = deliver(data, "tall", *(("North", text) for text in texts))
+    data_dir = deliver(data, "tall", *(("North", text) for text in [*texts, '"never\nclosed']))
 
     bronze = csv_files.ingest_tall_files(spark, data_dir, lake).select("description", "code_1", "code_2")
     assert_rows(bronze, [('Cut, "deep"\nwound', "1", None), (" Swab ", None, None), (" Swab ", None, None)])
@@ -49,10 +57,14 @@ def test_every_record_is_loaded_or_quarantined_with_a_reason(spark, data, lake):
         [
             (1, 10, "wrong_cell_count", "x,2"),
             (1, 11, "unclosed_quote", 'x,3,"Cut off'),
+            (1, 12, "unclosed_quote", "x"),
             (2, None, "repeated_name", "description,a,a"),
             (2, 5, "repeated_name", "1,2,3"),
             (3, None, "not_a_charge_file", "</html>"),
             (4, None, "no_header", None),
+            (5, None, "no_header", None),
+            (5, 1, "no_header", '"never'),
+            (5, 2, "no_header", "closed"),
         ],
     )
 
@@ -79,6 +91,29 @@ def test_fixed_files_ignore_their_header(spark, data):
     assert_rows(bronze.select("description", GROSS, CASH), [("Swab", 100.0, None)])
 
 
+def test_fixed_cells_are_taken_by_position(spark, data):
+    names = FIXED_HEADER.replace("|", "_").split(",")
+    data_dir = deliver(data, "fixed", ("North", f"{PREAMBLE}x\n" + ",".join(map(str, range(22)))))
+    assert list(map(float, csv_files.ingest_fixed_schema_files(spark, data_dir).select(names).first())) == [*range(22)]
+
+
+def test_layouts_are_told_from_headers_wherever_these_end(spark, data):
+    headers = {
+        FIXED_HEADER: "fixed",
+        FIXED_HEADER + ",more": "tall",
+        "description,standard_charge|[K]|[MEDICARE]|methodology,estimated_amount|K|PPO": "grouped",
+        "description,standard_charge|[K]|[MEDICARE]|methodology,standard_charge|K|PPO|x": "wide",
+        "description,standard_charge|K|PPO|x|y": "tall",
+        " description": "unknown",
+        'description,"open': "unknown",
+    }
+    texts = {f'"\n\n\n"\n\nb\n{header}': layout for header, layout in headers.items()}
+    texts |= {"Code,Description": "labelled", "": "unknown"}
+    found = file_audit.file_layout_detect(spark, deliver(data, "tall", *(("North", text) for text in texts)))
+    expected = [("\n".join(text.split("\n")[:5]), layout, "tall", layout == "tall") for text, layout in texts.items()]
+    assert_rows(found.drop("hospital_key"), [(file_id, *row) for file_id, row in enumerate(expected, 1)])
+
+
 def test_wide_files_give_a_row_for_every_plan_in_their_own_header(spark, data):
     header = (
         'description,standard_charge|gross,"standard_charge|A, Inc.|PPO|negotiated_dollar",'
@@ -133,6 +168,14 @@ def test_json_files_lose_no_service_and_keep_their_lists_apart(spark, data, lake
     assert_rows(quarantine, [(1, "not_one_json_object"), (2, "empty_file")])
 
 
+def test_the_items_of_a_large_json_file_are_opened_by_many_tasks(spark, data, lake):
+    items = [{"description": str(number)} for number in range(8 * ITEMS_PER_PIECE + 1)]
+    files = [{"file_id": 1, "json_text": json.dumps({"standard_charge_information": items})}]
+    rates = json_files.ingest_json_files(spark, add_input(data, "json_files", files), lake)
+    assert values(rates, "description") == sorted(item["description"] for item in items)
+    assert rates.select("_metadata.file_name").distinct().count() > 1
+
+
 def test_a_json_field_of_the_wrong_shape_costs_only_that_field(spark, data):
     charges = [{"gross_charge": 1, "payers_information": "none"}, None, {"gross_charge": {"usd": 3}}]
     items = [

@@ -31,7 +31,7 @@ FILES = {
     "Swab,1,CPT,UHC West,10\nSwab,1,CPT,UHC West,10\nPill,9,NDC,UHC West,99\nbroken",
     "fixed": "a\nb\nc\n" + ",".join(_FIXED_CELLS.get(name, "") for name in FIXED_COLUMNS),
     "grouped": "a\nb\ndescription,code|1,code|1|type,standard_charge|[K]|[MEDICARE]|negotiated_dollar\nSwab,3,CPT,30",
-    "wide": "a\nb\ndescription,code|2,code|2|type,standard_charge|bcbs|PPO|negotiated_dollar\nSwab,4,CPT,40",
+    "wide": "a\nb\ndescription,code|1,code|1|type,standard_charge|bcbs|PPO|negotiated_dollar\nSwab,4,CPT,40",
     "labelled": "Description,Code,Code Type,Standard Charge\nSwab,5,CPT,50\nPill,9,NDC,99",
 }
 
@@ -90,6 +90,20 @@ def test_all_layouts_reach_the_marts_even_after_a_stop(spark, data, lake):
     assert values(spark.read.parquet(f"{lake}/marts/hospital_summary"), "avg_negotiated_rate") == [10, 20, 30, 40, 50]
 
 
+def test_every_code_slot_of_a_layout_reaches_the_star(spark, data, lake):
+    hospitals = [("wide", 5), ("wide", 6), ("wide", None), ("grouped", 2), ("grouped", None), ("tall", 4)]
+    header = "description," + ",".join(f"code|{slot},code|{slot}|type" for slot in range(1, 7))
+    text = f"a\nb\n{header}\nSwab," + ",".join(f"{slot},CPT" for slot in range(1, 7))
+    for layout, slot in hospitals:
+        names = dict.fromkeys(("hospital_key", "hospital_name"), f"{layout} {slot}")
+        add_input(data, "control_list", [names | {"file_layout": layout, "cpt_slot": slot, "run_flag": "TRUE"}])
+        add_input(data, "csv_lines", csv_file(names["hospital_key"], 1, text))
+
+    end_to_end.all_layouts_to_warehouse(spark, str(data), lake)
+    facts = named_facts(StarWarehouse(spark, f"{lake}/star").read()).select("hospital_name", "cpt_code")
+    assert_rows(facts, [(f"{layout} {slot}".title(), str(slot or 1)) for layout, slot in hospitals])
+
+
 def test_single_jobs_can_be_chained_in_one_folder(spark, data):
     add_input(data, "control_list", [{"hospital_key": "007", "hospital_name": "north", "file_layout": "tall"}])
     lake = add_input(data, "csv_lines", csv_file("007", 1, FILES["tall"]))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from chargelake.functions.csv_text import count_cells, split_cells
 from chargelake.schemas import CSV_LINES
-from chargelake.sources import csv_records
 from chargelake.sources.csv_records import BLOCK_BITS, peek_lines, read_records
 from chargelake.sources.json_documents import is_json_object
 from chargelake.sources.raw_files import land_files, read_control_list
@@ -52,16 +51,17 @@ class TestCsvRecords:
     def test_records_are_the_same_without_broadcasts(self, spark):
         assert_read_as_by_python(spark, 2)
 
-    def test_an_unclosed_quote_takes_the_rest_of_its_own_file(self, spark):
+    def test_an_unclosed_quote_takes_the_rest_of_its_own_file_line_by_line(self, spark):
         texts = ['a\n"b,c' + "\nd" * 300, "\N{BYTE ORDER MARK}e\n\nf"]
         records = parsed(spark, texts, 2).select("file_id", "line_no", "last_line_no", "unclosed", "text")
         expected = [(0, 1, 1, False, "a"), (0, 2, 302, True, '"b,c'), (1, 1, 1, False, "e"), (1, 3, 3, False, "f")]
-        assert_rows(records, expected)
+        assert_rows(records.where("NOT swallowed"), expected)
+        assert_rows(records.where("swallowed"), [(0, line_no, 302, True, "d") for line_no in range(3, 303)])
 
-    def test_stray_quotes_far_apart_do_not_make_one_giant_record(self, spark, monkeypatch):
-        monkeypatch.setattr(csv_records, "MAX_LINES_PER_RECORD", 100)
-        records = parsed(spark, ['"a' + "\nb" * 200 + '\nc"\nd']).select("line_no", "last_line_no", "unclosed", "text")
-        assert_rows(records, [(1, 202, True, '"a'), (203, 203, False, "d")])
+    def test_a_closed_record_is_whole_however_many_lines_it_has(self, spark):
+        record = '"a' + "\nb" * 250_000 + '\nc"'
+        records = parsed(spark, [record + "\nd"]).select("line_no", "last_line_no", "unclosed", "text")
+        assert_rows(records, [(1, 250_002, False, record), (250_003, 250_003, False, "d")])
 
     @pytest.mark.usefixtures("nothing_fits_broadcast")
     def test_lines_are_shuffled_at_most_once(self, spark, odd_dir):
@@ -81,6 +81,7 @@ class TestCsvRecords:
 def test_only_one_whole_object_counts_as_json(spark):
     whole = json.dumps({"name": 'say "}]"', "items": [{"a": [1, None]}, {}], "n": 1.5}, indent=1)
     endings = ["", "\n", "x", "}", "]", ",", ',"b":2', ",{}", whole]
+    endings += [',{"end_of_envelope":false}', ',{"end_of_envelope":true}]', ',{"end_of_envelope":1}']
     others = ["[{}]", "null", '"{}"', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": [1 2], "b": 3}', " {} "]
     texts = {*(whole[:end] for end in range(len(whole))), *(whole + ending for ending in endings), *others}
 
