@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.operators.dedup import Order
+from chargelake.operators.dedup import Order, last_per_key
 from chargelake.operators.joins import join_null_safe
 
 
@@ -29,16 +29,23 @@ def unseen_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) ->
     return join_null_safe(incoming, stored.select(*keys), keys, "anti")
 
 
-def upserted(
-    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], precedence: Order, id_column: str | None = None
-) -> DataFrame:
+def upserted(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], precedence: Order) -> DataFrame:
     """Give one row per key of either side: the one that is greatest in ``precedence``.
 
-    Stored rows compete with incoming ones, so replaying an old delivery cannot undo a newer one. A stored key
-    keeps its ``id_column`` whichever row wins; a new key has null there.
+    Stored rows compete with incoming ones, so replaying an old delivery cannot undo a newer one.
+    """
+    return last_per_key(stored.unionByName(incoming), keys, precedence)
+
+
+def upsert_changes(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], precedence: Order, id_column: str
+) -> DataFrame:
+    """Give only the incoming rows that an upsert would store, one per key.
+
+    A row that beats a stored one has its ``id_column``; that of a new key has null there. Of the stored rows,
+    only keys, ids and ``precedence`` are read.
     """
-    values = F.struct(*(name for name in incoming.columns if name not in keys))
-    kept_id = [F.min(id_column).alias(id_column)] if id_column else []
-    both = stored.unionByName(incoming, allowMissingColumns=True)
-    merged = both.groupBy(*keys).agg(F.max_by(values, F.struct(*precedence)).alias("_winner"), *kept_id)
-    return merged.select("*", "_winner.*").drop("_winner")
+    rank = F.struct(*precedence)
+    known = stored.select(*keys, id_column, rank.alias("_stored_rank"))
+    matched = join_null_safe(last_per_key(incoming, keys, precedence), known, keys, "left")
+    return matched.where(F.isnull(id_column) | (rank > F.col("_stored_rank"))).drop("_stored_rank")

@@ -186,3 +186,48 @@ SELECT * FROM (
         PARTITION BY hospital_name, cpt_code, payer_name, plan_name ORDER BY load_id DESC, line_no) = 1
 ) WHERE cpt_code IS NOT NULL
 """
+
+_PRICE_VALUES = f"hospital_name, cpt_code, description, setting, payer_name, plan_name, {MEASURE_LIST}"
+
+FACT_STATUS_SQL = f"""
+WITH listed AS (
+    SELECT * REPLACE (lower(setting) AS setting) FROM stage_charges
+    QUALIFY last_updated_on IS NOT DISTINCT FROM max(last_updated_on) OVER (PARTITION BY hospital_key)
+), resolved AS (
+    SELECT charge_id, {_PRICE_VALUES}
+    FROM wh_charge JOIN wh_hospital USING (hospital_id) JOIN wh_procedure USING (code_id)
+    JOIN wh_setting USING (setting_id) JOIN wh_plan USING (plan_id)
+), still_listed AS (
+    SELECT charge_id FROM (FROM resolved UNION ALL SELECT NULL, {_PRICE_VALUES} FROM listed)
+    QUALIFY bool_or(charge_id IS NULL) OVER (PARTITION BY {_PRICE_VALUES})
+)
+SELECT charge_id, hospital_id, fact.standard_charge_negotiated_dollar,
+       CASE WHEN resolved.charge_id IS NULL THEN 'unresolved'
+            WHEN (hospital_name IN (SELECT hospital_name FROM listed)) IS NOT TRUE THEN 'not_delivered'
+            WHEN charge_id IN (FROM still_listed) THEN 'current'
+            ELSE 'retired' END AS status
+FROM wh_charge fact LEFT JOIN resolved USING (charge_id)
+"""
+
+_STAR_TABLES = ("wh_charge", "wh_hospital", "wh_procedure", "wh_setting", "wh_plan")
+
+FAITHFUL_ORC_COPIES_SQL = "UNION ALL".join(
+    f"""
+SELECT '{table}' AS table_name, unnest(['path', 'name']) AS read_by, 'orc' AS table_format, count(*) AS n_rows,
+       coalesce(sum(list_count(cells)), 0) AS n_values, max(cells[1]::BIGINT) AS max_id, 0 AS n_differing
+FROM (SELECT [*COLUMNS(*)] AS cells FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}))
+"""
+    for table in _STAR_TABLES
+)
+
+STAR_DICTIONARY_SQL = "UNION ALL".join(
+    f"""
+SELECT 'warehouse' AS database_name, table_name, column_name, ordinal_position AS column_position,
+       replace(lower(data_type), 'varchar', 'string') AS data_type, 'EXTERNAL' AS table_type,
+       (SELECT count(*) FROM {table}) AS n_rows, (SELECT count(*) FROM {table}) - n_values AS n_nulls
+FROM information_schema.columns
+JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM {table}) ON * INTO NAME column_name VALUE n_values) USING (column_name)
+WHERE table_name = '{table}'
+"""
+    for table in _STAR_TABLES
+)

@@ -10,12 +10,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.operators.dedup import Order
-from chargelake.operators.joins import join_null_safe, pruning_filter
-from chargelake.operators.merge import unseen_rows, upserted
+from chargelake.operators.dedup import Order, last_per_key
+from chargelake.operators.joins import broadcast_if_small, join_null_safe, pruning_filter
+from chargelake.operators.merge import unseen_rows, upsert_changes
 from chargelake.operators.numbering import greatest_id, number_rows
 from chargelake.runtime import materialize
-from chargelake.schemas import PLAN_COLUMNS
+from chargelake.schemas import HOSPITAL_COLUMNS, PLAN_COLUMNS
 from chargelake.storage.catalog import ManagedTable
 from chargelake.storage.tables import AppendTable, PartitionedTable
 
@@ -45,16 +45,39 @@ def insert_unseen(table: Appendable, incoming: DataFrame, keys: Sequence[str], s
     table.append(unseen_rows(_stored(table, scope), incoming, keys))
 
 
+class _LastId:
+    """The last id of a partitioned table, noted as the name of an empty folder inside it to save a scan of all ids."""
+
+    def __init__(self, table: Appendable):
+        self._folder = table.folder / "_last_id"
+
+    def read(self) -> int | None:
+        return next((int(name) for name in self._folder.names() if name.isdecimal()), None)
+
+    def unsettle(self) -> None:
+        """Withdraw the note before rows are added, so that after a stop the ids themselves are consulted."""
+        if self.read() is not None:
+            self.write("unknown")
+
+    def write(self, value: int | str) -> None:
+        if earlier := self._folder.names():
+            (self._folder / earlier[0]).move_to(self._folder / str(value))
+        else:
+            (self._folder / str(value)).create()
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose first column is a surrogate id for the natural key ``keys``. An id, once given, never changes.
 
-    ``may_repeat`` is for tables taken over from elsewhere, in which a key can be stored under several ids.
+    ``may_repeat`` is for tables taken over from elsewhere, in which a key can be stored under several ids. Ids of
+    rows that were moved to an ``archive`` are not given again.
     """
 
     table: Appendable
     keys: Sequence[str]
     may_repeat: bool = False
+    archive: AppendTable | None = None
 
     @property
     def id_column(self) -> str:
@@ -67,29 +90,48 @@ class KeyedTable:
         """Return the last id given. Ids only grow, so in a table of batches it is in the last one."""
         if not self.table.exists():
             return 0
-        newest = self.table.last_batch() if isinstance(self.table, AppendTable) else self.read()
-        return greatest_id(newest, self.id_column)
+        if not isinstance(self.table, AppendTable):
+            return _LastId(self.table).read() or greatest_id(self.read(), self.id_column)
+        newest = self.table.last_batch()
+        has_archive = self.archive is not None and self.archive.exists()
+        return greatest_id(newest.union(self.archive.read()) if has_archive else newest, self.id_column)
 
     def insert(self, incoming: DataFrame, scope: Scope = None) -> DataFrame:
         """Append the unseen keys with the next ids, in key order, and return the rows that were added."""
-        unseen = unseen_rows(_stored(self.table, scope), incoming, self.keys)
-        added = number_rows(unseen, self.id_column, self.keys, after=self.greatest_id())
-        if added.n_rows or not self.table.exists():
-            self.table.append(added.rows)
-        return added.rows.selectExpr(*self.table.schema.names)
+        return self._add(unseen_rows(_stored(self.table, scope), incoming, self.keys))
 
     def upsert(self, incoming: DataFrame, precedence: Order, scope: Scope = None) -> None:
         """Insert unseen keys, and let rows that are greater in ``precedence`` overwrite stored ones.
 
-        The table must be partitioned by ``shard_id``, and ``scope`` must take whole partitions. One sort serves
-        both to number the new keys, which come first, and to gather the rows of each partition for writing.
+        The table must be partitioned by ``shard_id``. Only new keys are sorted and numbered, and only partitions
+        with an overwritten row are rewritten.
         """
-        stored = _stored(self.table, scope).drop("shard_id")
-        merged = upserted(stored, incoming, self.keys, precedence, self.id_column)
-        new_first = [F.isnotnull(self.id_column), *self.keys]
-        numbered = number_rows(merged, "next_id", new_first, after=self.greatest_id()).rows
-        identified = numbered.withColumn(self.id_column, F.coalesce(self.id_column, "next_id")).drop("next_id")
-        self.table.replace_partitions(with_shard(identified))
+        if not self.table.exists():
+            self._add(last_per_key(incoming, self.keys, precedence))
+            return
+        changes = upsert_changes(_stored(self.table, scope), incoming, self.keys, precedence, self.id_column)
+        changes = materialize(with_shard(changes))
+        updates = changes.where(F.isnotnull(self.id_column))
+        if shards := [shard for (shard,) in updates.select("shard_id").distinct().collect()]:
+            outdated = broadcast_if_small(updates.select(self.id_column))
+            others = self.read().where(F.col("shard_id").isin(shards)).join(outdated, self.id_column, "anti")
+            self.table.replace_partitions(others.unionByName(updates.hint("rebalance", "shard_id")))
+        self._add(changes.where(F.isnull(self.id_column)).drop(self.id_column))
+
+    def _add(self, rows: DataFrame) -> DataFrame:
+        columns, last_id = self.table.schema.names, self.greatest_id()
+        numbered, n_rows = number_rows(rows, self.id_column, self.keys, after=last_id)
+        added = (with_shard(numbered) if "shard_id" in columns else numbered).selectExpr(*columns)
+        if not n_rows and self.table.exists():
+            return added
+        if isinstance(self.table, AppendTable):
+            self.table.append(added)
+        else:
+            note = _LastId(self.table)
+            note.unsettle()
+            self.table.append(added)
+            note.write(last_id + n_rows)
+        return added
 
     def with_id(self, rows: DataFrame, scope: Scope = None) -> DataFrame:
         """Add this table's id to rows that carry its natural key. A key stored twice has its lowest id."""
@@ -99,8 +141,16 @@ class KeyedTable:
         return join_null_safe(rows, ids, self.keys)
 
 
-def insert_payers_and_plans(payer: KeyedTable, plan: KeyedTable, charges: DataFrame) -> None:
-    """Fill a payer dimension, and then the plan dimension that points at it, from one pass over ``charges``."""
-    plans = materialize(charges.select(*PLAN_COLUMNS).distinct())
-    payer.insert(plans.select("payer_name"))
-    plan.insert(payer.with_id(plans).select(*plan.keys))
+def contract_lines(stage: DataFrame, *others: str) -> DataFrame:
+    """Reduce stage, in one pass, to the first line of each load for each hospital, plan and value of ``others``.
+
+    That is all that the small dimensions and the scope of a load are made from.
+    """
+    firsts = stage.groupBy(*HOSPITAL_COLUMNS, *PLAN_COLUMNS, *others, "load_id").agg(F.min("line_no").alias("line_no"))
+    return materialize(firsts)
+
+
+def insert_payers_and_plans(payer: KeyedTable, plan: KeyedTable, contracts: DataFrame) -> None:
+    """Fill a payer dimension, and then the plan dimension that points at it."""
+    payer.insert(contracts.select("payer_name"))
+    plan.insert(payer.with_id(contracts).select(*plan.keys))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargelake.plans.stage.editions import hospital_details, load_precedence, successive_runs
+from chargelake.plans.stage.editions import load_precedence, successive_runs
 from chargelake.plans.warehouse.keyed_tables import (
     KeyedTable,
+    contract_lines,
     insert_payers_and_plans,
     insert_unseen,
     scope_of,
@@ -44,18 +45,17 @@ class ManagedWarehouse:
 
     def merge(self, stage: DataFrame) -> None:
         """Merge loads into all five tables, creating those that do not exist. Lines without a code give no charge."""
-        coded = stage.where("cpt_code IS NOT NULL")
+        coded, contracts = stage.where("cpt_code IS NOT NULL"), contract_lines(stage)
         run_together(
             self.database.spark,
-            lambda: insert_payers_and_plans(self.payer, self.plan, stage),
-            lambda: self.hospital.upsert(hospital_details(stage), load_precedence()),
+            lambda: insert_payers_and_plans(self.payer, self.plan, contracts),
+            lambda: self.hospital.upsert(contracts.select(*HOSPITAL_COLUMNS, *LINE_KEY), load_precedence()),
             lambda: insert_unseen(self.procedure_code, coded.select("cpt_code"), ["cpt_code"]),
         )
         self.hospital.table.record_size()
 
-        by_hospital = self.hospital.with_id(coded)
-        shards = scope_of(self.charge.table, with_shard(by_hospital), "shard_id")
-        charges = self.plan.with_id(self.payer.with_id(by_hospital)).select(*_CHARGE_COLUMNS)
+        shards = scope_of(self.charge.table, with_shard(self.hospital.with_id(contracts)), "shard_id")
+        charges = self.plan.with_id(self.payer.with_id(self.hospital.with_id(coded))).select(*_CHARGE_COLUMNS)
         self.charge.upsert(charges, load_precedence(), shards)
 
     def current_charges(self) -> DataFrame:

@@ -7,7 +7,14 @@ from pyspark.sql.types import DoubleType
 
 from chargelake.operators.dedup import first_per_key
 from chargelake.plans.stage.editions import load_precedence, successive_runs
-from chargelake.plans.warehouse.keyed_tables import KeyedTable, Scope, insert_payers_and_plans, scope_of, with_shard
+from chargelake.plans.warehouse.keyed_tables import (
+    KeyedTable,
+    Scope,
+    contract_lines,
+    insert_payers_and_plans,
+    scope_of,
+    with_shard,
+)
 from chargelake.plans.warehouse.star import Star, named_facts
 from chargelake.runtime import output_folder, run_together
 from chargelake.schemas import (
@@ -69,12 +76,13 @@ class MethodologyStar:
 
     def insert(self, stage: DataFrame) -> None:
         """Add a fact for each unseen key, from its first line. Stored facts never change."""
-        first_lines = first_per_key(self._keyed_lines(stage), _FACT_KEY, LINE_KEY)
-        self.fact.insert(with_shard(first_lines), self._shards(stage))
+        lines, shards = self._keyed_lines(stage)
+        self.fact.insert(first_per_key(lines, _FACT_KEY, LINE_KEY), shards)
 
     def upsert(self, stage: DataFrame) -> None:
         """Add unseen keys and let later loads correct stored facts, which keep their ``fact_id``."""
-        self.fact.upsert(self._keyed_lines(stage), load_precedence(), self._shards(stage))
+        lines, shards = self._keyed_lines(stage)
+        self.fact.upsert(lines, load_precedence(), shards)
 
     def as_star(self) -> Star:
         """Present the tables under the charge star's column names, so that its marts and exports apply."""
@@ -93,21 +101,21 @@ class MethodologyStar:
         facts = named_facts(self.as_star()).withColumnsRenamed(_OWN_NAMES)
         return facts.select("fact_id", *names, *MEASURE_NAMES.values())
 
-    def _keyed_lines(self, stage: DataFrame) -> DataFrame:
-        """Add the unseen members of ``stage`` to the dimensions and give its lines in the fact's columns."""
+    def _keyed_lines(self, stage: DataFrame) -> tuple[DataFrame, Scope]:
+        """Add the unseen members of ``stage``, and give its lines in the fact's columns and the shards they touch."""
         lines = stage.withColumnsRenamed(_OWN_NAMES)
-        independent = (self.hospital, self.setting, self.methodology, self.procedure)
+        contracts = contract_lines(lines, "setting", "methodology")
+        small = (self.hospital, self.setting, self.methodology)
         run_together(
             self.spark,
-            partial(insert_payers_and_plans, self.payer, self.plan, lines),
-            *(partial(dimension.insert, lines.select(*dimension.keys)) for dimension in independent),
+            partial(self.procedure.insert, lines.select(*self.procedure.keys)),
+            partial(insert_payers_and_plans, self.payer, self.plan, contracts),
+            *(partial(dimension.insert, contracts.select(*dimension.keys)) for dimension in small),
         )
-        for dimension in (self.payer, self.plan, *independent):
+        for dimension in (self.payer, self.plan, *small, self.procedure):
             lines = dimension.with_id(lines)
-        return lines.select(*_FACT_COLUMNS)
-
-    def _shards(self, stage: DataFrame) -> Scope:
-        return scope_of(self.fact.table, with_shard(self.hospital.with_id(stage)), "shard_id")
+        shards = scope_of(self.fact.table, with_shard(self.hospital.with_id(contracts)), "shard_id")
+        return lines.select(*_FACT_COLUMNS), shards
 
 
 def methodology_star_insert(

@@ -12,7 +12,7 @@ from chargelake.operators.joins import broadcast_if_small, join_null_safe
 from chargelake.operators.merge import unseen_rows
 from chargelake.operators.numbering import greatest_id, number_rows
 from chargelake.plans.warehouse.star import PROCEDURE_KEY, Star, StarWarehouse, working_copy
-from chargelake.runtime import materialize, output_folder, run_together
+from chargelake.runtime import materialize, run_together
 from chargelake.schemas import HOSPITAL_COLUMNS, LINE_KEY, MEASURES, PLAN_COLUMNS, STAR_IDS
 from chargelake.sources.tables import read_input
 from chargelake.storage.tables import Table
@@ -54,10 +54,7 @@ def without_duplicates(star: Star) -> Star:
 
 
 def repair_duplicates(warehouse: StarWarehouse) -> DataFrame:
-    """Rewrite a star without its duplicates and return the repaired facts.
-
-    The fact is swapped in before the dimensions shrink, so at no moment does it point at a dropped member.
-    """
+    """Rewrite a star without its duplicates and return the repaired facts. All five tables change as one."""
     repaired = without_duplicates(warehouse.read())
     facts = materialize(repaired.charge)
     warehouse.replace(repaired._replace(charge=facts.drop("n_copies")))
@@ -86,10 +83,7 @@ def repair_dates(hospitals: Table) -> None:
 
 
 def _hospital_working_copy(spark: SparkSession, data_dir: str, output_dir: str | None) -> Table:
-    hospitals = StarWarehouse(spark, f"{output_folder(spark, output_dir)}/star").hospital.table
-    if not hospitals.exists():
-        hospitals.replace(read_input(spark, data_dir, "wh_hospital"))
-    return hospitals
+    return working_copy(spark, data_dir, output_dir, needed=["hospital"]).hospital.table
 
 
 def star_duplicate_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

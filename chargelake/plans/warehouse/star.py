@@ -1,6 +1,7 @@
 """The charge star: hospital, procedure, setting and plan dimensions around one fact of distinct prices."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import batched
 from typing import NamedTuple
 
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from chargelake import schemas
 from chargelake.operators.dedup import last_per_key
 from chargelake.plans.warehouse.keyed_tables import KeyedTable, Scope, scope_of
-from chargelake.runtime import output_folder, run_together
+from chargelake.runtime import materialize, output_folder, run_together
 from chargelake.schemas import HOSPITAL_COLUMNS, LIST_PRICES, NEGOTIATED_TERMS, PLAN_COLUMNS, STAR_IDS
 from chargelake.sources.control import flagged_hospitals
 from chargelake.sources.tables import read_input
@@ -46,16 +47,14 @@ class StarWarehouse:
             return KeyedTable(AppendTable(spark, f"{path}/{name}", schema), keys, may_repeat=True)
 
         self.spark = spark
-        self.charge = keyed("fact_charge", schemas.STAR_CHARGE, FACT_KEY)
+        self.archive = AppendTable(spark, f"{path}/retired_charge", schemas.STAR_CHARGE)
+        self.charge = replace(keyed("fact_charge", schemas.STAR_CHARGE, FACT_KEY), archive=self.archive)
         self.procedure = keyed("dim_procedure", schemas.STAR_PROCEDURE, PROCEDURE_KEY)
         self.hospital = keyed("dim_hospital", schemas.STAR_HOSPITAL, ["hospital_name"])
         self.setting = keyed("dim_setting", schemas.STAR_SETTING, ["setting"])
         self.plan = keyed("dim_plan", schemas.STAR_PLAN, PLAN_COLUMNS)
         self._tables = [getattr(self, name).table for name in Star._fields]
 
-    def exists(self) -> bool:
-        return all(table.exists() for table in self._tables)
-
     def read(self) -> Star:
         """Read the fact before its dimensions, so that even during a load every fact finds its members."""
         return Star(*(table.read() for table in self._tables))
@@ -74,23 +73,23 @@ class StarWarehouse:
     def load_dimensions(self, charges: DataFrame) -> Scope:
         """Add unseen members, and return the scope of the charges' hospitals.
 
-        A new hospital takes the address of its newest edition.
+        A new hospital takes the address of its newest edition. The charges are read once for the procedures, and
+        once for everything else.
         """
+        contracts = materialize(charges.select(*HOSPITAL_COLUMNS, *PLAN_COLUMNS, "setting").distinct())
 
         def hospitals_then_procedures() -> Scope:
-            editions = charges.select(*HOSPITAL_COLUMNS).distinct()
+            editions = contracts.select(*HOSPITAL_COLUMNS)
             self.hospital.insert(last_per_key(editions, ["hospital_name"], ["last_updated_on", "hospital_location"]))
-            services = self.hospital.with_id(charges).select(*PROCEDURE_KEY)
-            scope = scope_of(self.procedure.table, services, "hospital_id")
-            self.procedure.insert(services, scope)
+            scope = scope_of(self.procedure.table, self.hospital.with_id(editions), "hospital_id")
+            self.procedure.insert(self.hospital.with_id(charges).select(*PROCEDURE_KEY), scope)
             return scope
 
-        settings = charges.select(F.lower("setting").alias("setting"))
         scope, *_ = run_together(
             self.spark,
             hospitals_then_procedures,
-            lambda: self.setting.insert(settings),
-            lambda: self.plan.insert(charges.select(*PLAN_COLUMNS)),
+            lambda: self.setting.insert(contracts.select(F.lower("setting").alias("setting"))),
+            lambda: self.plan.insert(contracts.select(*PLAN_COLUMNS)),
         )
         return scope
 
@@ -119,11 +118,14 @@ def named_facts(star: Star) -> DataFrame:
     )
 
 
-def working_copy(spark: SparkSession, data_dir: str, output_dir: str | None) -> StarWarehouse:
-    """Open the star in the output folder, starting it from the stored star if it is not there yet."""
+def working_copy(
+    spark: SparkSession, data_dir: str, output_dir: str | None, needed: Sequence[str] = Star._fields
+) -> StarWarehouse:
+    """Open the star in the output folder, copying from the stored star only the ``needed`` tables that it lacks."""
     warehouse = StarWarehouse(spark, f"{output_folder(spark, output_dir)}/star")
-    if not warehouse.exists():
-        warehouse.replace(stored_star(spark, data_dir))
+    tables = {name: getattr(warehouse, name).table for name in needed}
+    if missing := [name for name in needed if not tables[name].exists()]:
+        replace_together({tables[name]: read_input(spark, data_dir, f"wh_{name}") for name in missing})
     return warehouse
 
 

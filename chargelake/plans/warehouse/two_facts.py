@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chargelake.operators.dedup import first_per_key
-from chargelake.plans.stage.editions import hospital_details
-from chargelake.plans.warehouse.keyed_tables import KeyedTable, insert_payers_and_plans, insert_unseen, scope_of
+from chargelake.plans.warehouse.keyed_tables import (
+    KeyedTable,
+    contract_lines,
+    insert_payers_and_plans,
+    insert_unseen,
+    scope_of,
+)
 from chargelake.runtime import materialize, output_folder, run_together
 from chargelake.schemas import AMOUNT_TYPES, LINE_KEY, LIST_PRICES, MEASURES, NEGOTIATED_TERMS, table_schema
 from chargelake.sources.tables import read_input
@@ -44,7 +49,7 @@ class TwoFactWarehouse:
         rows = stage
         for dimension in (self.hospital, self.setting, self.payer, self.plan, self.procedure):
             rows = dimension.with_id(rows)
-        rows = materialize(rows.select(*_CHARGE_KEY, "plan_id", *NEGOTIATED_TERMS))
+        rows = materialize(rows.select(*_CHARGE_KEY, "plan_id", *NEGOTIATED_TERMS).distinct())
 
         scope = scope_of(self.charge.table, rows, "hospital_id")
         self.charge.insert(rows.select(*_CHARGE_KEY), scope)
@@ -52,12 +57,13 @@ class TwoFactWarehouse:
         insert_unseen(self.negotiated, terms, _NEGOTIATED_KEY, scope)
 
     def _load_dimensions(self, stage: DataFrame) -> None:
-        hospitals = first_per_key(hospital_details(stage), ["hospital_name"], LINE_KEY)
+        contracts = contract_lines(stage, "setting")
+        hospitals = first_per_key(contracts, ["hospital_name"], LINE_KEY)
         run_together(
             self.spark,
-            lambda: insert_payers_and_plans(self.payer, self.plan, stage),
+            lambda: insert_payers_and_plans(self.payer, self.plan, contracts),
             lambda: self.hospital.insert(hospitals.select("hospital_name", "hospital_location")),
-            lambda: self.setting.insert(stage.select(*self.setting.keys)),
+            lambda: self.setting.insert(contracts.select(*self.setting.keys)),
             lambda: self.procedure.insert(stage.select(*self.procedure.keys)),
         )
 

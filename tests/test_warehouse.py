@@ -8,23 +8,28 @@ from chargelake.plans.warehouse import (
     managed,
     methodology_star,
     repairs,
+    retirement,
     star,
     two_facts,
 )
 from chargelake.plans.warehouse.keyed_tables import HOSPITALS_PER_SHARD, KeyedTable
 from chargelake.schemas import DOLLAR, GROSS, STAGE_LOADS
 from chargelake.storage.catalog import Database, database_name
-from chargelake.storage.folders import SPARK_ERRORS
+from chargelake.storage.folders import SPARK_ERRORS, Folder
 from chargelake.storage.run_log import RunLog
 from tests.support import (
+    add_lines,
+    add_star,
     assert_matches_sql,
     assert_rows,
     corrupt,
     data_files,
     for_each_statement,
     frame,
+    line,
     stage_line,
     stopped_at,
+    stops_at_move,
     values,
 )
 
@@ -46,6 +51,7 @@ def loads(spark):
         repairs.star_duplicate_repair: duckdb_sql.REPAIRED_FACTS_SQL,
         repairs.hospital_dim_upsert: duckdb_sql.REFRESHED_HOSPITALS_SQL,
         repairs.hospital_dates_repair: duckdb_sql.HOSPITALS_WITH_ISO_DATES_SQL,
+        retirement.star_retire_stale_facts: duckdb_sql.FACT_STATUS_SQL,
         two_facts.two_fact_load: duckdb_sql.NEGOTIATED_TERMS_SQL,
         two_facts.two_fact_flatten: duckdb_sql.CHARGES_WITH_TERMS_SQL,
         hash_keys.hash_key_warehouse_load: duckdb_sql.HASHED_NEGOTIATED_CHARGES_SQL,
@@ -136,6 +142,56 @@ class TestRepairsCanBeRepeated:
         assert_rows(job(spark, odd_dir, lake).drop("action"), once)
 
 
+@pytest.mark.parametrize("repair", [repairs.hospital_dim_upsert, repairs.hospital_dates_repair])
+def test_a_load_keeps_the_work_of_a_hospital_repair(spark, odd_dir, lake, repair):
+    repaired = repair(spark, odd_dir, lake).drop("action").collect()
+    star.star_incremental_load(spark, odd_dir, lake)
+    assert set(repaired) <= set(star.stored_star(spark, lake).hospital.collect())
+
+
+class TestRetirement:
+    STATUSES = [(1, "current"), (2, "unresolved"), (3, "unresolved"), (4, "not_delivered"), (5, "retired")]
+
+    @pytest.fixture
+    def data_dir(self, data):
+        add_lines(data, [line("A", 5.0, setting="Outpatient"), line("A", 4.0, last_updated_on="2020-01-01")])
+        facts = [(1, 1, 1, 1, 1, 5.0), (2, 1, 1, None, 1, 4.0), (3, 1, 9, 1, 1, 4.0), (4, 2, 1, 1, 1, 4.0)]
+        return add_star(
+            data,
+            charge=[(*ids, None, None, dollar) for *ids, dollar in [*facts, (5, 1, 1, 1, 1, 4.0)]],
+            procedure=[(1, 1, "10060", "Drain abscess")],
+            hospital=[(1, "A"), (2, None)],
+            setting=[(1, "outpatient")],
+            plan=[(1, "Acme", "PPO")],
+        )
+
+    @pytest.mark.parametrize("move", [0, 2, 3])
+    def test_after_a_stop_each_fact_is_in_one_table(self, spark, data_dir, lake, move):
+        warehouse = star.working_copy(spark, data_dir, lake)
+        assert stops_at_move(move, lambda: retirement.star_retire_stale_facts(spark, data_dir, lake))
+        assert values(warehouse.archive.read().union(warehouse.charge.read()), "charge_id") == [1, 2, 3, 4, 5]
+        report = retirement.star_retire_stale_facts(spark, data_dir, lake)
+        assert_rows(report.select("charge_id", "status"), self.STATUSES)
+
+    def test_a_second_run_moves_nothing_and_retired_ids_are_not_given_again(self, spark, data_dir, lake):
+        retirement.star_retire_stale_facts(spark, data_dir, lake)
+        files = data_files(lake)
+        retirement.star_retire_stale_facts(spark, data_dir, lake)
+        assert data_files(lake) == files
+        assert values(star.star_incremental_load(spark, data_dir, lake), "charge_id") == [6]
+
+
+def test_ids_stay_dense_if_a_merge_stops_before_noting_the_last_one(spark, lake, loads):
+    model = methodology_star.MethodologyStar(spark, lake)
+    model.upsert(loads(stage_line(1, 1)))
+    files = data_files(f"{lake}/fact_charge")
+    with stopped_at(Folder, "move_to", lambda _, target: target.path.endswith("_last_id/2")):
+        model.upsert(loads(stage_line(2, 1, cpt_code="2")))
+    model.upsert(loads(stage_line(2, 1, cpt_code="2"), stage_line(2, 2, cpt_code="3")))
+    assert values(model.fact.read(), "fact_id") == [1, 2, 3]
+    assert files < data_files(f"{lake}/fact_charge")
+
+
 def test_terms_attach_only_to_their_own_list_price(spark, lake, loads):
     warehouse = two_facts.TwoFactWarehouse(spark, lake)
     first = loads(stage_line(1, 1, 5.0, **{GROSS: 10.0}), stage_line(1, 2, **ALL_NULL))
