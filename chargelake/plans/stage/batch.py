@@ -1,7 +1,7 @@
 """Cleaning every hospital folder of silver in a run that outlives bad folders and stops."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -12,7 +12,7 @@ from chargelake.plans.silver.conform import silver_folders
 from chargelake.plans.stage.cleaning import clean, stage_folders
 from chargelake.runtime import output_folder
 from chargelake.sources.control import is_flagged
-from chargelake.sources.tables import read_input
+from chargelake.sources.tables import is_outside_input, read_input
 from chargelake.storage.folders import SPARK_ERRORS, is_unreadable_file
 from chargelake.storage.hospital_folders import HospitalFolders, rows_per_hospital
 from chargelake.storage.run_log import DEFAULT_RUN, HOSPITALS_PER_COMMIT, RunLog
@@ -31,9 +31,15 @@ class BatchCleaner:
 
     def run(self, hospitals_per_commit: int = HOSPITALS_PER_COMMIT) -> None:
         """Clean the folders not yet logged as written, many at once. Unreadable ones are tried again."""
-        pending = sorted(self.silver.folders().keys() - self.log.counts("written").keys())
-        for hospitals in batched(pending, hospitals_per_commit):
-            self._clean_or_isolate(hospitals)
+        self._clean_pending(self.silver.folders(), hospitals_per_commit)
+
+    def run_on(self, delivered: DataFrame, hospitals_per_commit: int = HOSPITALS_PER_COMMIT) -> None:
+        """Lay silver rows out as their hospitals' folders, unless this run has done so already, and clean those."""
+        if not (hospitals := self.log.counts("laid_out")):
+            hospitals = rows_per_hospital(delivered)
+            self.silver.replace_hospitals(delivered, hospitals)
+            self.log.record(laid_out=hospitals)
+        self._clean_pending(hospitals, hospitals_per_commit)
 
     def report(self, control: DataFrame) -> DataFrame:
         """Give the status and row counts of every hospital that has a folder or is flagged to have one."""
@@ -56,6 +62,10 @@ class BatchCleaner:
             )
         )
 
+    def _clean_pending(self, hospitals: Collection[str], hospitals_per_commit: int) -> None:
+        for pending in batched(sorted(set(hospitals) - self.log.counts("written").keys()), hospitals_per_commit):
+            self._clean_or_isolate(pending)
+
     def _clean_or_isolate(self, hospitals: Sequence[str]) -> None:
         """Clean the hospitals in one job. If a file cannot be read, halve them until its folder stands alone."""
         try:
@@ -83,13 +93,14 @@ def stage_clean_batch(
 ) -> DataFrame:
     """Clean all silver folders into stage, resuming where an earlier run stopped, and report on each hospital.
 
-    A new ``run_name`` cleans everything afresh. If the output folder has no silver layer yet, the silver table is
-    first laid out there by hospital.
+    A new ``run_name`` cleans everything afresh. If the silver input is not the output folder's own layer, each new
+    run first lays it out there by hospital.
     """
     lake = output_folder(spark, output_dir)
     silver = silver_folders(spark, lake)
-    if not silver.exists():
-        silver.replace_from(read_input(spark, data_dir, "silver_charges"))
     cleaner = BatchCleaner(silver, stage_folders(spark, lake), RunLog(spark, f"{lake}/logs/clean_batch/{run_name}"))
-    cleaner.run()
+    if is_outside_input(spark, data_dir, "silver_charges", silver.folder) or not silver.exists():
+        cleaner.run_on(read_input(spark, data_dir, "silver_charges"))
+    else:
+        cleaner.run()
     return publish(cleaner.report(read_input(spark, data_dir, "control_list")), f"{lake}/audit/clean_batch")

@@ -71,11 +71,6 @@ def strict_style(silver: DataFrame) -> DataFrame:
     return _trim_and_type(silver).withColumns({**not_negative, "last_updated_on": date}).fillna(STRICT_LABELS)
 
 
-def stamped(style: Style) -> Style:
-    """Extend a style by ``ingested_on``, the time at which the rows were cleaned."""
-    return lambda silver: style(silver).withColumn("ingested_on", F.current_timestamp())
-
-
 def clean(silver: DataFrame, style: Style = standard_style) -> DataFrame:
     """Drop exact repeats and clean the rest."""
     return style(silver.distinct())

@@ -7,13 +7,14 @@ numbered lines, and is what the price and quality jobs read as ``stage_charges``
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargelake.functions.hashing import row_digest
+from chargelake.functions.hashing import set_digest
 from chargelake.operators.joins import broadcast_if_small
 from chargelake.operators.numbering import greatest_id, number_rows
+from chargelake.plans.silver.conform import silver_folders
 from chargelake.plans.stage.cleaning import stage_clean, stage_folders
 from chargelake.runtime import output_folder
 from chargelake.schemas import CHARGE_COLUMNS, STAGE, STAGE_LOADS
-from chargelake.sources.tables import LAKE_LOCATIONS
+from chargelake.sources.tables import LAKE_LOCATIONS, is_outside_input
 from chargelake.storage.hospital_folders import hospital_keys, of_hospitals
 from chargelake.storage.tables import AppendTable
 
@@ -49,19 +50,18 @@ class LoadArchive:
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
-    """Sum up each hospital's rows in a way that does not depend on their order."""
-    digests = rows.select("hospital_key", row_digest(*CHARGE_COLUMNS).alias("digest"))
-    halves = (F.sum(F.col(f"digest.{half}").cast("decimal(20, 0)")) for half in ("high", "low"))
-    return digests.groupBy("hospital_key").agg(*halves)
+    return rows.groupBy("hospital_key").agg(set_digest(*CHARGE_COLUMNS))
 
 
 def stage_archive_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add each stage folder that has changed to the archive as a new load, and list all loads with their sizes.
 
-    If the output folder has no stage layer yet, silver is first cleaned into it.
+    Silver is first cleaned into stage if it comes from outside the output folder, or if there is no stage yet.
     """
     lake = output_folder(spark, output_dir)
     stage, archive = stage_folders(spark, lake), LoadArchive(spark, lake)
-    archive.add(stage.read() if stage.exists() else stage_clean(spark, data_dir, lake))
+    if is_outside_input(spark, data_dir, "silver_charges", silver_folders(spark, lake).folder) or not stage.exists():
+        stage_clean(spark, data_dir, lake)
+    archive.add(stage.read())
     loads = archive.table.read().groupBy("load_id", "hospital_key")
     return loads.agg(F.max("last_updated_on").alias("last_updated_on"), F.count("*").alias("n_lines"))

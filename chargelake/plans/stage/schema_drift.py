@@ -5,20 +5,18 @@ from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from chargelake.operators.columns import cast_to_text, schema_differences
-from chargelake.runtime import literal_rows, output_folder, run_together
+from chargelake.operators.columns import cast_to_text
+from chargelake.runtime import output_folder, run_together
 from chargelake.schemas import LINE_KEY, STAGE, table_schema
-from chargelake.sources.tables import read_input
-from chargelake.storage.folders import SPARK_ERRORS, Folder, is_unreadable_file
-from chargelake.storage.hospital_folders import HospitalFolders
+from chargelake.sources.tables import find_input, read_input
+from chargelake.storage.folders import SPARK_ERRORS, Folder
+from chargelake.storage.hospital_folders import HospitalFolders, rows_per_hospital
 from chargelake.storage.tables import AppendTable
 
 STAGE_AS_TEXT = table_schema((*LINE_KEY, *STAGE.names))
 
-_FOLDER_CHECKS = table_schema(("hospital_key", "status", "differences"), differences=ArrayType(StringType()))
-
 
 def append_deliveries(spark: SparkSession, path: str, deliveries: Iterable[DataFrame]) -> DataFrame:
     """Append each delivery with the columns that it has, and return the table under their merged schema.
@@ -35,25 +33,6 @@ def _schema_of(spark: SparkSession, folder: Folder) -> StructType:
     return HospitalFolders(spark, folder.path).read().schema
 
 
-def check_folder_schemas(spark: SparkSession, path: str, expected: StructType) -> DataFrame:
-    """Say for each hospital folder whether it conforms, how it differs, or that it is unreadable.
-
-    Only the footers of the files are read.
-    """
-
-    def check(hospital: str, folder: Folder) -> tuple:
-        try:
-            differences = schema_differences(_schema_of(spark, folder), expected)
-        except SPARK_ERRORS as error:
-            if not is_unreadable_file(error):
-                raise
-            return hospital, "unreadable", None
-        return hospital, "differs" if differences else "conforms", differences
-
-    checks = (partial(check, *entry) for entry in HospitalFolders(spark, path).folders().items())
-    return literal_rows(spark, run_together(spark, *checks), _FOLDER_CHECKS)
-
-
 def _read_by_schema(layer: HospitalFolders) -> list[DataFrame]:
     """Read all folders in as few scans as their types allow: one, or else one per distinct schema."""
     try:
@@ -82,10 +61,14 @@ def rewrite_as_text(spark: SparkSession, path: str) -> None:
 
 
 def stage_rewrite_as_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give all hospitals one schema by rewriting a working copy of the typed stage folders as text."""
+    """Give all hospitals one schema by rewriting a working copy of the typed stage folders as text.
+
+    Every run makes the copy afresh from ``stage_charges``. Without that table, the folders are taken as they are.
+    """
     path = f"{output_folder(spark, output_dir)}/stage_text"
     typed = HospitalFolders(spark, path)
-    if not typed.exists():
-        typed.replace_from(read_input(spark, data_dir, "stage_charges").select(*STAGE_AS_TEXT.names))
+    if find_input(spark, data_dir, "stage_charges") or not typed.exists():
+        stage = read_input(spark, data_dir, "stage_charges").select(*STAGE_AS_TEXT.names)
+        typed.replace_hospitals(stage, rows_per_hospital(stage, typed.folders()))
     rewrite_as_text(spark, path)
     return HospitalFolders(spark, path, STAGE_AS_TEXT).read()

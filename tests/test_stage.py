@@ -4,12 +4,13 @@ from pyspark.sql import functions as F
 from chargelake.functions.addresses import ADDRESS_PARTS
 from chargelake.plans.silver.conform import silver_folders
 from chargelake.plans.stage import addresses, batch, cleaning, duckdb_sql, editions, loads, schema_drift
-from chargelake.schemas import AMOUNTS, CONTROL_LIST, DOLLAR, GROSS, SILVER, STAGE, STAGE_LOADS, table_schema
+from chargelake.schemas import AMOUNTS, CONTROL_LIST, DOLLAR, GROSS, SILVER, STAGE, STAGE_LOADS
 from chargelake.sources.tables import read_input
 from chargelake.storage.hospital_folders import HospitalFolders
 from chargelake.storage.run_log import RunLog
 from tests.support import (
     add_input,
+    add_lines,
     assert_matches_sql,
     assert_rows,
     corrupt,
@@ -17,6 +18,7 @@ from tests.support import (
     executed_plan,
     for_each_statement,
     frame,
+    line,
     stage_line,
     stopped_at,
     values,
@@ -48,11 +50,6 @@ class TestCleaning:
     def test_no_row_leaves_the_jvm(self, spark, odd_dir):
         assert "Python" not in executed_plan(cleaning.clean(read_input(spark, odd_dir, "silver_charges")))
 
-    def test_any_style_can_stamp_its_rows(self, spark):
-        cleaned = cleaning.clean(frame(spark, SILVER, [{}]), cleaning.stamped(cleaning.strict_style)).first()
-        assert cleaned.ingested_on is not None
-        assert cleaned.plan_name == "Unknown"
-
 
 class TestBatchCleaning:
     @pytest.fixture
@@ -125,6 +122,31 @@ def test_only_a_changed_delivery_becomes_a_new_load(spark, lake):
     )
 
 
+class TestLaterRunsSeeChangedInput:
+    @staticmethod
+    def silver(folder, *hospitals: str) -> str:
+        add_input(folder, "control_list", [{"hospital_key": "South", "run_flag": "TRUE"}])
+        return add_input(folder, "silver_charges", [{"hospital_key": key} for key in hospitals])
+
+    def test_batch_cleaning(self, spark, tmp_path, lake):
+        first = batch.stage_clean_batch(spark, self.silver(tmp_path / "first", "North", "Gone"), lake).collect()
+        changed = self.silver(tmp_path / "second", "North", "North", "South")
+        assert_rows(batch.stage_clean_batch(spark, changed, lake), first)
+        report = batch.stage_clean_batch(spark, changed, lake, run_name="second")
+        assert_rows(report, [("North", "cleaned", 2, 1, 1), ("South", "cleaned", 1, 1, 0)])
+
+    def test_archiving(self, spark, tmp_path, lake):
+        loads.stage_archive_loads(spark, self.silver(tmp_path / "first", "North"), lake)
+        archived = loads.stage_archive_loads(spark, self.silver(tmp_path / "second", "North", "South"), lake)
+        assert_rows(archived.select("load_id", "hospital_key"), [(1, "North"), (2, "South")])
+
+    def test_rewriting_as_text(self, spark, tmp_path, lake):
+        schema_drift.stage_rewrite_as_text(spark, add_lines(tmp_path / "first", [line("North"), line("Gone")]), lake)
+        changed = add_lines(tmp_path / "second", [line("North", 2.5), line("South")])
+        text = schema_drift.stage_rewrite_as_text(spark, changed, lake)
+        assert_rows(text.select("hospital_key", DOLLAR), [("North", "2.5"), ("South", None)])
+
+
 class TestSchemaDrift:
     @pytest.fixture
     def mixed_layer(self, spark, lake):
@@ -147,13 +169,6 @@ class TestSchemaDrift:
             rows = mixed_layer.read().select("hospital_key", GROSS, "extra")
             assert_rows(rows, [("a", "0.1", None), ("a", None, None), ("b", "7", "true"), ("c", "N/A", None)])
 
-    def test_each_folder_is_checked_on_its_own(self, spark, mixed_layer):
-        corrupt(mixed_layer.folders()["b"].path)
-        assert_rows(
-            schema_drift.check_folder_schemas(spark, mixed_layer.path, table_schema(["hospital_key", GROSS])),
-            [("a", "differs", [f"{GROSS} is double, not string"]), ("b", "unreadable", None), ("c", "conforms", [])],
-        )
-
     def test_new_columns_do_not_rewrite_earlier_deliveries(self, spark, lake):
         schema_drift.append_deliveries(spark, f"{lake}/table", [frame(spark, "a INT, b STRING", [(1, "x")])])
         first = data_files(f"{lake}/table")
