@@ -1,18 +1,22 @@
 """Following single rates through a stream of loads."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
 from chargelake.functions.amounts import is_price
 from chargelake.operators.dedup import last_per_step
-from chargelake.operators.merge import unseen_rows, upserted
+from chargelake.operators.merge import upserted
 from chargelake.plans.stage.editions import load_precedence
-from chargelake.runtime import output_folder
+from chargelake.runtime import materialize, output_folder
 from chargelake.schemas import AMOUNT_TYPES, DOLLAR, ESTIMATE, GROSS, LINE_KEY, PERCENTAGE, RATE_KEY, table_schema
 from chargelake.sources.tables import stream_input
 from chargelake.storage.hospital_folders import HospitalFolders, hospital_keys, of_hospitals, rows_per_hospital
+from chargelake.storage.rate_buckets import RateBuckets
 from chargelake.storage.tables import AppendTable
 from chargelake.streaming.runner import start_stream
 
@@ -27,15 +31,15 @@ _CURRENT_RATES = table_schema(
 _ALERT_KEY = (*RATE_KEY, "load_id")
 _ALERT_PRICES = dict.fromkeys(("old_price", "new_price", "price_ratio"), DoubleType())
 _ALERTS = table_schema((*_ALERT_KEY, "previous_load_id", *_ALERT_PRICES), **_ALERT_PRICES)
-_LOAD_PRICES = table_schema((*_ALERT_KEY, "price", "batch_id"), price=DoubleType())
+_LOAD_PRICES = table_schema((*_ALERT_KEY, "price"), price=DoubleType())
 
 
 class CurrentRates:
-    """The newest known price of every rate, in a folder per hospital."""
+    """The newest known price of every rate. A batch rewrites only the buckets in which it changes a rate."""
 
     def __init__(self, spark: SparkSession, lake: str):
         self.lake = lake
-        self.folders = HospitalFolders(spark, f"{lake}/current_rates", _CURRENT_RATES)
+        self.buckets = RateBuckets(spark, f"{lake}/current_rates", _CURRENT_RATES)
 
     def start(self, stage: DataFrame, interval: str | None = None) -> StreamingQuery:
         writer = stage.select(*_CURRENT_RATES.names).writeStream.foreachBatch(lambda batch, _: self.take_in(batch))
@@ -43,24 +47,28 @@ class CurrentRates:
 
     def take_in(self, batch: DataFrame) -> None:
         """Let the newest edition of each rate win, so that a late old one overwrites nothing."""
-        sizes = rows_per_hospital(batch)
-        stored = self.folders.read(sizes)
-        for hospital, n_stored in rows_per_hospital(stored).items():
-            sizes[hospital] += n_stored
-        merged = upserted(stored, batch, RATE_KEY, ["last_updated_on", *load_precedence()])
-        self.folders.replace_hospitals(merged, sizes)
+        newest = partial(upserted, keys=RATE_KEY, precedence=["last_updated_on", *load_precedence()])
+        self.buckets.update(batch, rows_per_hospital(batch), newest)
 
     def read(self) -> DataFrame:
-        return self.folders.read().drop("line_no")
+        return self.buckets.read().drop("line_no")
 
 
-def _sharp_changes(prices: DataFrame) -> DataFrame:
-    """Compare each rate's lowest price in a load with that in the load before.
+def _lowest_per_load(prices: DataFrame) -> DataFrame:
+    """Reduce rows per rate, load and batch, of which a rate has so few that they can safely meet in one task."""
+    return last_per_step(prices, RATE_KEY, "load_id", [F.desc("price")])
 
-    ``prices`` has a row per rate, load and batch, so a rate's rows can safely meet in one task.
-    """
+
+def _last_two_prices(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    after_next = F.lead("load_id", 2).over(Window.partitionBy(*RATE_KEY).orderBy("load_id"))
+    prices = _lowest_per_load(stored.unionByName(arrived))
+    return prices.withColumn("is_recent", after_next.isNull()).where("is_recent").drop("is_recent")
+
+
+def _sharp_changes(prices: DataFrame) -> DataFrame:
+    """Compare each rate's lowest price in a load with that in the load before."""
     by_load = Window.partitionBy(*RATE_KEY).orderBy("load_id")
-    compared = last_per_step(prices, RATE_KEY, "load_id", [F.desc("price")]).select(
+    compared = _lowest_per_load(prices).select(
         *_ALERT_KEY,
         F.lag("load_id").over(by_load).alias("previous_load_id"),
         F.lag("price").over(by_load).alias("old_price"),
@@ -71,40 +79,53 @@ def _sharp_changes(prices: DataFrame) -> DataFrame:
 
 
 class PriceAlerts:
-    """Alerts on sharp price changes in a stream that brings loads in the order of their ids.
+    """Alerts on sharp price changes. After every batch, the stored alerts are those of all rows so far.
 
-    A batch may end in the middle of a load, whose lowest prices are then not known yet. So a load's alerts are
-    appended only when a later load shows that it is complete. Until then :meth:`read` works them out afresh.
-    A load that comes out of order still raises its alerts, but takes back none that were raised before.
+    A batch can change a hospital's alerts only from the first load that it brings. If that load is the hospital's
+    newest or later, the last two prices of each rate settle them. Only a late load needs the hospital's history.
     """
 
     def __init__(self, spark: SparkSession, lake: str):
         self.lake = lake
-        self.prices = AppendTable(spark, f"{lake}/price_alerts/load_prices", _LOAD_PRICES)
-        self.alerts = AppendTable(spark, f"{lake}/price_alerts/alerts", _ALERTS)
+        self.history = AppendTable(spark, f"{lake}/price_alerts/load_prices", _LOAD_PRICES)
+        self.recent = RateBuckets(spark, f"{lake}/price_alerts/recent_prices", _LOAD_PRICES)
+        self.alerts = HospitalFolders(spark, f"{lake}/price_alerts/alerts", _ALERTS)
 
     def start(self, stage: DataFrame, interval: str | None = None) -> StreamingQuery:
         priced = stage.where(is_price(DOLLAR)).select(*_ALERT_KEY, F.col(DOLLAR).alias("price"))
         return start_stream(priced.writeStream.foreachBatch(self.take_in), self.lake, "price_alerts", interval)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch's prices and append the alerts of the loads that it completes, each at most once."""
-        lowest = batch.groupBy(*_ALERT_KEY).agg(F.min("price").alias("price"))
-        self.prices.append_once(lowest.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
-        prices, load = self.prices.read(), F.col("load_id")
-        was_open, now_open = prices.agg(F.max(F.when(F.col("batch_id") < batch_id, load)), F.max(load)).first()
-        complete = prices.where(load < F.lit(now_open))
-        if hospitals := hospital_keys(complete.where((F.col("batch_id") == batch_id) | (load == F.lit(was_open)))):
-            changes = _sharp_changes(of_hospitals(complete, hospitals))
-            raised = of_hospitals(self.alerts.read(), hospitals)
-            self.alerts.append_once(unseen_rows(raised, changes, _ALERT_KEY), batch_id)
+        """Store a batch's prices and bring the alerts up to date. Doing so again changes nothing."""
+        arrived = self.history.append_once(batch.groupBy(*_ALERT_KEY).agg(F.min("price").alias("price")), batch_id)
+        hospitals = arrived.groupBy("hospital_key").agg(F.min("load_id"), F.count("*")).collect()
+        if not hospitals:
+            return
+        keys, first_loads, counts = map(list, zip(*hospitals, strict=True))
+        first_load = F.map_from_arrays(F.lit(keys), F.lit(first_loads))[F.col("hospital_key")]
+        sizes = dict(zip(keys, counts, strict=True))
+
+        known = self.recent.read(sizes)
+        if late := hospital_keys(known.where(F.col("load_id") > first_load)):
+            known = known.unionByName(of_hospitals(self.history.read(), late))
+        self._revise(_sharp_changes(known.unionByName(arrived)), sizes, F.col("load_id") >= first_load)
+        self.recent.update(arrived, sizes, _last_two_prices)
+
+    def _revise(self, changes: DataFrame, hospitals: Collection[str], affected: Column) -> None:
+        """Make the ``affected`` alerts of some hospitals those in ``changes``.
+
+        New alerts are appended. A folder is rewritten only if one of its alerts no longer holds.
+        """
+        valid, stored = materialize(changes.where(affected)), self.alerts.read(hospitals)
+        corrected = hospital_keys(stored.where(affected).subtract(valid))
+        added = of_hospitals(valid.subtract(stored.where(affected)), set(hospitals).difference(corrected))
+        self.alerts.append(added.hint("rebalance", "hospital_key"))
+        if corrected:
+            rows = of_hospitals(stored.where(~affected).unionByName(valid), corrected)
+            self.alerts.replace_gathered(rows.hint("rebalance", "hospital_key"), corrected)
 
     def read(self) -> DataFrame:
-        """Give the appended alerts and those of the newest load as far as it has arrived."""
-        appended, prices = self.alerts.read(), self.prices.read()
-        still_open = F.col("load_id") == F.lit(prices.agg(F.max("load_id")).first()[0])
-        history = of_hospitals(prices, hospital_keys(prices.where(still_open)))
-        return appended.union(_sharp_changes(history).where(still_open))
+        return self.alerts.read()
 
 
 def stream_current_rates(

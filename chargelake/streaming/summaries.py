@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType
 from chargelake.functions.dates import ISO_FORMAT, parse_date
 from chargelake.operators.joins import pruning_filter
 from chargelake.operators.partial_totals import combined_mean, partial_totals
-from chargelake.runtime import output_folder
+from chargelake.runtime import materialize, output_folder
 from chargelake.schemas import DOLLAR, LINE_KEY, PERCENTAGE, PLAN_COLUMNS, table_schema
 from chargelake.sources.tables import stream_input
 from chargelake.storage.tables import AppendTable, Table
@@ -51,8 +51,9 @@ class PayerSummary:
         if self.counted_lines.exists():
             counted = self.counted_lines.read().where(pruning_filter(lines, "load_id"))
             unseen = unseen.join(counted.distinct(), list(LINE_KEY), "anti")
+        unseen = materialize(unseen)
         self.totals.append_once(partial_totals(unseen, [*PLAN_COLUMNS, "hospital_key"], _AVERAGES.values()), batch_id)
-        self.counted_lines.append_once(lines.select(*LINE_KEY), batch_id)
+        self.counted_lines.append_once(unseen.select(*LINE_KEY), batch_id)
 
         plans = self.totals.read().groupBy(*PLAN_COLUMNS)
         counts = F.sum("n_rows").alias("n_lines"), F.count_distinct("hospital_key").alias("num_hospitals")

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from datetime import datetime
 
 import pytest
@@ -9,9 +10,20 @@ import pytest
 from chargelake.plans.stage.duckdb_sql import CLEANED_CHARGES_SQL
 from chargelake.schemas import DOLLAR
 from chargelake.sources.tables import stream_input
+from chargelake.storage import rate_buckets
 from chargelake.storage.tables import AppendTable
 from chargelake.streaming import duckdb_sql, json_intake, layers, rates, summaries
-from tests.support import add_input, assert_matches_sql, assert_rows, for_each_statement, stage_line, stopped_at, values
+from tests.support import (
+    add_input,
+    assert_matches_sql,
+    assert_rows,
+    corrupt,
+    data_files,
+    for_each_statement,
+    stage_line,
+    stopped_at,
+    values,
+)
 
 STATEMENTS = {
     json_intake.stream_json_intake: duckdb_sql.JSON_REGISTER_SQL,
@@ -88,16 +100,45 @@ def test_a_stop_inside_a_batch_counts_no_line_twice(spark, data, lake):
     assert_matches_sql(summary, str(data), duckdb_sql.LIVE_PAYER_SUMMARY_SQL)
 
 
-@pytest.mark.parametrize("arrival", [(1, 2, 2, 3), (1, 3, 2, 2)], ids=["in_order", "out_of_order"])
-def test_an_alert_is_appended_once_its_load_is_complete(spark, data, lake, arrival):
-    loads = {1: stage_line(1, 1, 100.0), 2: stage_line(2, 1, 200.0), 3: stage_line(3, 1, 9.0, hospital_key="South")}
-    for load_id in arrival:
-        add_input(data, "stage_charges", [loads[load_id]])
-    for second, path in enumerate(sorted((data / "stage_charges.parquet").iterdir())):
-        os.utime(path, (0, path.stat().st_mtime + second))
-
-    rates.stream_price_alerts(spark, str(data), lake, files_per_batch=1)
-    assert_rows(rates.PriceAlerts(spark, lake).alerts.read().select("load_id", "price_ratio"), [(2, 2.0)])
+class TestPriceAlerts:
+    # Load 2 comes in two parts. The ratios of loads 5 and 6 lie exactly on the limits.
+    PRICES = [(1, 100.0), (2, 300.0), (2, 200.0), (3, 200.0), (4, 200.0), (5, 250.0), (6, 200.0), (7, 100.0)]
+
+    @pytest.mark.parametrize("seed", [None, 1, 2], ids=["in order", "shuffled", "shuffled again"])
+    def test_stored_alerts_do_not_depend_on_arrival_order(self, spark, data, lake, seed):
+        lines = [stage_line(load_id, line_no, dollar) for line_no, (load_id, dollar) in enumerate(self.PRICES)]
+        for line in random.Random(seed).sample(lines, len(lines)) if seed else lines:
+            add_input(data, "stage_charges", [line])
+        for second, path in enumerate(sorted((data / "stage_charges.parquet").iterdir())):
+            os.utime(path, (0, path.stat().st_mtime + second))
+
+        returned = rates.stream_price_alerts(spark, str(data), lake, files_per_batch=1)
+        for alerts in (returned, spark.read.parquet(f"{lake}/price_alerts/alerts")):
+            assert_rows(alerts.select("load_id", "previous_load_id", "price_ratio"), [(2, 1, 2.0), (7, 6, 0.5)])
+
+    def test_a_batch_in_order_neither_reads_history_nor_rewrites_alerts(self, spark, data, lake):
+        add_input(data, "stage_charges", [stage_line(load_id, 1, 2.0**load_id) for load_id in (1, 2, 3)])
+        rates.stream_price_alerts(spark, str(data), lake)
+        corrupt(f"{lake}/price_alerts/load_prices")
+        stored = data_files(f"{lake}/price_alerts/alerts")
+
+        add_input(data, "stage_charges", [stage_line(3, 2, 9.0), stage_line(4, 1, 1.0)])
+        assert values(rates.stream_price_alerts(spark, str(data), lake), "price_ratio") == [0.125, 2.0, 2.0]
+        assert stored < data_files(f"{lake}/price_alerts/alerts")
+
+
+def test_current_rates_rewrite_only_the_buckets_that_change(spark, data, lake, monkeypatch):
+    def load(load_id: int, n_rates: int, **changes) -> set:
+        lines = [stage_line(load_id, n, float(load_id), cpt_code=str(n), **changes) for n in range(n_rates)]
+        table = rates.stream_current_rates(spark, add_input(data, "stage_charges", lines), lake)
+        assert_matches_sql(table, str(data), duckdb_sql.CURRENT_RATES_SQL)
+        return data_files(f"{lake}/current_rates")
+
+    monkeypatch.setattr(rate_buckets, "ROWS_PER_BUCKET", 20)
+    assert len(load(1, 20)) == 1
+    assert len(divided := load(2, 70)) == 4
+    assert load(3, 70, last_updated_on="2020-01-01") == divided
+    assert len(load(4, 1) & divided) == 3
 
 
 def test_a_stream_with_an_interval_keeps_taking_new_files(spark, data, lake):
