@@ -1,8 +1,8 @@
 """The six summary marts.
 
 Each is made from partial totals of the fact, so the dimension joins see few rows and no hot key. Averages are
-plain means over all facts, without the nulls. Every stored mart ends in ``n_facts``, the number of facts behind
-the row, from which control totals are taken.
+plain means over all facts, without the nulls. While a mart is computed, each row also has ``n_facts``, the number
+of facts behind it; a full refresh stores the sums beside the marts, for control totals.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from chargelake.operators.partial_totals import combined_mean, combined_stddev, partial_totals
 from chargelake.plans.warehouse.star import Star, stored_star
 from chargelake.runtime import materialize, output_folder, run_together
-from chargelake.schemas import CASH, DOLLAR, ESTIMATE, GROSS, METHODOLOGY, PERCENTAGE, PLAN_COLUMNS
+from chargelake.schemas import CASH, DOLLAR, ESTIMATE, GROSS, METHODOLOGY, PERCENTAGE, PLAN_COLUMNS, table_schema
 from chargelake.storage.tables import Table, publish, replace_together
 
 # Totals at these two grains are enough for all six marts.
@@ -144,29 +145,33 @@ def refresh_marts(star: Star, path: str) -> dict[str, Table]:
         name: mart.from_totals(by_service if mart.grain == _BY_SERVICE else by_contract, star)
         for name, mart in MARTS.items()
     }
-    tables = {name: Table(spark, f"{path}/{name}", rows[name].schema) for name in MARTS}
-    replace_together({tables[name]: rows[name] for name in MARTS})
+    contents = {name: own.drop("n_facts") for name, own in rows.items()}
+    tables = {name: Table(spark, f"{path}/{name}", own.schema) for name, own in contents.items()}
+    counts = reduce(DataFrame.union, (own.select(F.lit(name).alias("mart"), "n_facts") for name, own in rows.items()))
+    counts = counts.groupBy("mart").agg(F.sum("n_facts").alias("n_facts"))
+    replace_together({_fact_counts(spark, path): counts} | {tables[name]: contents[name] for name in MARTS})
     return tables
 
 
-def control_totals(marts: dict[str, Table]) -> DataFrame:
-    """Count the rows and facts of each written mart and average its mean negotiated prices."""
+def _fact_counts(spark: SparkSession, path: str) -> Table:
+    return Table(spark, f"{path}/facts_at_last_refresh", table_schema(("mart", "n_facts"), n_facts=LongType()))
+
+
+def control_totals(marts: dict[str, Table], fact_counts: DataFrame) -> DataFrame:
+    """Count the rows of each written mart and average its mean negotiated prices, beside its number of facts."""
 
     def entries(name: str, rows: DataFrame) -> DataFrame:
         rate = "avg_negotiated_rate" if "avg_negotiated_rate" in rows.columns else "avg_negotiated_dollar"
-        return rows.agg(
-            F.lit(name).alias("mart"),
-            F.count("*").alias("n_rows"),
-            F.expr("coalesce(sum(n_facts), 0) AS n_facts"),
-            F.avg(rate).alias("mean_of_rates"),
-        )
+        return rows.agg(F.lit(name).alias("mart"), F.count("*").alias("n_rows"), F.avg(rate).alias("mean_of_rates"))
 
-    return reduce(DataFrame.union, (entries(name, table.read()) for name, table in marts.items()))
+    written = reduce(DataFrame.union, (entries(name, table.read()) for name, table in marts.items()))
+    counted = written.join(fact_counts, "mart", "left")
+    return counted.selectExpr("mart", "n_rows", "coalesce(n_facts, 0) AS n_facts", "mean_of_rates")
 
 
 def _refresh_one(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
-    mart = MARTS[name].rows(stored_star(spark, data_dir))
-    return publish(mart, f"{output_folder(spark, output_dir)}/marts/{name}").drop("n_facts")
+    mart = MARTS[name].rows(stored_star(spark, data_dir)).drop("n_facts")
+    return publish(mart, f"{output_folder(spark, output_dir)}/marts/{name}")
 
 
 def hospital_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -201,4 +206,5 @@ def methodology_summary(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def mart_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh all six marts together from the stored star and report their control totals."""
-    return control_totals(refresh_marts(stored_star(spark, data_dir), f"{output_folder(spark, output_dir)}/marts"))
+    path = f"{output_folder(spark, output_dir)}/marts"
+    return control_totals(refresh_marts(stored_star(spark, data_dir), path), _fact_counts(spark, path).read())
