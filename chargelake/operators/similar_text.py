@@ -1,10 +1,12 @@
 """The most similar text of a corpus for each probe, by the Jaccard index of character trigrams.
 
-The search has two steps. MinHash buckets give every probe a first match at a cost that is linear however many
-near copies there are. An exact prefix-filter join (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection", 2008) then finds every text that would beat this match. The better the first match, the fewer and
-rarer the trigrams which that join has to look up. A bitmap filter (Sandes et al., "Bitmap Filter: Speeding up
-Exact Set Similarity Joins with Bitwise Operations", 2017) discards hopeless pairs before they become rows.
+A forest of MinHash buckets (Bawa et al., "LSH Forest", 2005) gives every probe a few candidates, which are scored
+exactly. Its cost is linear however many near copies there are, and it nearly always finds a text close to the best.
+
+Where that must be certain, a prefix-filter join (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection", 2008) then finds every text that would beat this match; it is quadratic in the worst case. A bitmap
+filter (Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2017)
+discards hopeless pairs before they become rows.
 
 Texts may be long, so a digest stands for each as its ``id`` until a pair is scored.
 """
@@ -14,23 +16,26 @@ from pyspark.sql import functions as F
 
 from chargelake.functions.text import character_grams
 from chargelake.operators.dedup import first_per_key
-from chargelake.operators.joins import broadcast_if_small, join_null_safe
+from chargelake.operators.joins import broadcast_if_small
 from chargelake.operators.placement import deal_out
 from chargelake.runtime import materialize
 
 GRAM_SIZE = 3
-BANDS = 12
-HASHES_PER_BAND = 3
 BITMAP_WORDS = 4
 
+# Each tree starts at another MinHash value, and has buckets of the texts that agree on so many values from there.
+TREES = 48
+DEPTHS = (2, 3, 5, 9)
+
 # Keeps a bound that is a whole number from being rounded past itself.
 _SLACK = 1e-9
 
 
-def best_matches(probes: DataFrame, corpus: DataFrame, min_similarity: float, tolerance: float = 0.0) -> DataFrame:
+def best_matches(probes: DataFrame, corpus: DataFrame, min_similarity: float, tolerance: float | None = 0) -> DataFrame:
     """Match the distinct texts of two one-column DataFrames, giving ``probe``, ``match`` and ``similarity``.
 
     Every probe that has a text of at least ``min_similarity`` gets one that is within ``tolerance`` of its best.
+    With a tolerance of None, the forest alone decides.
     """
     probes, corpus = (texts.toDF("text").where(F.length("text") >= GRAM_SIZE) for texts in (probes, corpus))
     identical = probes.join(corpus, "text", "semi").selectExpr("text AS probe", "text AS match", "1D AS similarity")
@@ -39,40 +44,45 @@ def best_matches(probes: DataFrame, corpus: DataFrame, min_similarity: float, to
     texts = _analysed(others.union(corpus.selectExpr("text", "false")))
     probes, corpus = texts.where("is_probe"), texts.where("NOT is_probe")
 
-    first = materialize(_best_of(_bucket_leaders(probes, corpus), texts))
-    to_beat = F.greatest(F.col("similarity") + tolerance, F.lit(min_similarity))
-    unsettled = probes.join(first.selectExpr("probe_id AS id", "similarity"), "id", "left")
-    challengers = _prefix_candidates(
-        unsettled.withColumn("threshold", to_beat).where("threshold <= 1"),
-        corpus.withColumn("threshold", F.lit(min_similarity)),
-    )
-    best = _best_of(challengers.union(first.select("probe_id", "match_id")), texts)
+    best = _best_of(_bucket_leaders(probes, corpus), texts)
+    if tolerance is not None:
+        first, ranked = materialize(best), _with_rarest_first(texts)
+        to_beat = F.greatest(F.col("similarity") + tolerance, F.lit(min_similarity))
+        unsettled = ranked.where("is_probe").join(first.selectExpr("probe_id AS id", "similarity"), "id", "left")
+        challengers = _prefix_candidates(
+            unsettled.withColumn("threshold", to_beat).where("threshold <= 1"),
+            ranked.where("NOT is_probe").withColumn("threshold", F.lit(min_similarity)),
+        )
+        best = _best_of(challengers.union(first.select("probe_id", "match_id")), texts)
     return identical.union(best.where(F.col("similarity") >= min_similarity).select(*identical.columns))
 
 
 def _analysed(texts: DataFrame) -> DataFrame:
-    """Add each text's ``id``, its hashed ``grams`` from rare to common, its MinHash ``buckets`` and its ``bitmap``.
+    """Add each text's ``id``, its hashed ``grams`` and its MinHash values, the ``minima``."""
+    hashed = F.transform(character_grams("text", GRAM_SIZE), lambda gram: F.xxhash64(gram))
+    minima = f"transform(sequence(1, {TREES}), tree -> array_min(transform(grams, gram -> xxhash64(tree, gram))))"
+    # Unlike a projection, a generator is not copied into the lambda, so the trigrams are found only once.
+    with_grams = deal_out(texts, "text").withColumn("grams", F.explode(F.array(hashed)))
+    return materialize(with_grams.withColumns({"id": F.unhex(F.md5("text")), "minima": F.expr(minima)}))
+
+
+def _with_rarest_first(texts: DataFrame) -> DataFrame:
+    """Order each text's ``grams`` from rare to common, and add its ``bitmap``.
 
     Every trigram flips one bit of the bitmap, so two texts differ in at least as many trigrams as bits.
     """
-    hashed = F.transform(character_grams("text", GRAM_SIZE), lambda gram: F.xxhash64(gram))
-    texts = materialize(deal_out(texts, "text").withColumns({"id": F.unhex(F.md5("text")), "grams": hashed}))
-
-    def bucket(band: int) -> str:
-        minima = (f"min(xxhash64({band * HASHES_PER_BAND + row}, gram))" for row in range(HASHES_PER_BAND))
-        return f"xxhash64({', '.join(minima)})"
 
     def bitmap_word(word: int) -> str:
         return f"bit_xor(if(pmod(shiftright(gram, 6), {BITMAP_WORDS}) = {word}, shiftleft(1L, int(gram & 63)), 0L))"
 
-    grams = texts.select("id", F.explode("grams").alias("gram"))
-    signatures = grams.groupBy("id").agg(
-        F.expr(f"array({', '.join(map(bucket, range(BANDS)))}) AS buckets"),
-        F.expr(f"array({', '.join(map(bitmap_word, range(BITMAP_WORDS)))}) AS bitmap"),
-    )
+    grams = texts.select("id", "is_probe", F.explode("grams").alias("gram"))
     counted = grams.join(broadcast_if_small(grams.groupBy("gram").count()), "gram")
-    ordered = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).gram.alias("grams"))
-    return materialize(texts.drop("grams").join(ordered, "id").join(signatures, "id"))
+    return materialize(
+        counted.groupBy("id", "is_probe").agg(
+            F.sort_array(F.collect_list(F.struct("count", "gram"))).gram.alias("grams"),
+            F.expr(f"array({', '.join(map(bitmap_word, range(BITMAP_WORDS)))}) AS bitmap"),
+        )
+    )
 
 
 def _best_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -88,11 +98,19 @@ def _best_of(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _bucket_leaders(probes: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Pair each probe with one text from each MinHash bucket that it falls in."""
-    bucket = F.explode("buckets").alias("bucket")
-    members = corpus.select(F.col("id").alias("match_id"), bucket)
+    """Pair each probe, in each tree, with one text from the deepest bucket that it shares with any."""
+
+    def buckets(texts: DataFrame, side: str) -> DataFrame:
+        return (
+            texts.selectExpr(f"id AS {side}_id", "minima || minima AS ring", f"explode(sequence(1, {TREES})) AS tree")
+            .withColumn("depth", F.explode(F.lit(list(DEPTHS))))
+            .withColumn("bucket", F.expr("xxhash64(slice(ring, tree, depth))"))
+        )
+
+    members = buckets(corpus, "match").select("bucket", "match_id")
     leaders = first_per_key(members, ["bucket"], [F.xxhash64("bucket", "match_id"), "match_id"])
-    return join_null_safe(probes.select(F.col("id").alias("probe_id"), bucket), leaders, ["bucket"]).drop("bucket")
+    shared = buckets(probes, "probe").join(leaders, "bucket")
+    return shared.groupBy("probe_id", "tree").agg(F.max_by("match_id", "depth").alias("match_id")).drop("tree")
 
 
 def _prefix_candidates(probes: DataFrame, corpus: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ CODE_MODEL = table_schema(("cue", "suggested_code", "weight"), weight=DoubleType
 # Words up to this far apart form a pair, in either order, since hospitals reorder the parts of a name.
 PAIR_REACH = 2
 
-# Every description has this cue. It has no weight, and so decides only where no other cue is known.
+# The model keeps the commonest code under this name, which no cue has, for descriptions without a known cue.
 _DEFAULT_CUE = ""
 
 
@@ -33,17 +33,18 @@ def _with_cues(services: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}]+"), 0)
     later_words = (F.slice("words", distance + 1, F.size("words")) for distance in range(1, PAIR_REACH + 1))
     pairs = (F.zip_with("words", later, _word_pair) for later in later_words)
-    cues = F.array_distinct(F.array_compact(F.concat(F.lit([_DEFAULT_CUE]), "words", *pairs)))
+    cues = F.array_distinct(F.array_compact(F.concat("words", *pairs)))
     return services.withColumn("words", words).withColumn("cue", F.explode(cues)).drop("words")
 
 
 def fit_code_model(services: DataFrame) -> DataFrame:
     """Learn each cue's code and weight from rows of ``description`` and ``cpt_code``. Wrong labels are outvoted."""
-    sightings = _with_cues(services).groupBy("cue", "cpt_code").agg(F.count("*").alias("n"))
-    exclusiveness = F.expr("pow(max(n) / (sum(n) + 1), 2)")
-    return sightings.groupBy("cue").agg(
-        F.expr("min_by(cpt_code, struct(-n, cpt_code)) AS suggested_code"),
-        F.when(F.col("cue") == _DEFAULT_CUE, 0.0).otherwise(exclusiveness).alias("weight"),
+    sightings = _with_cues(services).groupBy("cue", "cpt_code").count()
+    overall = services.groupBy(F.lit(_DEFAULT_CUE), "cpt_code").count()
+    by_cue = sightings.union(overall).groupBy("cue")
+    return by_cue.agg(
+        F.expr("min_by(cpt_code, struct(-count, cpt_code)) AS suggested_code"),
+        F.expr("pow(max(count) / (sum(count) + 1), 2) AS weight"),
     )
 
 
@@ -55,7 +56,9 @@ def suggest_codes(services: DataFrame, model: DataFrame) -> DataFrame:
     total_weight = F.sum(F.col("weight").cast("decimal(8, 7)"))
     votes = cues.join(model, "cue").groupBy("wording", "suggested_code").agg(total_weight.alias("votes"))
     winners = first_per_key(votes, ["wording"], [-F.col("votes"), "suggested_code"])
-    return services.join(winners, "wording", "left").drop("wording", "votes")
+    commonest = model.where(F.col("cue") == _DEFAULT_CUE).agg(F.max("suggested_code")).first()[0]
+    suggested = services.join(winners, "wording", "left").drop("wording", "votes")
+    return suggested.withColumn("suggested_code", F.coalesce("suggested_code", F.lit(commonest)))
 
 
 def cpt_code_suggest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,6 @@ from chargelake.schemas import DOLLAR, GROSS
 from chargelake.sources.tables import read_input
 
 SEGMENTS = 4
-MAX_STEPS = 50
 FEATURES = ("gross_level", "paid_share")
 
 Centres = dict[int, tuple[float, ...]]
@@ -35,7 +34,7 @@ def segment_hospitals(features: DataFrame, segments: int = SEGMENTS) -> DataFram
     """Cluster hospitals by k-means on standardised features.
 
     The search starts from equal runs in order of ``gross_level``. That makes it repeatable, and since no step
-    can raise the squared distances, it is never worse than that simple split.
+    can raise the squared distances, it is never worse than that simple split. It runs until no hospital moves.
     """
     points, n_points = number_rows(materialize(features), "place", ["gross_level", "hospital_key"])
     shorter, n_longer = divmod(n_points, segments)
@@ -44,15 +43,14 @@ def segment_hospitals(features: DataFrame, segments: int = SEGMENTS) -> DataFram
 
     points = materialize(points)
     spreads = points.agg(*(F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES)).first()
-    centres: Centres = {}
-    for _ in range(MAX_STEPS):
-        means = points.groupBy(segment).agg(*(F.avg(name) for name in FEATURES)).collect()
-        moved = {number: tuple(centre) for number, *centre in means}
-        if moved == centres:
-            break
-        centres = moved
-        segment = _nearest_centre(centres, spreads)
-    return points.select("hospital_key", *FEATURES, segment.alias("segment"))
+    members, seen = F.bit_xor(F.xxhash64("place")), set()
+    while True:
+        groups = points.groupBy(segment).agg(members, *(F.avg(name) for name in FEATURES)).collect()
+        if (assignment := frozenset(group[:2] for group in groups)) in seen:
+            return points.select("hospital_key", *FEATURES, segment.alias("segment"))
+        seen.add(assignment)
+        if centres := {number: tuple(centre) for number, _, *centre in groups}:
+            segment = _nearest_centre(centres, spreads)
 
 
 def _nearest_centre(centres: Centres, spreads: tuple[float | None, ...]) -> Column:

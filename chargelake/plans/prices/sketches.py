@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType
 
 from chargelake.functions.amounts import is_price
-from chargelake.runtime import output_folder
+from chargelake.operators.joins import broadcast_if_small, pruning_filter
+from chargelake.runtime import materialize, output_folder
 from chargelake.schemas import DOLLAR, table_schema
 from chargelake.sources.tables import read_input
-from chargelake.storage.tables import AppendTable
+from chargelake.storage.tables import AppendTable, replace_together
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -35,15 +36,20 @@ class ServiceSketches:
     """Stored HyperLogLog sketches of the services that each payer has rates for, by quarter of loading."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = AppendTable(spark, path, _SKETCHES)
+        self.table = AppendTable(spark, f"{path}/sketches", _SKETCHES)
+        self.loads = AppendTable(spark, f"{path}/loads", table_schema(("load_id", "count"), count=LongType()))
 
-    def rebuild(self, stage: DataFrame) -> None:
-        """Replace the sketches by those of ``stage``."""
-        self.table.replace(self._sketch(stage))
+    def update(self, stage: DataFrame) -> None:
+        """Extend the sketches by the loads that they lack, reading only the ids of the others.
 
-    def extend(self, loads: DataFrame, batch: int) -> None:
-        """Add later loads without reading earlier ones. Batches count from 1, and each is added only once."""
-        self.table.append_once(self._sketch(loads), batch)
+        A sketch cannot forget, so all are made anew if a load in them has gone or changed its number of rows.
+        """
+        loads, sketched = materialize(stage.groupBy("load_id").count()), self.loads.read()
+        if not self.loads.exists() or not sketched.subtract(loads).isEmpty():
+            replace_together({self.table: self._sketch(stage), self.loads: loads})
+        elif not (new := loads.subtract(sketched)).isEmpty():
+            lines = stage.where(pruning_filter(new, "load_id")).join(broadcast_if_small(new), "load_id", "semi")
+            replace_together({}, appending={self.table: self._sketch(lines), self.loads: new})
 
     def estimates(self) -> DataFrame:
         """Merge the stored sketches into a count per payer and quarter, and one per payer under 'all'."""
@@ -70,5 +76,5 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_services(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate how many distinct services each payer has rates for, per quarter and overall."""
     sketches = ServiceSketches(spark, f"{output_folder(spark, output_dir)}/service_sketches")
-    sketches.rebuild(read_input(spark, data_dir, "stage_charges"))
+    sketches.update(read_input(spark, data_dir, "stage_charges"))
     return sketches.estimates()

@@ -1,3 +1,5 @@
+import pytest
+
 from chargelake.plans.matching import descriptions, duckdb_sql, families, peers
 from tests.support import assert_matches_sql, for_each_statement, run_sql, trigram_similarity
 
@@ -14,7 +16,8 @@ def test_job_matches_its_sql(spark, odd_dir, job, statement):
     assert_matches_sql(job(spark, odd_dir), odd_dir, statement)
 
 
-def test_every_uncoded_description_gets_a_match_close_to_its_best(spark, odd_dir):
+@pytest.mark.parametrize("certain", [True, False])
+def test_every_uncoded_description_gets_a_match_close_to_its_best(spark, odd_dir, certain):
     _, texts = run_sql(
         odd_dir,
         """SELECT lower(description), min(cpt_code), bool_or(cpt_code IS NULL) FROM stage_charges
@@ -23,7 +26,7 @@ def test_every_uncoded_description_gets_a_match_close_to_its_best(spark, odd_dir
     codes = {text: code for text, code, _ in texts if code is not None}
     best = {text: max(trigram_similarity(text, coded) for coded in codes) for text, _, uncoded in texts if uncoded}
 
-    matches = descriptions.uncoded_description_match(spark, odd_dir).collect()
+    matches = descriptions.uncoded_description_match(spark, odd_dir, certain).collect()
     matchable = [text for text, similarity in best.items() if similarity >= descriptions.MIN_SIMILARITY]
     assert sorted(match.description for match in matches) == sorted(matchable) != []
     for text, matched, code, similarity in matches:

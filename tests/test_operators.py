@@ -14,7 +14,7 @@ from chargelake.operators.dedup import first_per_key, last_per_key, last_per_ste
 from chargelake.operators.edit_distance import near_spelling_links
 from chargelake.operators.joins import broadcast_if_small, join_null_safe, pruning_filter
 from chargelake.operators.medians import group_medians
-from chargelake.operators.merge import unseen_rows, upserted
+from chargelake.operators.merge import unseen_rows, upsert_changes, upserted
 from chargelake.operators.numbering import number_rows
 from chargelake.operators.overlap import nearest_by_overlap
 from chargelake.operators.partial_totals import combined_mean, combined_stddev, partial_totals
@@ -100,8 +100,9 @@ class TestJoinsAndMerges:
         assert_rows(unseen_rows(stored, incoming.union(incoming).select("key"), ["key"]), [("b",)])
 
     def test_upsert_keeps_ids_and_newer_stored_rows(self, stored, incoming):
-        merged = upserted(stored, incoming, ["key"], ["version"], "id").select("id", "key", "version")
-        assert_rows(merged, [(1, "a", 2), (2, None, 5), (None, "b", 1)])
+        assert_rows(upserted(stored.drop("id"), incoming, ["key"], ["version"]), [("a", 2), (None, 5), ("b", 1)])
+        changes = upsert_changes(stored, incoming, ["key"], ["version"], "id").select("id", "key", "version")
+        assert_rows(changes, [(2, None, 5), (None, "b", 1)])
 
     def test_a_small_side_is_broadcast(self, spark, stored, incoming):
         with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
@@ -231,6 +232,17 @@ def test_overlaps_add_up_over_blocks_and_bitmaps(spark, n_nearest):
     assert_rows(nearest_by_overlap(holdings, n_nearest), expected)
 
 
+def test_the_forest_alone_finds_the_best_match_in_a_crowd_of_near_copies(spark):
+    chance, letters = random.Random(9), "abcdefghijklmnopqrstuvwxyz "
+    stem = "".join(chance.choices(letters, k=45))
+    corpus = sorted({mistyped(stem, chance.randrange(1, 7), letters, chance) for _ in range(3_000)})
+    probes = sorted({mistyped(text, chance.randrange(1, 4), letters, chance) for text in chance.sample(corpus, 150)})
+    found = best_matches(*(frame(spark, "text STRING", zip(texts)) for texts in (probes, corpus)), 0.5, None)
+
+    best = {probe: max(trigram_similarity(probe, text) for text in corpus) for probe in probes}
+    assert sum(score >= best[probe] - 0.1 for probe, _, score in found.collect()) >= 0.97 * len(probes)
+
+
 def test_without_tolerance_the_best_match_is_exact(spark):
     chance, letters = random.Random(8), "abcdef é"
     stems = ["".join(chance.choices(letters, k=chance.randrange(8, 40))) for _ in range(25)]

@@ -6,7 +6,7 @@ from chargelake.functions.duckdb_sql import price
 from chargelake.plans.prices import duckdb_sql, effective, history, market, payers, sketches
 from chargelake.schemas import DOLLAR, STAGE_LOADS
 from chargelake.sources.tables import read_input
-from tests.support import assert_matches_sql, assert_rows, for_each_statement, frame, run_sql, stage_line
+from tests.support import assert_matches_sql, assert_rows, data_files, for_each_statement, frame, run_sql, stage_line
 
 
 @for_each_statement(
@@ -77,7 +77,15 @@ class TestServiceSketches:
 
     def test_later_loads_extend_the_stored_sketches_once(self, spark, sample_dir, lake):
         stage, stored = read_input(spark, sample_dir, "stage_charges"), sketches.ServiceSketches(spark, lake)
-        stored.rebuild(stage.where("loaded_at < '2024-11-15'"))
+        stored.update(stage.where("load_id % 3 > 0"))
+        first = data_files(stored.table.path)
         for _ in range(2):
-            stored.extend(stage.where("loaded_at >= '2024-11-15'"), batch=1)
+            stored.update(stage)
+        assert first < data_files(stored.table.path)
+        self.assert_close_to_exact_counts(stored.estimates(), sample_dir)
+
+    def test_a_load_that_has_grown_makes_them_start_afresh(self, spark, sample_dir, lake):
+        stage, stored = read_input(spark, sample_dir, "stage_charges"), sketches.ServiceSketches(spark, lake)
+        stored.update(stage.where("line_no < 10"))
+        stored.update(stage)
         self.assert_close_to_exact_counts(stored.estimates(), sample_dir)
