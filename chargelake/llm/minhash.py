@@ -18,8 +18,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from chargelake.llm.batches import mix, number_rows, number_words, offsets, ranges
 
 VALUES_PER_BAND = 4
-BANDS_PER_ROUND = 8
-VALUES_PER_ROUND = VALUES_PER_BAND * BANDS_PER_ROUND
+BANDS_PER_STEP = 8
+VALUES_PER_STEP = VALUES_PER_BAND * BANDS_PER_STEP
 
 
 @dataclass(frozen=True)
@@ -39,9 +39,9 @@ class Similarity:
             raise ValueError("A shingle needs a word, and threshold and tolerance must lie strictly between 0 and 1")
 
     @cached_property
-    def n_rounds(self) -> int:
+    def n_steps(self) -> int:
         n_bands = math.log(self.tolerance) / math.log1p(-(self.threshold**VALUES_PER_BAND))
-        return math.ceil(n_bands / BANDS_PER_ROUND)
+        return math.ceil(n_bands / BANDS_PER_STEP)
 
     def posteriors(self, n_compared: int) -> list[float]:
         """Give, for each number of equal values, the probability that the similarity reaches the threshold.
@@ -55,8 +55,8 @@ class Similarity:
 
     @cached_property
     def least_matches(self) -> list[int]:
-        """Give the number of equal values that a pair needs after each round to stay a candidate."""
-        compared = range(VALUES_PER_ROUND, self.n_rounds * VALUES_PER_ROUND + 1, VALUES_PER_ROUND)
+        """Give the number of equal values that a pair needs after each step to stay a candidate."""
+        compared = range(VALUES_PER_STEP, self.n_steps * VALUES_PER_STEP + 1, VALUES_PER_STEP)
         return [sum(chance < self.tolerance for chance in self.posteriors(n)[:-1]) for n in compared]
 
 
@@ -81,7 +81,7 @@ def signatures(texts: pa.Array, similarity: Similarity) -> pa.Array:
     hashes = (mix(shingles @ _odd_numbers(similarity.shingle_words)) >> 32).astype(np.uint32)
 
     starts, permuted = offsets(counts)[:-1][counts > 0], np.empty_like(hashes)
-    factors = _odd_numbers(similarity.n_rounds * VALUES_PER_ROUND).astype(np.uint32)
+    factors = _odd_numbers(similarity.n_steps * VALUES_PER_STEP).astype(np.uint32)
     least = np.empty((len(starts), len(factors)), np.uint64)
     for place, factor in enumerate(factors):
         least[:, place] = np.minimum.reduceat(np.multiply(hashes, factor, out=permuted), starts)
@@ -99,10 +99,10 @@ def first_meetings(bands: np.ndarray, pairs: np.ndarray, band: int) -> np.ndarra
 
 
 def prune(bands: np.ndarray, pairs: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Compare the pairs' MinHash values a round at a time, dropping pairs as soon as they are hopeless."""
-    rounds = bands.view(np.uint16).reshape(len(bands), -1, VALUES_PER_ROUND).swapaxes(0, 1)
+    """Compare the pairs' MinHash values a step at a time, dropping pairs as soon as they are hopeless."""
+    steps = bands.view(np.uint16).reshape(len(bands), -1, VALUES_PER_STEP).swapaxes(0, 1)
     n_equal = np.zeros(pairs.shape[1], np.int32)
-    for values, least in zip(rounds, similarity.least_matches, strict=True):
+    for values, least in zip(steps, similarity.least_matches, strict=True):
         if not pairs.size:
             break
         n_equal += (values[pairs[0]] == values[pairs[1]]).sum(axis=1, dtype=np.uint8)
