@@ -29,8 +29,8 @@ _IMPLIED_ENDS = {
 
 _FURNITURE_TAGS = frozenset("nav footer aside menu dialog".split())
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu".split())
+# Words in a class or id that suggest reader comments or furniture.
 _COMMENT_NAMES = frozenset("comment comments commentlist replies reply respond discussion disqus".split())
-# Words in a class or id that mark furniture, unless the element turns out to wrap the article.
 _FURNITURE_NAMES = frozenset(
     """nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager masthead topbar toolbar footer foot
     sidebar side aside rail widget ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo
@@ -52,7 +52,10 @@ class TagPath(NamedTuple):
 
 
 class Block(NamedTuple):
+    """A paragraph, heading or the like, with the numbers of its path and of the container element around it."""
+
     path: int
+    container: int
     text: str
     n_link_chars: int
 
@@ -62,9 +65,12 @@ class _Element:
     tag: str
     parent: Self | None
     path: int
+    container: int
     dropped: bool = False
-    suspect: bool = False
-    holds_landmark: bool = False
+    named_furniture: bool = False
+    named_comments: bool = False
+    holds_headline: bool = False
+    holds_article: bool = False
     n_chars: int = 0
 
 
@@ -79,18 +85,26 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     root, *elements = reader.elements
     for element in reversed(elements):
         element.parent.n_chars += element.n_chars
-        element.parent.holds_landmark |= element.holds_landmark or element.tag in ("article", "main", "h1")
+        element.parent.holds_headline |= element.holds_headline or element.tag in ("h1", "main")
+        element.parent.holds_article |= element.holds_article or element.tag == "article"
     for element in elements:
-        wraps_article = element.holds_landmark and 2 * element.n_chars > root.n_chars
-        element.dropped |= element.parent.dropped or (element.suspect and not wraps_article)
+        element.dropped |= element.parent.dropped or _is_rightly_named(element, root.n_chars)
     return [block for block, element in reader.blocks if not element.dropped], list(reader.paths)
 
 
+def _is_rightly_named(element: _Element, n_page_chars: int) -> bool:
+    """Believe a name that suggests furniture or comments, unless the element turns out to wrap the article."""
+    is_large = element.tag in ("article", "main") or 2 * element.n_chars > n_page_chars
+    if element.named_comments:
+        return not element.holds_headline
+    return element.named_furniture and not (is_large and (element.holds_headline or element.holds_article))
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.paths = {TagPath(0, "body", ""): 0}
-        self.elements = [_Element("", None, 0)]
+        self.elements = [_Element("", None, 0, 0)]
         self.blocks: list[tuple[Block, _Element]] = []
         self._open, self._open_blocks, self._n_open = self.elements[:], self.elements[:], Counter()
         self._pieces, self._n_link_chars, self._after_break = [], 0, False
@@ -113,16 +127,18 @@ class _BlockReader(HTMLParser):
         parent, role = self._open[-1], attributes.get("role")
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
-        element = _Element(tag, parent, parent.path, parent.dropped or hidden or furniture or tag in _UNSEEN_TAGS)
+        dropped = parent.dropped or hidden or furniture or tag in _UNSEEN_TAGS
+        element = _Element(tag, parent, parent.path, parent.container, dropped)
         if tag in _BLOCK_TAGS and not element.dropped:
             classes, own_id = attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", "")
             names = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", f"{classes} {own_id}"))}
             page_header = (tag == "header" or "header" in names) and not self._n_open["article"] + self._n_open["main"]
-            element.dropped = not names.isdisjoint(_COMMENT_NAMES)
-            element.suspect = page_header or tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
+            element.named_comments = not names.isdisjoint(_COMMENT_NAMES)
+            element.named_furniture = page_header or tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
             name = (classes or own_id) if tag in CONTAINER_TAGS or tag in ("td", "section") else ""
             step = TagPath(parent.path, role if role in ("main", "article") else tag, name)
             element.path = self.paths.setdefault(step, len(self.paths))
+            element.container = len(self.elements) if tag in CONTAINER_TAGS else parent.container
             self._open_blocks.append(element)
         self.elements.append(element)
         self._open.append(element)
@@ -158,5 +174,6 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             element = self._open_blocks[-1]
             element.n_chars += len(text)
-            self.blocks.append((Block(element.path, text, min(self._n_link_chars, len(text))), element))
+            block = Block(element.path, element.container, text, min(self._n_link_chars, len(text)))
+            self.blocks.append((block, element))
         self._pieces, self._n_link_chars, self._after_break = [], 0, False

@@ -8,7 +8,9 @@ via Path Ratios" (2013). Every page is handled by itself, without a shuffle.
 
 import math
 import re
-from dataclasses import dataclass
+from collections.abc import Container
+from dataclasses import dataclass, field
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,9 +21,12 @@ from chargelake.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, TagPath, rea
 
 THRESHOLD = 0.3
 
-# What remains of a score that is carried into a nested container, and of one outside a declared article.
+# What remains of a score that is carried into a nested container, of one outside a declared article, and of one
+# outside the container that the headline shares with its text.
 _NESTED = 0.5
-_OUTSIDE = 0.01
+_OUTSIDE_ARTICLE = 0.01
+_AWAY_FROM_HEADLINE = 0.1
+
 _MAX_LINK_SHARE = 0.7
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
@@ -33,11 +38,16 @@ class _PathTotals:
     n_chars: int = 0
     n_link_chars: int = 0
     n_marks: int = 0
+    containers: set[int] = field(default_factory=set)
 
     def fused(self) -> float:
-        """Multiply the length and the punctuation of the path's plain text with their ratios per block."""
+        """Multiply the length and the punctuation of the path's plain text with their ratios per block.
+
+        Text that is scattered over many containers, as comments and teasers are, counts for less.
+        """
         length, marks, n_blocks = self.n_chars - self.n_link_chars, self.n_marks, max(self.n_blocks, 1)
-        return math.sqrt(length * (length / n_blocks) * (marks + 1) * (marks / n_blocks + 1))
+        n_containers = max(len(self.containers), 1)
+        return math.sqrt(length * (length / n_blocks) * (marks + 1) * (marks / n_blocks + 1) / n_containers)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -64,33 +74,52 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
         own.n_chars += len(block.text)
         own.n_link_chars += block.n_link_chars
         own.n_marks += len(_PUNCTUATION.findall(block.text))
+        own.containers.add(block.container)
 
-    scores = _smooth_in_page_order(blocks, paths, _smooth_between_paths(paths, totals))
+    path_scores = _smooth_between_paths(paths, totals, _weigh_by_place(paths, [own.fused() for own in totals]))
+    scores = _smooth_in_page_order(blocks, paths, path_scores)
     least = threshold * max(scores, default=0)
     return "\n\n".join(block.text for block, score in zip(blocks, scores, strict=True) if score >= least and score > 0)
 
 
-def _inside(tag: str, paths: list[TagPath]) -> list[bool]:
-    inside = [False]
-    for path in paths[1:]:
-        inside.append(path.tag == tag or inside[path.parent])
-    return inside
-
-
-def _smooth_between_paths(paths: list[TagPath], totals: list[_PathTotals]) -> list[float]:
+def _lowered_outside(roots: Container[int], factor: float, paths: list[TagPath], scores: list[float]) -> list[float]:
+    """Lower the scores of the paths that extend none of ``roots``, provided that those have any text."""
+    inside = []
+    for number, path in enumerate(paths):
+        inside.append(number in roots or (number > 0 and inside[path.parent]))
+    if not any(compress(scores, inside)):
+        return scores
+    return [score if is_inside else score * factor for score, is_inside in zip(scores, inside, strict=True)]
+
+
+def _weigh_by_place(paths: list[TagPath], scores: list[float]) -> list[float]:
+    """Favour the part of the page that the markup declares to be the article, or else that around the headline."""
+    for tag in ("main", "article"):
+        declared = {number for number, path in enumerate(paths) if path.tag == tag}
+        scores = _lowered_outside(declared, _OUTSIDE_ARTICLE, paths, scores)
+    headlines = [number for number, path in enumerate(paths) if path.tag == "h1" and scores[number]]
+    if declared or not headlines:
+        return scores
+
+    best_below = [0.0 if path.tag == "h1" else score for path, score in zip(paths, scores, strict=True)]
+    for number in reversed(range(len(paths))):
+        best_below[paths[number].parent] = max(best_below[paths[number].parent], best_below[number])
+    around = headlines[-1]
+    while around and best_below[around] < scores[headlines[-1]]:
+        around = paths[around].parent
+    return _lowered_outside({around}, _AWAY_FROM_HEADLINE, paths, scores)
+
+
+def _smooth_between_paths(paths: list[TagPath], totals: list[_PathTotals], fused: list[float]) -> list[float]:
     """Let headings, lists and quotations share the score of the paragraphs beside them.
 
     Paths that differ only in prose tags are one region and pool their scores; a nested region gets part of the
     score around it. Inside an article, further containers do not divide. Lists of links and bare text in a nested
     container, which is what adverts look like, have to earn their own score.
     """
-    scores, in_article = [own.fused() for own in totals], _inside("article", paths)
-    for declared in (in_article, _inside("main", paths)):
-        if any(score and inside for score, inside in zip(scores, declared, strict=True)):
-            scores = [score if inside else score * _OUTSIDE for score, inside in zip(scores, declared, strict=True)]
-
-    regions, pooled = [], [0.0] * len(paths)
+    scores, in_article, regions, pooled = fused[:], [], [], [0.0] * len(paths)
     for number, path in enumerate(paths):
+        in_article.append(path.tag == "article" or (number > 0 and in_article[path.parent]))
         continues = number and (in_article[path.parent] or (path.tag in PROSE_TAGS and not path.name))
         regions.append(regions[path.parent] if continues else number)
         pooled[regions[-1]] = max(pooled[regions[-1]], scores[number])

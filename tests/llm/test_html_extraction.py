@@ -46,6 +46,14 @@ def test_short_blocks_of_the_article_share_its_score():
     assert main_text(page).split("\n\n") == ["Head", *PARAGRAPHS, "Part", "one", "two", "so", "x = 1", "1", "2"]
 
 
+@pytest.mark.parametrize(
+    "wrapper", ["<div class='a'>{}</div>", "<div class='comments-on'>{}</div>", "<article class='share'>{}</article>"]
+)
+def test_a_short_article_is_known_by_its_headline(wrapper):
+    page = wrapper.format(f"<h1>Head</h1><p>{PARAGRAPHS[0]}</p>") + f"<div class='b'>{REMARKS * 6}</div>"
+    assert main_text(f"{page}<div class='c'><p>{PARAGRAPHS[1]}</p></div>").split("\n\n") == ["Head", PARAGRAPHS[0]]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
