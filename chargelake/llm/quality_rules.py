@@ -25,7 +25,9 @@ SAMPLE_SIZE = 2_000
 # A thinner sample would read all of a huge table to find a few rows.
 _LEAST_SAMPLE_FRACTION = 0.02
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_WORD = r"\S+"
+# Java looks listed characters up in a table, but tests ranges one after another.
+_CONTROL_CHARACTERS = "".join(rf"\x{code:02X}" for code in range(0x20) if not 0x09 <= code <= 0x0D)
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,10 @@ def _n_duplicates(values: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Count the words that lie in a window which the text holds more than once."""
+    """Count the words that lie in a window which the text holds more than once.
+
+    The windows themselves are compared only if two of them have the same hash, which in most texts none do.
+    """
 
     def repeated_starts(windows: Column) -> Column:
         placed = F.transform(windows, lambda window, start: F.struct(window.alias("words"), start.alias("start")))
@@ -86,12 +91,14 @@ def _n_repeat_words(words: Column) -> Column:
         steps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
         return total(F.transform(steps, lambda step: F.least(step, F.lit(REPEAT_WINDOW))))
 
-    def count(windows: Column) -> Column:
-        return F.when(_n_duplicates(windows) > 0, let(repeated_starts(windows), covered)).otherwise(0)
+    def window_hashes(hashes: Column) -> Column:
+        return F.transform(starts, lambda start: F.xxhash64(*(hashes[start + step] for step in range(REPEAT_WINDOW))))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    all_windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(all_windows, count)).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    hashed = let(F.transform(words, lambda word: F.xxhash64(word)), window_hashes)
+    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)))
+    may_repeat = (F.size(words) > REPEAT_WINDOW) & (let(hashed, _n_duplicates) > 0)
+    return F.when(may_repeat, let(repeated_starts(windows), covered)).otherwise(0)
 
 
 def _over(percent: int, part: Column, whole: Column) -> Column:
@@ -111,8 +118,8 @@ def _line_rule(name: str, percent: int, count: Callable[[Column], Column]) -> Ru
     return Rule(name, lambda text, _: let(_lines(text), too_many))
 
 
-def _lines_like(pattern: str) -> Callable[[Column], Column]:
-    return lambda lines: F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+def _lines_that(test: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    return lambda lines: F.size(F.filter(lines, test))
 
 
 def _pattern_rule(name: str, percent: int, pattern: str) -> Rule:
@@ -131,11 +138,11 @@ STYLE_RULES = (
     Rule("stuttering", _stutters),
     _pattern_rule("shouting", 60, r"\p{Lu}{2,}"),
     _pattern_rule("exclamations", 30, "!"),
-    _pattern_rule("words_without_letters", 40, r"(?<!\S)[^\s\p{L}]++(?!\S)"),
-    _pattern_rule("broken_encoding", 5, r"[\x00-\x08\x0E-\x1F�]"),
+    _pattern_rule("words_without_letters", 40, r"\s[^\s\p{L}]++(?!\S)"),
+    _pattern_rule("broken_encoding", 5, rf"[{_CONTROL_CHARACTERS}\x{{FFFD}}]"),
     _line_rule("repeated_lines", 30, _n_duplicates),
-    _line_rule("bullet_list", 90, _lines_like(r"^\s*[-•·‣▪]\s")),
-    _line_rule("cut_off_lines", 30, _lines_like(r"(?:\.\.\.|…)\s*$")),
+    _line_rule("bullet_list", 90, _lines_that(lambda line: line.rlike(r"^\s*[-•·‣▪]\s"))),
+    _line_rule("cut_off_lines", 30, _lines_that(lambda line: F.rtrim(line).endswith("...") | line.endswith("…"))),
     Rule("placeholder_text", lambda text, _: text.contains("orem ipsum dolor")),
 )
 
