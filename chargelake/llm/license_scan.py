@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from chargelake.llm.expressions import distinct_sorted, let, matches_of, or_empty
 from chargelake.llm.license_signatures import BASE_SIGNATURES, SIGNATURES, Signature
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Every ASCII character but letters and digits ends a word. Java matches a list of them faster than their ranges.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _RULE_FIELDS = "rank: int, base: boolean, label: string, keywords: array<string>, pattern: string, confidence: double"
 
 

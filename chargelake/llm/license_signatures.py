@@ -149,7 +149,7 @@ _VERSIONED = [
 # Names and identifiers of single licences.
 _NAMES = [
     ("apache-2.0", "apache", f"(?:under(?: the)?|identifier) apache v?2(?: 0)?|apache v?2(?: 0)? {_LICENSE}d?"),
-    ("mit-0", "mit", "mit no attribution|identifier mit 0"),
+    ("mit-0", "attribution identifier", "mit no attribution|identifier mit 0"),
     ("mit", "license licence licensed licenced", f"(?:mit|expat)(?: x11| style)? {_LICENSE}d?"),
     ("mit", "identifier licensed released", "(?:identifier|(?:licensed|released) under(?: the)?) mit"),
     ("mit", "lizenz licence licencia", "mit lizenz|(?:sous licence|licencia) mit"),
@@ -167,7 +167,7 @@ _NAMES = [
     ("bsl-1.0", "boost bsl", f"boost software {_LICENSE}|bsl 1 0"),
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
-    ("beerware", "beer beerware", f"beer ?ware {_LICENSE}"),
+    ("beerware", "ware beerware", f"beer ?ware {_LICENSE}"),
     ("x11", "x11", f"x11 {_LICENSE}"),
     ("ncsa", "ncsa", f"ncsa(?: open source)? {_LICENSE}"),
     ("python", "python psf", f"(?:python software foundation|psf) {_LICENSE}"),
