@@ -49,7 +49,12 @@ WordScorer = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Training:
-    """How to train. ``max_texts_per_label`` bounds the random sample of toxic texts, and that of clean ones."""
+    """How to train.
+
+    ``max_texts_per_label`` bounds the random sample of toxic texts, and that of clean ones. Each of ``n_passes``
+    adds up to ``words_per_pass`` examples of either label from that sample, of which ``n_landmarks`` span the
+    features. ``decay`` is the kernel's factor per skipped letter, and ``cost`` the price of violating the margin.
+    """
 
     max_texts_per_label: int = 5_000
     n_landmarks: int = 512
