@@ -1,7 +1,9 @@
+import pytest
+
 import corpus_pipeline
 from chargelake.llm.tokenization import decode, load_codec
 from chargelake.runtime import scratch_table
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, with_clashes
 from tests.support import frame, values
 
 # The texts, and the address in the last of them, are made up for the test.
@@ -37,6 +39,22 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert docs.where("n_chars != length(text)").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.filter_quality, [None, 3, 3]),
+        (corpus_pipeline.deduplicate, [None, 1, 2, 3]),
+        (corpus_pipeline.decontaminate, [None, 1, 2, 3, 3]),
+        (corpus_pipeline.hide_personal_data, [None, 1, 2, 3, 3]),
+        (corpus_pipeline.tokenize, [None, 1, 2, 3, 3]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, kept):
+    folder = data_folder(spark, tmp_path, [(None, TEXTS[9]), (1, None), (2, ""), (3, TEXTS[9]), (3, TEXTS[9])])
+    docs = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"), "kept", "class_id", "matches", "token_ids")
+    assert values(scratch_table(stage(spark, docs, folder)), "doc_id") == kept
+
+
 def test_tokens_decode_to_the_clean_documents(spark, tmp_path):
     tokens = corpus_pipeline.run(spark, data_folder(spark, tmp_path, TEXTS.items()))
     texts = dict(decode(tokens, load_codec()).select("doc_id", "text").collect())
