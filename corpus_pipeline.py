@@ -2,7 +2,8 @@
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but the
 last give rows with the columns of ``documents``. A document with a null or empty text goes in the first stage, a
-repeated row in the second, and no documents give no rows.
+repeated row in the second, and no documents give no rows. A document without an id is never taken for a copy.
+Extra columns pass through unchanged, but for any named like the two that :func:`pseudonymize` adds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
