@@ -77,7 +77,9 @@ def cpt_coded(bronze: DataFrame, control: DataFrame, usual_slot: int = USUAL_CPT
     slots = list(takewhile(lambda slot: f"code_{slot}" in bronze.columns, count(1)))
     slot = chosen_slot(slots, usual_slot)
     code, system = (F.elt(slot, *(F.col(f"code_{n}{suffix}") for n in slots)) for suffix in ("", "_type"))
-    listed = bronze.join(control.select("hospital_key", "cpt_slot"), "hospital_key", "left")
+    # Unlike the test of the hospital's own slot, this one can be handed to the scan.
+    coded = bronze.where(" OR ".join(f"code_{n}_type = '{CPT}'" for n in slots))
+    listed = coded.join(control.select("hospital_key", "cpt_slot"), "hospital_key", "left")
     return listed.where(system == CPT).withColumn("cpt_code", code)
 
 

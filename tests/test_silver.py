@@ -32,6 +32,7 @@ def test_a_hospital_whose_slot_no_longer_matches_loses_its_folder(spark, tmp_pat
 
 
 def test_the_code_filter_reaches_the_scan_and_nothing_is_shuffled(spark, odd_dir):
-    plan = executed_plan(conform.plan_groups_to_silver(read_input(spark, odd_dir, "bronze_wide")))
+    bronze, control = read_input(spark, odd_dir, "bronze_wide"), read_input(spark, odd_dir, "control_list")
+    plan = executed_plan(conform.plan_groups_to_silver(bronze, control))
     assert "EqualTo(code_1_type,CPT)" in plan
-    assert "Exchange" not in plan
+    assert "Exchange" not in plan.replace("BroadcastExchange", "")
