@@ -5,7 +5,7 @@ things happened), ``kind``, ``role`` and ``text``. A ``delta`` appends its text
 ``edit`` or ``regenerate`` starts the message afresh with its text, and a ``delete`` withdraws it until then.
 
 The log is shuffled once, by conversation and by stretch of turns, so that a very long conversation is shared out
-as parts. The text of a conversation is that of its parts in order; nearly all have one part.
+as parts. The text of a conversation is that of its parts in order; nearly all have one, which ``is_whole``.
 
 An event that is delivered twice counts once. Events that tie in ``seq`` apply by kind (deltas last), then by text,
 and a null ``seq`` is earliest. Events of a null or unknown kind are ignored. Null texts and roles are empty. Null
@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chargelake.llm.expressions import or_empty
+from chargelake.operators.joins import broadcast_if_small, join_null_safe
 
 TURNS_PER_PART = 256
 EVENT_KINDS = ("message", "delta", "edit", "regenerate", "delete")
 
+_PART = ("conv_id", "part", "is_whole")
 _LAST_PART = 2**63 - 1
 _AUDITS_PER_BATCH = 4_096
 _AUDIT = pa.schema(
@@ -86,22 +88,28 @@ class ChatTemplate:
 DEFAULT_TEMPLATE = ChatTemplate()
 
 
+def _in_parts(events: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each event's ``part``, and ``is_whole``, which says that its conversation has no other."""
+    events = events.withColumn("part", F.coalesce(F.expr(f"turn DIV {turns_per_part}"), F.lit(_LAST_PART)))
+    divided = events.groupBy("conv_id").agg((F.min("part") == F.max("part")).alias("is_whole")).where("NOT is_whole")
+    return join_null_safe(events, broadcast_if_small(divided), ["conv_id"], "left").fillna({"is_whole": True})
+
+
 def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Fold a log into the messages that stand at its end: ``conv_id``, ``part``, ``turn``, ``role`` and ``text``."""
-    message = ["conv_id", "part", "turn", "message_id"]
-    part = F.coalesce(F.expr(f"turn DIV {turns_per_part}"), F.lit(_LAST_PART))
+    """Fold a log into the messages that stand at its end, each with its part, ``turn``, ``role`` and ``text``."""
     event = F.struct("seq", (F.col("kind") == "delta").alias("appends"), "kind", or_empty("text").alias("text"))
+    known = events.where(F.col("kind").isin(*EVENT_KINDS))
+    message = [*_PART, "turn", "message_id"]
     history = Window.partitionBy(*message)
     return (
-        events.where(F.col("kind").isin(*EVENT_KINDS))
-        .select("conv_id", part.alias("part"), "turn", "message_id", "role", event.alias("event"))
+        _in_parts(known.select("conv_id", "turn", "message_id", "role", event.alias("event")), turns_per_part)
         .repartition("conv_id", "part")
         .withColumn("role", F.max(F.when(F.isnotnull("role"), F.struct("event.seq", "role"))).over(history)["role"])
         .withColumn("last_start", F.max(F.when(~F.col("event.appends"), F.col("event"))).over(history))
         .where("last_start IS NULL OR (event >= last_start AND last_start.kind != 'delete')")
         .groupBy(*message)
         .agg(or_empty(F.max("role")).alias("role"), F.sort_array(F.collect_set("event")).alias("events"))
-        .select("conv_id", "part", "turn", "role", F.concat_ws("", "events.text").alias("text"))
+        .select(*_PART, "turn", "role", F.concat_ws("", "events.text").alias("text"))
     )
 
 
@@ -113,7 +121,7 @@ def format_chats(
     A span has the ``start`` (from 0) and ``length``, in code points, of one text of the trained role.
     """
     head = F.concat(F.lit(template.start), template.escape(F.col("role")), F.lit(template.separator))
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    in_order = Window.partitionBy(*_PART).orderBy("turn", "role", "text")
     n_written = F.sum(F.length("written")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     length = F.length("body").cast("long")
     span = F.struct((F.col("n_written") - len(template.end) - length).alias("start"), length.alias("length"))
@@ -123,7 +131,7 @@ def format_chats(
         .withColumn("body", template.escape(F.col("text")))
         .withColumn("written", F.concat(head, "body", F.lit(template.end)))
         .withColumn("n_written", n_written)
-        .groupBy("conv_id", "part")
+        .groupBy(*_PART)
         .agg(
             F.concat_ws("", turns["written"]).alias("formatted"),
             F.sort_array(F.collect_list(F.when(F.col("role") == template.trained_role, span))).alias("loss_spans"),
@@ -135,8 +143,8 @@ def audit_chats(parts: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
     """Read formatted parts back and digest each conversation, to prove that the text and the mask are right.
 
     ``turns_sha256`` covers role and text of all ``n_turns``, each followed by a line feed. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the mask. Parts pass through the digests one at a time, so a
-    conversation is never held whole.
+    ``loss_sha256`` cover the unescaped text under the mask. Only conversations of several parts are shuffled, and
+    their parts pass through the digests one at a time.
     """
 
     def audit(conv_id: int | None, own_parts: Iterator[dict]) -> dict:
@@ -159,5 +167,7 @@ def audit_chats(parts: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) ->
         for some in batched(audits, _AUDITS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), _AUDIT)
 
-    in_order = parts.select("conv_id", "part", "formatted", "loss_spans").repartition("conv_id")
-    return in_order.sortWithinPartitions("conv_id", "part").mapInArrow(audit_all, from_arrow_schema(_AUDIT))
+    parts = parts.select(*_PART, "formatted", "loss_spans")
+    divided = parts.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    whole, long = (rows.mapInArrow(audit_all, from_arrow_schema(_AUDIT)) for rows in (parts.where("is_whole"), divided))
+    return whole.union(long)

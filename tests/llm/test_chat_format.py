@@ -78,7 +78,7 @@ def test_a_template_that_cannot_be_escaped_is_refused():
 def test_a_long_conversation_is_shared_out_as_parts_in_one_shuffle(spark):
     turns = [(("user", "assistant")[n % 2], prose(n, 100_000 if n == 7 else 3)) for n in range(3_000)]
     parts = format_chats(log(spark, said(5, turns)))
-    assert plan_of(parts).count("Exchange") == 1
+    assert plan_of(parts).count("Exchange hashpartitioning") == 1
     assert parts.count() == 12
     assert_rows(audit_chats(parts).drop("formatted_chars"), [digests(5, turns)])
 
