@@ -120,15 +120,17 @@ def _smooth_between_paths(paths: list[TagPath], totals: list[_PathTotals], fused
     scores, in_article, regions, pooled = fused[:], [], [], [0.0] * len(paths)
     for number, path in enumerate(paths):
         in_article.append(path.tag == "article" or (number > 0 and in_article[path.parent]))
-        continues = number and (in_article[path.parent] or (path.tag in PROSE_TAGS and not path.name))
-        regions.append(regions[path.parent] if continues else number)
+        is_structure = path.tag == "header" or (path.tag in PROSE_TAGS and not path.name)
+        regions.append(regions[path.parent] if number and (is_structure or in_article[path.parent]) else number)
         pooled[regions[-1]] = max(pooled[regions[-1]], scores[number])
 
     for number, (path, own) in enumerate(zip(paths, totals, strict=True)):
+        is_menu = own.n_link_chars > _MAX_LINK_SHARE * own.n_chars and path.tag not in HEADINGS
+        if regions[number] == number and not is_menu:
+            scores[number] = pooled[number]
         if regions[number] == number and regions[path.parent]:
             pooled[number] = max(pooled[number], _NESTED * pooled[regions[path.parent]])
-        is_menu = own.n_link_chars > _MAX_LINK_SHARE * own.n_chars and path.tag not in HEADINGS
-        if (path.tag in PROSE_TAGS or path.tag == "article") and not is_menu:
+        if path.tag in PROSE_TAGS and not is_menu:
             scores[number] = pooled[regions[number]]
     return scores
 
