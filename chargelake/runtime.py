@@ -6,16 +6,22 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chargelake.storage.folders import Folder
+
 MAX_CONCURRENT_ACTIONS = 8
 
+_scratch_folders: dict[str, str] = {}
+
 Result = TypeVar("Result")
 
 
@@ -53,6 +59,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _scratch_folder(spark: SparkSession) -> str:
+    """Give this process's own folder in shared scratch space, which it removes when it ends."""
+    shared = shared_folder(spark)
+    if shared not in _scratch_folders:
+        made = Folder.at(spark, f"{shared}/chargelake-scratch-{uuid.uuid4().hex}")
+        atexit.register(_remove_if_reachable, made)
+        _scratch_folders[shared] = made.path
+    return _scratch_folders[shared]
+
+
+def _remove_if_reachable(made: Folder) -> None:
+    with suppress(Py4JError, OSError):
+        made.remove()
+
+
 def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into Parquet in shared scratch space, from which Spark learns their true size.
 
@@ -60,7 +81,7 @@ def scratch_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     multiplying it takes longer than the work itself.
     """
     spark = rows.sparkSession
-    path = output_folder(spark, None)
+    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
