@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
-from chargelake.functions.hashing import hash_key, key_text, long_hash_key
+from chargelake.functions.hashing import hash_key, key_text, long_hash_key, row_digest
 from chargelake.operators.dedup import first_per_key
 from chargelake.plans.warehouse.keyed_tables import Appendable, insert_unseen, scope_of
 from chargelake.runtime import materialize, output_folder, run_together
@@ -87,15 +87,12 @@ class HashKeyWarehouse:
     def _first_lines(self, stage: DataFrame) -> DataFrame:
         """Give the first line of each charge and plan, with its ids.
 
-        The first line of any table's key is among these, so one reduction serves all six. It goes by the texts
-        that the ids are made from, which leaves far fewer rows to hash.
+        The first line of any table's key is among these, so one reduction serves all six. It goes by a cheap digest
+        of the texts that the ids are made from, which leaves far fewer rows to hash properly.
         """
-        texts = {
-            f"{id_column}_text": key_text(*(name for name in sources if name not in ID_SOURCES))
-            for id_column, sources in ID_SOURCES.items()
-        }
-        lines = stage.withColumnsRenamed(_TERM_NAMES).drop("hospital_key", "loaded_at").withColumns(texts)
-        firsts = first_per_key(lines, sorted(texts), LINE_KEY).drop(*texts)
+        texts = (key_text(*(name for name in sources if name not in ID_SOURCES)) for sources in ID_SOURCES.values())
+        lines = stage.withColumnsRenamed(_TERM_NAMES).drop("hospital_key", "loaded_at")
+        firsts = first_per_key(lines.withColumn("key", row_digest(F.array(*texts))), ["key"], LINE_KEY).drop("key")
         for id_column, sources in ID_SOURCES.items():
             firsts = firsts.withColumn(id_column, self._key_of(*sources))
         return firsts

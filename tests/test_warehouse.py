@@ -24,9 +24,11 @@ from tests.support import (
     assert_rows,
     corrupt,
     data_files,
+    executed_plan,
     for_each_statement,
     frame,
     line,
+    session_setting,
     stage_line,
     stopped_at,
     stops_at_move,
@@ -123,6 +125,19 @@ class TestStar:
         rebuilt = exports.rebuild_charges(warehouse.read()).select("charge_id", "hospital_name", DOLLAR)
         assert_rows(rebuilt, [(1, "North", 5.0), (2, "South", 6.0)])
 
+    @pytest.mark.usefixtures("nothing_fits_broadcast")
+    def test_a_hot_member_is_split_over_tasks_without_the_forcing_setting(self, spark, warehouse):
+        names = "if(id % 3 = 0, 'Hot', string(id % 500)) AS payer_name", "string(NULL) AS plan_name"
+        lines = spark.range(0, 200_000, numPartitions=8).selectExpr(*names, "xxhash64(id) AS price")
+        warehouse.plan.insert(lines.drop("price"))
+        with (
+            session_setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
+            session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2"),
+            session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k"),
+            session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"),
+        ):
+            assert "skew=true" in executed_plan(warehouse.plan.with_id(lines).select("plan_id", "price").distinct())
+
     def test_codes_are_bound_as_parameters(self, spark, odd_dir):
         assert exports.code_price_lookup(spark, odd_dir, ["') OR ('1' = '1"]).isEmpty()
         assert exports.code_price_lookup(spark, odd_dir, []).isEmpty()
