@@ -150,7 +150,8 @@ def _tiles_to_verify(docs: DataFrame, texts: DataFrame, similarity: Similarity)
         .groupBy("text_id")
         .agg(F.min_by("text", _digest()).alias("text"))
     )
-    return hopeful.join(contents, "text_id").groupBy("tile")
+    # Tiles differ widely in size. Ranges give every task as many texts, where a hash would give it as many tiles.
+    return hopeful.join(contents, "text_id").repartitionByRange("tile").groupBy("tile")
 
 
 def _verify(tile: pa.Table, similarity: Similarity) -> tuple[pa.Table, np.ndarray, np.ndarray]:
