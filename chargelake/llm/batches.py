@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTES_PER_SLICE = 1024 * 1024
+BYTES_PER_SLICE = 512 * 1024
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _FOLDING = bytes.maketrans(
@@ -42,6 +42,8 @@ def map_texts(
             length = pc.list_value_length if pa.types.is_list(texts.type) else pc.binary_length
             for rows in runs(length(texts).fill_null(0).to_numpy(), max_bytes):
                 yield function(*batch[rows].flatten())
+            # Workers outlive their tasks, and Arrow would hold on to the most that any of them needed.
+            pa.default_memory_pool().release_unused()
 
     return in_slices(F.struct(*(column.alias(f"argument_{place}") for place, column in enumerate(columns))))
 
