@@ -35,14 +35,14 @@ _MARGIN_WITHOUT_WORDS = -2.0
 # share of the clean texts, and if their worst word is found mostly in toxic texts.
 _TOXIC_SENTENCES_PER_TEXT = 3
 _LEAST_MARGIN = -0.3
-_CLEAN_SHARE = 0.98
+_CLEAN_SHARE = 0.95
 _LEAST_PURITY = 0.75
 
 # Before there is a machine, words are judged by how much commoner they or their first letters are in toxic texts.
-# Chance alone explains this ratio, and this many texts.
+# Chance alone explains this ratio, and this many sightings.
 _STEM_LETTERS = (4, 5, 7, WORD_LETTERS)
-_CHANCE_RATIO = 8
-_CHANCE_TEXTS = 3
+_CHANCE_RATIO = 16
+_CHANCE_SIGHTINGS = 3
 
 WordScorer = Callable[[np.ndarray], np.ndarray]
 
@@ -141,7 +141,10 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_texts_per_label: in
 
 
 def _stem_scorer(sample: DataFrame, kernel: SubsequenceKernel, n_stems: int) -> WordScorer:
-    """Make a first scorer of words from the ``n_stems`` stems that are most typical of toxic texts."""
+    """Make a first scorer of words from the ``n_stems`` stems that are most typical of toxic texts.
+
+    A stem is sighted once for each distinct word of a text that has it, so a family of rare variants stands out.
+    """
 
     def spelt(texts: pa.Array) -> pa.Array:
         distinct, places, bounds = kernel.spell(texts)
@@ -151,9 +154,9 @@ def _stem_scorer(sample: DataFrame, kernel: SubsequenceKernel, n_stems: int) ->
     stems = F.flatten(F.transform(words, lambda word: F.array(*(word.substr(1, length) for length in _STEM_LETTERS))))
     n_toxic, n_clean = (F.count_if(F.col("toxic") == label) for label in (1, 0))
     all_toxic, all_clean = sample.agg(n_toxic, n_clean).first()
-    ratio = (n_toxic - _CHANCE_TEXTS) / (all_toxic + 1) / ((n_clean + 1) / (all_clean + 1))
+    ratio = (n_toxic - _CHANCE_SIGHTINGS) / (all_toxic + 1) / ((n_clean + 1) / (all_clean + 1))
     telling = (
-        sample.select("toxic", F.explode(F.array_distinct(stems)).alias("stem"))
+        sample.select("toxic", F.explode(stems).alias("stem"))
         .groupBy("stem")
         .agg(F.log(ratio / _CHANCE_RATIO).alias("margin"))
         .where(F.col("margin") > _LEAST_MARGIN)
