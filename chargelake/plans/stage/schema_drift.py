@@ -1,14 +1,15 @@
 """Living with deliveries and folders whose columns or types differ."""
 
-from collections import defaultdict
 from collections.abc import Iterable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chargelake.operators.columns import cast_to_text
-from chargelake.runtime import output_folder, run_together
+from chargelake.plans.quality.folder_schemas import file_schemas, list_files
+from chargelake.runtime import output_folder
 from chargelake.schemas import LINE_KEY, STAGE, table_schema
 from chargelake.sources.tables import find_input, read_input
 from chargelake.storage.folders import SPARK_ERRORS, Folder
@@ -41,14 +42,11 @@ def _read_by_schema(layer: HospitalFolders) -> list[DataFrame]:
         if "CANNOT_MERGE" not in str(error):
             raise
 
-    folders = layer.folders()
-    schemas = run_together(layer.spark, *(partial(_schema_of, layer.spark, folder) for folder in folders.values()))
-    alike = defaultdict(list)
-    for hospital, schema in zip(folders, schemas, strict=True):
-        alike[tuple(schema)].append(hospital)
+    folders, files = layer.folders(), file_schemas(list_files(layer), "location").where("NOT ignored")
+    by_folder = files.groupBy("hospital_key").agg(F.sort_array(F.collect_set("columns")).alias("schemas"))
     return [
-        HospitalFolders(layer.spark, layer.path, StructType(list(fields))).read(hospitals)
-        for fields, hospitals in alike.items()
+        HospitalFolders(layer.spark, layer.path, _schema_of(layer.spark, folders[alike[0]])).read(alike)
+        for _, alike in by_folder.groupBy("schemas").agg(F.collect_list("hospital_key")).collect()
     ]
 
 
