@@ -14,6 +14,9 @@ PROSE_TAGS = HEADINGS | frozenset(
 )
 CONTAINER_TAGS = frozenset("body div center article main header footer nav aside form fieldset menu dialog".split())
 
+# The name, in a path, of the container that the page's headline shares with its text.
+AROUND_HEADLINE = "<headline>"
+
 _BLOCK_TAGS = PROSE_TAGS | CONTAINER_TAGS
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN_TAGS = frozenset("title script style noscript template svg iframe canvas object select textarea button".split())
@@ -41,6 +44,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "tag-social" or "has-comments" describe the element rather than name it.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:(?:tag|category|has|with|no)[-_]\S*|comments[-_](?:open|closed))")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read numbers of thousands of digits. Eight are enough to be no character.
+_LONG_CHARACTER_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class TagPath(NamedTuple):
@@ -62,16 +67,19 @@ class Block(NamedTuple):
 
 @dataclass(slots=True)
 class _Element:
+    """An element of the page. A block has a ``step``: the tag and name by which it extends its parent's path."""
+
     tag: str
     parent: Self | None
-    path: int
-    container: int
     dropped: bool = False
+    step: tuple[str, str] | None = None
     named_furniture: bool = False
     named_comments: bool = False
     holds_headline: bool = False
     holds_article: bool = False
     n_chars: int = 0
+    path: int = 0
+    container: int = 0
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
@@ -80,16 +88,37 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     Text that is never displayed, or that the markup itself declares to be furniture or comments, is left out.
     """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_LONG_CHARACTER_NUMBER.sub(r"&#\1", html))
     reader.close()
     root, *elements = reader.elements
+    _drop_furniture(root, elements)
+    _mark_headline(elements)
+
+    paths = {TagPath(0, "body", ""): 0}
+    for number, element in enumerate(elements, 1):
+        parent, step = element.parent, element.step
+        element.path = paths.setdefault(TagPath(parent.path, *step), len(paths)) if step else parent.path
+        element.container = number if element.tag in CONTAINER_TAGS else parent.container
+    return [Block(own.path, own.container, *text) for own, *text in reader.texts if not own.dropped], list(paths)
+
+
+def _drop_furniture(root: _Element, elements: list[_Element]) -> None:
     for element in reversed(elements):
         element.parent.n_chars += element.n_chars
         element.parent.holds_headline |= element.holds_headline or element.tag in ("h1", "main")
         element.parent.holds_article |= element.holds_article or element.tag == "article"
     for element in elements:
         element.dropped |= element.parent.dropped or _is_rightly_named(element, root.n_chars)
-    return [block for block, element in reader.blocks if not element.dropped], list(reader.paths)
+
+
+def _mark_headline(elements: list[_Element]) -> None:
+    """Give the container of the longest headline and its text a path of its own, however alike its siblings look."""
+    headlines = (element for element in elements if element.tag == "h1" and not element.dropped)
+    around = headline = max(headlines, key=lambda element: element.n_chars, default=None)
+    while around and not (around.step and around.n_chars > 2 * headline.n_chars):
+        around = around.parent
+    if around:
+        around.step = around.step[0], AROUND_HEADLINE
 
 
 def _is_rightly_named(element: _Element, n_page_chars: int) -> bool:
@@ -103,9 +132,8 @@ def _is_rightly_named(element: _Element, n_page_chars: int) -> bool:
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.paths = {TagPath(0, "body", ""): 0}
-        self.elements = [_Element("", None, 0, 0)]
-        self.blocks: list[tuple[Block, _Element]] = []
+        self.elements = [_Element("", None)]
+        self.texts: list[tuple[_Element, str, int]] = []
         self._open, self._open_blocks, self._n_open = self.elements[:], self.elements[:], Counter()
         self._pieces, self._n_link_chars, self._after_break = [], 0, False
 
@@ -127,8 +155,7 @@ class _BlockReader(HTMLParser):
         parent, role = self._open[-1], attributes.get("role")
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
-        dropped = parent.dropped or hidden or furniture or tag in _UNSEEN_TAGS
-        element = _Element(tag, parent, parent.path, parent.container, dropped)
+        element = _Element(tag, parent, parent.dropped or hidden or furniture or tag in _UNSEEN_TAGS)
         if tag in _BLOCK_TAGS and not element.dropped:
             classes, own_id = attributes.get("class", ""), "" if tag in HEADINGS else attributes.get("id", "")
             names = {word.lower() for word in _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", f"{classes} {own_id}"))}
@@ -136,9 +163,7 @@ class _BlockReader(HTMLParser):
             element.named_comments = not names.isdisjoint(_COMMENT_NAMES)
             element.named_furniture = page_header or tag == "form" or not names.isdisjoint(_FURNITURE_NAMES)
             name = (classes or own_id) if tag in CONTAINER_TAGS or tag in ("td", "section") else ""
-            step = TagPath(parent.path, role if role in ("main", "article") else tag, name)
-            element.path = self.paths.setdefault(step, len(self.paths))
-            element.container = len(self.elements) if tag in CONTAINER_TAGS else parent.container
+            element.step = role if role in ("main", "article") else tag, name
             self._open_blocks.append(element)
         self.elements.append(element)
         self._open.append(element)
@@ -174,6 +199,5 @@ class _BlockReader(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             element = self._open_blocks[-1]
             element.n_chars += len(text)
-            block = Block(element.path, element.container, text, min(self._n_link_chars, len(text)))
-            self.blocks.append((block, element))
+            self.texts.append((element, text, min(self._n_link_chars, len(text))))
         self._pieces, self._n_link_chars, self._after_break = [], 0, False

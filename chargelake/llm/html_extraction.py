@@ -8,7 +8,7 @@ via Path Ratios" (2013). Every page is handled by itself, without a shuffle.
 
 import math
 import re
-from collections.abc import Container
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from itertools import compress
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargelake.llm.batches import map_texts
-from chargelake.llm.html_blocks import HEADINGS, PROSE_TAGS, Block, TagPath, read_blocks
+from chargelake.llm.html_blocks import AROUND_HEADLINE, HEADINGS, PROSE_TAGS, Block, TagPath, read_blocks
 
 THRESHOLD = 0.3
 
@@ -82,40 +82,31 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     return "\n\n".join(block.text for block, score in zip(blocks, scores, strict=True) if score >= least and score > 0)
 
 
-def _lowered_outside(roots: Container[int], factor: float, paths: list[TagPath], scores: list[float]) -> list[float]:
-    """Lower the scores of the paths that extend none of ``roots``, provided that those have any text."""
+def _lowered_outside(
+    is_favoured: Callable[[TagPath], bool], factor: float, paths: list[TagPath], scores: list[float]
+) -> list[float]:
+    """Lower the scores of the paths that extend no favoured one, provided that those have any text."""
     inside = []
     for number, path in enumerate(paths):
-        inside.append(number in roots or (number > 0 and inside[path.parent]))
+        inside.append(is_favoured(path) or (number > 0 and inside[path.parent]))
     if not any(compress(scores, inside)):
         return scores
     return [score if is_inside else score * factor for score, is_inside in zip(scores, inside, strict=True)]
 
 
 def _weigh_by_place(paths: list[TagPath], scores: list[float]) -> list[float]:
-    """Favour the part of the page that the markup declares to be the article, or else that around the headline."""
-    for tag in ("main", "article"):
-        declared = {number for number, path in enumerate(paths) if path.tag == tag}
-        scores = _lowered_outside(declared, _OUTSIDE_ARTICLE, paths, scores)
-    headlines = [number for number, path in enumerate(paths) if path.tag == "h1" and scores[number]]
-    if declared or not headlines:
-        return scores
-
-    best_below = [0.0 if path.tag == "h1" else score for path, score in zip(paths, scores, strict=True)]
-    for number in reversed(range(len(paths))):
-        best_below[paths[number].parent] = max(best_below[paths[number].parent], best_below[number])
-    around = headlines[-1]
-    while around and best_below[around] < scores[headlines[-1]]:
-        around = paths[around].parent
-    return _lowered_outside({around}, _AWAY_FROM_HEADLINE, paths, scores)
+    """Favour the part of the page that the markup declares to be the article, and that around the headline."""
+    scores = _lowered_outside(lambda path: path.tag == "main", _OUTSIDE_ARTICLE, paths, scores)
+    scores = _lowered_outside(lambda path: path.tag == "article", _OUTSIDE_ARTICLE, paths, scores)
+    return _lowered_outside(lambda path: path.name == AROUND_HEADLINE, _AWAY_FROM_HEADLINE, paths, scores)
 
 
 def _smooth_between_paths(paths: list[TagPath], totals: list[_PathTotals], fused: list[float]) -> list[float]:
     """Let headings, lists and quotations share the score of the paragraphs beside them.
 
     Paths that differ only in prose tags are one region and pool their scores; a nested region gets part of the
-    score around it. Inside an article, further containers do not divide. Lists of links and bare text in a nested
-    container, which is what adverts look like, have to earn their own score.
+    score around it. Inside an article, further containers do not divide. Lists of links have to earn their own
+    score, and so has bare or linked text in a nested container, which is what adverts look like.
     """
     scores, in_article, regions, pooled = fused[:], [], [], [0.0] * len(paths)
     for number, path in enumerate(paths):
@@ -124,14 +115,15 @@ def _smooth_between_paths(paths: list[TagPath], totals: list[_PathTotals], fused
         regions.append(regions[path.parent] if number and (is_structure or in_article[path.parent]) else number)
         pooled[regions[-1]] = max(pooled[regions[-1]], scores[number])
 
-    for number, (path, own) in enumerate(zip(paths, totals, strict=True)):
+    carried = pooled[:]
+    for number, (path, own, region) in enumerate(zip(paths, totals, regions, strict=True)):
+        if region == number and regions[path.parent]:
+            carried[region] = max(pooled[region], _NESTED * carried[regions[path.parent]])
         is_menu = own.n_link_chars > _MAX_LINK_SHARE * own.n_chars and path.tag not in HEADINGS
-        if regions[number] == number and not is_menu:
-            scores[number] = pooled[number]
-        if regions[number] == number and regions[path.parent]:
-            pooled[number] = max(pooled[number], _NESTED * pooled[regions[path.parent]])
-        if path.tag in PROSE_TAGS and not is_menu:
-            scores[number] = pooled[regions[number]]
+        if path.tag in PROSE_TAGS and not own.n_link_chars:
+            scores[number] = carried[region]
+        elif (path.tag in PROSE_TAGS or region == number) and not is_menu:
+            scores[number] = pooled[region]
     return scores
 
 

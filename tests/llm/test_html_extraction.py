@@ -61,14 +61,22 @@ def test_a_short_article_is_known_by_its_headline(wrapper):
         ("<p><b>one<p>two</i></div></p><p>see <a href=x>this</a>, too", "one\n\ntwo\n\nsee this, too"),
         ("<p>1 < 2 &lt;p&gt;<!-- <p>hidden --><![bogus]></p>", "1 < 2 <p>"),
         ("<p>whole</p><p class='cut", "whole"),
+        (f"<p>&#{'0' * 5_000}65;&#{'9' * 5_000};", "A\N{REPLACEMENT CHARACTER}"),
         ("no markup at all", "no markup at all"),
         (f"<nav>{LINKS}</nav><div class='ad'>{NOTE}</div><article></article>", ""),
     ],
+    ids=lambda text: text[:20],
 )
 def test_text_is_decoded_and_broken_markup_is_tolerated(page, text):
     assert main_text(page) == text
 
 
+def test_the_headline_tells_containers_apart_that_have_no_names():
+    article = f"<div><h1>Head</h1>{BODY}<div><p>{NOTE} <a href='/buy'>Buy</a></p></div></div>"
+    page = f"<div>{article}<div><div><p>{NOTE}</p></div></div><div><h3>More</h3><p>{NOTE}</p></div></div>"
+    assert main_text(page).split("\n\n") == ["Head", *PARAGRAPHS]
+
+
 def test_long_and_deep_pages_are_read_whole():
     assert main_text(f"<article>{BODY * 4_000}</article>").count("\n\n") == 20_000 - 1
     assert main_text("<div>" * 20_000 + BODY).split("\n\n") == PARAGRAPHS
