@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
@@ -113,7 +114,7 @@ def _read_framed(stream: BinaryIO) -> tuple[dict[str, str], bytes]:
         else:
             name, _, value = line.partition(":")
             headers[name := name.lower()] = value.strip()
-    if not headers.get("content-length", "").isdecimal():
+    if not re.fullmatch("[0-9]{1,18}", headers.get("content-length", "")):
         raise DamagedRecord("no valid Content-Length")
 
     # Reading in steps keeps a false length from claiming memory that the data does not fill.

@@ -59,11 +59,12 @@ def test_an_archive_is_read_only_as_far_as_needed():
         (gzip.compress(gzip.decompress(record(b"abc")).replace(b"Length: 3", b"Length: 2")), "does not end where"),
         (gzip.compress(b"WARC/1.0\r\nContent-Length: 99999999999999\r\n\r\nabc"), "does not end where"),
         (gzip.compress(b"WARC/1.0\r\n\r\n"), "no valid Content-Length"),
+        (gzip.compress(b"WARC/1.0\r\nContent-Length: " + b"9" * 5_000), "no valid Content-Length"),
         (gzip.compress(b"<html>"), "no WARC version line"),
         (record(b"abc")[:-8] + bytes(8), "incorrect data check"),
         (b"\x1f\x8b\x08 not gzip" * 20_000, "while decompressing"),
     ],
-    ids=["block", "payload", "short length", "huge length", "no length", "no record", "checksum", "noise"],
+    ids=["block", "payload", "short", "long", "no length", "absurd length", "no record", "checksum", "noise"],
 )
 def test_damage_is_reported_and_reading_goes_on(damaged, error):
     before, failure, after = outcomes(record(b"before") + damaged + record(b"after"))
