@@ -1,9 +1,9 @@
 """The most similar text of a corpus for each probe, by the Jaccard index of character trigrams.
 
 A forest of MinHash buckets (Bawa et al., "LSH Forest", 2005) gives every probe a few candidates, which are scored
-exactly. Its cost is linear however many near copies there are, and it nearly always finds a text close to the best.
+exactly. Its cost is linear however many near copies there are, but a crowd that shares a passage can hide the best.
 
-Where that must be certain, a prefix-filter join (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+To be certain of the result, a prefix-filter join (Xiao et al., "Efficient Similarity Joins for Near Duplicate
 Detection", 2008) then finds every text that would beat this match; it is quadratic in the worst case. A bitmap
 filter (Sandes et al., "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations", 2017)
 discards hopeless pairs before they become rows.
@@ -47,7 +47,9 @@ def best_matches(probes: DataFrame, corpus: DataFrame, min_similarity: float, to
     best = _best_of(_bucket_leaders(probes, corpus), texts)
     if tolerance is not None:
         first, ranked = materialize(best), _with_rarest_first(texts)
-        to_beat = F.greatest(F.col("similarity") + tolerance, F.lit(min_similarity))
+        # A candidate under the minimum is no match, so no tolerance applies to it.
+        similarity = F.col("similarity")
+        to_beat = F.when(similarity >= min_similarity, similarity + tolerance).otherwise(min_similarity)
         unsettled = ranked.where("is_probe").join(first.selectExpr("probe_id AS id", "similarity"), "id", "left")
         challengers = _prefix_candidates(
             unsettled.withColumn("threshold", to_beat).where("threshold <= 1"),

@@ -9,7 +9,6 @@ from chargelake.runtime import materialize
 from chargelake.sources.tables import read_input
 
 MIN_SIMILARITY = 0.5
-SIMILARITY_TOLERANCE = 0.09
 
 
 def common_descriptions(stage: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def common_descriptions(stage: DataFrame) -> DataFrame:
     return winners.join(uses.groupBy("cpt_code").agg(F.count_distinct("hospital_key").alias("n_hospitals")), "cpt_code")
 
 
-def match_uncoded(stage: DataFrame, certain: bool = False) -> DataFrame:
+def match_uncoded(stage: DataFrame, certain: bool = True) -> DataFrame:
     """Give each description that occurs without a code its most similar coded one, if they are at least half alike."""
     texts = materialize(
         stage.select("description", "cpt_code")
@@ -40,7 +39,7 @@ def match_uncoded(stage: DataFrame, certain: bool = False) -> DataFrame:
     )
     coded = texts.where("cpt_code IS NOT NULL").selectExpr("text AS match", "cpt_code")
     uncoded = texts.where("uncoded").select("text")
-    tolerance = SIMILARITY_TOLERANCE if certain else None
+    tolerance = 0 if certain else None
     matches = best_matches(uncoded, coded.select("match"), MIN_SIMILARITY, tolerance).join(coded, "match")
     return matches.selectExpr("probe AS description", "match AS matched_description", "cpt_code", "similarity")
 
@@ -50,9 +49,9 @@ def code_common_description(spark: SparkSession, data_dir: str) -> DataFrame:
     return common_descriptions(read_input(spark, data_dir, "stage_charges"))
 
 
-def uncoded_description_match(spark: SparkSession, data_dir: str, certain: bool = False) -> DataFrame:
+def uncoded_description_match(spark: SparkSession, data_dir: str, certain: bool = True) -> DataFrame:
     """Find for each service without a code the most similar coded description, as a lead for filling the gap.
 
-    The search is linear and misses little. ``certain`` adds a slower one that leaves no clearly better match unfound.
+    The search is exact. Without ``certain`` it is linear, but misses matches where many descriptions share a passage.
     """
     return match_uncoded(read_input(spark, data_dir, "stage_charges"), certain)

@@ -1,7 +1,10 @@
+import random
+from string import ascii_lowercase
+
 import pytest
 
 from chargelake.plans.matching import descriptions, duckdb_sql, families, peers
-from tests.support import assert_matches_sql, for_each_statement, run_sql, trigram_similarity
+from tests.support import assert_matches_sql, for_each_statement, frame, run_sql, trigram_similarity
 
 
 @for_each_statement(
@@ -16,8 +19,8 @@ def test_job_matches_its_sql(spark, odd_dir, job, statement):
     assert_matches_sql(job(spark, odd_dir), odd_dir, statement)
 
 
-@pytest.mark.parametrize("certain", [True, False])
-def test_every_uncoded_description_gets_a_match_close_to_its_best(spark, odd_dir, certain):
+@pytest.mark.parametrize(("certain", "tolerance"), [(True, 0), (False, 0.09)])
+def test_every_uncoded_description_gets_a_match_close_to_its_best(spark, odd_dir, certain, tolerance):
     _, texts = run_sql(
         odd_dir,
         """SELECT lower(description), min(cpt_code), bool_or(cpt_code IS NULL) FROM stage_charges
@@ -31,4 +34,23 @@ def test_every_uncoded_description_gets_a_match_close_to_its_best(spark, odd_dir
     assert sorted(match.description for match in matches) == sorted(matchable) != []
     for text, matched, code, similarity in matches:
         assert code == codes[matched]
-        assert similarity == trigram_similarity(text, matched) >= best[text] - descriptions.SIMILARITY_TOLERANCE
+        assert similarity == trigram_similarity(text, matched) >= best[text] - tolerance
+
+
+@pytest.mark.parametrize(("n_coded_letters", "n_uncoded_letters"), [(40, 40), (12, 58)], ids=["clear", "barely half"])
+def test_a_crowd_that_shares_a_passage_hides_no_match(spark, n_coded_letters, n_uncoded_letters):
+    def letters(n: int) -> str:
+        return "".join(chance.choices(ascii_lowercase, k=n))
+
+    # The descriptions are made up for the test. For nearly every uncoded one, only the bare passage is half alike.
+    chance = random.Random(1)
+    passage = letters(62)
+    codes = {passage: "00001"} | {passage + letters(n_coded_letters): "00002" for _ in range(3_000)}
+    uncoded = dict.fromkeys(passage + letters(n_uncoded_letters) for _ in range(100))
+    stage = frame(spark, "description STRING, cpt_code STRING", (codes | uncoded).items())
+
+    matches = descriptions.match_uncoded(stage).collect()
+    best = {text: max(trigram_similarity(text, coded) for coded in codes) for text in uncoded}
+    assert {match.description: match.similarity for match in matches} == best
+    for text, matched, code, similarity in matches:
+        assert (code, similarity) == (codes[matched], trigram_similarity(text, matched))
