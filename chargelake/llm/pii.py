@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chargelake.functions.hashing import row_digest
 from chargelake.llm.expressions import distinct_sorted, let, matches_of
 from chargelake.llm.pii_identifiers import IDENTIFIERS, Identifier, scramble
-from chargelake.llm.pii_names import NAME_WORD, PERSON, draw_name, name_parts
+from chargelake.llm.pii_names import INITIAL, NAME_WORD, PERSON, draw_name, name_parts
 from chargelake.operators.joins import broadcast_if_small
 from chargelake.runtime import scratch_table
 
@@ -42,7 +42,7 @@ _IDENTIFIER_PATTERNS = [f"(?:{form.lead})(?:{form.value})" for form in IDENTIFIE
 # Every identifier has a digit or one of these signs in its first word, which spares plain words all the patterns.
 _ANY_IDENTIFIER = rf"""(?=\p{{L}}*+(?:[\d@+(:=_%"'-]|\.\S| [:=])|A[KS]IA|AIza)(?:{"|".join(_IDENTIFIER_PATTERNS)})"""
 _MENTION = _whole_words(_ANY_IDENTIFIER)
-_MENTION_OR_CAPITALISED = _whole_words(_ANY_IDENTIFIER, NAME_WORD)
+_MENTION_OR_CAPITALISED = _whole_words(_ANY_IDENTIFIER, NAME_WORD, INITIAL)
 
 
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:

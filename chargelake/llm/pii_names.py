@@ -1,7 +1,7 @@
 """Names of people: how they are recognised, and the pools that their stand-ins are drawn from.
 
-A person is a title followed by one or two capitalised words, or a listed given name followed by one. That is
-cautious on purpose, and covers scripts that have capitals.
+A person is a title or a listed given name, and the whole run of capitalised words and initials that follows it, with
+particles such as "van der" between them. The start is cautious on purpose, and covers scripts that have capitals.
 """
 
 import json
@@ -9,7 +9,7 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chargelake.llm.expressions import let
+from chargelake.llm.expressions import let, matches_of
 from chargelake.llm.pii_identifiers import below
 
 # Common given names, by script and gender.
@@ -57,16 +57,22 @@ _GIVEN_GENDERS = {name: group.split()[1] for group, names in GIVEN_NAMES.items()
 
 NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}"
 _TITLE = rf"(?:{'|'.join(_ALL_TITLES)})\.? "
-# The look ahead spares nearly every word the long lists of alternatives.
+_PARTICLE = r"(?:v[ao]n(?: de[nr]?)?|de(?: las?| los)?|del|della|d[aiu]|dos|bin|ibn) "
+_PART = rf"(?:(?:{_PARTICLE})?{NAME_WORD}|\p{{Lu}}(?=\.| \p{{Lu}}))(?![\p{{L}}\p{{N}}])"
+# The look ahead spares nearly every word the long lists of alternatives. A further title begins another person.
 PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})"
-    rf"(?:(?:{_TITLE}){{1,3}}+{NAME_WORD}(?: {NAME_WORD})?|(?:(?:{'|'.join(_GIVEN_GENDERS)}) ){{1,2}}{NAME_WORD})"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? (?:{_PARTICLE})?\p{{Lu}})"
+    rf"(?:(?:{_TITLE}){{1,3}}+|(?:{'|'.join(_GIVEN_GENDERS)}) ){_PART}"
+    rf"(?:(?: |(?<=\p{{Lu}})\. ?)(?!{_TITLE}\p{{Lu}}){_PART})*+"
 )
+# A lone capital may be an initial right after the previous match, or with a full stop before another capital.
+INITIAL = r"\p{Lu}(?:(?<=\G[. ]{1,2}.)(?=\.| \p{Lu})|(?=\. ?\p{Lu}))"
 
 
 def _pools() -> dict[str, list[str]]:
     pools = {f"given {group}": names.split() for group, names in GIVEN_NAMES.items()}
     pools |= {f"family {group}": names for group, names in FAMILY_NAMES.items()}
+    pools |= {f"initial {group}": sorted({name[0] for name in names.split()}) for group, names in GIVEN_NAMES.items()}
     for style in [style.removesuffix(" female") for style in pools if style.endswith(" female")]:
         pools[f"{style} any"] = sorted({*pools[f"{style} female"], *pools[f"{style} male"]})
     return pools
@@ -77,22 +83,24 @@ def _constant(value: object, data_type: str) -> Column:
 
 
 def name_parts(person: Column) -> Column:
-    """Split a match of ``PERSON`` into its names, each a ``word`` with the ``style`` of pool that suits it."""
+    """Split a match of ``PERSON`` into names and initials, each a ``word`` with the ``style`` of pool that suits it."""
     genders = _GIVEN_GENDERS | {title: gender for gender in ("female", "male") for title in _TITLES[gender]}
     hints = F.transform(F.split(person, r"\.? "), lambda word: _constant(genders, "map<string, string>")[word])
     by_ending = F.when(person.rlike("(?:ва|на|ая)$"), "female").when(person.rlike("(?:ов|ев|ин|ий)$"), "male")
     gender = F.coalesce(F.get(F.filter(hints, lambda hint: hint.isNotNull()), 0), by_ending, F.lit("any"))
 
-    def parts(words: Column) -> Column:
+    def parts(words: Column, gender: Column) -> Column:
         def part(word: Column, place: Column) -> Column:
             is_given = (place < F.size(words) - 1) | ((F.size(words) == 1) & person.startswith("Sir "))
             script = F.when(word.rlike(r"\p{IsCyrillic}"), "cyrillic").when(word.rlike(r"\p{IsGreek}"), "greek")
-            style = F.concat_ws(" ", F.when(is_given, "given").otherwise("family"), script.otherwise("latin"), gender)
+            role = F.when(F.length(word) == 1, "initial").when(is_given, "given").otherwise("family")
+            style = F.concat_ws(" ", role, script.otherwise("latin"), gender)
             return F.struct(word.alias("word"), style.alias("style"))
 
         return F.transform(words, part)
 
-    return let(F.split(F.regexp_replace(person, f"^(?:{_TITLE})+", ""), " "), parts)
+    names = matches_of(F.regexp_replace(person, f"^(?:{_TITLE})+", ""), r"\p{Lu}[^ .]*")
+    return let(names, lambda words: let(gender, lambda own: parts(words, own)))
 
 
 def draw_name(style: Column, seed: Column, n_parts: Column) -> Column:
