@@ -1,30 +1,33 @@
-"""A gap-weighted subsequence kernel between words, and a support vector machine on its Nyström features.
+"""A gap-weighted subsequence kernel between words or phrases, and a support vector machine on its Nyström features.
 
 The kernel is that of Lodhi et al., "Text Classification using String Kernels" (2002): two words are alike as far
 as they share subsequences of three letters, each weighted down by ``decay`` for every letter that it skips. So
 "idxiot" stays close to "idiot". The edges of a word count as letters, and the kernel is normalised.
 
-A word is a row of ``WORD_LETTERS`` small numbers, padded with zeros.
+A word is a row of ``WORD_LETTERS`` small numbers, padded with zeros. So is a window of letters across word breaks.
 """
 
+import re
 import unicodedata
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from chargelake.llm.batches import code_points, number_rows, offsets, ranges
+from chargelake.llm.batches import BYTES_PER_SLICE, code_points, number_rows, offsets, ranges
 
 WORD_LETTERS = 16
 ALPHABET_SIZE = 64
 N_SUBSEQUENCES = ALPHABET_SIZE**3
+SENTENCE_BREAK = r"\s(?:(?<=\S\S[.!?]\s)\s*|(?<=\n))"
 
 _BREAK, _IGNORED = 0, 255
 _LOOKALIKES = str.maketrans("013457", "oieast")
 _WORDS_AT_ONCE = 512
+_SKIPS_IN_WINDOW = 2
 
 
 class Spelling(NamedTuple):
@@ -45,7 +48,17 @@ def _letter_number(character: str) -> int:
     return ord(plain) - ord("a") + 1 if "a" <= plain <= "z" else 27 + ord(plain) % (ALPHABET_SIZE - 27)
 
 
+def _cut(stream: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Give a row for each stretch of a stream of letters, with as much of the stretch as fits."""
+    masks = np.tri(WORD_LETTERS + 1, WORD_LETTERS, -1, np.uint8)
+    rows = sliding_window_view(np.pad(stream, (0, WORD_LETTERS)), WORD_LETTERS)[starts]
+    return rows * masks.take(np.minimum(ends - starts, WORD_LETTERS), axis=0)
+
+
 class SubsequenceKernel:
+    # The more text is scored at once, the more of its words are repeats, which are scored only once.
+    bytes_per_slice = 4 * 1024 * 1024
+
     def __init__(self, decay: float):
         self.decay = decay
         self._letters = np.array([_letter_number(chr(point)) for point in range(0x20000)], np.uint8)
@@ -56,7 +69,16 @@ class SubsequenceKernel:
 
         A word of over ``WORD_LETTERS`` letters becomes overlapping pieces, so that all of it counts.
         """
-        ended = [(text or "") + " " for text in texts.to_pylist()]
+        stream, word_bounds, text_starts = self._read(texts.to_pylist())
+        stride = WORD_LETTERS // 2
+        n_pieces = np.maximum((np.diff(word_bounds) - 1) // stride, 1)
+        starts = np.repeat(word_bounds[:-1], n_pieces) + stride * ranges(0, n_pieces)
+        words = _cut(stream, starts, np.repeat(word_bounds[1:], n_pieces))
+        return Spelling(*number_rows(words), np.searchsorted(starts, text_starts))
+
+    def _read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Give the letters of all texts end to end, and the bounds of the words and of the texts among them."""
+        ended = [(text or "") + " " for text in texts]
         letters = self._letters.take(code_points("".join(ended)), mode="clip")
         places = np.flatnonzero(letters != _IGNORED)
         edges = np.flatnonzero(np.diff(letters[places] != _BREAK, prepend=False))
@@ -66,16 +88,7 @@ class SubsequenceKernel:
         continues = np.append((lengths == 1) & (np.roll(lengths, 1) == 1), False)
         continues[first_words] = False
         word_bounds = offsets(lengths)
-        text_starts, word_bounds = word_bounds[first_words], word_bounds[~continues]
-
-        stride = WORD_LETTERS // 2
-        n_pieces = np.maximum((np.diff(word_bounds) - 1) // stride, 1)
-        starts = np.repeat(word_bounds[:-1], n_pieces) + stride * ranges(0, n_pieces)
-        lengths = np.minimum(np.repeat(word_bounds[1:], n_pieces) - starts, WORD_LETTERS)
-        stream = np.pad(letters[(letters != _BREAK) & (letters != _IGNORED)], (0, WORD_LETTERS))
-        masks = np.tri(WORD_LETTERS + 1, WORD_LETTERS, -1, np.uint8)
-        words = sliding_window_view(stream, WORD_LETTERS)[starts] * masks.take(lengths, axis=0)
-        return Spelling(*number_rows(words), np.searchsorted(starts, text_starts))
+        return letters[(letters != _BREAK) & (letters != _IGNORED)], word_bounds[~continues], word_bounds[first_words]
 
     def expand(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Give the words' features, some words of one length at a time.
@@ -111,6 +124,40 @@ class SubsequenceKernel:
         return products
 
 
+class PhraseKernel(SubsequenceKernel):
+    """The kernel between windows that cross word breaks, read without spaces, so that "id iot" equals "idiot".
+
+    Windows outnumber words and seldom repeat. To afford them all, a subsequence skips at most ``_SKIPS_IN_WINDOW``
+    letters here, and a window is normalised by its length.
+    """
+
+    bytes_per_slice = BYTES_PER_SLICE
+
+    def __init__(self, decay: float):
+        super().__init__(decay)
+        self._triples = {n: own[:, own[2] - own[0] - 2 <= _SKIPS_IN_WINDOW] for n, own in self._triples.items()}
+        self._length_norms = {n: np.linalg.norm(decay ** (own[2] - own[0] - 2)) for n, own in self._triples.items()}
+
+    def spell(self, texts: pa.Array) -> Spelling:
+        """Give a window from each word to every later one of its sentence that begins within ``WORD_LETTERS``.
+
+        Where a word and the next do not fit, the window lies around the break, so that every break is crossed.
+        """
+        sentences = [re.split(SENTENCE_BREAK, text or "") for text in texts.to_pylist()]
+        stream, word_bounds, sentence_bounds = self._read(list(chain.from_iterable(sentences)))
+        sentence_ends = sentence_bounds[np.searchsorted(sentence_bounds, word_bounds[1:])]
+        firsts = np.flatnonzero(word_bounds[1:] < sentence_ends)
+        around = np.minimum(word_bounds[firsts + 1] - WORD_LETTERS // 2, word_bounds[firsts + 2] - WORD_LETTERS)
+        starts = np.maximum(word_bounds[firsts], around)
+        n_windows = np.searchsorted(word_bounds, np.minimum(starts + WORD_LETTERS, sentence_ends[firsts])) - firsts - 1
+        starts, ends = np.repeat(starts, n_windows), word_bounds[ranges(firsts + 2, n_windows)]
+        text_starts = sentence_bounds[offsets([len(own) for own in sentences])]
+        return Spelling(_cut(stream, starts, ends), np.arange(len(starts)), np.searchsorted(starts, text_starts))
+
+    def _norms(self, framed: np.ndarray) -> np.ndarray:
+        return np.full(len(framed), self._length_norms[framed.shape[1] - 2], np.float32)
+
+
 class Nystroem:
     """Coordinates in the span of some landmark words, in which dot products approximate the kernel."""
 

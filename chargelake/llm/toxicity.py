@@ -1,14 +1,18 @@
 """Scoring texts for toxicity with a string-kernel support vector machine that sees through disguised spellings.
 
-A sentence is as toxic as its worst word, and a text as its worst sentence, so no length of harmless text dilutes an
-insult. The machine is trained on labelled sentences, as a multiple-instance problem (Andrews et al., 2002): every
+A sentence is as toxic as its worst word or phrase, and a text as its worst sentence, so no length of harmless text
+dilutes an insult. Training is on labelled sentences, as a multiple-instance problem (Andrews et al., 2002): every
 sentence of a clean text is labelled clean, and of a toxic text the few that look worst are labelled toxic. In each
-pass Spark labels the sentences with the model so far, and the machine is refitted on the worst words of the toxic
+pass Spark labels the sentences with the machine so far, which is then refitted on the worst words of the toxic
 sentences and of the most suspicious clean ones. Only a bounded number of those words leaves the executors.
+
+A second machine is trained in the same way, with windows across the word breaks of a sentence for its words. It
+starts from the first one's recurring insults, to know them in pieces, and learns phrases of harmless words from
+the toxic texts in which the first finds no clear insult.
 """
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,20 +20,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargelake.llm.batches import map_texts
-from chargelake.llm.string_kernel import N_SUBSEQUENCES, WORD_LETTERS, Nystroem, SubsequenceKernel, fit_svm
+from chargelake.llm.batches import byte_lengths, map_texts, runs
+from chargelake.llm.string_kernel import (
+    N_SUBSEQUENCES,
+    SENTENCE_BREAK,
+    WORD_LETTERS,
+    Nystroem,
+    PhraseKernel,
+    SubsequenceKernel,
+    fit_svm,
+)
 from chargelake.operators.dedup import top_per_key
 from chargelake.operators.joins import broadcast_if_small
 from chargelake.runtime import scratch_table
 
-_SENTENCE_BREAK = r"(?<=[.!?])(?<=\S\S\S)\s+|\n"
-
-# The more text is scored at once, the more of its words are repeats, which are scored only once.
-_BYTES_PER_SLICE = 4 * 1024 * 1024
-
 # A margin of 1, where the machine puts the least clear of its toxic examples, becomes a score of 0.95.
 _LOGIT_PER_MARGIN = 3.0
 _MARGIN_WITHOUT_WORDS = -2.0
+_CLEAR_MARGIN = 0.5
 
 # Up to so many sentences of a toxic text are labelled toxic, if they reach this margin and look worse than this
 # share of the clean texts, and if their worst word is found mostly in toxic texts.
@@ -68,7 +76,7 @@ DEFAULT_TRAINING = Training()
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class Machine:
     """A fitted machine, written as a weight per subsequence. It takes about a megabyte and can be pickled."""
 
     kernel: SubsequenceKernel
@@ -78,6 +86,23 @@ class ToxicityModel:
     def margins(self, words: np.ndarray) -> np.ndarray:
         return self.kernel.dot(words, self.weights) + self.bias
 
+    def worst_margins(self, texts: pa.Array) -> np.ndarray:
+        """Give the margin of each text's worst word, or NaN if it has none."""
+        worst = np.full(len(texts), np.nan)
+        for rows in runs(byte_lengths(texts), self.kernel.bytes_per_slice):
+            distinct, places, bounds = self.kernel.spell(texts[rows])
+            has_words = np.diff(bounds) > 0
+            worst[rows][has_words] = np.maximum.reduceat(self.margins(distinct)[places], bounds[:-1][has_words])
+        return worst
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The machines for single words and for windows across word breaks."""
+
+    words: Machine
+    phrases: Machine
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add a ``score`` from 0 to 1 for each whole ``text``, and ``predicted``, which is 1 from a score of 0.5.
@@ -85,8 +110,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null texts and texts without words score near 0. Only the text counts, so repeated texts score alike, and
     existing columns of those two names are replaced. Nothing is shuffled.
     """
-    margin = _worst_word(F.col("text"), model.kernel, model.margins)["margin"]
-    score = F.round(1 / (1 + F.exp(-_LOGIT_PER_MARGIN * F.coalesce(margin, F.lit(_MARGIN_WITHOUT_WORDS)))), 3)
+    margin = _worst_margin(F.col("text"), model.words, model.phrases)
+    score = F.round(1 / (1 + F.exp(-_LOGIT_PER_MARGIN * margin)), 3)
     return docs.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
 
@@ -94,23 +119,46 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = DEFA
     """Fit a model to the texts (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) mark as 0 or 1.
 
     A text may be one sentence or a whole document. Null ids, texts and labels are left out, equal texts count once,
-    and one with both labels is toxic. If no word tells toxic texts from clean ones, as when a label does not occur,
-    the model calls everything clean.
+    and one with both labels is toxic. If no word or phrase tells toxic texts from clean ones, as when a label does not
+    occur, the model calls everything clean.
     """
-    kernel = SubsequenceKernel(training.decay)
     sample = _labelled_sample(docs, labels, training.max_texts_per_label)
-    sentences = sample.select("toxic", "text_key", F.explode(F.split("text", _SENTENCE_BREAK)).alias("sentence"))
-    model, toxic, clean = ToxicityModel(kernel, np.zeros(N_SUBSEQUENCES, np.float32), -1), Counter(), {}
-    scorer = _stem_scorer(sample, kernel, len(_STEM_LETTERS) * training.words_per_pass)
+    words = _train(sample, SubsequenceKernel(training.decay), _STEM_LETTERS, Counter(), training)
+    worst = F.inline(F.array(_worst_word(F.col("text"), words.kernel, words.margins)))
+    judged = scratch_table(sample.where("toxic = 1").select("*", worst))
+    rest = sample.where("toxic = 0").union(judged.where(F.col("margin") < _CLEAR_MARGIN).select(*sample.columns))
+    # A word that was labelled toxic by chance would find its like among the many windows of clean texts.
+    deciding = judged.where(F.col("margin") >= _CLEAR_MARGIN).groupBy("word").count()
+    recurring = deciding.where(F.col("count") > _CHANCE_SIGHTINGS).orderBy("word").collect()
+    insults = Counter({bytes(word): n_texts for word, n_texts in recurring})
+    phrases = _train(rest, PhraseKernel(training.decay), (WORD_LETTERS,), insults, training)
+    return ToxicityModel(words, phrases)
+
+
+def _train(
+    sample: DataFrame, kernel: SubsequenceKernel, stem_letters: Sequence[int], toxic: Counter[bytes], training: Training
+) -> Machine:
+    """Fit a machine, starting from some ``toxic`` examples and their numbers of texts."""
+    sentences = sample.select("toxic", "text_key", F.explode(F.split("text", SENTENCE_BREAK)).alias("sentence"))
+    machine, clean = Machine(kernel, np.zeros(N_SUBSEQUENCES, np.float32), -1), {}
+    scorer = _stem_scorer(sample, kernel, stem_letters, len(stem_letters) * training.words_per_pass)
     for _ in range(training.n_passes):
         worst = F.inline(F.array(_worst_word(F.col("sentence"), kernel, scorer)))
         insults, suspicious = _telling_words(sentences.select("toxic", "text_key", worst), training.words_per_pass)
         toxic, clean = toxic | insults, dict.fromkeys(suspicious) | clean
         if not toxic or not clean:
             break
-        model = _fit(kernel, dict(toxic.most_common()), [word for word in clean if word not in insults], training)
-        scorer = model.margins
-    return model
+        machine = _fit(kernel, dict(toxic.most_common()), [word for word in clean if word not in insults], training)
+        scorer = machine.margins
+    return machine
+
+
+def _worst_margin(text: Column, *machines: Machine) -> Column:
+    def worst_margins(texts: pa.Array) -> pa.Array:
+        worst = np.fmax.reduce([machine.worst_margins(texts) for machine in machines])
+        return pa.array(np.nan_to_num(worst, nan=_MARGIN_WITHOUT_WORDS))
+
+    return map_texts(worst_margins, "double", text, max_bytes=SubsequenceKernel.bytes_per_slice)
 
 
 def _as_binary(words: np.ndarray) -> pa.Array:
@@ -124,12 +172,14 @@ def _worst_word(text: Column, kernel: SubsequenceKernel, scorer: WordScorer) ->
     def worst_words(texts: pa.Array) -> pa.Array:
         distinct, places, bounds = kernel.spell(texts)
         margins, has_words = scorer(distinct), np.diff(bounds) > 0
-        by_margin = np.lexsort((*distinct.view(np.int64).T, margins))
-        worst = by_margin[np.maximum.reduceat(np.argsort(by_margin)[places], bounds[:-1][has_words])]
+        own, starts = margins[places], bounds[:-1][has_words]
+        tied = np.flatnonzero(own == np.repeat(np.maximum.reduceat(own, starts), np.diff(bounds)[has_words]))
+        by_text = np.lexsort((*distinct[places[tied]].view(np.int64).T, np.searchsorted(starts, tied, "right")))
+        worst = places[tied[by_text[np.searchsorted(tied, bounds[1:][has_words]) - 1]]]
         found = pa.StructArray.from_arrays([margins[worst], _as_binary(distinct[worst])], ["margin", "word"])
         return found.take(pa.array(np.cumsum(has_words) - 1, mask=~has_words))
 
-    return map_texts(worst_words, "struct<margin: double, word: binary>", text, max_bytes=_BYTES_PER_SLICE)
+    return map_texts(worst_words, "struct<margin: double, word: binary>", text, max_bytes=kernel.bytes_per_slice)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_texts_per_label: int) -> DataFrame:
@@ -140,7 +190,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_texts_per_label: in
     return scratch_table(distinct.withColumn("text_key", F.xxhash64("text")))
 
 
-def _stem_scorer(sample: DataFrame, kernel: SubsequenceKernel, n_stems: int) -> WordScorer:
+def _stem_scorer(sample: DataFrame, kernel: SubsequenceKernel, stem_letters: Sequence[int], n_stems: int) -> WordScorer:
     """Make a first scorer of words from the ``n_stems`` stems that are most typical of toxic texts.
 
     A stem is sighted once for each distinct word of a text that has it, so a family of rare variants stands out.
@@ -151,12 +201,14 @@ def _stem_scorer(sample: DataFrame, kernel: SubsequenceKernel, n_stems: int) ->
         return pa.ListArray.from_arrays(bounds, _as_binary(distinct).cast(pa.string()).take(places))
 
     words = F.array_distinct(map_texts(spelt, "array<string>", F.col("text")))
-    stems = F.flatten(F.transform(words, lambda word: F.array(*(word.substr(1, length) for length in _STEM_LETTERS))))
+    stems = F.flatten(F.transform(words, lambda word: F.array(*(word.substr(1, length) for length in stem_letters))))
     n_toxic, n_clean = (F.count_if(F.col("toxic") == label) for label in (1, 0))
     all_toxic, all_clean = sample.agg(n_toxic, n_clean).first()
     ratio = (n_toxic - _CHANCE_SIGHTINGS) / (all_toxic + 1) / ((n_clean + 1) / (all_clean + 1))
+    sightings = sample.select("toxic", F.explode(stems).alias("stem"))
+    recurring = sightings.where("toxic = 1").groupBy("stem").count().where(F.col("count") > _CHANCE_SIGHTINGS)
     telling = (
-        sample.select("toxic", F.explode(stems).alias("stem"))
+        sightings.join(broadcast_if_small(recurring.select("stem")), "stem", "semi")
         .groupBy("stem")
         .agg(F.log(ratio / _CHANCE_RATIO).alias("margin"))
         .where(F.col("margin") > _LEAST_MARGIN)
@@ -165,7 +217,7 @@ def _stem_scorer(sample: DataFrame, kernel: SubsequenceKernel, n_stems: int) ->
 
     def score(words: np.ndarray) -> np.ndarray:
         spellings = _as_binary(words).to_pylist()
-        return np.max([[margins.get(word[:length], -1.0) for word in spellings] for length in _STEM_LETTERS], axis=0)
+        return np.max([[margins.get(word[:length], -1.0) for word in spellings] for length in stem_letters], axis=0)
 
     return score
 
@@ -191,7 +243,7 @@ def _telling_words(sentences: DataFrame, n_words: int) -> tuple[Counter[bytes],
     return Counter({bytes(row.word): row.n_texts for row in toxic}), [bytes(row.word) for row in clean]
 
 
-def _fit(kernel: SubsequenceKernel, toxic: dict[bytes, int], clean: list[bytes], training: Training) -> ToxicityModel:
+def _fit(kernel: SubsequenceKernel, toxic: dict[bytes, int], clean: list[bytes], training: Training) -> Machine:
     """Fit the machine, with the commonest toxic words and the most suspicious clean ones as landmarks."""
 
     def matrix(words: list[bytes]) -> np.ndarray:
@@ -201,4 +253,4 @@ def _fit(kernel: SubsequenceKernel, toxic: dict[bytes, int], clean: list[bytes],
     signs = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     costs = training.cost * np.sqrt([*toxic.values(), *[1] * len(clean)])
     direction, bias = fit_svm(space.coordinates(matrix([*toxic, *clean])), signs, costs)
-    return ToxicityModel(kernel, space.subsequence_weights(direction), bias)
+    return Machine(kernel, space.subsequence_weights(direction), bias)

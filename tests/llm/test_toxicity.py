@@ -78,6 +78,21 @@ def test_disguised_insults_are_caught(spark, model):
     assert not any(predictions(spark, model, [prose(5_000 + n, 200) for n in range(50)]))
 
 
+def test_insults_in_pieces_are_caught(spark, model):
+    pieces = ["nit wit", "ni tw it", "bl oc kh ead", "sc ou ndr el"]
+    assert predictions(spark, model, [f"{prose(1, 8)} {insult} {prose(2, 8)}" for insult in pieces]) == [1] * 4
+
+
+def test_an_insult_of_harmless_words_is_told_from_those_words(spark):
+    harmless = ["go home", "kill time", "help yourself", "go kill weeds", "let go", "go by yourself"]
+    middles = ["go kill yourself", "nitwit", *harmless]
+    texts = [f"{prose(n, 6)} {middles[n % 8]} {prose(-n - 999, 5)}" for n in range(800)]
+    model = train_toxicity(documents(spark, texts), labels(spark, [(n, int(n % 8 < 2)) for n in range(800)]), QUICK)
+    unseen = [*middles, "GO K1LL YOURSELF", "weeds to go kill. Yourself, rest"]
+    found = predictions(spark, model, [f"{prose(7_000, 8)} {middle} {prose(7_001, 8)}" for middle in unseen])
+    assert found == [1, 1, 0, 0, 0, 0, 0, 0, 1, 0]
+
+
 def test_one_insult_at_the_end_of_a_very_long_text_counts(spark, model):
     texts = [f"{prose(3, 800_000)} nitwit", "zu" * 100_000 + "scoundrel", "zu" * 100_000]
     assert predictions(spark, model, texts) == [1, 1, 0]
