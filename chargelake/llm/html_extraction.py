@@ -83,21 +83,24 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 
 
 def _lowered_outside(
-    is_favoured: Callable[[TagPath], bool], factor: float, paths: list[TagPath], scores: list[float]
+    is_favoured: Callable[[TagPath], bool], factor: float, paths: list[TagPath], scores: list[float], least: float = 0
 ) -> list[float]:
-    """Lower the scores of the paths that extend no favoured one, provided that those have any text."""
+    """Lower the scores of the paths that extend no favoured one, if one that does has text and scores ``least``."""
     inside = []
     for number, path in enumerate(paths):
         inside.append(is_favoured(path) or (number > 0 and inside[path.parent]))
-    if not any(compress(scores, inside)):
+    if not any(score > 0 and score >= least for score in compress(scores, inside)):
         return scores
     return [score if is_inside else score * factor for score, is_inside in zip(scores, inside, strict=True)]
 
 
 def _weigh_by_place(paths: list[TagPath], scores: list[float]) -> list[float]:
-    """Favour the part of the page that the markup declares to be the article, and that around the headline."""
-    scores = _lowered_outside(lambda path: path.tag == "main", _OUTSIDE_ARTICLE, paths, scores)
-    scores = _lowered_outside(lambda path: path.tag == "article", _OUTSIDE_ARTICLE, paths, scores)
+    """Favour the part of the page that the markup declares to be the article, and that around the headline.
+
+    Teasers are marked as articles too, so the markup is believed only where it holds the page's best path.
+    """
+    scores = _lowered_outside(lambda path: path.tag == "main", _OUTSIDE_ARTICLE, paths, scores, max(scores))
+    scores = _lowered_outside(lambda path: path.tag == "article", _OUTSIDE_ARTICLE, paths, scores, max(scores))
     return _lowered_outside(lambda path: path.name == AROUND_HEADLINE, _AWAY_FROM_HEADLINE, paths, scores)
 
 

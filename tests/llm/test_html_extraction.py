@@ -77,6 +77,12 @@ def test_the_headline_tells_containers_apart_that_have_no_names():
     assert main_text(page).split("\n\n") == ["Head", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("teaser", ["<article>{}</article>", "<main>{}</main>", "<main><article>{}</article></main>"])
+def test_a_teaser_that_is_marked_as_the_article_does_not_displace_the_text(teaser):
+    page = f"<div class='a'><h2>Head</h2>{BODY}</div>" + teaser.format(f"<p>{NOTE}</p>")
+    assert main_text(page).split("\n\n") == ["Head", *PARAGRAPHS]
+
+
 def test_long_and_deep_pages_are_read_whole():
     assert main_text(f"<article>{BODY * 4_000}</article>").count("\n\n") == 20_000 - 1
     assert main_text("<div>" * 20_000 + BODY).split("\n\n") == PARAGRAPHS
