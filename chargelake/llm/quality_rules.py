@@ -22,9 +22,6 @@ REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
 SAMPLE_SIZE = 2_000
 
-# A thinner sample would read all of a huge table to find a few rows.
-_LEAST_SAMPLE_FRACTION = 0.02
-
 _WORD = r"\S+"
 # Java looks listed characters up in a table, but tests ranges one after another.
 _CONTROL_CHARACTERS = "".join(rf"\x{code:02X}" for code in range(0x20) if not 0x09 <= code <= 0x0D)
@@ -159,8 +156,9 @@ def _first_rejection(rules: Sequence[Rule], text: Column, words: Column) -> Colu
 
 
 def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_size: int = SAMPLE_SIZE) -> list[RuleProfile]:
-    """Run every rule on at most ``sample_size`` random documents, reading the executor's clock around it.
+    """Run every rule on about ``sample_size`` random documents, reading the executor's clock around it.
 
+    Every document is as likely to be drawn, which takes a scan of the texts, since a table may be ordered by source.
     Without documents, every rule gets zero for both figures.
     """
     if not rules or not (n_docs := docs.count()):
@@ -173,8 +171,7 @@ def profile_rules(docs: DataFrame, rules: Sequence[Rule], sample_size: int = SAM
         verdicts = (rule.rejects(text, words).alias("rejected") for rule in rules)
         return F.array(*(F.struct(clock("began"), verdict, clock("ended")) for verdict in verdicts))
 
-    fraction = min(1.0, max(_LEAST_SAMPLE_FRACTION, 2 * sample_size / n_docs))
-    sample = docs.sample(fraction, seed=0).select(_with_words(trials)).limit(sample_size).collect()
+    sample = docs.sample(min(1.0, sample_size / n_docs), seed=0).select(_with_words(trials)).collect()
     by_rule = ([row[place] for (row,) in sample] for place in range(len(rules)))
     return [
         RuleProfile(rule, fmean([bool(t.rejected) for t in own] or [0]), fmean([t.ended - t.began for t in own] or [0]))

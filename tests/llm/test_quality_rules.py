@@ -80,6 +80,13 @@ def test_profile_measures_selectivity_and_cost(spark):
     assert repeats.nanoseconds > short.nanoseconds
 
 
+@pytest.mark.parametrize(("n_docs", "n_partitions"), [(8_000, 1), (400_000, 8)])
+def test_profile_draws_from_the_whole_table(spark, n_docs, n_partitions):
+    docs = spark.range(0, n_docs, 1, n_partitions).selectExpr(f"string(4 * id DIV {n_docs}) AS text")
+    quarters = [Rule(quarter, lambda text, _, own=quarter: text == own) for quarter in "0123"]
+    assert [profile.rejection_rate for profile in profile_rules(docs, quarters)] == pytest.approx([0.25] * 4, abs=0.05)
+
+
 def test_verdicts_agree_with_the_labels(spark, sample_dir):
     judged = document_quality(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
     assert judged.where("quality = 1 AND NOT base_failed AND NOT kept").isEmpty()
