@@ -5,9 +5,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargelake.operators.joins import fits_broadcast
+from chargelake.operators.placement import count_keys, spread_distinct
+from chargelake.runtime import materialize
+
 Order = Sequence[Column | str]
 
 
+def drop_rare_repeats(rows: DataFrame, ids: Sequence[str], folder_key: str) -> DataFrame:
+    """Give the distinct rows, shuffling in full only those whose ``ids`` occur more than once.
+
+    The others stay in their stored order, which also keeps their files small. If too many ids repeat to broadcast
+    them, all rows are shuffled once, in slices of ``folder_key``.
+    """
+    # A collision only lets a few more rows into the exact pass.
+    marked = rows.withColumn("_id", F.xxhash64(*ids))
+    repeated = materialize(marked.groupBy("_id").count().where("count > 1").select("_id"))
+    if not fits_broadcast(repeated):
+        return spread_distinct(rows, folder_key, count_keys(rows, folder_key).sizes)
+    single, suspects = (marked.join(F.broadcast(repeated), "_id", how).drop("_id") for how in ("anti", "semi"))
+    return single.union(suspects.distinct())
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Keep each key's row with the least ``order`` values, null being least. Null keys form a group."""
     return _one_per_key(rows, keys, order, F.min_by)

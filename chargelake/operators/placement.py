@@ -8,10 +8,11 @@ import math
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from chargelake.operators.columns import quoted
 from chargelake.runtime import literal_rows
 from chargelake.schemas import table_schema
 
@@ -22,6 +23,10 @@ MIN_ROWS_PER_SLICE = 2_000
 # Rows count as gathered if writing them where they are gives files of this many rows on average.
 GATHERED_ROWS_PER_FILE = 100_000
 
+# More copies of a row than this are a crowd, which stands out when rows are counted in small buckets by their hash.
+MAX_SHUFFLED_COPIES = 100_000
+ROWS_PER_BUCKET = 1_000
+
 
 class KeyCounts(NamedTuple):
     sizes: dict[str, int]
@@ -49,6 +54,35 @@ def spread_by_key(rows: DataFrame, column: str, sizes: Mapping[str, int], salt:
     ``salt``. The default salt also separates exact copies, by the partition that they come from; it does not
     depend on row order, so a retried task sends every row to the same place.
     """
+    salt = F.hash("*").cast("long") + F.spark_partition_id() if salt is None else salt
+    return _in_slices(rows, column, sizes, salt).drop("_slice")
+
+
+def spread_distinct(rows: DataFrame, column: str, sizes: Mapping[str, int]) -> DataFrame:
+    """Drop exact repeats and place the other rows as :func:`spread_by_key` does, in the same shuffle.
+
+    ``distinct`` would hold all rows of a file split in one task, however many that unpacks to. Here copies meet in
+    a slice, and the sort that finds them leaves the rows in the order of their folders.
+    """
+    values = [quoted(name) for name in rows.columns if name != column]
+    content = F.xxhash64(column, *values)
+    sliced = _in_slices(_without_crowds(rows, column, sizes, content), column, sizes, content)
+    copy = F.row_number().over(Window.partitionBy(column, "_slice", *values).orderBy(column))
+    return sliced.withColumn("_copy", copy).where("_copy = 1").drop("_copy", "_slice")
+
+
+def _without_crowds(rows: DataFrame, column: str, sizes: Mapping[str, int], content: Column) -> DataFrame:
+    """Reduce each crowd of copies in the tasks that read it, so that no one task is sent all of it."""
+    large = [key for key, size in sizes.items() if size > MAX_SHUFFLED_COPIES]
+    if not large:
+        return rows
+    bucket = F.pmod(content, math.ceil(sum(sizes.values()) / ROWS_PER_BUCKET))
+    counts = rows.where(F.col(column).isin(large)).groupBy(bucket).count()
+    crowded = [number for number, _ in counts.where(F.col("count") > MAX_SHUFFLED_COPIES).collect()]
+    return rows.where(~bucket.isin(crowded)).union(rows.where(bucket.isin(crowded)).distinct()) if crowded else rows
+
+
+def _in_slices(rows: DataFrame, column: str, sizes: Mapping[str, int], salt: Column) -> DataFrame:
     spark, n_rows = rows.sparkSession, sum(sizes.values())
     n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
     rows_per_slice = max(n_rows // (n_tasks * SLICES_PER_TASK), MIN_ROWS_PER_SLICE)
@@ -60,12 +94,10 @@ def spread_by_key(rows: DataFrame, column: str, sizes: Mapping[str, int], salt:
         n_slices += own_slices
 
     schema = table_schema((column, "_first", "_count"), _first=IntegerType(), _count=IntegerType())
-    salt = F.hash("*").cast("long") + F.spark_partition_id() if salt is None else salt
     return (
         rows.withColumn("_salt", salt)
         # One row per folder.
         .join(F.broadcast(literal_rows(spark, slices, schema)), column, "left")
         .select(*rows.columns, F.expr("int(coalesce(_first + pmod(_salt, _count), 0)) AS _slice"))
         .repartitionById(min(n_tasks, n_slices) or 1, "_slice")
-        .drop("_slice")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargelake.functions.amounts import is_finite, is_price, is_usable
-from chargelake.operators.dedup import top_per_key
+from chargelake.operators.dedup import drop_rare_repeats, top_per_key
 from chargelake.operators.joins import broadcast_if_small
 from chargelake.operators.medians import group_medians
 from chargelake.plans.stage.editions import EDITION_KEY, current_rows
@@ -57,7 +57,8 @@ def split_by_rules(stage: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the distinct lines into those that keep all rules and the others, which list their ``broken_rules``."""
     breaks_any = F.expr(" OR ".join(f"({condition}) IS TRUE" for condition in PRICE_RULES.values()))
     broken = F.array_compact(F.array(*(F.when(F.expr(condition), name) for name, condition in PRICE_RULES.items())))
-    return stage.where(~breaks_any).distinct(), stage.where(breaks_any).distinct().withColumn("broken_rules", broken)
+    lines = drop_rare_repeats(stage, LINE_KEY, "hospital_key")
+    return lines.where(~breaks_any), lines.where(breaks_any).withColumn("broken_rules", broken)
 
 
 def find_outliers(stage: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chargelake.operators import placement
 from chargelake.operators.columns import SchemaMismatch, conform, require_schema
 from chargelake.operators.components import connected_components
-from chargelake.operators.dedup import first_per_key, last_per_key, last_per_step, top_per_key
+from chargelake.operators.dedup import drop_rare_repeats, first_per_key, last_per_key, last_per_step, top_per_key
 from chargelake.operators.edit_distance import near_spelling_links
 from chargelake.operators.joins import broadcast_if_small, join_null_safe, pruning_filter
 from chargelake.operators.medians import group_medians
@@ -18,7 +19,7 @@ from chargelake.operators.merge import unseen_rows, upsert_changes, upserted
 from chargelake.operators.numbering import number_rows
 from chargelake.operators.overlap import nearest_by_overlap
 from chargelake.operators.partial_totals import combined_mean, combined_stddev, partial_totals
-from chargelake.operators.placement import count_keys, spread_by_key
+from chargelake.operators.placement import count_keys, spread_by_key, spread_distinct
 from chargelake.operators.reshape import unpivot_groups
 from chargelake.operators.similar_text import best_matches
 from tests.support import (
@@ -156,6 +157,34 @@ class TestPlacement:
         assert not count_keys(numbers.selectExpr("string(id % 8) AS key"), "key", rows_per_file=100).gathered
 
 
+class TestRepeats:
+    SCHEMA = "key STRING, id INT, amount DOUBLE"
+    ROWS = (("a", 1, 1.0), ("a", 1, 2.0), ("a", 2, math.nan), ("b", None, None), ("b", None, 1.0), (None, 3, 1.0))
+
+    @pytest.mark.parametrize("broadcast", [True, False])
+    def test_only_exact_copies_go(self, spark, request, broadcast):
+        if not broadcast:
+            request.getfixturevalue("nothing_fits_broadcast")
+        rows = frame(spark, self.SCHEMA, [*self.ROWS, *self.ROWS[1:], ("c", 4, 1.0)])
+        assert_rows(drop_rare_repeats(rows, ["id"], "key"), [*self.ROWS, ("c", 4, 1.0)])
+        assert drop_rare_repeats(rows.limit(0), ["id"], "key").isEmpty()
+
+    def test_copies_meet_under_keys_that_were_not_counted(self, spark):
+        assert_rows(spread_distinct(frame(spark, self.SCHEMA, self.ROWS * 2), "key", {}), self.ROWS)
+
+    def test_a_crowd_of_copies_is_not_sent_to_one_task(self, spark, monkeypatch):
+        in_slices, dealt = placement._in_slices, []
+
+        def counting(rows, *arguments):
+            dealt.append(rows.count())
+            return in_slices(rows, *arguments)
+
+        monkeypatch.setattr(placement, "_in_slices", counting)
+        rows = spark.range(0, 150_000, 1, 4).selectExpr("'hot' AS key", "if(id < 10000, id % 5000, -1) AS n")
+        assert values(spread_distinct(rows, "key", {"hot": 150_000}), "n") == list(range(-1, 5000))
+        assert dealt[0] <= 10_001
+
+
 @pytest.mark.parametrize("max_sorted_rows", [10_000, 3], ids=["by_sorting", "by_narrowing"])
 def test_medians_are_exact(spark, max_sorted_rows):
     chance = random.Random(2)

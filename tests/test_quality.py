@@ -1,8 +1,18 @@
 import math
 
+from pyspark.sql import functions as F
+
 from chargelake.plans.quality import duckdb_sql, integrity, price_rules, profiles, reconciliation
 from chargelake.schemas import CASH, GROSS, MAXIMUM, MINIMUM
-from tests.support import add_input, assert_matches_sql, assert_rows, for_each_statement, stage_line, values
+from tests.support import (
+    add_input,
+    assert_matches_sql,
+    assert_rows,
+    for_each_statement,
+    session_setting,
+    stage_line,
+    values,
+)
 
 
 @for_each_statement(
@@ -41,6 +51,20 @@ def test_each_line_goes_to_the_clean_table_or_the_quarantine(spark, data, lake):
     assert values(spark.read.parquet(f"{lake}/quarantine/price_rules"), "line_no") == [3, 4]
 
 
+def test_lines_stored_once_are_validated_where_they_are_read(spark, data, lake):
+    for load_id in (1, 2, 3):
+        load = [stage_line(load_id, number, 5.0 if number % 2 else -5.0) for number in (1, 2, *range(1, 41))]
+        add_input(data, "stage_charges", load)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        price_rules.rate_rule_violations(spark, str(data), lake)
+
+    for table, first in (("stage_validated", 1), ("quarantine/price_rules", 2)):
+        lines = spark.read.parquet(f"{lake}/{table}")
+        assert values(lines, "line_no") == sorted([*range(first, 41, 2)] * 3)
+        files = lines.where("line_no > 2").groupBy("_metadata.file_name").agg(F.collect_list("line_no").alias("order"))
+        assert values(files, "order") == [[*range(first + 2, 41, 2)]] * 3
+
+
 def test_orphans_are_written_with_the_ids_that_point_at_nothing(spark, data, lake):
     sound = {"charge_id": 1, "hospital_id": 1, "code_id": 1}
     add_input(data, "wh_charge", [sound, sound | {"charge_id": 2, "code_id": 7, "plan_id": 7}])
