@@ -16,7 +16,9 @@ from chargelake.operators.columns import quoted
 from chargelake.runtime import literal_rows
 from chargelake.schemas import table_schema
 
+# A task sorts all that it is dealt, so its share is limited by the width of the rows as well as by their number.
 ROWS_PER_TASK = 4_000_000
+VALUES_PER_TASK = 8_000_000
 SLICES_PER_TASK = 2
 MIN_ROWS_PER_SLICE = 2_000
 
@@ -84,7 +86,8 @@ def _without_crowds(rows: DataFrame, column: str, sizes: Mapping[str, int], cont
 
 def _in_slices(rows: DataFrame, column: str, sizes: Mapping[str, int], salt: Column) -> DataFrame:
     spark, n_rows = rows.sparkSession, sum(sizes.values())
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_rows // ROWS_PER_TASK)
+    rows_per_task = min(ROWS_PER_TASK, VALUES_PER_TASK // len(rows.columns))
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
     rows_per_slice = max(n_rows // (n_tasks * SLICES_PER_TASK), MIN_ROWS_PER_SLICE)
 
     slices, n_slices = [], 0

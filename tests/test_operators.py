@@ -147,6 +147,17 @@ class TestPlacement:
         assert set(tasks_per_key.values()) == {1}
         assert sum(count for _, _, count in pieces) == 60_000
 
+    def test_more_wide_rows_get_more_tasks_rather_than_larger_ones(self, spark):
+        columns = (f"id + {number} AS value_{number}" for number in range(19))
+        rows = spark.range(0, 30_000, 1, 4).selectExpr("if(id % 3 = 0, 'hot', string(id % 100)) AS key", *columns)
+        counted = count_keys(rows, "key").sizes
+        # Each row stands for this many of a large table.
+        for weight in (300, 3_000):
+            dealt = spread_by_key(rows, "key", {key: size * weight for key, size in counted.items()})
+            shares = values(dealt.groupBy(F.spark_partition_id()).count(), "count")
+            assert sum(shares) == 30_000
+            assert max(shares) * weight <= 650_000
+
     def test_keys_that_were_not_counted_lose_no_row(self, spark):
         rows = frame(spark, "key STRING", [("a",), ("b",), (None,)])
         assert values(spread_by_key(rows, "key", {}), "key") == [None, "a", "b"]
