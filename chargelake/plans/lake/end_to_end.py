@@ -105,7 +105,7 @@ class LakeRun:
         return {"silver": rows_per_hospital(self.silver.read(hospitals), hospitals)}
 
     def _load_stage(self, hospitals: RowCounts) -> dict[str, RowCounts]:
-        self.stage.replace_hospitals(clean(self.silver.read(hospitals)), hospitals)
+        self.stage.replace_gathered(clean(self.silver.read(hospitals), sizes=hospitals), hospitals)
         return {"stage": rows_per_hospital(self.stage.read(hospitals), hospitals)}
 
     def _load_star(self, hospitals: RowCounts) -> dict[str, RowCounts]:

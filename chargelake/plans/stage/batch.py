@@ -84,7 +84,7 @@ class BatchCleaner:
     def _clean(self, hospitals: Sequence[str]) -> None:
         rows = self.silver.read(hospitals)
         loaded = rows_per_hospital(rows, hospitals)
-        self.stage.replace_hospitals(clean(rows), loaded)
+        self.stage.replace_gathered(clean(rows, sizes=loaded), loaded)
         self.log.record(loaded=loaded, written=rows_per_hospital(self.stage.read(hospitals), hospitals))
 
 

@@ -5,7 +5,7 @@ publish them as different lines.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from chargelake.functions.amounts import parse_amount
 from chargelake.functions.dates import ISO_FORMAT, iso_date_text, parse_date
 from chargelake.functions.payers import standard_payer
 from chargelake.operators.columns import columns_of_type, map_text_columns
+from chargelake.operators.placement import spread_distinct
 from chargelake.plans.quality.profiles import null_counts
 from chargelake.runtime import output_folder
 from chargelake.schemas import AMOUNTS, METHODOLOGY, STAGE
@@ -71,18 +72,21 @@ def strict_style(silver: DataFrame) -> DataFrame:
     return _trim_and_type(silver).withColumns({**not_negative, "last_updated_on": date}).fillna(STRICT_LABELS)
 
 
-def clean(silver: DataFrame, style: Style = standard_style) -> DataFrame:
-    """Drop exact repeats and clean the rest."""
-    return style(silver.distinct())
+def clean(silver: DataFrame, style: Style = standard_style, sizes: Mapping[str, int] | None = None) -> DataFrame:
+    """Drop exact repeats and clean the rest, leaving them gathered by hospital.
+
+    ``sizes`` says about how many rows each hospital has. Without it, they are counted first.
+    """
+    return style(spread_distinct(silver, "hospital_key", rows_per_hospital(silver) if sizes is None else sizes))
 
 
 def clean_into(silver: DataFrame, lake: str, layer: str, style: Style) -> DataFrame:
     """Replace the layer's folders for the hospitals in ``silver``, log their row counts, and return the layer."""
     spark = silver.sparkSession
     loaded = rows_per_hospital(silver)
-    cleaned = clean(silver, style)
+    cleaned = clean(silver, style, loaded)
     folders = HospitalFolders(spark, f"{lake}/{layer}", cleaned.schema)
-    folders.replace_hospitals(cleaned, loaded)
+    folders.replace_gathered(cleaned, loaded)
     RunLog(spark, f"{lake}/logs/{layer}").record(loaded=loaded)
     return folders.read()
 

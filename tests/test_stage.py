@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargelake.functions.addresses import ADDRESS_PARTS
+from chargelake.operators import placement
 from chargelake.plans.silver.conform import silver_folders
 from chargelake.plans.stage import addresses, batch, cleaning, duckdb_sql, editions, loads, schema_drift
 from chargelake.schemas import AMOUNTS, CONTROL_LIST, DOLLAR, GROSS, SILVER, STAGE, STAGE_LOADS
@@ -47,6 +48,17 @@ class TestCleaning:
         assert values(cleaning.stage_clean(spark, data_dir, lake, "North"), "description") == ["Swab", "Swab"]
         assert RunLog(spark, f"{lake}/logs/stage").counts("loaded") == {"North": 3}
 
+    def test_repeats_go_in_small_slices_and_no_task_holds_all_that_it_reads(self, spark, data, monkeypatch):
+        monkeypatch.setattr(placement, "ROWS_PER_TASK", 2_000)
+        rows = [{"hospital_key": "North", "description": f"Swab {number % 18_000}"} for number in range(20_000)]
+        cleaned = cleaning.clean(read_input(spark, add_input(data, "silver_charges", rows), "silver_charges"))
+        shares = values(cleaned.groupBy(F.spark_partition_id()).count(), "count")
+        assert sum(shares) == 18_000
+        assert max(shares) <= 2_000
+        plan = executed_plan(cleaned)
+        assert plan.count("- Exchange") == 1
+        assert "HashAggregate" not in plan
+
     def test_no_row_leaves_the_jvm(self, spark, odd_dir):
         assert "Python" not in executed_plan(cleaning.clean(read_input(spark, odd_dir, "silver_charges")))
 
